@@ -55,9 +55,14 @@ def text_of(element: Column) -> Column:
     return _decode_text(F.regexp_replace(element, f"(?is){_COMMENT}|{_TAG}", ""))
 
 
+def _unescape(text: str) -> str:
+    """Decode entities. Eight digits are already no character, and Python refuses thousands."""
+    return html.unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))
+
+
 @F.pandas_udf(StringType())
 def _decode_text(texts: pd.Series) -> pd.Series:
-    return texts.map(html.unescape, na_action="ignore")
+    return texts.map(_unescape, na_action="ignore")
 
 
 @F.pandas_udf(StringType())
@@ -65,6 +70,6 @@ def _decode_attribute(values: pd.Series) -> pd.Series:
     """Decode only complete entities, so that the `&copy=2` of a query string survives."""
 
     def decode(found: re.Match) -> str:
-        return html.unescape(found[0]) if found[1][0] == "#" or found[1] in html5 else found[0]
+        return _unescape(found[0]) if found[1][0] == "#" or found[1] in html5 else found[0]
 
     return values.map(lambda value: _ENTITY_IN_ATTRIBUTE.sub(decode, value), na_action="ignore")

@@ -6,6 +6,7 @@ and five to fifteen passes reach the minimum. Fitting them one by one with a gra
 tens to hundreds of passes for each of up to a hundred fits.
 """
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -24,7 +25,7 @@ MAX_WEIGHTS = 10_000
 # A fit is finished once a step promises less than this share of its objective.
 TOLERANCE = 1e-7
 # Keeps the curvature invertible although features overlap: a side's picks always add up to five.
-DAMPING = 1e-9
+DAMPING = 1e-12
 WEIGHT_SCHEMA = "feature_index INT, feature_name STRING, weight DOUBLE"
 
 
@@ -84,17 +85,17 @@ class WinModel:
 
 def fit(examples: FeatureSet, candidate: Logistic = RIDGE) -> WinModel:
     """Fit one model to all of the stored, labelled examples."""
-    intercept, *weights = _minimise(examples, [_Problem.of(examples, candidate)])[0].tolist()
+    intercept, *weights = _minimise(examples, [_Fit(examples, candidate)])[0].tolist()
     return WinModel(examples.names, intercept, tuple(weights))
 
 
 def out_of_fold(examples: FeatureSet, candidates: Sequence[Logistic], folds: int) -> DataFrame:
     """Each candidate's probability for every match, from a fit to the other folds."""
-    fits = [(number, fold) for number in range(len(candidates)) for fold in range(folds)]
-    problems = [_Problem.of(examples, candidates[number], fold) for number, fold in fits]
+    keys = [(number, fold) for number in range(len(candidates)) for fold in range(folds)]
+    fits = [_Fit(examples, candidates[number], fold) for number, fold in keys]
     models = local_table(
         examples.rows.sparkSession,
-        [(*key, weights) for key, weights in zip(fits, _minimise(examples, problems))],
+        [(*key, weights) for key, weights in zip(keys, _minimise(examples, fits))],
         "candidate INT, fold INT, weights ARRAY<DOUBLE>",
     )
     probability = _probability(examples, F.col("weights")).alias("probability")
@@ -110,85 +111,92 @@ def _probability(features: FeatureSet, weights: Column) -> Column:
     return 1 / (1 + F.exp(-F.aggregate(terms, drafted, lambda odds, term: odds + term)))
 
 
-@dataclass(frozen=True)
-class _Problem:
-    """One fit: its columns among intercept, picks and measures, their penalties, a skipped fold."""
-
-    columns: np.ndarray
-    l1: np.ndarray
-    l2: np.ndarray
-    skipped_fold: int | None
+class _Fit:
+    """The search for one model's weights, over its columns among intercept, picks and measures."""
 
-    @classmethod
-    def of(cls, examples: FeatureSet, candidate: Logistic, fold: int | None = None) -> "_Problem":
+    def __init__(self, examples: FeatureSet, candidate: Logistic, skipped_fold: int | None = None):
         first_measure = 1 + len(examples.pick_names)
-        columns = np.arange(1 + len(examples.names))
+        self.columns = np.arange(1 + len(examples.names))
         if candidate.measures is not None:
             chosen = first_measure + np.array(candidate.measures, int)
-            columns = np.concatenate([columns[:first_measure], chosen])
-        strength = (columns > 0) / candidate.c
-        sparse = candidate.penalty == "l1"
-        return cls(columns, strength * sparse, strength * (not sparse), fold)
-
-
-def _minimise(examples: FeatureSet, problems: Sequence[_Problem]) -> np.ndarray:
-    """The best weights of each problem, as rows over the intercept and all features."""
+            self.columns = np.append(self.columns[:first_measure], chosen)
+        strength = (self.columns > 0) / candidate.c
+        self.l1 = strength * (candidate.penalty == "l1")
+        self.l2 = strength * (candidate.penalty == "l2")
+        self.skipped_fold = skipped_fold
+        self.trial = self.best = np.zeros(len(self.columns))
+        self.lowest, self.promised = np.inf, np.inf
+
+    @property
+    def finished(self) -> bool:
+        return self.promised < TOLERANCE * (1 + self.lowest)
+
+    def loss_sums(self, design: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+        """A batch's log loss, gradient and curvature at the trial weights."""
+        label, x = column(batch, "label"), design.take(self.columns, axis=1)
+        counted = self.skipped_fold is None or column(batch, "fold") != self.skipped_fold
+        odds = x @ self.trial
+        win_loss, defeat_loss = np.logaddexp(0, -odds), np.logaddexp(0, odds)
+        loss = np.sum(counted * np.where(label, win_loss, defeat_loss))
+        gradient = counted * np.where(label, -np.exp(-defeat_loss), np.exp(-win_loss)) @ x
+        x *= (counted * np.exp(-(win_loss + defeat_loss) / 2))[:, None]
+        return np.concatenate([[loss], gradient, (x.T @ x)[np.tri(x.shape[1], dtype=bool)]])
+
+    def newton_step(self, sums: np.ndarray) -> np.ndarray:
+        """From all batches' sums: the objective, a step's promised saving, the slope, its end."""
+        weights, size = self.trial, len(self.trial)
+        curvature = np.zeros((size, size))
+        curvature[np.tri(size, dtype=bool)] = sums[1 + size :]
+        curvature += np.tril(curvature, -1).T
+        curvature += np.diag(self.l2 + DAMPING * (1 + curvature.diagonal()))
+        gradient = sums[1 : 1 + size] + self.l2 * weights
+        objective = sums[0] + self.l1 @ np.abs(weights) + self.l2 @ weights**2 / 2
+        promised, end = _quadratic_minimum(weights, gradient, curvature, self.l1)
+        return np.concatenate([[objective, promised], gradient + self.l1 * np.sign(weights), end])
+
+    def advance(self, step: np.ndarray) -> None:
+        """Go on to the step's end, or part of the way back if the trial made things worse."""
+        (objective, promised), (slope, end) = step[:2], np.split(step[2:], 2)
+        if objective <= self.lowest * (1 + TOLERANCE):
+            self.best, self.lowest, self.trial, self.promised = self.trial, objective, end, promised
+        else:
+            # Back to where the tangents at both ends cross: halfway, or just short of a sharp rise.
+            move, fall = self.trial - self.best, 2 * self.promised
+            back = (objective - self.lowest + fall) / (slope @ move + fall)
+            self.trial = self.trial - min(back, 1 - DAMPING) * move
+
+
+def _minimise(examples: FeatureSet, fits: Sequence[_Fit]) -> np.ndarray:
+    """The best weights of each fit, as rows over the intercept and all features."""
     passes = Passes(examples.rows)
     widths = len(examples.pick_names), len(examples.measure_names)
-    solutions = np.zeros((len(problems), 1 + sum(widths)))
-    lowest = np.full(len(problems), np.inf)
-    trials = {number: np.zeros(len(problem.columns)) for number, problem in enumerate(problems)}
+    running = fits
     for _ in range(MAX_PASSES):
-        numbers = list(trials)
-        work = [(problems[number], trials[number]) for number in numbers]
-        steps = passes.run(len(work), partial(_loss_sums, work, *widths), partial(_step, work))
-        trials = {}
+        summarise, finish = partial(_loss_sums, running, *widths), partial(_newton_step, running)
+        steps = passes.run(len(running), summarise, finish)
         for key, step in steps.items():
-            number, (problem, tried) = numbers[key], work[key]
-            objective, promised, proposal = step[0], step[1], step[2:]
-            if objective > lowest[number] * (1 + TOLERANCE):
-                trials[number] = (tried + solutions[number, problem.columns]) / 2
-            elif promised > TOLERANCE * (1 + objective):
-                lowest[number], solutions[number, problem.columns] = objective, tried
-                trials[number] = proposal
-            else:
-                solutions[number, problem.columns] = proposal
-        if not trials:
-            return solutions
-    raise ArithmeticError(f"logistic regression did not converge within {MAX_PASSES} passes")
-
-
-def _loss_sums(work, picks: int, measures: int, batch: pa.RecordBatch, keys: range) -> Keyed:
-    """A batch's log loss, gradient and curvature for each problem at its trial weights."""
+            running[key].advance(step)
+        running = [running[key] for key in sorted(steps) if not running[key].finished]
+        if not running:
+            break
+    else:
+        warnings.warn(f"logistic regression did not converge in {MAX_PASSES} passes", stacklevel=3)
+    solutions = np.zeros((len(fits), 1 + sum(widths)))
+    for solution, search in zip(solutions, fits):
+        solution[search.columns] = search.trial if search.finished else search.best
+    return solutions
+
+
+def _loss_sums(fits, picks: int, measures: int, batch: pa.RecordBatch, keys: range) -> Keyed:
     design = np.zeros((batch.num_rows, 1 + picks + measures))
     rows, picked = pick_entries(batch)
     design[:, 0] = design[rows, 1 + picked] = 1
     design[:, 1 + picks :] = measure_matrix(batch, measures)
-    label = column(batch, "label")
-    for key in keys:
-        problem, weights = work[key]
-        counted = problem.skipped_fold is None or column(batch, "fold") != problem.skipped_fold
-        x = design.take(problem.columns, axis=1)
-        odds = x @ weights
-        win_loss, defeat_loss = np.logaddexp(0, -odds), np.logaddexp(0, odds)
-        loss = np.sum(counted * np.where(label, win_loss, defeat_loss))
-        gradient = counted * (np.exp(-win_loss) - label) @ x
-        x *= (counted * np.exp(-(win_loss + defeat_loss) / 2))[:, None]
-        yield key, np.concatenate([[loss], gradient, (x.T @ x)[np.tri(len(weights), dtype=bool)]])
-
-
-def _step(work, key: int, sums: np.ndarray) -> np.ndarray:
-    """The objective at the trial weights, what a Newton step promises to save, and where it ends."""
-    problem, weights = work[key]
-    size = len(weights)
-    curvature = np.zeros((size, size))
-    curvature[np.tri(size, dtype=bool)] = sums[1 + size :]
-    curvature += np.tril(curvature, -1).T
-    curvature += np.diag(problem.l2 + DAMPING * (1 + curvature.diagonal()))
-    gradient = sums[1 : 1 + size] + problem.l2 * weights
-    objective = sums[0] + problem.l1 @ np.abs(weights) + problem.l2 @ weights**2 / 2
-    promised, proposal = _quadratic_minimum(weights, gradient, curvature, problem.l1)
-    return np.concatenate([[objective, promised], proposal])
+    return ((key, fits[key].loss_sums(design, batch)) for key in keys)
+
+
+def _newton_step(fits, key: int, sums: np.ndarray) -> np.ndarray:
+    return fits[key].newton_step(sums)
 
 
 def _quadratic_minimum(start, gradient, curvature, l1) -> tuple[float, np.ndarray]:

@@ -57,17 +57,18 @@ class Passes:
         self,
         keys: int,
         summarise: Callable[[pa.RecordBatch, range], Keyed],
-        finish: Callable[[int, np.ndarray], np.ndarray],
+        finish: Callable[[int, np.ndarray], np.ndarray] | None = None,
     ) -> dict[int, np.ndarray]:
-        """Per key below `keys`, `finish` of the flattened total of what `summarise` yields."""
+        """Per key below `keys`, the flattened total of what `summarise` yields, after `finish`."""
         lanes = min(self._lanes, keys)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             def parts() -> Keyed:
                 for batch in batches:
-                    lane = batch.column("lane")[0].as_py()
-                    own = range(keys * lane // lanes, keys * (lane + 1) // lanes)
-                    yield from summarise(batch, own)
+                    lane_of = column(batch, "lane")
+                    for lane in np.unique(lane_of).tolist():
+                        own = range(keys * lane // lanes, keys * (lane + 1) // lanes)
+                        yield from summarise(batch.filter(lane_of == lane), own)
 
             return _packed(_totals(parts()))
 

@@ -114,10 +114,13 @@ def _like_named(names: Iterable[str], value: Callable[[str], Column] = F.col):
     return [(name, value(name.lower())) for name in names]
 
 
+def _peaks(logs: MatchLogs, cutoff: int) -> DataFrame:
+    return samples.peak_wealth(logs.player_time, cutoff).withColumn("sampled", F.lit(True))
+
+
 def wealth(logs: MatchLogs, cutoff: int) -> Block:
     """Each seat's peak gold, last hits and experience."""
-    peaks = samples.peak_wealth(logs.player_time, cutoff)
-    return Block({"peaks": peaks}, _like_named(WEALTH_COLUMNS))
+    return Block({"peaks": _peaks(logs, cutoff)}, _like_named(WEALTH_COLUMNS))
 
 
 def growth(logs: MatchLogs, cutoff: int) -> Block:
@@ -168,12 +171,13 @@ def stacked_roles(logs: MatchLogs, _cutoff: int) -> Block:
 
 
 def gold_leads(logs: MatchLogs, cutoff: int) -> Block:
-    """Which side has the richest player and the richer carry."""
-    tables = {
-        "peaks": samples.peak_wealth(logs.player_time, cutoff),
-        "seat_masks": roles.seat_masks(logs.players, logs.role_weights),
-    }
-    return Block(tables, list(roles.richer_side().items()))
+    """Which side has the richest player and the richer carry; null without roster or samples."""
+    masks = roles.seat_masks(logs.players, logs.role_weights)
+    known = F.col("sampled") & F.col("filled_seats").isNotNull()
+    return Block(
+        {"peaks": _peaks(logs, cutoff), "seat_masks": masks},
+        [(name, F.when(known, value)) for name, value in roles.richer_side().items()],
+    )
 
 
 # The blocks that follow the draft in each of the nine model inputs.

@@ -1,27 +1,86 @@
 """Accounts that keep playing together, and the groups that such links form."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earlygame.functions.columns import record
+from earlygame.functions.sides import on_side
+from earlygame.game import SIDES, SLOTS
 from earlygame.operators.players import named_accounts, with_side
-from earlygame.sources.storage import IterationStore
+from earlygame.sources.storage import IterationStore, checkpointed
 
-TEAM = ["match_id", "radiant_player"]
 MIN_SHARED_MATCHES = 2
+# A match id with more irregular seats than this is a pile of lost logs, too big to pair up.
+MAX_STRAY_SEATS = 10
+_PAIR = ["account_a", "account_b"]
 
 
-def repeated_teammates(players: DataFrame, min_matches: int = MIN_SHARED_MATCHES) -> DataFrame:
-    """Pairs of named accounts that shared a side in at least `min_matches` different matches."""
-    members = with_side(named_accounts(players)).select(*TEAM, "account_id").distinct()
-    first = members.withColumnRenamed("account_id", "account_a")
-    second = members.withColumnRenamed("account_id", "account_b")
+def repeated_teammates(players: DataFrame) -> DataFrame:
+    """Pairs of named accounts that shared a side in two or more matches, with that number.
+
+    A side has five seats, so a match yields a handful of pairs. Should one match id hold a crowd of
+    seats, its pairs are not listed; only pairs that can reach the result are looked up in it.
+    """
+    seats = with_side(named_accounts(players))
+    crowded = checkpointed(
+        seats.where(~F.col("player_slot").isin(*SLOTS))
+        .groupBy("match_id")
+        .agg(F.count_distinct("player_slot").alias("strays"))
+        .where(F.col("strays") > MAX_STRAY_SEATS)
+    )
+    if crowded.isEmpty():
+        shared = _pairs_in_small_matches(seats)
+    else:
+        listed = _pairs_in_small_matches(seats.join(crowded, "match_id", "left_anti"))
+        shared = _add_crowds(listed, seats.join(crowded, "match_id", "left_semi"))
+    return shared.where(F.col("matches") >= MIN_SHARED_MATCHES)
+
+
+def _pairs_in_small_matches(seats: DataFrame) -> DataFrame:
+    def accounts(side: str) -> Column:
+        return F.sort_array(F.collect_set(F.when(on_side(side), F.col("account_id")))).alias(side)
+
+    def pairs(side: str) -> Column:
+        def with_later(first: Column, place: Column) -> Column:
+            later = F.slice(side, place + 2, F.size(side))
+            return F.transform(later, lambda second: record(account_a=first, account_b=second))
+
+        return F.flatten(F.transform(side, with_later))
+
     return (
-        first.join(second, TEAM)
+        seats.groupBy("match_id")
+        .agg(*map(accounts, SIDES))
+        .select(F.inline(F.array_union(*map(pairs, SIDES))))
+        .groupBy(*_PAIR)
+        .agg(F.count("*").alias("matches"))
+    )
+
+
+def _add_crowds(listed: DataFrame, seats: DataFrame) -> DataFrame:
+    """Add the shared crowded matches of every listed pair and of pairs that share two crowds."""
+    members = checkpointed(
+        seats.select("account_id", F.struct("match_id", "radiant_player")).distinct()
+    )
+    in_both = (
+        members.toDF("account_id", "one")
+        .join(members.toDF("account_id", "other"), "account_id")
+        .where("one.match_id < other.match_id")
+    )
+    crowd_mates = (
+        in_both.toDF("account_a", "one", "other")
+        .join(in_both.toDF("account_b", "one", "other"), ["one", "other"])
         .where("account_a < account_b")
-        .groupBy("account_a", "account_b")
-        .agg(F.count_distinct("match_id").alias("matches"))
-        .where(F.col("matches") >= min_matches)
     )
+    in_crowds = (
+        listed.select(*_PAIR)
+        .union(crowd_mates.select(*_PAIR))
+        .distinct()
+        .join(members.toDF("account_a", "crowd"), "account_a")
+        .join(members.toDF("account_b", "crowd"), ["account_b", "crowd"])
+        .groupBy(*_PAIR)
+        .agg(F.count_distinct("crowd.match_id").alias("matches"))
+    )
+    return listed.unionByName(in_crowds).groupBy(*_PAIR).agg(F.sum("matches").alias("matches"))
 
 
 def connected_groups(pairs: DataFrame) -> DataFrame:
@@ -37,32 +96,41 @@ def connected_groups(pairs: DataFrame) -> DataFrame:
     while not _only_stars(links):
         links = states.save(_small_star(_large_star(links)))
     members = links.selectExpr("high AS account_id", "low AS group_id")
-    sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
+    sizes = _per_key(members, "group_id", (F.count("*") + 1).alias("group_size"))
     centres = sizes.selectExpr("group_id AS account_id", "group_id", "group_size")
     return centres.unionByName(members.join(sizes, "group_id"))
 
 
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("lowest"))
+def _per_key(rows: DataFrame, key: str, value: Column) -> DataFrame:
+    """An aggregate that is to be joined back to rows with a hot key.
+
+    Spark splits a hot key of a join only if both sides come straight from a shuffle. Rebalancing
+    keeps it from reusing the aggregate's partitioning, which would rule that out.
+    """
+    return rows.groupBy(key).agg(value).hint("rebalance")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each account's higher neighbours on to its lowest one."""
-    onward = _lowest_neighbours(links).withColumnRenamed("high", "low")
+    onward = _per_key(links, "high", F.min("low")).toDF("low", "lowest")
     return links.join(onward, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each account and its lower neighbours to the lowest of them."""
     return (
-        links.join(_lowest_neighbours(links), "high")
+        links.join(_per_key(links, "high", F.min("low").alias("lowest")), "high")
         .selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
         .distinct()
     )
 
 
 def _only_stars(links: DataFrame) -> bool:
-    """Whether every account with a link downwards has no other link."""
-    ends = links.select(F.posexplode(F.array("low", "high")).alias("downwards", "account_id"))
-    degrees = ends.groupBy("account_id").agg(F.max("downwards").alias("downwards"), F.count("*"))
-    return degrees.where((F.col("downwards") == 1) & (F.col("count(1)") > 1)).isEmpty()
+    """Whether every account with a link to a lower one has no other link."""
+    return (
+        links.select(F.posexplode(F.array("low", "high")).alias("is_high", "account_id"))
+        .groupBy("account_id")
+        .agg(F.sum("is_high").alias("downwards"), F.count("*").alias("links"))
+        .where("downwards > 0 AND links > 1")
+        .isEmpty()
+    )

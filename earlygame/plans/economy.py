@@ -24,8 +24,8 @@ def max_wealth(spark: SparkSession, data_dir: str, cutoff: int = CUTOFF) -> Data
 def long_player_gold(spark: SparkSession, data_dir: str, cutoff: int = CUTOFF) -> DataFrame:
     """Peak gold up to the cut-off as one row per match and seat, in that order."""
     peaks = samples.peak_wealth(MatchLogs(spark, data_dir).player_time, cutoff, GOLD_COLUMNS)
-    by_seat = samples.by_seat(peaks, ["match_id"], max_gold="gold_t_{}")
-    return by_seat.orderBy("match_id", "player_slot")
+    # Seats unfold in slot order, so sorting the wide rows is enough.
+    return samples.by_seat(peaks.orderBy("match_id"), ["match_id"], max_gold="gold_t_{}")
 
 
 def gold_deltas(spark: SparkSession, data_dir: str, cutoff: int = CUTOFF) -> DataFrame:

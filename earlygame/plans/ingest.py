@@ -1,5 +1,6 @@
 """Getting logs in: typed loads of CSV deliveries, corrections, and cleaned copies."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
 from earlygame.functions.columns import one_row_each, record
-from earlygame.game import CUTOFF
+from earlygame.game import CUTOFF, WEIGHTED_ROLES
 from earlygame.operators import deliveries, players, samples
 from earlygame.session import in_parallel
 from earlygame.sources import csv_files
@@ -25,14 +26,17 @@ EXPORTED_TABLES = (
     "objectives",
     "role_weights",
 )
-# Raw exports head these columns with SQL keywords.
+# How raw exports may head some columns.
 EXPORT_SPELLINGS = {
     "start": "fight_start",
     "end": "fight_end",
     "key": "event_key",
     "time": "event_time",
     "value": "event_value",
+    **{role: role.lower() for role in WEIGHTED_ROLES},
 }
+# Keys that a raw export may leave to the order of its lines.
+POSITIONAL_KEYS = {"teamfight_players": "row_ord", "role_weights": "hero_id", "heroes": "hero_id"}
 
 
 def ingest_match_logs(
@@ -53,17 +57,19 @@ def ingest_match_logs(
 
 
 def load_csv_exports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, keyless: Sequence[str] = ()
 ) -> DataFrame:
     """Store each `<table>.csv` as a typed table; report rows, nulls and a total per column.
 
     All headers are checked before anything is written, and each table is replaced as a whole, so a
-    rerun adds no row twice. The output folder is a valid input for every other job.
+    rerun adds no row twice. The output folder is a valid input for the other jobs. Tables listed in
+    `keyless` get their row_ord or hero_id from the order of their lines.
     """
     folder = output_dir or new_folder(spark, "tables")
 
     def open_export(name: str) -> DataFrame:
-        return csv_files.read_csv(spark, f"{data_dir}/{name}.csv", SCHEMAS[name], EXPORT_SPELLINGS)
+        path, key = f"{data_dir}/{name}.csv", POSITIONAL_KEYS[name] if name in keyless else None
+        return csv_files.read_csv(spark, path, SCHEMAS[name], EXPORT_SPELLINGS, key)
 
     def load(name: str) -> DataFrame:
         return _column_report(name, store(exports[name], table_path(folder, name)))

@@ -6,10 +6,13 @@ from collections.abc import Mapping
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from earlygame.sources.storage import checkpointed
+
+_ORIGIN = ("_metadata.file_path", "_metadata.file_block_start")
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -36,33 +39,50 @@ def read_own_csv(spark: SparkSession, path: str, schema: StructType) -> DataFram
 def read_csv(
     spark: SparkSession,
     path: str,
-    schema: StructType | str,
+    ddl: str,
     aliases: Mapping[str, str] | None = None,
+    numbered: str | None = None,
 ) -> DataFrame:
     """Read delivered files under a declared schema, matching columns by header name.
 
     Spark binds CSV columns by position, so files are grouped by their header and each group is
     read with its own layout. Undeclared columns are ignored, `aliases` maps other spellings to
-    declared names, and a value that does not fit its type fails the read.
+    declared names, and a value that does not fit its type fails the read. The declared column
+    `numbered` is not read but counts the rows from 1, for files whose order is their only key.
     """
-    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    schema = StructType.fromDDL(ddl)
+    declared = [field for field in schema if field.name != numbered]
     parts = []
     for header, files in files_by_header(spark, path).items():
         names = [(aliases or {}).get(name, name) for name in header]
-        missing = [name for name in declared.names if name not in names]
+        missing = [field.name for field in declared if field.name not in names]
         if missing:
             raise MissingColumnError(f"{files[0]} lacks the columns {', '.join(missing)}")
-        fields = StructType([StructField(f"_c{i}", StringType()) for i in range(len(names))])
+        texts = StructType([StructField(f"_c{i}", StringType()) for i in range(len(names))])
         # Any text column may hold line breaks; files without one stay splittable.
-        multiline = _has_text(declared) or len(names) > len(declared)
-        parts.append(
-            _reader(spark, fields, multiline)
-            .csv(files)
-            .selectExpr(*(_typed(f"_c{names.index(field.name)}", field) for field in declared))
-        )
+        multiline = _has_text(schema) or len(names) > len(declared)
+        typed = (_typed(f"_c{names.index(field.name)}", field) for field in declared)
+        parts.append(_reader(spark, texts, multiline).csv(files).selectExpr(*typed, *_ORIGIN))
     if not parts:
         raise MissingColumnError(f"{path} holds no file with a header")
-    return reduce(DataFrame.unionByName, parts)
+    rows = reduce(DataFrame.unionByName, parts)
+    return (_with_row_numbers(rows, numbered) if numbered else rows).select(*schema.names)
+
+
+def _with_row_numbers(rows: DataFrame, name: str) -> DataFrame:
+    """Number rows in the order of file names and lines, without moving them.
+
+    A task reads each block of a file in order, so only the blocks have to be lined up.
+    """
+    block = ["file_path", "file_block_start"]
+    rows = checkpointed(rows.withColumn("serial", F.monotonically_increasing_id()))
+    last_number = F.sum("lines").over(Window.orderBy(*block))
+    shifts = (
+        rows.groupBy(*block)
+        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
+        .select(*block, (last_number - F.col("last_serial")).alias("shift"))
+    )
+    return rows.join(shifts, block).withColumn(name, F.col("serial") + F.col("shift"))
 
 
 def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
@@ -88,12 +108,15 @@ def _reader(spark: SparkSession, schema: StructType, multiline: bool):
 
 
 def _typed(source: str, field: StructField) -> str:
-    kind = field.dataType.simpleString()
-    text = source if kind == "string" else f"nullif({source}, '')"
+    """SQL that converts a text column to a declared field, and fails on a value that won't fit."""
+    kind, text = field.dataType.simpleString(), source
+    if kind == "string":
+        return f"{source} AS `{field.name}`"
     if kind in ("int", "bigint"):
         # Data frame tools write an integer column that has gaps as 3.0, 4.0 and so on.
-        text = f"if(endswith({source}, '.0'), left({source}, length({source}) - 2), {text})"
-    return f"CAST({text} AS {kind}) AS `{field.name}`"
+        text = f"if(endswith({source}, '.0'), left({source}, length({source}) - 2), {source})"
+    misfit = f"raise_error('{field.name} is not of type {kind}: ' || {source})"
+    return f"if({source} != '', coalesce(try_cast({text} AS {kind}), {misfit}), NULL) `{field.name}`"
 
 
 def _has_text(schema: StructType) -> bool:
