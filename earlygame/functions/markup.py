@@ -46,7 +46,8 @@ def attribute(element: Column, name: str) -> Column:
     wanted = rf"{name}(?![^\s/>=])"
     other = rf"(?!{wanted}){_ATTRIBUTE_NAME}(?:\s*+=\s*+{_ATTRIBUTE_VALUE})?+"
     pattern = rf"(?is)\A<[^\s/>]++(?:[\s/]++|{other})*+{wanted}(?:\s*+=\s*+({_ATTRIBUTE_VALUE}))?"
-    value = F.regexp_replace(F.regexp_extract(element, pattern, 1), r"""(?s)\A(["'])(.*)\1\z""", "$2")
+    quoted = F.regexp_extract(element, pattern, 1)
+    value = F.regexp_replace(quoted, r"""(?s)\A(["'])(.*)\1\z""", "$2")
     return _decode_attribute(F.when(element.rlike(pattern), value))
 
 

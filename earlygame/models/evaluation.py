@@ -1,13 +1,14 @@
 """Scores of predictions: per fold, across folds, across candidates and on held-out matches."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earlygame.operators.features import FeatureSet, feature_set
-from earlygame.operators.splits import SEED, with_training_folds
+from earlygame.operators.splits import SEED, with_folds, with_split
 from earlygame.sources.logs import MatchLogs
 from earlygame.sources.storage import checkpointed, local_table
 
@@ -28,11 +29,10 @@ def dealt_examples(
 
 def deal(features: FeatureSet, folds: int, seed: int = SEED) -> tuple[FeatureSet, DataFrame]:
     """Store the labelled matches; returns those dealt into folds and, apart, the held-out fifth."""
-    dealt = features.labelled().transform(
-        lambda rows: checkpointed(with_training_folds(checkpointed(rows), folds, seed))
-    )
-    held_out = dealt.rows.where("fold IS NULL").select("match_id", "label", "fold")
-    return dealt.where("fold IS NOT NULL"), held_out
+    split = checkpointed(with_split(features.labelled().rows, seed=seed))
+    training = checkpointed(with_folds(split.where("split = 'train'").drop("split"), folds, seed))
+    held_out = split.where("split = 'test'").select("match_id", "label")
+    return replace(features, rows=training), held_out
 
 
 def fold_scores(predictions: DataFrame, *keys: str) -> DataFrame:

@@ -13,7 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Batches = Iterator[pa.RecordBatch]
 Keyed = Iterable[tuple[int, np.ndarray]]
+Finish = Callable[[int, np.ndarray], np.ndarray]
 
 # The most partial sums of one key that a single task merges.
 FAN_IN = 64
@@ -57,12 +59,12 @@ class Passes:
         self,
         keys: int,
         summarise: Callable[[pa.RecordBatch, range], Keyed],
-        finish: Callable[[int, np.ndarray], np.ndarray] | None = None,
+        finish: Finish | None = None,
     ) -> dict[int, np.ndarray]:
         """Per key below `keys`, the flattened total of what `summarise` yields, after `finish`."""
-        lanes = min(self._lanes, keys)
+        lanes, alone = min(self._lanes, keys), self._partitions == 1
 
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def scan(batches: Batches) -> Batches:
             def parts() -> Keyed:
                 for batch in batches:
                     lane_of = column(batch, "lane")
@@ -70,9 +72,13 @@ class Passes:
                         own = range(keys * lane // lanes, keys * (lane + 1) // lanes)
                         yield from summarise(batch.filter(lane_of == lane), own)
 
-            return _packed(_totals(parts()))
+            return _totals(parts(), finish if alone else None)
 
         sums = self._rows.where(F.col("lane") < lanes).mapInArrow(scan, _SUMS)
+        results = sums if alone else self._merged(sums, keys, finish)
+        return {row.key: np.frombuffer(row.sums) for row in results.collect()}
+
+    def _merged(self, sums: DataFrame, keys: int, finish: Finish | None) -> DataFrame:
         sources = self._partitions
         while sources > self._fan_in:
             sources = -(-sources // self._fan_in)
@@ -81,30 +87,23 @@ class Passes:
             spread = sums.select("*", branch).repartition(tasks, "key", "branch")
             sums = spread.mapInArrow(_merge, _SUMS)
         gathered = sums.repartitionById(min(keys, self._cores), F.col("key"))
-        results = gathered.mapInArrow(partial(_merge, finish=finish), _SUMS)
-        return {row.key: np.frombuffer(row.sums) for row in results.collect()}
+        return gathered.mapInArrow(partial(_merge, finish=finish), _SUMS)
 
 
-def _merge(batches: Iterator[pa.RecordBatch], finish=None) -> Iterator[pa.RecordBatch]:
-    totals = _totals(
+def _merge(batches: Batches, finish: Finish | None = None) -> Batches:
+    parts = (
         (key.as_py(), np.frombuffer(sums.as_buffer()))
         for batch in batches
         for key, sums in zip(batch.column("key"), batch.column("sums"))
     )
-    return _packed((key, finish(key, total) if finish else total) for key, total in totals)
+    return _totals(parts, finish)
 
 
-def _totals(parts: Keyed) -> Keyed:
+def _totals(parts: Keyed, finish: Finish | None) -> Batches:
+    """Add up the arrays of each key and emit one row per key."""
     totals: dict[int, np.ndarray] = {}
     for key, part in parts:
-        if key in totals:
-            totals[key] += part
-        else:
-            totals[key] = part.astype(np.float64)
-    return totals.items()
-
-
-def _packed(arrays: Keyed) -> Iterator[pa.RecordBatch]:
-    for key, array in arrays:
-        sums = np.asarray(array, np.float64).tobytes()
-        yield pa.record_batch({"key": pa.array([key], pa.int32()), "sums": [sums]})
+        totals[key] = totals.get(key, 0.0) + part.ravel()
+    for key, total in totals.items():
+        result = np.asarray(finish(key, total) if finish else total, np.float64)
+        yield pa.record_batch({"key": pa.array([key], pa.int32()), "sums": [result.tobytes()]})

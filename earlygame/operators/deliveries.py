@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from earlygame.functions.columns import any_of
 from earlygame.functions.csv_text import parse_strictly, split_fields, unquote
 from earlygame.sources.logs import SCHEMAS
+from earlygame.sources.storage import checkpointed
 
 RESULT_VALUES = ("start_time", "duration", "game_mode", "radiant_win")
 RESULT_COLUMNS = ("match_id", *RESULT_VALUES)
@@ -54,7 +55,8 @@ def checked_lines(match_files: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     accepted = (F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in RESULT_COLUMNS)
-    return (
+    # Stored, because a filter on the status would otherwise be pushed below the spreading of lines.
+    return checkpointed(
         delivered_lines(match_files)
         .withColumn("fields", split_fields(F.col("text")))
         .withColumns(texts)

@@ -55,8 +55,8 @@ def best_free_heroes(
 ) -> DataFrame:
     """For both sides of every match, the unpicked heroes that would raise its odds the most.
 
-    `weights` are a model's log-odds of a Radiant win per draft feature. A hero's gain is the same in
-    every match, so heroes are ranked once, and each match only skips the ones that are taken.
+    `weights` are a model's log-odds of a Radiant win per draft feature. A hero's gain is the same
+    in every match, so heroes are ranked once, and each match only skips the ones that are taken.
     """
     count = len(chart.ids)
     gains = {"radiant": weights[:count], "dire": [0.0 - weight for weight in weights[count:]]}

@@ -6,7 +6,7 @@ before it is joined, so all joins share one key and none of them is skewed.
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -101,10 +101,11 @@ class FeatureSet:
 
 @dataclass(frozen=True)
 class Block:
-    """Named measures, and the per-match tables whose columns they read."""
+    """Named measures that read the columns of per-match tables, or columns derived from those."""
 
     tables: dict[str, DataFrame]
     measures: list[tuple[str, Column]]
+    derived: dict[str, Column] = field(default_factory=dict)
 
 
 BlockMaker = Callable[[MatchLogs, int], Block]
@@ -176,7 +177,8 @@ def gold_leads(logs: MatchLogs, cutoff: int) -> Block:
     known = F.col("sampled") & F.col("filled_seats").isNotNull()
     return Block(
         {"peaks": _peaks(logs, cutoff), "seat_masks": masks},
-        [(name, F.when(known, value)) for name, value in roles.richer_side().items()],
+        [(name, F.when(known, value)) for name, value in roles.lead_flags().items()],
+        roles.gold_races(),
     )
 
 
@@ -199,6 +201,8 @@ def join_blocks(matches: DataFrame, blocks: Sequence[Block]) -> DataFrame:
     tables = {name: table for block in blocks for name, table in block.tables.items()}
     for table in tables.values():
         matches = matches.join(table, "match_id", "left")
+    for block in blocks:
+        matches = matches.withColumns(block.derived)
     return matches
 
 

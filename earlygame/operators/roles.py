@@ -145,11 +145,10 @@ def seat_masks(players: DataFrame, role_weights: DataFrame) -> DataFrame:
     )
 
 
-def richer_side() -> dict[str, Column]:
-    """Which side has the richest player and the richest carry; ties go to Dire.
+def gold_races() -> dict[str, Column]:
+    """Whether Radiant's richest player, and its richest carry, has strictly more gold than Dire's.
 
-    The expressions read a match's `seat_masks` and peak gold. MR and MD multiply Radiant's having
-    the richest player with Radiant's and with Dire's carry lead.
+    The expressions read a match's `seat_masks` and peak gold, and are null if a side has nobody.
     """
 
     def radiant_ahead(mask: str) -> Column:
@@ -159,8 +158,15 @@ def richer_side() -> dict[str, Column]:
         )
         return radiant > dire
 
-    richest = radiant_ahead("filled_seats").cast("int")
-    carry_ahead = radiant_ahead("carry_seats")
+    return {
+        "best_ahead": radiant_ahead("filled_seats"),
+        "carry_ahead": radiant_ahead("carry_seats"),
+    }
+
+
+def lead_flags() -> dict[str, Column]:
+    """The `gold_races` as features. MR and MD multiply the first with each side's carry lead."""
+    richest, carry_ahead = F.col("best_ahead").cast("int"), F.col("carry_ahead")
     return {
         "max_gold_comparison": richest,
         "Radiant_lead": flag(carry_ahead),
@@ -171,6 +177,7 @@ def richer_side() -> dict[str, Column]:
 
 
 def gold_comparisons(players: DataFrame, role_weights: DataFrame, peaks: DataFrame) -> DataFrame:
-    """`richer_side` for every match that has both a roster and samples."""
-    comparisons = (value.alias(name.lower()) for name, value in richer_side().items())
-    return seat_masks(players, role_weights).join(peaks, "match_id").select("match_id", *comparisons)
+    """The `lead_flags` of every match that has both a roster and samples."""
+    races = seat_masks(players, role_weights).join(peaks, "match_id").withColumns(gold_races())
+    flags = (lead.alias(name.lower()) for name, lead in lead_flags().items())
+    return races.select("match_id", *flags)

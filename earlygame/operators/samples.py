@@ -154,7 +154,7 @@ def lead_series(player_time: DataFrame, metric: str) -> DataFrame:
 
 
 def comebacks(leads: DataFrame, decided_matches: DataFrame) -> DataFrame:
-    """Per decided match: how often the lead turned, the winner's worst deficit and last takeover."""
+    """Per decided match: turns of the lead, and the winner's worst deficit and last takeover."""
     winner_lead = F.when(F.col("radiant_win"), F.col("lead")).otherwise(-F.col("lead"))
     lead = F.col("lead")
     sign = F.when(lead != 0, F.signum(lead))

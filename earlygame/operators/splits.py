@@ -41,10 +41,3 @@ def with_folds(matches: DataFrame, folds: int = FOLDS, seed: int = SEED) -> Data
     place = F.row_number().over(Window.partitionBy("pile").orderBy("draw", "match_id")) - 1
     fold = ((F.col("dealt_before") + place) % folds).cast("int")
     return shuffled.join(F.broadcast(piles), "pile").select(*matches.columns, fold.alias("fold"))
-
-
-def with_training_folds(matches: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
-    """Hold out a fifth of the matches and deal the rest into folds; held-out ones get null."""
-    split = with_split(matches, seed=seed)
-    dealt = with_folds(split.where("split = 'train'"), folds, seed)
-    return dealt.unionByName(split.where("split = 'test'"), allowMissingColumns=True).drop("split")

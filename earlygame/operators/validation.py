@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from earlygame.functions.columns import any_of, total
 from earlygame.functions.sides import seat_bit
-from earlygame.game import SLOTS, WEALTH_COLUMNS, metric_columns
+from earlygame.game import WEALTH_COLUMNS, metric_columns
 from earlygame.operators.fights import ROWS_PER_FIGHT, first_blood_events
 from earlygame.operators.samples import match_clock
 from earlygame.sources.logs import MatchLogs

@@ -60,8 +60,12 @@ def win_rate_by_gold_lead(
 def early_signal_win_rates(spark: SparkSession, data_dir: str, cutoff: int = CUTOFF) -> DataFrame:
     """For five early advantages, how many decided matches had a holder and how many it won."""
     logs = MatchLogs(spark, data_dir)
-    makers = features.first_blood, features.fight_deaths, features.stacked_roles, features.gold_leads
-    blocks = [make(logs, cutoff) for make in makers]
+    blocks = [
+        features.first_blood(logs, cutoff),
+        features.fight_deaths(logs, cutoff),
+        features.stacked_roles(logs, cutoff),
+        features.gold_leads(logs, cutoff),
+    ]
     value = dict(measure for block in blocks for measure in block.measures)
     # Positive where Radiant holds the advantage and negative where Dire does.
     edges = {

@@ -31,7 +31,7 @@ def long_player_gold(spark: SparkSession, data_dir: str, cutoff: int = CUTOFF) -
 def gold_deltas(spark: SparkSession, data_dir: str, cutoff: int = CUTOFF) -> DataFrame:
     """Each seat's change in gold between a match's consecutive samples up to the cut-off.
 
-    `kept` is false for the steps that growth ignores, where the first seat's gold fell or is unknown.
+    `kept` is false where the first seat's gold fell or is unknown; growth ignores those steps.
     """
     steps = samples.gold_steps(MatchLogs(spark, data_dir).player_time, cutoff)
     by_seat = samples.by_seat(steps, ["match_id", "times", "kept"], gold_delta="gold_t_{}")

@@ -121,7 +121,7 @@ def _shape(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def feature_profile(
     spark: SparkSession, data_dir: str, name: str = "features_wealth", cutoff: int = CUTOFF
 ) -> DataFrame:
-    """Per feature: its nulls, mean, spread and correlation with a Radiant win in decided matches."""
+    """Each feature's nulls, mean, spread and correlation with a Radiant win in decided matches."""
     logs = MatchLogs(spark, data_dir)
     balance = side_balance(logs.match_results).first()
     features = feature_set(logs, name, cutoff).labelled()

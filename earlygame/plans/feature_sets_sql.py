@@ -23,7 +23,8 @@ def _block(table: str, names: Sequence[str], offset: int | str) -> str:
     return f"""
     SELECT match_id, 2 * {_HEROES} + {offset} + place AS feature_index, feature_name, feature_value
     FROM (
-        SELECT match_id, unnest(range({len(names)})) AS place, unnest({list(names)}) AS feature_name,
+        SELECT match_id, unnest(range({len(names)})) AS place,
+               unnest({list(names)}) AS feature_name,
                unnest([{", ".join(f"{name}::DOUBLE" for name in names)}]) AS feature_value
         FROM match_results LEFT JOIN ({table}) USING (match_id)
     )

@@ -24,7 +24,7 @@ def _decided_drafts(logs: MatchLogs) -> DataFrame:
 
 
 def hero_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hero's picks, wins and their rates, and a z-score of its distance from an even record."""
+    """Every hero's picks, wins and rates, and as a z-score its distance from an even record."""
     logs = MatchLogs(spark, data_dir)
     matches = decided(logs.match_results).agg(F.count("*")).scalar()
     picks, wins = F.col("picks"), F.col("wins")
@@ -65,7 +65,7 @@ def frequent_hero_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_accounts_per_hero(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of how many named accounts play each hero: broad favourite or specialist's pick."""
+    """Roughly how many named accounts play each hero: a broad favourite or a specialist's pick?"""
     logs = MatchLogs(spark, data_dir)
     accounts = F.theta_sketch_estimate(F.theta_sketch_agg("account_id", SKETCH_BITS))
     estimates = named_accounts(logs.players).groupBy("hero_id").agg(accounts.alias("accounts"))
@@ -73,7 +73,7 @@ def approx_accounts_per_hero(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hero_gold_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Benchmarks of gold in hand per hero and minute: approximate percentiles and an exact count."""
+    """Benchmarks of gold in hand per hero and minute: approximate percentiles, exact counts."""
     logs = MatchLogs(spark, data_dir)
     slot = F.col("player_slot")
     rosters = (

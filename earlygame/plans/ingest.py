@@ -109,7 +109,7 @@ def load_match_files(
     their text, so that the sender can be shown what was wrong.
     """
     folder = output_dir or new_folder(spark, "match-files")
-    lines = checkpointed(deliveries.checked_lines(MatchLogs(spark, data_dir).match_files))
+    lines = deliveries.checked_lines(MatchLogs(spark, data_dir).match_files)
     accepted = F.col("status") == "ok"
     store(lines.where(accepted).drop("text", "status"), f"{folder}/accepted")
     rejected = lines.where(~accepted).select("file_id", "line_no", "status", "text")
@@ -123,8 +123,8 @@ def upsert_match_results(
     """Merge the delivered corrections into a stored copy of the results and return that table.
 
     Each value is the last one delivered for it, or else the original. The status tells whether a
-    match was 'inserted', 'updated' or is 'unchanged'. Only rows that differ from the stored ones are
-    written, and they become visible all at once.
+    match was 'inserted', 'updated' or is 'unchanged'. Only rows that differ from the stored ones
+    are written, and they become visible all at once.
     """
     logs, folder = MatchLogs(spark, data_dir), output_dir or new_folder(spark, "results")
     schema = f"{SCHEMAS['match_results']}, status STRING"

@@ -10,7 +10,8 @@ STREAM_FIRST_BLOOD = EARLIEST_FIRST_BLOOD
 
 STREAM_DAILY_BALANCE = """
 SELECT DATE '1970-01-01' + (start_time // 86400)::INT AS match_date, count(*) AS matches,
-       count(*) FILTER (radiant_win) AS radiant_wins, count(*) FILTER (NOT radiant_win) AS dire_wins,
+       count(*) FILTER (radiant_win) AS radiant_wins,
+       count(*) FILTER (NOT radiant_win) AS dire_wins,
        avg(radiant_win::INT) AS radiant_win_rate
 FROM match_results
 WHERE start_time BETWEEN 0 AND 253402300799

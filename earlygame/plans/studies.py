@@ -43,7 +43,7 @@ def split_matches(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataF
 def stratified_folds(
     spark: SparkSession, data_dir: str, folds: int = FOLDS, seed: int = SEED
 ) -> DataFrame:
-    """Every decided match with its label and a fold; each fold gets an equal share of each label."""
+    """Every decided match with its label and a fold; folds get equal shares of each label."""
     return with_folds(labels(decided(MatchLogs(spark, data_dir).match_results)), folds, seed)
 
 

@@ -29,7 +29,8 @@ FROM ({SEATS}) LEFT JOIN (FROM ({LOAD_ROLE_WEIGHTS}) WHERE is_major) USING (hero
 """
 
 _ROLE_SUMS = ",\n".join(
-    f"coalesce(sum(weight) FILTER (role = '{role}' AND side = '{side}'), 0) AS {role.lower()}_{side}"
+    f"coalesce(sum(weight) FILTER (role = '{role}' AND side = '{side}'), 0)"
+    f" AS {role.lower()}_{side}"
     for side in SIDES
     for role in WEIGHTED_ROLES
 )

@@ -2,14 +2,15 @@
 
 import csv
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import reduce
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
+from earlygame.functions.columns import any_of
 from earlygame.sources.storage import checkpointed
 
 _ORIGIN = ("_metadata.file_path", "_metadata.file_block_start")
@@ -32,8 +33,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_own_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what `write_csv` wrote, failing on a header that differs from the schema."""
-    reader = _reader(spark, schema, multiline=_has_text(schema))
-    return reader.option("enforceSchema", False).csv(path)
+    has_text = any(isinstance(field.dataType, StringType) for field in schema)
+    return _reader(spark, schema, has_text).option("enforceSchema", False).csv(path)
 
 
 def read_csv(
@@ -46,23 +47,24 @@ def read_csv(
     """Read delivered files under a declared schema, matching columns by header name.
 
     Spark binds CSV columns by position, so files are grouped by their header and each group is
-    read with its own layout. Undeclared columns are ignored, `aliases` maps other spellings to
-    declared names, and a value that does not fit its type fails the read. The declared column
-    `numbered` is not read but counts the rows from 1, for files whose order is their only key.
+    read with its own layout. Undeclared columns are ignored, and a value that does not fit its type
+    fails the read. `aliases` maps other spellings to declared names. The declared column `numbered`
+    is not read but counts the rows from 1, for files whose order is their only key.
     """
-    schema = StructType.fromDDL(ddl)
-    declared = [field for field in schema if field.name != numbered]
+    schema, aliases = StructType.fromDDL(ddl), aliases or {}
+    declared = {f.name: f.dataType.simpleString() for f in schema if f.name != numbered}
+    first = next(iter(declared))
+    spellings = [first, *(alias for alias, name in aliases.items() if name == first)]
     parts = []
-    for header, files in files_by_header(spark, path).items():
-        names = [(aliases or {}).get(name, name) for name in header]
-        missing = [field.name for field in declared if field.name not in names]
+    for header, files in _files_by_header(spark, path, spellings).items():
+        names = [aliases.get(name, name) for name in header]
+        missing = [name for name in declared if name not in names]
         if missing:
             raise MissingColumnError(f"{files[0]} lacks the columns {', '.join(missing)}")
-        texts = StructType([StructField(f"_c{i}", StringType()) for i in range(len(names))])
-        # Any text column may hold line breaks; files without one stay splittable.
-        multiline = _has_text(schema) or len(names) > len(declared)
-        typed = (_typed(f"_c{names.index(field.name)}", field) for field in declared)
-        parts.append(_reader(spark, texts, multiline).csv(files).selectExpr(*typed, *_ORIGIN))
+        layout = ", ".join(f"_c{position} STRING" for position in range(len(names)))
+        has_text = "string" in declared.values() or len(names) > len(declared)
+        typed = (f"{_typed(f'_c{names.index(n)}', kind)} AS `{n}`" for n, kind in declared.items())
+        parts.append(_reader(spark, layout, has_text).csv(files).selectExpr(*typed, *_ORIGIN))
     if not parts:
         raise MissingColumnError(f"{path} holds no file with a header")
     rows = reduce(DataFrame.unionByName, parts)
@@ -85,39 +87,41 @@ def _with_row_numbers(rows: DataFrame, name: str) -> DataFrame:
     return rows.join(shifts, block).withColumn(name, F.col("serial") + F.col("shift"))
 
 
-def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """The files under a path, grouped by the column names in their first line."""
-    first_lines = (
-        spark.read.text(path)
-        .where(F.col("_metadata.file_block_start") == 0)
-        .groupBy("_metadata.file_path")
-        .agg(F.first("value"))
+def _files_by_header(
+    spark: SparkSession, path: str, names: Collection[str]
+) -> dict[tuple[str, ...], list[str]]:
+    """The files under a path, grouped by their header: the first line with one of the names."""
+    lines = spark.read.text(path)
+    headers = (
+        lines.where(F.col("_metadata.file_block_start") == 0)
+        .where(any_of(F.col("value").contains(name) for name in names))
+        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("serial"))
+        .groupBy("file_path")
+        .agg(F.min_by("value", "serial"))
     )
-    groups: dict[tuple[str, ...], list[str]] = {}
     # One row per file, which is no more than the listing that Spark holds for any read.
-    for file, line in sorted(first_lines.collect()):
-        groups.setdefault(tuple(next(csv.reader([line]))), []).append(unquote(file))
+    header_of = {urlsplit(file).path: line for file, line in headers.collect()}
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for file in sorted(lines.inputFiles()):
+        (header,) = csv.reader([header_of.get(urlsplit(file).path, "")])
+        groups.setdefault(tuple(header), []).append(unquote(file))
     return groups
 
 
-def _reader(spark: SparkSession, schema: StructType, multiline: bool):
+def _reader(spark: SparkSession, schema: StructType | str, has_text: bool) -> DataFrameReader:
+    """Text may hold line breaks, so only files without any stay splittable."""
     # Spark reads quoted empty text as null unless the null marker is a text that never occurs.
     return spark.read.schema(schema).options(
-        **_DIALECT, multiLine=multiline, nullValue=uuid.uuid4().hex, mode="FAILFAST"
+        **_DIALECT, multiLine=has_text, nullValue=uuid.uuid4().hex, mode="FAILFAST"
     )
 
 
-def _typed(source: str, field: StructField) -> str:
-    """SQL that converts a text column to a declared field, and fails on a value that won't fit."""
-    kind, text = field.dataType.simpleString(), source
+def _typed(text: str, kind: str) -> str:
+    """SQL that converts a text column to a type, and fails on a value that does not fit."""
     if kind == "string":
-        return f"{source} AS `{field.name}`"
-    if kind in ("int", "bigint"):
-        # Data frame tools write an integer column that has gaps as 3.0, 4.0 and so on.
-        text = f"if(endswith({source}, '.0'), left({source}, length({source}) - 2), {source})"
-    misfit = f"raise_error('{field.name} is not of type {kind}: ' || {source})"
-    return f"if({source} != '', coalesce(try_cast({text} AS {kind}), {misfit}), NULL) `{field.name}`"
-
-
-def _has_text(schema: StructType) -> bool:
-    return any(isinstance(field.dataType, StringType) for field in schema)
+        return text
+    # Data frame tools write an integer column that has gaps as 3.0, 4.0 and so on.
+    whole = f"try_cast(regexp_replace({text}, '[.]0$', '') AS {kind})"
+    misfit = f"raise_error('not of type {kind}: ' || {text})"
+    second_try = f"if({text} != '', coalesce({whole}, {misfit}), NULL)"
+    return f"coalesce(try_cast({text} AS {kind}), {second_try})"

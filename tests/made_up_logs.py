@@ -235,7 +235,8 @@ def _pages() -> dict[str, list[dict]]:
         <a class="heroPickerIconLink" href="no-slash">x</a>
         <a class="heroPickerIconLink" href="/h//">x</a><a class="heroPickerIconLink" href="">x</a>
         <a class="heroPickerIconLink" href="/h/Last/">never stored</a>
-        <a class="heroPickerIconLink">no href</a><a data-class="heroPickerIconLink" href="/no/">x</a>
+        <a class="heroPickerIconLink">no href</a>
+        <a data-class="heroPickerIconLink" href="/no/">x</a>
         <a class="heropickericonlink heroPickerIconLinks" href="/no/">x</a>
         <area class="heroPickerIconLink" href="/no/">
         <!-- > <a class="heroPickerIconLink" href="/no/">

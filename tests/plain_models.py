@@ -87,17 +87,19 @@ def tree_predictions(x, target, unseen, score, leaf, depth=np.inf, tried=None, r
 
 def forest_probabilities(x, y, unseen, trees, tried, seed=0):
     """The mean estimate of unpruned entropy trees on bootstrap samples."""
-    rng, votes = np.random.default_rng(seed), []
+    rng = np.random.default_rng(seed)
 
     def negative_entropy(count, wins):
         return sum(part * np.log(np.maximum(part, 1) / count) for part in (wins, count - wins))
 
-    for _ in range(trees):
-        drawn = rng.integers(0, len(x), len(x))
-        won = y[drawn]
-        mean = lambda rows: won[rows].mean()
-        votes.append(tree_predictions(x[drawn], won, unseen, negative_entropy, mean, np.inf, tried, rng))
-    return np.mean(votes, axis=0)
+    def votes(drawn):
+        def win_share(rows):
+            return y[drawn[rows]].mean()
+
+        sample = x[drawn], y[drawn]
+        return tree_predictions(*sample, unseen, negative_entropy, win_share, np.inf, tried, rng)
+
+    return np.mean([votes(rng.integers(0, len(x), len(x))) for _ in range(trees)], axis=0)
 
 
 def boosted_probabilities(x, y, unseen, trees, rate, depth):
@@ -109,9 +111,12 @@ def boosted_probabilities(x, y, unseen, trees, rate, depth):
         p = chance(odds[rows])
         return (y[rows] - p).sum() / max((p * (1 - p)).sum(), 1e-150)
 
+    def explained(count, total):
+        return total * total / count
+
     for _ in range(trees):
         residual = y - chance(odds[: len(x)])
-        odds += rate * tree_predictions(x, residual, both, lambda n, s: s * s / n, newton_step, depth)
+        odds += rate * tree_predictions(x, residual, both, explained, newton_step, depth)
     return chance(odds[len(x) :])
 
 

@@ -43,9 +43,9 @@ def test_l1_weights_meet_the_optimality_conditions(examples, c):
 @pytest.mark.parametrize("penalty", ["l1", "l2"])
 def test_weights_agree_with_mllib(examples, penalty):
     features, x, _, _ = examples
-    theirs = LogisticRegression(
-        regParam=1 / len(x), elasticNetParam=float(penalty == "l1"), standardization=False, tol=1e-12
-    ).fit(features.vectors())
+    penalties = {"regParam": 1 / len(x), "elasticNetParam": float(penalty == "l1")}
+    estimator = LogisticRegression(**penalties, standardization=False, tol=1e-12)
+    theirs = estimator.fit(features.vectors())
     ours = all_weights(logistic.fit(features, Logistic(penalty, 1)))
     assert ours == pytest.approx([theirs.intercept, *theirs.coefficients], abs=1e-3)
 

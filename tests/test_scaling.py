@@ -109,8 +109,8 @@ def test_a_giant_group_is_split_across_tasks(spark, spark_settings):
 
 def test_account_estimates_are_close_and_ignore_order_and_repeats(spark, tmp_path):
     seats = spark.range(90_000).selectExpr("id AS account_id", "if(id < 40, 1L, 2L) AS hero_id")
-    estimates = []
-    for rows in (seats.coalesce(1), seats.union(seats).repartition(5).sortWithinPartitions(F.rand())):
+    estimates, repeated = [], seats.union(seats).repartition(5).sortWithinPartitions(F.rand())
+    for rows in (seats.coalesce(1), repeated):
         folder = tmp_path / str(len(estimates))
         rows.write.parquet(f"{folder}/players.parquet")
         spark.createDataFrame(chart(3)).write.parquet(f"{folder}/heroes.parquet")

@@ -3,7 +3,9 @@
 import pandas as pd
 import pytest
 
-from earlygame.operators.splits import with_folds, with_split, with_training_folds
+from earlygame.models import evaluation
+from earlygame.operators.features import FeatureSet
+from earlygame.operators.splits import SEED, with_folds, with_split
 from earlygame.plans import studies
 
 
@@ -16,6 +18,12 @@ def table(rows) -> pd.DataFrame:
     return rows.toPandas().sort_values("match_id", ignore_index=True)
 
 
+def with_training_folds(matches, folds=10, seed=SEED):
+    """The matches as a study deals them; held-out ones have no fold."""
+    training, held_out = evaluation.deal(FeatureSet((), (), matches), folds, seed)
+    return training.rows.unionByName(held_out, allowMissingColumns=True)
+
+
 def test_a_fifth_is_held_out_whatever_the_label_or_id(matches):
     split = table(with_split(matches))
     for part in (split, split[split.label == 1], split[:25_000], split[25_000:]):
@@ -38,8 +46,8 @@ def test_only_the_seed_changes_the_outcome(matches):
 
 
 def test_jobs_cover_exactly_the_decided_matches(spark, logs_of):
-    outcomes = [True, False, None, True]
-    folder = logs_of(match_results=[{"match_id": i, "radiant_win": w} for i, w in enumerate(outcomes)])
+    outcomes = enumerate([True, False, None, True])
+    folder = logs_of(match_results=[{"match_id": i, "radiant_win": won} for i, won in outcomes])
     for job in (studies.split_matches, studies.stratified_folds):
         assert sorted(row[:2] for row in job(spark, folder).collect()) == [(0, 1), (1, 0), (3, 1)]
     assert table(studies.stratified_folds(spark, folder)).fold.nunique() == 3

@@ -161,8 +161,8 @@ def test_recommendations_are_the_best_free_heroes(spark, request, logs):
     ids, x, y = feature_matrix(folder, "features_draft")
     heroes = [hero for (hero,) in query(folder, "SELECT hero_id FROM heroes ORDER BY 1")]
     radiant, dire = np.split(plain.ridge_weights(x[y >= 0], y[y >= 0])[1:], 2)
-    expected = {}
-    for (match, flags), (side, gain) in product(zip(ids, x), [("radiant", radiant), ("dire", -dire)]):
+    expected, gains = {}, {"radiant": radiant, "dire": -dire}
+    for (match, flags), (side, gain) in product(zip(ids, x), gains.items()):
         taken = flags.reshape(2, -1).any(axis=0)
         free = [rank for rank in np.argsort(-gain, kind="stable") if not taken[rank]]
         expected |= {(match, side, i, heroes[r]): gain[r] for i, r in enumerate(free[:3], 1)}

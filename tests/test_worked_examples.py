@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from earlygame.functions.columns import pairwise_products
 from earlygame.game import FIRST_BLOOD_EVENT, GOLD_COLUMNS, SLOTS
 from earlygame.operators.samples import time_marks
-from earlygame.plans import combat, economy, feature_sets, ingest, team_roles, web_roles
+from earlygame.plans import combat, economy, feature_sets, ingest, team_roles
 from tests.made_up_logs import chart, roster
 from tests.second_opinion import assert_same_rows
 
@@ -77,8 +77,8 @@ def test_a_fight_that_ends_on_the_cutoff_is_not_early(spark, logs_of):
         match_results=[{"match_id": 7}, {"match_id": 900001}],
         teamfights=[{"match_id": 7, "fight_start": 1, "fight_end": end} for end in (300, 599, 600)],
         teamfight_players=[
-            {"row_ord": 500 * i + slot, "match_id": 7, "player_slot": slot, "deaths": died.get(slot)}
-            for i, died in enumerate(deaths)
+            {"row_ord": 500 * i + slot, "match_id": 7, "player_slot": slot, "deaths": by.get(slot)}
+            for i, by in enumerate(deaths)
             for slot in SLOTS
         ],
     )
