@@ -10,11 +10,12 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 Batches = Iterator[pa.RecordBatch]
 Keyed = Iterable[tuple[int, np.ndarray]]
+Summarise = Callable[[pa.RecordBatch, range], Keyed]
 Finish = Callable[[int, np.ndarray], np.ndarray]
 
 # The most partial sums of one key that a single task merges.
@@ -56,27 +57,28 @@ class Passes:
         self._rows = reduce(DataFrame.union, copies)
 
     def run(
-        self,
-        keys: int,
-        summarise: Callable[[pa.RecordBatch, range], Keyed],
-        finish: Finish | None = None,
+        self, keys: int, summarise: Summarise, finish: Finish | None = None
     ) -> dict[int, np.ndarray]:
         """Per key below `keys`, the flattened total of what `summarise` yields, after `finish`."""
-        lanes, alone = min(self._lanes, keys), self._partitions == 1
-
-        def scan(batches: Batches) -> Batches:
-            def parts() -> Keyed:
-                for batch in batches:
-                    lane_of = column(batch, "lane")
-                    for lane in np.unique(lane_of).tolist():
-                        own = range(keys * lane // lanes, keys * (lane + 1) // lanes)
-                        yield from summarise(batch.filter(lane_of == lane), own)
-
-            return _totals(parts(), finish if alone else None)
-
-        sums = self._rows.where(F.col("lane") < lanes).mapInArrow(scan, _SUMS)
-        results = sums if alone else self._merged(sums, keys, finish)
-        return {row.key: np.frombuffer(row.sums) for row in results.collect()}
+        if self._partitions == 1:
+            # No merge is needed, unless Spark planned more partitions this time and keys repeat.
+            results = self._scan(keys, summarise, finish).collect()
+            if len({row.key for row in results}) == len(results):
+                return _by_key(results)
+        return _by_key(self._merged(self._scan(keys, summarise, None), keys, finish).collect())
+
+    def _scan(self, keys: int, summarise: Summarise, finish: Finish | None) -> DataFrame:
+        lanes = min(self._lanes, keys)
+
+        def parts(batches: Batches) -> Keyed:
+            for batch in batches:
+                lane_of = column(batch, "lane")
+                for lane in np.unique(lane_of).tolist():
+                    own = range(keys * lane // lanes, keys * (lane + 1) // lanes)
+                    yield from summarise(batch.filter(lane_of == lane), own)
+
+        used = self._rows.where(F.col("lane") < lanes)
+        return used.mapInArrow(lambda batches: _totals(parts(batches), finish), _SUMS)
 
     def _merged(self, sums: DataFrame, keys: int, finish: Finish | None) -> DataFrame:
         sources = self._partitions
@@ -90,6 +92,10 @@ class Passes:
         return gathered.mapInArrow(partial(_merge, finish=finish), _SUMS)
 
 
+def _by_key(results: list[Row]) -> dict[int, np.ndarray]:
+    return {row.key: np.frombuffer(row.sums) for row in results}
+
+
 def _merge(batches: Batches, finish: Finish | None = None) -> Batches:
     parts = (
         (key.as_py(), np.frombuffer(sums.as_buffer()))

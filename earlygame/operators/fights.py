@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from earlygame.functions.columns import flag, record
 from earlygame.game import CUTOFF, EVENT_SIDE_BOUNDARY, FIRST_BLOOD_EVENT, SIDE_BOUNDARY, SLOTS
+from earlygame.operators.clock import MatchClock
 
 ROWS_PER_FIGHT = len(SLOTS)
 # A page of the fight log is 2 ** 18 consecutive lines, which bounds the rows ranked together.
@@ -82,19 +83,17 @@ def gold_swings(teamfights: DataFrame, gold_leads: DataFrame) -> DataFrame:
     moments = fights.select(
         "match_id", F.explode(F.array("fight_start", "fight_end")).alias("times")
     ).distinct()
-    sample = F.when(F.col("lead").isNotNull(), F.struct("times", "lead"))
-    match = Window.partitionBy("match_id")
-    surroundings = (
-        gold_leads.unionByName(moments, allowMissingColumns=True)
-        .withColumn("before", F.last(sample, True).over(match.orderBy("times")))
-        .withColumn("after", F.last(sample, True).over(match.orderBy(F.desc("times"))))
-        .where(F.col("lead").isNull())
-    )
-    starts = surroundings.select("match_id", F.col("times").alias("fight_start"), "before")
-    ends = surroundings.select("match_id", F.col("times").alias("fight_end"), "after")
+    clock = MatchClock.of(gold_leads.unionByName(moments, allowMissingColumns=True))
+
+    def nearest(name: str, moment: str, backwards: bool) -> DataFrame:
+        nearness = F.col("times").cast("long") * (-1 if backwards else 1)
+        sample = F.when(F.col("lead").isNotNull(), F.struct(nearness, "times", "lead"))
+        found = clock.with_maxima({name: sample}, inclusive=True, backwards=backwards)
+        return found.where("lead IS NULL").select("match_id", F.col("times").alias(moment), name)
+
     return (
-        fights.join(starts, ["match_id", "fight_start"])
-        .join(ends, ["match_id", "fight_end"])
+        fights.join(nearest("before", "fight_start", False), ["match_id", "fight_start"])
+        .join(nearest("after", "fight_end", True), ["match_id", "fight_end"])
         .select(
             "match_id",
             "fight_start",

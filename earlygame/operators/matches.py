@@ -3,6 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earlygame.functions.columns import any_of
+
+# Ids that differ only in this many low bits form one run.
+ID_RUN_BITS = 24
+MAX_ID_RUNS = 32
+
 
 def labels(match_results: DataFrame) -> DataFrame:
     """Every match with its label: 1 for a Radiant win, 0 for a Dire win, null if unknown."""
@@ -19,6 +25,22 @@ def for_every_match(match_results: DataFrame, facts: DataFrame, zero: list[str])
     return match_results.select("match_id").join(facts, "match_id", "left").fillna(0, zero)
 
 
+def of_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of a large stored table that belong to the matches of a stored, smaller one.
+
+    Recent matches have neighbouring ids. If the wanted ids fall into a few runs, those runs become
+    a filter that lets the scan skip most of the table.
+    """
+    runs = (
+        wanted.groupBy(F.shiftright("match_id", ID_RUN_BITS))
+        .agg(F.min("match_id").alias("lowest"), F.max("match_id").alias("highest"))
+        .take(MAX_ID_RUNS + 1)
+    )
+    if 0 < len(runs) <= MAX_ID_RUNS:
+        rows = rows.where(any_of(F.col("match_id").between(r.lowest, r.highest) for r in runs))
+    return rows.join(wanted, "match_id", "left_semi")
+
+
 def side_balance(match_results: DataFrame, *keys: Column | str) -> DataFrame:
     """Count the matches and each side's wins per key; the win rate is among decided matches."""
     won = F.col("radiant_win")

@@ -8,7 +8,7 @@ one row per sample instead of ten.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earlygame.functions.columns import one_row_each, record
@@ -22,11 +22,7 @@ from earlygame.game import (
     WEALTH_COLUMNS,
     metric_columns,
 )
-
-
-def match_clock() -> WindowSpec:
-    """A match's merged samples in time order."""
-    return Window.partitionBy("match_id").orderBy("times")
+from earlygame.operators.clock import MatchClock
 
 
 def time_slice(player_time: DataFrame, cutoff: int = CUTOFF) -> DataFrame:
@@ -67,14 +63,12 @@ def gold_steps(player_time: DataFrame, cutoff: int = CUTOFF) -> DataFrame:
     `kept` marks the steps that count towards growth: those in which the first seat's gold is known
     not to have fallen.
     """
-    clock = match_clock()
-    changes = [
-        (F.col(name).cast("long") - F.lag(name).over(clock)).alias(name) for name in GOLD_COLUMNS
-    ]
+    changes = (f"bigint({name}) - previous.{name} AS {name}" for name in GOLD_COLUMNS)
     return (
-        merge_samples(time_slice(player_time, cutoff), GOLD_COLUMNS)
-        .select("match_id", "times", F.lag("times").over(clock).alias("since"), *changes)
-        .where(F.col("since").isNotNull())
+        MatchClock.of(merge_samples(time_slice(player_time, cutoff), GOLD_COLUMNS))
+        .with_maxima({"previous": F.struct("times", *GOLD_COLUMNS)})
+        .where(F.col("previous").isNotNull())
+        .selectExpr("match_id", "times", *changes)
         .withColumn("kept", F.coalesce(F.col(GOLD_COLUMNS[0]) >= 0, F.lit(False)))
     )
 
@@ -155,24 +149,17 @@ def lead_series(player_time: DataFrame, metric: str) -> DataFrame:
 
 def comebacks(leads: DataFrame, decided_matches: DataFrame) -> DataFrame:
     """Per decided match: turns of the lead, and the winner's worst deficit and last takeover."""
-    winner_lead = F.when(F.col("radiant_win"), F.col("lead")).otherwise(-F.col("lead"))
-    lead = F.col("lead")
-    sign = F.when(lead != 0, F.signum(lead))
-    earlier = match_clock().rowsBetween(Window.unboundedPreceding, -1)
-    moments = (
-        leads.join(decided_matches, "match_id")
-        .select("match_id", "times", winner_lead.alias("lead"))
-        .select(
-            "*",
-            (sign != F.last(sign, ignorenulls=True).over(earlier)).alias("turned"),
-            ((lead > 0) & (F.lag("lead", 1, 0).over(match_clock()) <= 0)).alias("took_over"),
-        )
-    )
-    last_takeover = F.max(F.when(F.col("took_over"), F.col("times")))
+    leader = F.signum("lead").cast("int")
+    standing = F.struct("times", leader.alias("leader"))
+    earlier = {"previous": standing, "last_uneven": F.when(leader != 0, standing)}
+    moments = MatchClock.of(leads).with_maxima(earlier).join(decided_matches, "match_id")
+    winner = F.when(F.col("radiant_win"), 1).otherwise(-1)
+    took_over = (leader == winner) & ~F.col("previous.leader").eqNullSafe(winner)
+    last_takeover = F.max(F.when(took_over, F.col("times")))
     return moments.groupBy("match_id").agg(
-        F.count_if("turned").alias("lead_changes"),
-        F.greatest(-F.min(lead), F.lit(0)).alias("worst_deficit"),
-        F.when(F.max_by(lead, "times") > 0, last_takeover).alias("settled_at"),
+        F.count_if(leader * F.col("last_uneven.leader") < 0).alias("lead_changes"),
+        F.greatest(-F.min(winner * F.col("lead")), F.lit(0)).alias("worst_deficit"),
+        F.when(F.max_by(leader == winner, "times"), last_takeover).alias("settled_at"),
     )
 
 

@@ -6,14 +6,13 @@ which finds matches that only some tables know without a chain of outer joins.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earlygame.functions.columns import any_of, total
 from earlygame.functions.sides import seat_bit
 from earlygame.game import WEALTH_COLUMNS, metric_columns
+from earlygame.operators.clock import MatchClock
 from earlygame.operators.fights import ROWS_PER_FIGHT, first_blood_events
-from earlygame.operators.samples import match_clock
 from earlygame.sources.logs import MatchLogs
 
 # The seat bits of all ten regular seats and no other.
@@ -45,18 +44,19 @@ def sample_facts(player_time: DataFrame) -> DataFrame:
     No value exceeds its column's peak, so a row equals the row of peaks exactly when it has the
     same sum. One extra aggregate therefore replaces a comparison of thirty columns.
     """
-    row_sum = total(F.expr(f"coalesce({name}, {BELOW_ANY_VALUE})") for name in WEALTH_COLUMNS)
-    so_far = match_clock().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    row_sum = F.expr(" + ".join(f"coalesce({name}, {BELOW_ANY_VALUE})" for name in WEALTH_COLUMNS))
     counters = metric_columns("lh") + metric_columns("xp")
-    falls = any_of(F.col(name) < F.max(name).over(so_far) for name in counters)
-    peaks = (F.max(name).alias(name) for name in WEALTH_COLUMNS)
-    return (
+    falls = F.expr(" OR ".join(f"{name} < earlier_{name}" for name in counters))
+    merged = (
         player_time.groupBy("match_id", "times")
-        .agg(F.min(row_sum).alias("lowest_sum"), *peaks)
-        .withColumn("conflict", F.col("lowest_sum") < row_sum)
-        .select("match_id", "conflict", falls.alias("falls"))
+        .agg(F.min(row_sum).alias("lowest"), *(F.max(name).alias(name) for name in WEALTH_COLUMNS))
+        .withColumn("conflict", F.col("lowest") < row_sum)
+    )
+    return (
+        MatchClock.of(merged)
+        .with_maxima({f"earlier_{name}": F.col(name) for name in counters})
         .groupBy("match_id")
-        .agg(F.bool_or("conflict").alias("conflict"), F.bool_or("falls").alias("falls"))
+        .agg(F.bool_or("conflict").alias("conflict"), F.bool_or(falls).alias("falls"))
     )
 
 

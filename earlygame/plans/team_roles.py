@@ -30,7 +30,9 @@ def role_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 45 products of two different role sums of each match, as candidate features."""
     terms = pairwise_products(roles.ROLE_SUMS)
     products = (record(term=F.lit(term), product=value) for term, value in terms.items())
-    return role_composition_weighted(spark, data_dir).select("match_id", one_row_each(products))
+    sums = role_composition_weighted(spark, data_dir)
+    named = sums.withColumnsRenamed({name.lower(): name for name in roles.ROLE_SUMS})
+    return named.select("match_id", one_row_each(products))
 
 
 def role_check(spark: SparkSession, data_dir: str, limit: int = roles.STACKING_LIMIT) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from earlygame.functions.columns import any_of
-from earlygame.sources.storage import checkpointed
+from earlygame.sources.storage import checkpointed, replacing
 
 _ORIGIN = ("_metadata.file_path", "_metadata.file_block_start")
 _DIALECT = {
@@ -28,7 +28,7 @@ class MissingColumnError(ValueError):
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder's content. Null is written as nothing and empty text as two quotes."""
-    rows.write.mode("overwrite").options(**_DIALECT).csv(path)
+    replacing(rows, path).options(**_DIALECT).csv(path)
 
 
 def read_own_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

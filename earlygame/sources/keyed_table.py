@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from earlygame.sources.storage import finished_tables
+from earlygame.sources.storage import finished_tables, store
 
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
@@ -68,7 +68,7 @@ class KeyedTable:
             self._write(self.read(), version, _SNAPSHOT)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.folder}/{version:012d}-{kind}")
+        store(rows, f"{self.folder}/{version:012d}-{kind}")
 
     def _parts(self) -> list[str]:
         """The newest snapshot and the changes after it, oldest first."""

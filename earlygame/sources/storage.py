@@ -10,11 +10,14 @@ import uuid
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Data files and their folders, markers and checksums: all that Spark leaves in a table's folder.
+_TABLE_FILES = "{part-*,part=*,_*,.*}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared scratch folder. Only a one-machine session may leave it unset."""
@@ -40,9 +43,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the table at `path`, and refuses a path that holds anything else."""
+    files, location = _locate(rows.sparkSession, path)
+    if files.exists(location):
+        _, table_files = _locate(rows.sparkSession, f"{path}/{_TABLE_FILES}")
+        if len(files.listStatus(location)) > len(files.globStatus(table_files) or []):
+            raise FileExistsError(f"{path} holds more than a table written by Spark")
+    return rows.write.mode("overwrite")
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as the Parquet table at `path` and return them as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -54,7 +67,7 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 def save_settings(spark: SparkSession, settings: dict, path: str) -> None:
     """Store a model's settings as one line of JSON."""
     line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(settings)))
-    line.write.mode("overwrite").text(path)
+    replacing(line, path).text(path)
 
 
 def load_settings(spark: SparkSession, path: str) -> dict:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlygame.sources.logs import SCHEMAS, MatchLogs
-from earlygame.sources.storage import finished_tables
+from earlygame.sources.storage import finished_tables, replacing
 
 REPLAY_BATCHES = 3
 
@@ -29,6 +29,6 @@ def replay(logs: MatchLogs, table: str, folder: str, batches: int = REPLAY_BATCH
     inbox = f"{folder}/inbox/{table}"
     if table not in finished_tables(logs.spark, f"{folder}/inbox"):
         parts = logs.read(table).withColumn("part", F.monotonically_increasing_id() % batches)
-        parts.write.mode("overwrite").partitionBy("part").parquet(inbox)
+        replacing(parts, inbox).partitionBy("part").parquet(inbox)
     files = len(logs.spark.read.schema(SCHEMAS[table]).parquet(inbox).inputFiles())
     return follow(logs.spark, table, inbox, math.ceil(files / batches))

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from earlygame.game import CUTOFF, GOLD_COLUMNS
 from earlygame.operators import samples
+from earlygame.operators.matches import of_matches
 from earlygame.sources.keyed_table import KeyedTable
 from earlygame.sources.logs import SCHEMAS
-from earlygame.sources.storage import finished_tables, store
+from earlygame.sources.storage import IterationStore, finished_tables, store
 
 _STATISTICS = "match_id BIGINT, " + ", ".join(
     f"{gold}_steps BIGINT, {gold}_mean DOUBLE, {gold}_std DOUBLE" for gold in GOLD_COLUMNS
@@ -25,6 +26,7 @@ class GrowthTable:
         self._spark = spark
         self._samples = f"{folder}/samples"
         self._cutoff = cutoff
+        self._touched = IterationStore(spark, "touched-matches")
         self._table = KeyedTable(spark, f"{folder}/growth", _STATISTICS, ["match_id"])
 
     def deliver(self, batch: DataFrame) -> None:
@@ -39,8 +41,8 @@ class GrowthTable:
         unseen = batches[self._table.version() + 1 :]
         if not unseen:
             return
-        touched = self._early_samples(unseen).select("match_id").distinct()
-        history = self._early_samples(batches).join(touched, "match_id", "left_semi")
+        touched = self._touched.save(self._early_samples(unseen).select("match_id").distinct())
+        history = of_matches(self._early_samples(batches), touched)
         statistics = samples.growth_statistics(history, self._cutoff)
         # A match without any step left gets a row of nulls, which takes its old values away.
         self._table.upsert(touched.join(statistics, "match_id", "left"), len(batches) - 1)

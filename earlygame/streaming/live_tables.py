@@ -1,8 +1,8 @@
 """Streaming queries that upsert their changed rows into a stored table.
 
 None of them has a watermark, because a row may be arbitrarily late and still has to count. State is
-one short row per key; on a cluster, keep it in RocksDB. Spark replays an unfinished batch after a
-restart, and the table takes each batch id once, so no row is lost or counted twice.
+one short row per key, which `build_session` keeps in RocksDB. Spark replays an unfinished batch
+after a restart, and the table takes each batch id once, so no row is lost or counted twice.
 """
 
 from collections.abc import Callable
@@ -19,9 +19,10 @@ from earlygame.models.evaluation import prediction
 from earlygame.models.logistic import WinModel
 from earlygame.operators import fights, samples
 from earlygame.operators.features import FeatureSet
-from earlygame.operators.matches import decided, side_balance
+from earlygame.operators.matches import decided, of_matches, side_balance
 from earlygame.operators.players import charted_picks
 from earlygame.sources.keyed_table import KeyedTable
+from earlygame.sources.storage import IterationStore
 
 
 @dataclass(frozen=True)
@@ -115,10 +116,11 @@ def win_probabilities(
         F.size(F.collect_set(F.when(early, F.col("times")))).cast("long").alias("samples"),
         peaks.cast("array<double>").alias("measures"),
     )
+    batches = IterationStore(player_time.sparkSession, "ready-matches")
 
     def verdicts(batch: DataFrame) -> DataFrame:
-        ready = batch.where(F.col("latest") >= cutoff)
-        rows = ready.join(drafts.rows.select("match_id", "picks"), "match_id")
+        ready = batches.save(batch.where(F.col("latest") >= cutoff))
+        rows = of_matches(drafts.rows.select("match_id", "picks"), ready).join(ready, "match_id")
         scored = model.predict(FeatureSet(drafts.pick_names, WEALTH_COLUMNS, rows))
         return scored.select("match_id", "samples", "probability", prediction())
 

@@ -21,6 +21,7 @@ ARROW_TYPES = {
 }
 INT_MAX = 2**31 - 1
 INT_MIN = -(2**31)
+FAR_SECONDS = (INT_MIN, -200_000, -32_769, 32_768, 40_000, INT_MAX)
 
 AWKWARD_TEXTS = [
     None,
@@ -166,7 +167,7 @@ def _seats(rng: random.Random, match: int) -> list[dict]:
 
 
 def _samples(rng: random.Random, match: int) -> list[dict]:
-    clock = [INT_MIN, -60, 0, 59, 60, 61, 120, 180, 181, 300, 360, 361, 599, 600, 601, 900, INT_MAX]
+    clock = [-60, 0, 59, 60, 61, 120, 180, 181, 300, 360, 361, 599, 600, 601, 900, *FAR_SECONDS]
     times = rng.choices(clock, k=300) if match == 0 else rng.sample(clock, rng.randint(1, 14))
     style = rng.choice(["rising", "rising", "idle", "tied", "gappy", "extreme"])
 
@@ -186,7 +187,7 @@ def _samples(rng: random.Random, match: int) -> list[dict]:
 
 
 def _fights(rng: random.Random, match: int) -> list[dict]:
-    seconds = [None, -100, 0, 60, 100, 300, 599, 600, 601, 2000]
+    seconds = [None, -100, 0, 60, 100, 300, 599, 600, 601, 2000, -70_000, 40_000, INT_MAX]
     return [
         {"match_id": match, "fight_start": rng.choice(seconds), "fight_end": rng.choice(seconds)}
         for _ in range(40 if match == 0 else rng.randrange(5))

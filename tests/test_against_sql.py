@@ -6,6 +6,8 @@ from importlib.util import find_spec
 import pytest
 
 from earlygame.__main__ import jobs
+from earlygame.operators.clock import HALF_ERA
+from tests.made_up_logs import awkward_tables
 from tests.second_opinion import assert_matches_sql
 
 JOBS = jobs()
@@ -39,6 +41,18 @@ def test_awkward_logs(spark, awkward_logs, name):
     assert_matches_sql(JOBS[name](spark, awkward_logs), awkward_logs, SQL[name])
 
 
+@pytest.mark.parametrize(
+    "name", ["gold_deltas", "lead_changes", "teamfight_gold_swings", "validate_match_logs"]
+)
+def test_awkward_logs_whose_clocks_stay_within_one_era(spark, logs_of, name):
+    tables = awkward_tables()
+    for row in tables["player_time"] + tables["teamfights"]:
+        for clock in {"times", "fight_start", "fight_end"} & set(row):
+            row[clock] = row[clock] and max(-HALF_ERA, min(row[clock], HALF_ERA - 1))
+    folder = logs_of(**tables)
+    assert_matches_sql(JOBS[name](spark, folder), folder, SQL[name])
+
+
 @pytest.mark.parametrize("name", [name for name in SQL if name not in LIST_FEATURES])
 def test_empty_logs(spark, empty_logs, name):
     assert_matches_sql(JOBS[name](spark, empty_logs), empty_logs, SQL[name])

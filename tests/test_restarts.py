@@ -183,6 +183,14 @@ def test_a_late_sample_removes_rows_and_touches_no_other_match(spark, tmp_path,
     assert spark.read.parquet(str(tmp_path / "growth" / f"{1:012d}-changes")).count() == 1
 
 
+@pytest.mark.parametrize("target", ["", "players.parquet"])
+def test_only_a_table_is_ever_replaced(spark, tmp_path, target):
+    (tmp_path / "players.parquet").write_text("someone's file")
+    with pytest.raises(FileExistsError):
+        storage.store(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "players.parquet").read_text() == "someone's file"
+
+
 def test_scratch_goes_to_the_configured_folder(spark):
     assert storage.new_folder(spark, "x").startswith(storage.shared_folder(spark))
     configured = spark.conf.get("spark.checkpoint.dir", None)

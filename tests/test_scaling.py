@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from earlygame.__main__ import jobs
 from earlygame.operators import fights, teammates
+from earlygame.operators.matches import of_matches
 from earlygame.plans import assumptions, assumptions_sql, combat_sql, economy, feature_sets, heroes
 from earlygame.plans.economy_sql import PLAYER_SAMPLES
 from earlygame.sources.logs import MatchLogs
@@ -52,6 +53,23 @@ def test_blocks_share_one_scan_of_the_largest_log(spark, sample_logs, spark_sett
     assert plan_of(feature_sets.features_role_gold(spark, sample_logs)).count("player_time") == 1
 
 
+def test_an_endless_clock_is_scanned_era_by_era(spark, logs_of):
+    rows = [{"match_id": 0, "times": -second, "gold_t_0": -second} for second in range(150_000)]
+    deltas = economy.gold_deltas(spark, logs_of(player_time=rows))
+    assert re.search(r"windowspecdefinition\(match_id#\w+, era#\w+, times", plan_of(deltas))
+    assert deltas.where("gold_delta = 1").count() == len(rows) - 1
+
+
+def test_looking_up_a_few_matches_filters_the_scan(spark, sample_logs, spark_settings):
+    spark_settings({"spark.sql.maxMetadataStringLength": "5000"})
+    results = MatchLogs(spark, sample_logs).match_results
+    last = results.agg(F.max("match_id")).first()[0]
+    found = of_matches(results, spark.createDataFrame([(0,), (last,)], "match_id BIGINT"))
+    assert f"GreaterThanOrEqual(match_id,{last})" in plan_of(found) and found.count() == 2
+    scattered = spark.range(0, 2**40, 2**30).toDF("match_id")
+    assert of_matches(results, scattered).count() == 1
+
+
 @pytest.mark.parametrize("page_bits", [0, 12, 40])
 def test_early_fight_rows_do_not_depend_on_the_page_size(spark, awkward_logs, page_bits):
     logs = MatchLogs(spark, awkward_logs)

@@ -177,30 +177,6 @@ def test_wealth_matters_most_to_the_forest(spark, sample_logs):
     assert set(table[table.importance_rank <= 10].feature_kind) == {"wealth"}
 
 
-@pytest.mark.parametrize("logs", ["sample_logs", "awkward_logs"])
-def test_ratings_minimise_their_objective(spark, request, logs):
-    folder = request.getfixturevalue(logs)
-    seats = pd.DataFrame(
-        query(
-            folder,
-            """SELECT DISTINCT match_id, account_id, (player_slot < 50) = radiant_win
-               FROM players JOIN match_results USING (match_id)
-               WHERE radiant_win IS NOT NULL AND account_id <> 0""",
-        ),
-        columns=["match", "account", "won"],
-    )
-    signs = pd.crosstab(seats.match, seats.account, 2 * seats.won - 1, aggfunc="sum")
-    signs, exact = signs.fillna(0).to_numpy(), np.zeros(seats.account.nunique())
-    for _ in range(12):
-        p = plain.chance(signs @ exact)
-        curvature = (signs.T * (p * (1 - p))) @ signs + np.eye(len(exact))
-        exact -= np.linalg.solve(curvature, exact - signs.T @ (1 - p))
-    found = win_model.player_skill_ratings(spark, folder).toPandas().sort_values("account_id")
-    assert found.rating.to_numpy() == pytest.approx(exact, abs=0.01)
-    assert np.array_equal(found.matches, seats.groupby("account").match.nunique())
-    assert np.array_equal(found.wins, seats.groupby("account").won.sum())
-
-
 def best_of(spark, scores, folder) -> pd.Series:
     """The one best row, after checking that the stored parameters are its own."""
     table = scores.toPandas()

@@ -30,6 +30,13 @@ def test_hero_ids_close_their_gap_once_however_often_the_job_runs(spark, logs_of
     assert values(prepared, "localized_name")[3:] == [None, "Hero 25", "Hero 113"]
 
 
+def test_both_kinds_of_missing_statistic_become_zero(spark, logs_of):
+    counts = enumerate([None, float("nan"), 2.5])
+    seats = [{"match_id": 1, "player_slot": slot, "action_count": count} for slot, count in counts]
+    prepared = ingest.prepare_players(spark, logs_of(players=seats * 2))
+    assert values(prepared, "action_count") == [0, 0, 2.5]
+
+
 def test_slot_fifty_is_the_first_of_dire(spark, logs_of):
     seats = [{"match_id": 1, "player_slot": slot} for slot in (0, 4, 49, 50, 128)]
     sides = values(team_roles.player_roles(spark, logs_of(players=seats)), "radiant_player")
