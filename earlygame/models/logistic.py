@@ -99,6 +99,7 @@ def out_of_fold(examples: FeatureSet, candidates: Sequence[Logistic], folds: int
         "candidate INT, fold INT, weights ARRAY<DOUBLE>",
     )
     probability = _probability(examples, F.col("weights")).alias("probability")
+    # One row of weights per fit, however many matches there are.
     scored = examples.rows.join(F.broadcast(models), "fold")
     return scored.select("candidate", "match_id", "label", "fold", probability)
 
@@ -230,4 +231,5 @@ def _quadratic_minimum(start, gradient, curvature, l1) -> tuple[float, np.ndarra
         point = stops[best]
         if best == 0 and saving <= 1e-4 * abs(cost(start) - cost(point)):
             break
-    return cost(start) - cost(point), point
+    saved = cost(start) - cost(point)
+    return (saved, point) if saved > 0 else (0.0, start)

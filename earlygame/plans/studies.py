@@ -48,31 +48,44 @@ def stratified_folds(
 
 
 def win_prediction_study(
-    spark: SparkSession, data_dir: str, folds: int = FOLDS, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    name: str = "features_wealth",
+    folds: int = FOLDS,
+    seed: int = SEED,
 ) -> DataFrame:
     """The headline study: logistic regression on picks and ten-minute wealth, cross-validated.
 
     Returns each decided match's out-of-fold prediction, null if held out, and the mean accuracy.
+    `name` swaps in any other of the nine feature sets.
     """
-    examples, held_out = dealt_examples(MatchLogs(spark, data_dir), "features_wealth", folds, seed)
+    examples, held_out = dealt_examples(MatchLogs(spark, data_dir), name, folds, seed)
     predictions = logistic.out_of_fold(examples, [logistic.RIDGE], folds)
     return evaluation.with_cv_accuracy(predictions, held_out, "probability")
 
 
 def random_forest_cv(
-    spark: SparkSession, data_dir: str, folds: int = FOLDS, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    name: str = "features_wealth",
+    folds: int = FOLDS,
+    seed: int = SEED,
 ) -> DataFrame:
     """The headline study with a forest of 150 unpruned trees in place of logistic regression."""
-    examples, held_out = dealt_examples(MatchLogs(spark, data_dir), "features_wealth", folds, seed)
+    examples, held_out = dealt_examples(MatchLogs(spark, data_dir), name, folds, seed)
     predictions = forest.out_of_fold(examples, [forest.Forest()], folds)
     return evaluation.with_cv_accuracy(predictions, held_out, "probability")
 
 
 def gradient_boosting_cv(
-    spark: SparkSession, data_dir: str, folds: int = FOLDS, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    name: str = "features_wealth",
+    folds: int = FOLDS,
+    seed: int = SEED,
 ) -> DataFrame:
     """The headline study with 100 boosted trees of depth three in place of logistic regression."""
-    examples, held_out = dealt_examples(MatchLogs(spark, data_dir), "features_wealth", folds, seed)
+    examples, held_out = dealt_examples(MatchLogs(spark, data_dir), name, folds, seed)
     predictions = boosting.out_of_fold(examples, [boosting.Boosting()], folds)
     return evaluation.with_cv_accuracy(predictions, held_out, "probability")
 
@@ -90,6 +103,7 @@ def role_gold_study(
 ) -> DataFrame:
     """Accuracy per fold once the richest player and the richer carry are added to the features."""
     examples, _ = dealt_examples(MatchLogs(spark, data_dir), "features_role_gold", folds, seed)
+    # This window sees one row per fold.
     all_folds = Window.partitionBy()
     return evaluation.fold_scores(logistic.out_of_fold(examples, [logistic.LASSO], folds)).select(
         "fold",

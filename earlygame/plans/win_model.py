@@ -64,6 +64,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     wealth = _stored_features(spark, data_dir, "features_wealth")
     fitted = forest.fit(wealth.labelled(), [forest.Forest()], new_folder(spark, "forest"))
     is_pick = F.col("feature_index") < len(wealth.pick_names)
+    # This window sees one row per feature.
     ranking = Window.orderBy(F.desc("importance"), "feature_index")
     return (
         wealth.name_table()
