@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 ERA_BITS = 16
 HALF_ERA = 2 ** (ERA_BITS - 1)
 
+_FORWARDS = F.asc, F.max, F.greatest
+_BACKWARDS = F.desc, F.min, F.least
+
 
 @dataclass(frozen=True)
 class MatchClock:
@@ -34,14 +37,15 @@ class MatchClock:
         """The rows with each value's maximum over the earlier rows of their match.
 
         The maximum of a struct that starts with the time is the latest such struct. `inclusive`
-        also counts rows of the same second, and `backwards` looks at later rows instead.
+        also counts rows of the same second. `backwards` mirrors all this: it takes the minimum over
+        the later rows.
         """
-        direction = F.desc if backwards else F.asc
+        direction, extreme, further = _BACKWARDS if backwards else _FORWARDS
         keys = ["match_id", "era"] if self.long_running else ["match_id"]
         frame = Window.partitionBy(*keys).orderBy(direction("times"))
         if not inclusive:
             frame = frame.rowsBetween(Window.unboundedPreceding, -1)
-        maxima = {name: F.max(value).over(frame) for name, value in values.items()}
+        maxima = {name: extreme(value).over(frame) for name, value in values.items()}
         if not self.long_running:
             return self.rows.withColumns(maxima)
 
@@ -49,10 +53,10 @@ class MatchClock:
         rows = self.rows.withColumn("era", era)
         eras = Window.partitionBy("match_id").orderBy(direction("era"))
         before = eras.rowsBetween(Window.unboundedPreceding, -1)
-        summary = (F.max(F.max(value)).over(before).alias(name) for name, value in values.items())
+        summary = (extreme(extreme(value)).over(before).alias(n) for n, value in values.items())
         handed_on = rows.groupBy(*keys).agg(F.struct(*summary).alias("handed_on"))
         return (
             rows.join(handed_on, keys)
-            .withColumns({n: F.greatest(within, f"handed_on.{n}") for n, within in maxima.items()})
+            .withColumns({n: further(within, f"handed_on.{n}") for n, within in maxima.items()})
             .drop("era", "handed_on")
         )

@@ -1,7 +1,9 @@
 """Every job whose result SQL can state gives exactly that result, on ordinary and awkward logs."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
+from itertools import product
 
 import pytest
 
@@ -29,16 +31,31 @@ def stated_sql() -> dict[str, str]:
 SQL = stated_sql()
 # Their SQL takes the list of features from the cells, of which empty logs have none.
 LIST_FEATURES = {"build_feature_sets", "feature_profile"}
+CASES = [
+    *product(["sample_logs", "awkward_logs"], SQL),
+    *(("empty_logs", name) for name in SQL if name not in LIST_FEATURES),
+]
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_sample_logs(spark, sample_logs, name):
-    assert_matches_sql(JOBS[name](spark, sample_logs), sample_logs, SQL[name])
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The outcome of every selected case. They run side by side, as each leaves most cores idle."""
 
+    def compare(folder: str, name: str) -> None:
+        assert_matches_sql(JOBS[name](spark, folder), folder, SQL[name])
 
-@pytest.mark.parametrize("name", SQL)
-def test_awkward_logs(spark, awkward_logs, name):
-    assert_matches_sql(JOBS[name](spark, awkward_logs), awkward_logs, SQL[name])
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    selected = [(item.callspec.params["logs"], item.callspec.params["name"]) for item in users]
+    with ThreadPoolExecutor(5) as pool:
+        return {
+            (logs, name): pool.submit(compare, request.getfixturevalue(logs), name)
+            for logs, name in selected
+        }
+
+
+@pytest.mark.parametrize(("logs", "name"), CASES)
+def test_job_matches_its_sql(comparisons, logs, name):
+    comparisons[logs, name].result()
 
 
 @pytest.mark.parametrize(
@@ -51,8 +68,3 @@ def test_awkward_logs_whose_clocks_stay_within_one_era(spark, logs_of, name):
             row[clock] = row[clock] and max(-HALF_ERA, min(row[clock], HALF_ERA - 1))
     folder = logs_of(**tables)
     assert_matches_sql(JOBS[name](spark, folder), folder, SQL[name])
-
-
-@pytest.mark.parametrize("name", [name for name in SQL if name not in LIST_FEATURES])
-def test_empty_logs(spark, empty_logs, name):
-    assert_matches_sql(JOBS[name](spark, empty_logs), empty_logs, SQL[name])
