@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from earlygame.functions.columns import record
 from earlygame.functions.sides import on_side
 from earlygame.game import SIDES, SLOTS
+from earlygame.operators.graphs import lowest_reachable, per_key
 from earlygame.operators.players import named_accounts, with_side
-from earlygame.sources.storage import IterationStore, checkpointed
+from earlygame.sources.storage import checkpointed
 
 MIN_SHARED_MATCHES = 2
 # A match id with more irregular seats than this is a pile of lost logs, too big to pair up.
@@ -84,53 +85,8 @@ def _add_crowds(listed: DataFrame, seats: DataFrame) -> DataFrame:
 
 
 def connected_groups(pairs: DataFrame) -> DataFrame:
-    """Each linked account with the lowest account that it can reach, and the size of that group.
-
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). The number of links never grows, and a chain of any length folds
-    up in a logarithmic number of iterations. Each step is a minimum per account and a join, so no
-    account's neighbours are ever gathered in one place.
-    """
-    states = IterationStore(pairs.sparkSession, "groups")
-    links = states.save(pairs.selectExpr("account_b AS high", "account_a AS low"))
-    while not _only_stars(links):
-        links = states.save(_small_star(_large_star(links)))
-    members = links.selectExpr("high AS account_id", "low AS group_id")
-    sizes = _per_key(members, "group_id", (F.count("*") + 1).alias("group_size"))
+    """Each linked account with the lowest account that it can reach, and the size of that group."""
+    members = lowest_reachable(pairs.select(*_PAIR)).toDF("account_id", "group_id")
+    sizes = per_key(members, "group_id", (F.count("*") + 1).alias("group_size"))
     centres = sizes.selectExpr("group_id AS account_id", "group_id", "group_size")
     return centres.unionByName(members.join(sizes, "group_id"))
-
-
-def _per_key(rows: DataFrame, key: str, value: Column) -> DataFrame:
-    """An aggregate that is to be joined back to rows with a hot key.
-
-    Spark splits a hot key of a join only if both sides come straight from a shuffle. Rebalancing
-    keeps it from reusing the aggregate's partitioning, which would rule that out.
-    """
-    return rows.groupBy(key).agg(value).hint("rebalance")
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Hand each account's higher neighbours on to its lowest one."""
-    onward = _per_key(links, "high", F.min("low")).toDF("low", "lowest")
-    return links.join(onward, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each account and its lower neighbours to the lowest of them."""
-    return (
-        links.join(_per_key(links, "high", F.min("low").alias("lowest")), "high")
-        .selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
-        .distinct()
-    )
-
-
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every account with a link to a lower one has no other link."""
-    return (
-        links.select(F.posexplode(F.array("low", "high")).alias("is_high", "account_id"))
-        .groupBy("account_id")
-        .agg(F.sum("is_high").alias("downwards"), F.count("*").alias("links"))
-        .where("downwards > 0 AND links > 1")
-        .isEmpty()
-    )
