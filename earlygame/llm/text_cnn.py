@@ -1,7 +1,8 @@
 """A small convolutional text classifier (Kim, 2014) over hashed word embeddings.
 
-A word's embedding is the sum of hashed embeddings of the word, its beginnings and its endings, so
-that unseen inflections of a known word are recognised.
+A word's embedding is the sum of hashed embeddings of the word and its beginnings, so that unseen
+inflections of a known word are recognised. Max pooling keeps each filter's few greatest responses
+(Kalchbrenner et al., 2014), which tells a text full of abuse from one stray mention.
 """
 
 from collections.abc import Sequence
@@ -12,11 +13,13 @@ import numpy as np
 from earlygame.llm.characters import Characters, scrambled
 
 BUCKETS = 1 << 22
-PREFIXES, SUFFIXES = (3, 4, 5), (4,)
+PREFIXES = (3, 4, 5, 6, 7)
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
+MAXIMA = 4
 _REACH = max(WIDTHS)
+_PADDING = _REACH + MAXIMA - 1
 _WINDOWS_AT_ONCE = 1 << 14
 # All filters are held at the greatest width; this marks the offsets that each one really reads.
 _FILTER_MASK = np.arange(_REACH)[:, None, None] < np.repeat(WIDTHS, FILTERS_PER_WIDTH)
@@ -26,7 +29,7 @@ _FILTER_MASK = np.arange(_REACH)[:, None, None] < np.repeat(WIDTHS, FILTERS_PER_
 class Words:
     """Texts as sequences of indexes into `buckets`, which has a row per distinct word.
 
-    Word 0 is padding. Every text ends in some, so that even an empty one has a window.
+    Word 0 is padding. Every text ends in some, so that even an empty one has windows to pool.
     """
 
     buckets: np.ndarray
@@ -42,15 +45,12 @@ class Words:
         specimens = np.zeros(len(hashes), int)
         specimens[indexes] = np.arange(len(indexes))
         starts, ends = starts[specimens], ends[specimens]
-        parts = [
-            hashes,
-            *(characters.hashes(starts, np.minimum(starts + n, ends)) for n in PREFIXES),
-            *(characters.hashes(np.maximum(ends - n, starts), ends) for n in SUFFIXES),
-        ]
+        stems = (characters.hashes(starts, np.minimum(starts + n, ends)) for n in PREFIXES)
+        parts = [hashes, *stems]
         salted = np.stack(parts, axis=1) + np.arange(len(parts), dtype=np.uint64)
         buckets = np.pad(1 + scrambled(salted) % (BUCKETS - 1), ((1, 0), (0, 0))).astype(np.int32)
-        padded = np.insert((indexes + 1).astype(np.int32), np.repeat(text_ends, _REACH), 0)
-        return cls(buckets, np.split(padded, text_ends[:-1] + _REACH * np.arange(1, len(texts))))
+        padded = np.insert((indexes + 1).astype(np.int32), np.repeat(text_ends, _PADDING), 0)
+        return cls(buckets, np.split(padded, text_ends[:-1] + _PADDING * np.arange(1, len(texts))))
 
 
 @dataclass
@@ -76,19 +76,21 @@ class TextCnn:
         return sum(self.embeddings.take(part, axis=0) for part in rows.T)
 
     def strongest(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Max pooling over one text: each filter's greatest response, and where it occurs."""
-        peaks, places = np.full(len(self.output), -np.inf), np.zeros(len(self.output), int)
-        kernel = self.filters.reshape(-1, len(peaks)).T
-        count = len(vectors) - _REACH + 1
+        """Max pooling over one text: each filter's greatest responses, and where they occur."""
+        kernel = self.filters.reshape(-1, len(self.filter_bias)).T
+        count, each = len(vectors) - _REACH + 1, np.arange(len(kernel))
+        peaks, places = [], []
         for start in range(0, count, _WINDOWS_AT_ONCE):
             end = min(start + _WINDOWS_AT_ONCE, count)
             windows = np.hstack([vectors[start + at : end + at] for at in range(_REACH)])
             responses = kernel @ windows.T
-            best = responses.argmax(axis=1)
-            values = responses[np.arange(len(best)), best]
-            places = np.where(values > peaks, start + best, places)
-            peaks = np.maximum(peaks, values)
-        return peaks, places
+            for _ in range(MAXIMA):
+                best = responses.argmax(axis=1)
+                peaks.append(responses[each, best])
+                places.append(start + best)
+                responses[each, best] = -np.inf
+        order = np.argsort(np.negative(peaks), axis=0, kind="stable")[:MAXIMA]
+        return np.array(peaks)[order, each], np.array(places)[order, each]
 
     def activate(self, peaks: np.ndarray) -> np.ndarray:
         """Bias and rectify, which commutes with pooling."""
@@ -96,7 +98,8 @@ class TextCnn:
 
     def probabilities(self, pooled: np.ndarray) -> np.ndarray:
         """The logistic output layer."""
-        return (1 + np.tanh(((pooled * self.output).sum(axis=1) + self.output_bias) / 2)) / 2
+        odds = (pooled * self.output).sum(axis=(1, 2)) + self.output_bias
+        return (1 + np.tanh(odds / 2)) / 2
 
 
 @dataclass(frozen=True)
@@ -104,15 +107,17 @@ class Training:
     """Stochastic gradient descent on batches that hold both labels equally often.
 
     prior_uses: how many imagined uses pull a word's starting weight towards neutral.
+    label_noise: the share of labels expected to be wrong, which the model need not explain.
     dropout: the share of word parts hidden in each step, so that no text hangs on a single one.
     """
 
     steps: int = 300
     batch: int = 32
-    rate: float = 0.1
+    rate: float = 0.03
     decay: float = 0.002
     dropout: float = 0.2
     prior_uses: float = 40.0
+    label_noise: float = 0.03
     seed: int = 0
 
     def fit(self, texts: Sequence[str], labels: Sequence[int]) -> TextCnn:
@@ -135,22 +140,29 @@ class Training:
     def descend(
         self, model: TextCnn, batch: list[np.ndarray], labels: np.ndarray, rate: float
     ) -> None:
-        """One step down the log loss. Gradients pass only through each filter's best window."""
+        """One step down the log loss. Gradients pass only through each filter's best windows."""
         peaks, places = zip(*(model.strongest(model.embed(rows)) for rows in batch))
-        winners = np.array([rows[at[:, None] + np.arange(_REACH)] for rows, at in zip(batch, places)])
+        windows = np.array(places)[..., None] + np.arange(_REACH)
+        winners = np.array([rows[own] for rows, own in zip(batch, windows)])
         pooled = model.activate(np.array(peaks))
-        errors = (model.probabilities(pooled) - labels) / len(labels)
-        by_peak = errors[:, None] * model.output * (pooled > 0)
-        by_filter = np.einsum("tf,tfwd->wdf", by_peak, model.embeddings[winners].sum(axis=3))
-        by_vector = np.einsum("tf,wdf->tfwd", by_peak, model.filters)
+        believed = model.probabilities(pooled)
+        errors = (believed - self._true_labels(believed, labels)) / len(labels)
+        by_peak = errors[:, None, None] * model.output * (pooled > 0)
+        by_filter = np.einsum("tkf,tkfwd->wdf", by_peak, model.embeddings[winners].sum(axis=-2))
+        by_vector = np.einsum("tkf,wdf->tkfwd", by_peak, model.filters)
 
-        np.subtract.at(model.embeddings, winners, rate * by_vector[:, :, :, None].astype("f4"))
+        np.subtract.at(model.embeddings, winners, rate * by_vector[..., None, :].astype("f4"))
         model.embeddings[0] = 0
         model.filters -= rate * (by_filter * _FILTER_MASK + self.decay * model.filters)
-        model.filter_bias -= rate * by_peak.sum(axis=0)
-        model.output -= rate * (errors @ pooled + self.decay * model.output)
+        model.filter_bias -= rate * by_peak.sum(axis=(0, 1))
+        model.output -= rate * (np.tensordot(errors, pooled, 1) + self.decay * model.output)
         model.output_bias -= rate * errors.sum()
 
+    def _true_labels(self, believed: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """The chance that each true label is 1, given the model's belief and the label seen."""
+        if_one = np.where(labels, 1 - self.label_noise, self.label_noise)
+        return believed * if_one / (believed * if_one + (1 - believed) * (1 - if_one) + 1e-300)
+
     def _thinned(self, model: TextCnn, example: Words, random: np.random.Generator) -> np.ndarray:
         shown = random.random(example.buckets.shape) >= self.dropout
         return (model.rows[example.buckets] * shown)[example.texts[0]]
@@ -180,6 +192,6 @@ class Training:
         embeddings[0] = 0
         count = len(WIDTHS) * FILTERS_PER_WIDTH
         filters = (random.normal(0, 0.1, (_REACH, DIMENSIONS, count)) * _FILTER_MASK).astype("f4")
-        output = random.normal(0, 0.1, count)
-        filters[0, 0, ::FILTERS_PER_WIDTH] = output[::FILTERS_PER_WIDTH] = 0.5
+        output = random.normal(0, 0.1 / MAXIMA, (MAXIMA, count))
+        filters[0, 0, ::FILTERS_PER_WIDTH], output[:, ::FILTERS_PER_WIDTH] = 0.5, 0.5 / MAXIMA
         return TextCnn(rows, embeddings, filters, np.zeros(count), output, np.full(1, -2.0))
