@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earlygame.functions.sides import side_won
+from earlygame.operators.joins import HotKeys
 from earlygame.operators.matches import decided
 from earlygame.operators.players import named_accounts, with_side
 from earlygame.sources.storage import IterationStore, scratch_table
@@ -44,6 +45,7 @@ def skill_ratings(played: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     than the gradient is long. The search stops once that length is within `tolerance`.
     """
     played = scratch_table(played)
+    busy = HotKeys.find(played, "account_id")
     states = IterationStore(played.sparkSession, "ratings")
     state = states.save(
         played.groupBy("account_id").agg(
@@ -60,7 +62,7 @@ def skill_ratings(played: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
         products, gradient_length = _dot_products(state, 1 + 2 * remembered)
         if gradient_length <= tolerance:
             return state.select(*_ACCOUNT, "rating")
-        state = states.save(_moved(state, played, _next_move(products)))
+        state = states.save(_moved(state, played, busy, _next_move(products)))
         remembered = min(remembered + 1, MEMORY)
     raise ArithmeticError(f"the ratings did not converge within {MAX_ITERATIONS} iterations")
 
@@ -103,13 +105,13 @@ def _next_move(products: np.ndarray) -> np.ndarray:
     return mix
 
 
-def _moved(state: DataFrame, played: DataFrame, mix: np.ndarray) -> DataFrame:
+def _moved(state: DataFrame, played: DataFrame, busy: HotKeys, mix: np.ndarray) -> DataFrame:
     """The state after a move, with the gradient at the new ratings."""
     scale = _scale(F.col("matches"))
     move = F.expr(" + ".join(f"{share!r}D * vectors[{i}]" for i, share in enumerate(mix.tolist())))
     moved = state.withColumns({"move": move, "rating": F.col("rating") + move * scale})
     surprises = (
-        played.join(moved.select("account_id", "rating"), "account_id")
+        busy.join(played, moved.select("account_id", "rating"), by="match_id")
         .groupBy("match_id")
         .agg(F.expr("1 / (1 + exp(sum(sign * rating))) AS surprise"))
     )
