@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from earlygame.llm.arrays import let
 from earlygame.llm.corpus import text_digest, whole_text, words_of
-from earlygame.llm.shuffles import CarriedColumns, HotKeys, salted_join, staged
+from earlygame.llm.shuffles import CarriedColumns, staged
+from earlygame.operators.joins import HotKeys, salted_join
 
 WILDCARD = "<*>"
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from earlygame.llm.bisection import bisect
 from earlygame.llm.corpus import whole_text, words_of
-from earlygame.llm.shuffles import CarriedColumns, lookup, staged
+from earlygame.llm.shuffles import CarriedColumns, staged
+from earlygame.operators.joins import lookup
 
 
 @dataclass(frozen=True)

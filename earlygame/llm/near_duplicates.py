@@ -11,8 +11,9 @@ from earlygame.functions.columns import record
 from earlygame.llm import probminhash
 from earlygame.llm.characters import combined, on_texts
 from earlygame.llm.corpus import text_digest, whole_text
-from earlygame.llm.shuffles import CarriedColumns, salted_join, staged
+from earlygame.llm.shuffles import CarriedColumns, staged
 from earlygame.operators.graphs import lowest_reachable
+from earlygame.operators.joins import salted_join
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earlygame.llm.bisection import bisect
-from earlygame.llm.shuffles import lookup, staged
+from earlygame.llm.shuffles import staged
+from earlygame.operators.joins import lookup
 
 REWEIGHT_LEVEL = 0.975
 _RINGS_PER_LOG_UNIT = 64

@@ -1,7 +1,4 @@
-"""Joins that hold up when one key owns much of a table, and tables that cut lineage."""
-
-from collections.abc import Sequence
-from dataclasses import dataclass
+"""Helpers for operators that work in several steps."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +6,6 @@ from pyspark.sql import functions as F
 from earlygame.session import settings_applied
 from earlygame.sources.storage import scratch_table
 
-HOT_SHARE = 1 / 200
-SALTS = 64
-MAX_BROADCAST_CELLS = 2_000_000
-
 
 def staged(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder, and free the shuffle files that were needed to make them."""
@@ -26,42 +19,6 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """Hashes of all values of a column that own over `HOT_SHARE` of the rows, 200 at most."""
-
-    key: str
-    hashes: Sequence[int]
-
-    @classmethod
-    def find(cls, rows: DataFrame, key: str) -> "HotKeys":
-        """One pass with a frequent-items summary, which may name some cold values as well."""
-        hashed = rows.select(F.xxhash64(key).alias("hash"))
-        return cls(key, sorted(hashed.freqItems(["hash"], HOT_SHARE).first()[0]))
-
-    def join(self, rows: DataFrame, table: DataFrame, by: str, how: str = "inner") -> DataFrame:
-        """Join to a table with a row per key. Column `by` deals a hot key's rows to many tasks."""
-        listed = ", ".join([*(f"{value}L" for value in self.hashes), "NULL"])
-        salts = F.expr(f"if(xxhash64({self.key}) IN ({listed}), {SALTS}, 1)")
-        dealt = rows.withColumn("salt", F.pmod(F.xxhash64(by), salts).cast("int"))
-        copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return dealt.join(copied, [self.key, "salt"], how).drop("salt")
-
-
-def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, by: str, how: str = "inner"
-) -> DataFrame:
-    """Find the hot keys of `rows`, which should be cheap to read twice, and join."""
-    return HotKeys.find(rows, key).join(rows, table, by, how)
-
-
-def lookup(rows: DataFrame, table: DataFrame, key: str, by: str, how: str = "inner") -> DataFrame:
-    """Join to a stored table of short values: by broadcast if a count allows it, else salted."""
-    if table.count() * len(table.columns) <= MAX_BROADCAST_CELLS:
-        return rows.join(F.broadcast(table), key, how)
-    return salted_join(rows, table, key, by, how)
-
-
 class CarriedColumns:
     """Hides the columns that an operator does not read, so that its working names cannot clash."""
 

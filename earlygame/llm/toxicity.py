@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from earlygame.llm.characters import on_texts
 from earlygame.llm.corpus import whole_text
-from earlygame.llm.shuffles import CarriedColumns, lookup, staged
+from earlygame.llm.shuffles import CarriedColumns, staged
 from earlygame.llm.text_cnn import Training
+from earlygame.operators.joins import lookup
 from earlygame.sources.storage import local_table
 
 DEFAULT_THRESHOLD = 0.7

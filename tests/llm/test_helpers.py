@@ -1,13 +1,11 @@
-"""Array expressions and skew-proof joins."""
+"""Array expressions and the hashing of words."""
 
 from bisect import bisect_right
-from collections import Counter
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
-from earlygame.llm import shuffles
 from earlygame.llm.arrays import count_not_above, running_sums
 from earlygame.llm.characters import Characters
 
@@ -24,20 +22,6 @@ def test_running_sums_of_every_length(spark):
     assert [row[0] for row in found] == [list(accumulate(range(1, n + 1))) for n in range(35)]
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_table_too_large_to_broadcast_is_joined_with_salt(spark, spark_settings, monkeypatch, how):
-    spark_settings(
-        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    )
-    monkeypatch.setattr(shuffles, "MAX_BROADCAST_CELLS", 10)
-    rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, nullif(id, 9), 0) AS key")
-    table = spark.range(0, 9000, 2).selectExpr("id AS key", "-id AS value")
-    joined = shuffles.lookup(rows, table, "key", by="id", how=how)
-    found = joined.select("*", F.spark_partition_id()).collect()
-    assert Counter(row[:3] for row in found) == Counter(rows.join(table, "key", how).collect())
-    assert max(Counter(row[3] for row in found).values()) < len(found) / 3
-
-
 def test_words_and_tokens_hash_alike_wherever_they_stand():
     texts = ["Añb, x😀y", "", "İ zz AÑB,"]
     characters, joined = Characters(texts), "\n".join(texts)
