@@ -2,23 +2,28 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 
+@dataclass
 class Chains:
-    """Many chains of tokens, laid end to end, arranged so that all advance one step at a time.
+    """Many chains of tokens, laid end to end."""
 
-    `steps[t]` holds the t-th token of every chain that has one, longest chain first. So the tokens
-    before those of one step are the first ones of the step before.
-    """
+    lengths: np.ndarray
 
-    def __init__(self, lengths: np.ndarray):
-        longest_first = np.argsort(-lengths, kind="stable")
-        firsts = (np.cumsum(lengths) - lengths)[longest_first]
-        running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))
-        self.steps = [firsts[:count] + step for step, count in enumerate(running)]
-        self.count = len(lengths)
+    @cached_property
+    def steps(self) -> list[np.ndarray]:
+        """For each t, the t-th token of every chain that has one, longest chain first.
+
+        So all chains can advance together, and those that go on are the first of the step before.
+        """
+        longest_first = np.argsort(-self.lengths, kind="stable")
+        firsts = (np.cumsum(self.lengths) - self.lengths)[longest_first]
+        places = np.arange(self.lengths.max(initial=0))
+        running = np.searchsorted(-self.lengths[longest_first], -places)
+        return [firsts[:count] + step for step, count in enumerate(running)]
 
 
 @dataclass(frozen=True)
@@ -42,9 +47,22 @@ class ChainCrf:
         return sum(self.weights.take(template, axis=0) for template in features)
 
     def decode(self, features: Sequence[np.ndarray], chains: Chains) -> np.ndarray:
-        """The tags of the most probable path through each chain, by Viterbi's algorithm."""
-        best = self.emissions(features).astype(float)
-        arriving = np.tile(self.transitions[0], (chains.count, 1))
+        """The tags of the most probable path through each chain.
+
+        A chain needs no search if none of its tokens could gain by leaving tag 0, even with the
+        best transitions into and out of the other tag.
+        """
+        scores, stay = self.emissions(features), self.transitions[0, 0]
+        bonus = self.transitions.max(axis=0) - stay + np.maximum(self.transitions[:, 0] - stay, 0)
+        tempted = np.nonzero(scores[:, 1:] + bonus[1:] > scores[:, :1])[0]
+        searched = np.zeros(len(chains.lengths), bool)
+        searched[np.searchsorted(np.cumsum(chains.lengths), tempted, "right")] = True
+        tags, tokens = np.zeros(len(scores), int), searched.repeat(chains.lengths)
+        tags[tokens] = self._viterbi(scores[tokens].astype(float), Chains(chains.lengths[searched]))
+        return tags
+
+    def _viterbi(self, best: np.ndarray, chains: Chains) -> np.ndarray:
+        arriving = np.tile(self.transitions[0], (len(chains.lengths), 1))
         for tokens in chains.steps:
             best[tokens] = here = best[tokens] + arriving[: len(tokens)]
             arriving = (here.T[:, :, None] + self.transitions[:, None]).max(axis=0)
@@ -73,10 +91,9 @@ class ChainCrf:
         onward = local * backward
         onward /= (before @ moves * onward).sum(axis=1, keepdims=True)
         surplus = before @ moves * onward - observed
-        by_weight = [
-            np.bincount(batch.features.ravel(), np.tile(tag, len(batch.features)), len(self.weights))
-            for tag in surplus.T
-        ]
+        per_feature = np.tile(surplus.T, len(batch.features))
+        buckets = batch.features.ravel()
+        by_weight = [np.bincount(buckets, tag, len(self.weights)) for tag in per_feature]
         return np.stack(by_weight, axis=1), before.T @ onward * moves - observed_before.T @ observed
 
 
