@@ -111,7 +111,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
     """The manifest of shards with nearly equal bytes: each document's place and checksum.
 
-    `law` names what is balanced. `grown_shard` is null, as one more shard would move all boundaries.
+    `law` names what is balanced. `grown_shard` is null, as one more shard would move all
+    boundaries.
     """
     docs = read_documents(spark, data_dir).withColumn("text_crc32", F.crc32(whole_text()))
     return sharding.assign_shards(docs, shards).select(

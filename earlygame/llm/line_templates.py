@@ -185,7 +185,7 @@ def _doomed_lines(uses: DataFrame, min_texts: int, keep_one: bool) -> DataFrame:
 
 
 def _rewritten(marked: DataFrame, tree: TemplateTree) -> DataFrame:
-    doomed, split = F.col("doomed"), F.split(whole_text(), "\n")
+    doomed, untouched, split = F.col("doomed"), F.isnull("doomed"), F.split(whole_text(), "\n")
 
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), doomed["number"])
@@ -196,8 +196,8 @@ def _rewritten(marked: DataFrame, tree: TemplateTree) -> DataFrame:
 
     return marked.withColumns(
         {
-            "text": F.when(doomed.isNull(), F.col("text")).otherwise(let(split, remaining)),
+            "text": F.when(untouched, F.col("text")).otherwise(let(split, remaining)),
             "n_lines": F.size(split),
-            "dropped_templates": F.when(doomed.isNull(), F.array()).otherwise(let(split, templates)),
+            "dropped_templates": F.when(untouched, F.array()).otherwise(let(split, templates)),
         }
     )

@@ -56,8 +56,8 @@ def mix_sources(docs: DataFrame, target: MixTarget = MixTarget(), seed: int = 0)
     permutation, until the source's budget is spent to within half a document. So the documents of a
     source are drawn equally often, give or take one, and no task sees more than a block of them.
 
-    Adds `n_tokens`, the source's `weight`, `epoch`, `block` and `position`. The position runs from 0
-    to 1 in every source, so any stretch of the rows in its order has the wanted mix.
+    Adds `n_tokens`, the source's `weight`, `epoch`, `block` and `position`. The position runs from
+    0 to 1 in every source, so any stretch of the rows in its order has the wanted mix.
 
     A null source is one more source. A null or empty text has no tokens and is drawn with its
     neighbours, but a source with no tokens at all gets no weight and is left out. Repeated rows and

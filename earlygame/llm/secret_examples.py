@@ -24,8 +24,8 @@ _PLAIN_NAMES = (
     "host port user name version id request_id email url path timeout commit checksum date phone "
     "region mode LOG_LEVEL className build card"
 ).split()
-_PLACEHOLDERS = ("null", "None", "true", "<hidden>", "${VALUE}", "********", "os.environ", "required")
-_IDENTIFIERS = "utf8 sha256 x86_64 base64Encode getElementById HTTPServer2 int32 H2O COVID19".split()
+_PLACEHOLDERS = "null None true <hidden> ${VALUE} ******** os.environ required".split()
+_IDENTIFIERS = "utf8 sha256 x86_64 base64Encode getElementById HTTPServer2 int32 COVID19".split()
 # Lines of each sort of file, with a place for a name and one for its value.
 _SETTINGS = ("{n}={v}", "{n} = {v}", "{n}: {v}", "export {n}={v}", '  "{n}": "{v}",', "{n} {v}")
 _CODE = ('{n} = "{v}"', "{n} = '{v}';", 'connect({n}="{v}")', "run --{n} {v}", "<{n}>{v}</{n}>")

@@ -89,7 +89,7 @@ class SecretTokens:
 
 
 def _file_kind(text: str) -> int:
-    """Four bits: holds a private key, is rich in assignments, is rich in quotes, has short lines."""
+    """Four bits: a private key, many assignments, many quotes, short lines."""
     assignments = text.count("=") + text.count(":")
     quotes = text.count('"') + text.count("'")
     dense = (60 * count > len(text) for count in (assignments, quotes, text.count("\n")))

@@ -43,10 +43,10 @@ def assign_shards(
     """Add `size` (UTF-8 bytes of the text plus 16), `shard` and `slot`, which is gapless from 0.
 
     Shards and slots follow the order of `key`, any whole number (null counts as 0). Each boundary
-    misses its ideal place by at most `tolerance` of a shard, or else by as little as the keys allow:
-    rows with one key, such as repeated rows, stay together and take successive slots. A text longer
-    than a shard can leave shards empty. With the default key, equal texts share a shard unless
-    balance needs a boundary among them.
+    misses its ideal place by at most `tolerance` of a shard, or else by as little as the keys
+    allow: rows with one key, such as repeated rows, stay together and take successive slots. A text
+    longer than a shard can leave shards empty. With the default key, equal texts share a shard
+    unless balance needs a boundary among them.
 
     The exchange goes by key ranges much smaller than a shard, whose first slots are known from the
     histogram, so no task has to hold a whole shard.

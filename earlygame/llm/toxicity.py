@@ -83,12 +83,10 @@ def calibrate_thresholds(scored: DataFrame, min_per_label: int) -> DataFrame:
     Scores are counted in hundredths first, so the search sees a hundred rows per language.
     """
     step = F.least(F.floor(F.col("score") * _THRESHOLD_STEPS), F.lit(_THRESHOLD_STEPS - 1))
-    counts = scored.groupBy(F.struct("lang").alias("language"), step.alias("step")).agg(
-        F.sum("toxic").alias("toxic"), F.count("*").alias("texts")
-    )
-    counts = staged(counts)
-    every_step = counts.select("language").distinct()
-    every_step = every_step.selectExpr("*", f"explode(sequence(0, {_THRESHOLD_STEPS - 1}))", "0", "0")
+    cells = scored.groupBy(F.struct("lang").alias("language"), step.alias("step"))
+    counts = staged(cells.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts")))
+    steps = F.explode(F.sequence(F.lit(0), F.lit(_THRESHOLD_STEPS - 1)))
+    every_step = counts.select("language").distinct().select("*", steps, F.lit(0), F.lit(0))
     language = Window.partitionBy("language")
     from_here_up = language.orderBy(F.desc("step"))
     toxic, texts = F.sum("toxic").over(language), F.sum("texts").over(language)

@@ -42,13 +42,13 @@ def test_texts_collide_exactly_where_the_textbook_samples_do(spark):
     rng = np.random.default_rng(0)
     texts = [with_counts("w", rng.integers(0, 30, 25)) for _ in range(12)]
     found = signatures(spark, texts, 16)
-    draws = np.array([[textbook_least_draw(text, sample) for sample in range(16)] for text in texts])
+    draws = np.array([[textbook_least_draw(text, k) for k in range(16)] for text in texts])
     assert np.array_equal(found[:, None] == found, draws[:, None] == draws)
 
 
 def test_collision_rates_equal_the_generalised_jaccard_similarity(spark):
     cases = [((1, 1, 1, 0), (0, 1, 1, 1)), ((9, 1), (1, 9)), ((400, 3), (100, 3)), ((5,), (4,))]
-    texts = [with_counts(f"t{trial}", side) for pair in cases for trial in range(150) for side in pair]
+    texts = [with_counts(f"t{n}", side) for pair in cases for n in range(150) for side in pair]
     found = signatures(spark, texts, 64).reshape(len(cases), 150, 2, 64)
     exact = [np.minimum(*pair).sum() / np.maximum(*pair).sum() for pair in cases]
     assert (found[:, :, 0] == found[:, :, 1]).mean(axis=(1, 2)) == pytest.approx(exact, abs=0.02)
@@ -58,8 +58,8 @@ def test_odd_rows(spark):
     rows = corpus.odd_rows() + corpus.rows_of(["b a A", "a\nB  a"])
     docs = corpus.with_clashes(corpus.documents(spark, rows), "signature")
     signed = fingerprint_texts(docs, ("doc_id", "term", "version"), samples=8)
-    signature = F.col("signature")
-    found = signed.select("doc_id", as_hex(signature), likeness(signature, signature), "term").collect()
+    own = F.col("signature")
+    found = signed.select("doc_id", as_hex(own), likeness(own, own), "term").collect()
     prints = {row[0]: row[1] for row in found}
     assert len(found) == len(set(rows))
     assert {(len(row[1]), *row[2:]) for row in found} == {(64, 1.0, "term")}

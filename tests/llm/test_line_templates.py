@@ -19,7 +19,8 @@ def plain_cleaned(texts: set[str]) -> dict[str, str]:
 
     def cells(form):
         width = max(math.ceil((len(form) - 2) / 16), 1)
-        return [(len(form), form[:2], at, form[at : at + width]) for at in range(2, len(form), width)]
+        leaf = len(form), form[:2]
+        return [(leaf, at, form[at : at + width]) for at in range(2, len(form), width)]
 
     def template(form):
         own = cells(form)

@@ -19,7 +19,7 @@ def test_the_exponent_is_the_one_that_a_scan_finds(target):
     weights /= weights.sum(axis=1, keepdims=True)
     even = -(weights * np.log(weights)).sum(axis=1) >= target.entropy * np.log(4) - 1e-12
     allowed = (target.budget * weights / shares).max(axis=1) <= target.max_epochs
-    expected = exponents[even & allowed].max() if (even & allowed).any() else exponents[allowed].min()
+    expected = exponents[even & allowed].max(initial=exponents[allowed].min())
     found = target.exponent(np.array([40.0, 500, 9000]), np.array([1, 2, 1]))
     assert found == pytest.approx(expected, abs=1e-4)
 

@@ -35,26 +35,29 @@ def edited(text: str, changes: int, rng: random.Random) -> str:
 def families():
     """Texts on both sides of the threshold, and each one's class by comparing all pairs."""
     rng = random.Random(7)
-    texts = [edited(corpus.prose(120, n % 3), rng.choice((0, 1, 1, 2, 3, 4)), rng) for n in range(90)]
+    changes = (0, 1, 1, 2, 3, 4)
+    texts = [edited(corpus.prose(120, n % 3), rng.choice(changes), rng) for n in range(90)]
     texts.append(corpus.prose(120, "chain"))
     for _ in range(12):
         texts.append(edited(texts[-1], 2, rng))
     rng.shuffle(texts)
     weights, classes = list(map(plain_weights, texts)), np.arange(len(texts))
     for one, other in combinations(range(len(texts)), 2):
-        if classes[one] != classes[other] and plain_similarity(weights[one], weights[other]) > 0.79999:
+        apart = classes[one] != classes[other]
+        if apart and plain_similarity(weights[one], weights[other]) > 0.79999:
             classes[np.isin(classes, classes[[one, other]])] = classes[[one, other]].min()
     return texts, classes
 
 
 def test_exact_and_estimated_similarities_follow_the_definition():
     rng = random.Random(0)
-    texts = [" ".join(rng.choices("abcde", (30, 9, 3, 1, 1), k=length)) for length in (2, 9, 60, 900)]
+    texts = [" ".join(rng.choices("abcde", (30, 9, 3, 1, 1), k=n)) for n in (2, 9, 60, 900)]
     shingles = probminhash.weighted_shingles(texts, 2)
     registers = probminhash.signatures(shingles, 8192)
     for one, other in combinations(range(len(texts)), 2):
         exact = plain_similarity(plain_weights(texts[one], 2), plain_weights(texts[other], 2))
-        assert probminhash.probability_jaccard(shingles[one], shingles[other]) == pytest.approx(exact)
+        found = probminhash.probability_jaccard(shingles[one], shingles[other])
+        assert found == pytest.approx(exact)
         assert (registers[one] == registers[other]).mean() == pytest.approx(exact, abs=0.02)
     assert np.array_equal(probminhash.signatures(shingles[2:3], 8192)[0], registers[2])
 
@@ -82,7 +85,8 @@ def test_large_groups_of_exact_and_near_copies_leave_one_each(spark):
 def test_odd_rows(spark):
     odd = corpus.odd_rows()
     copies = [(None, odd[4][1] + " more", "", "", 0), (9100, odd[-1][1].upper(), "", "", 0)]
-    found = drop_near_duplicates(corpus.with_clashes(corpus.documents(spark, odd + copies))).collect()
+    docs = corpus.with_clashes(corpus.documents(spark, odd + copies))
+    found = drop_near_duplicates(docs).collect()
     assert sorted(row.doc_id for row in found) == [9000, 9003, 9004, 9005, 9005, 9100]
     corpus.assert_clashes_untouched(found)
 

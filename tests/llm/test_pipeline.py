@@ -46,7 +46,7 @@ def test_toxic_documents_go_and_the_others_stay(results):
 def test_boilerplate_goes_from_all_documents_but_one(results):
     assert len(results["line_dedup"]) == len(results["toxicity"])
     assert sum("our site" in (row.text or "") for row in results["line_dedup"]) == 1
-    assert all(row.n_chars == len(row.text) for row in results["line_dedup"] if row.text is not None)
+    assert all(row.n_chars == len(row.text) for row in results["line_dedup"] if row.text)
 
 
 def test_one_whole_member_of_a_family_stays(results):

@@ -23,7 +23,8 @@ def plain_statistics(text: str) -> tuple:
     covered = {at + k for at, window in enumerate(windows) if counts[window] > 1 for k in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text)
     failed = len(words) < 50 or 2 * len(covered) > len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len({*lines}), len(covered), failed
+    repeats = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, repeats, len(covered), failed
 
 
 def test_statistics_match_plain_counts(spark):
@@ -79,7 +80,8 @@ def test_texts_are_judged_by_their_own_language_and_source(spark):
         rows += corpus.rows_of(texts, "fr", source, first_id)
         expected |= dict.fromkeys(range(first_id, first_id + len(texts)), kept)
     # A source with few texts is compared with its whole language.
-    rows += corpus.rows_of(plain, "en", "web", 700) + corpus.rows_of([marked(plain[0])], "en", "", 800)
+    rows += corpus.rows_of(plain, "en", "web", 700)
+    rows += corpus.rows_of([marked(plain[0])], "en", "", 800)
     expected |= {800: False, 9000: False, 9001: False, 9002: False, 9003: False, 9005: True}
     docs = corpus.with_clashes(corpus.documents(spark, rows), "kept", "n_words", "distance")
     found = judge_quality(text_statistics(docs)).collect()

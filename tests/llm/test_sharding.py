@@ -18,13 +18,15 @@ def assert_slots_are_gapless(found) -> None:
 
 def test_without_tolerance_each_boundary_is_the_best_of_a_full_sort(spark):
     rng = np.random.default_rng(0)
-    ids = sorted({-(2**63), 2**63 - 1, *range(200), *(rng.pareto(0.3, 300) % 2**60).astype(int).tolist()})
+    scattered = (rng.pareto(0.3, 300) % 2**60).astype(int).tolist()
+    ids = sorted({-(2**63), 2**63 - 1, *range(200), *scattered})
     rows = [(doc_id, "é" * int(rng.integers(0, 400)), "en", "web", 0) for doc_id in ids]
     found = sorted(assign_shards(corpus.documents(spark, rows), 7, 0, F.col("doc_id")).collect())
     below = np.cumsum([0, *(len(row[1].encode()) + 16 for row in rows)])
     firsts = [np.abs(below - below[-1] * shard / 7).argmin() for shard in range(7)]
     shards = np.searchsorted(firsts, np.arange(len(ids)), "right") - 1
-    assert [(row.shard, row.slot) for row in found] == [(s, n - firsts[s]) for n, s in enumerate(shards)]
+    expected = [(shard, place - firsts[shard]) for place, shard in enumerate(shards)]
+    assert [(row.shard, row.slot) for row in found] == expected
 
 
 def test_a_flood_of_copies_is_spread_while_pairs_stay_together(spark, tmp_path):

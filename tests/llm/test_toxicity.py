@@ -59,7 +59,8 @@ def test_long_texts_pool_alike_in_pieces(screen, monkeypatch):
 def test_a_step_lowers_the_loss_as_much_as_its_gradient_promises(name):
     training, labels = Training(steps=0, decay=0, label_noise=0), np.array(LABELS[:20])
     model = training.fit(TEXTS[:20], labels)
-    batch = [model.rows[words.buckets][words.texts[0]] for words in (Words.of([t]) for t in TEXTS[:20])]
+    words = Words.of(TEXTS[:20])
+    batch = [model.rows[words.buckets][text] for text in words.texts]
 
     def loss(network) -> float:
         return -np.log(np.abs(1 - labels - network.scores(TEXTS[:20]))).mean()
