@@ -7,6 +7,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earlygame.game import CUTOFF
 from earlygame.operators.features import FeatureSet, feature_set
 from earlygame.operators.splits import SEED, with_folds, with_split
 from earlygame.sources.logs import MatchLogs
@@ -21,10 +22,10 @@ def prediction() -> Column:
 
 
 def dealt_examples(
-    logs: MatchLogs, name: str, folds: int, seed: int = SEED
+    logs: MatchLogs, name: str, folds: int, seed: int = SEED, cutoff: int = CUTOFF
 ) -> tuple[FeatureSet, DataFrame]:
     """A named feature set's stored training matches in folds and, apart, the held-out fifth."""
-    return deal(feature_set(logs, name), folds, seed)
+    return deal(feature_set(logs, name, cutoff), folds, seed)
 
 
 def deal(features: FeatureSet, folds: int, seed: int = SEED) -> tuple[FeatureSet, DataFrame]:

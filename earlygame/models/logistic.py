@@ -6,8 +6,7 @@ and five to fifteen passes reach the minimum. Fitting them one by one with a gra
 tens to hundreds of passes for each of up to a hundred fits.
 """
 
-import warnings
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,12 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earlygame.game import CUTOFF
 from earlygame.models.passes import Keyed, Passes, column, measure_matrix, pick_entries
 from earlygame.operators.features import FeatureSet
 from earlygame.sources.storage import collect_bounded, local_table, store
 
 MAX_PASSES = 200
 MAX_WEIGHTS = 10_000
+# Bounds the sums that a task holds.
+FITS_AT_ONCE = 256
 # A fit is finished once a step promises less than this share of its objective.
 TOLERANCE = 1e-7
 # Keeps the curvature invertible although features overlap: a side's picks always add up to five.
@@ -57,6 +59,7 @@ class WinModel:
     names: tuple[str, ...]
     intercept: float
     weights: tuple[float, ...]
+    cutoff: int = CUTOFF
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per feature, and the intercept at index -1."""
@@ -64,20 +67,21 @@ class WinModel:
         return local_table(spark, [(-1, "intercept", self.intercept), *rows], WEIGHT_SCHEMA)
 
     def save(self, spark: SparkSession, path: str) -> DataFrame:
-        """Store the model as its table of names and weights, and return that table."""
-        return store(self.table(spark).coalesce(1), path)
+        """Store the model's table of names and weights with its cut-off, and return the table."""
+        saved = self.table(spark).withColumn("cutoff", F.lit(self.cutoff))
+        return store(saved.coalesce(1), path).drop("cutoff")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "WinModel":
         """Read a saved model."""
-        saved = spark.read.schema(WEIGHT_SCHEMA).parquet(path)
-        _, names, weights = zip(*sorted(collect_bounded(saved, MAX_WEIGHTS, "weights")))
-        return cls(names[1:], weights[0], weights[1:])
+        saved = spark.read.schema(f"{WEIGHT_SCHEMA}, cutoff INT").parquet(path)
+        rows = collect_bounded(saved.fillna(CUTOFF, "cutoff"), MAX_WEIGHTS, "weights")
+        _, names, weights, cutoffs = zip(*sorted(rows))
+        return cls(names[1:], weights[0], weights[1:], cutoffs[0])
 
     def predict(self, features: FeatureSet) -> DataFrame:
         """The rows of a feature set with the probability of a Radiant win."""
-        if features.names != self.names:
-            raise ValueError("the model was fitted to other features")
+        features.require(self.names, self.cutoff)
         literals = ", ".join(f"{weight!r}D" for weight in (self.intercept, *self.weights))
         weights = F.expr(f"array({literals})")
         return features.rows.withColumn("probability", _probability(features, weights))
@@ -85,14 +89,37 @@ class WinModel:
 
 def fit(examples: FeatureSet, candidate: Logistic = RIDGE) -> WinModel:
     """Fit one model to all of the stored, labelled examples."""
-    intercept, *weights = _minimise(examples, [_Fit(examples, candidate)])[0].tolist()
-    return WinModel(examples.names, intercept, tuple(weights))
+    return fit_each(examples, [candidate])[0]
+
+
+def fit_each(examples: FeatureSet, candidates: Sequence[Logistic]) -> list[WinModel]:
+    """Fit several models in shared passes. Each has only the features that its candidate uses."""
+    fits = [_Fit(examples, candidate) for candidate in candidates]
+    models = []
+    for search, solution in zip(fits, _minimise(examples, fits)):
+        intercept, *weights = solution[search.columns].tolist()
+        names = tuple(examples.names[place - 1] for place in search.columns[1:])
+        models.append(WinModel(names, intercept, tuple(weights), examples.cutoff))
+    return models
 
 
 def out_of_fold(examples: FeatureSet, candidates: Sequence[Logistic], folds: int) -> DataFrame:
     """Each candidate's probability for every match, from a fit to the other folds."""
-    keys = [(number, fold) for number in range(len(candidates)) for fold in range(folds)]
-    fits = [_Fit(examples, candidates[number], fold) for number, fold in keys]
+    return _predict_folds(examples, candidates, range(folds), np.not_equal)
+
+
+def from_earlier_folds(
+    examples: FeatureSet, candidate: Logistic, folds: Sequence[int]
+) -> DataFrame:
+    """The probability for every match of the given folds, from a fit to all lower folds."""
+    return _predict_folds(examples, [candidate], folds, np.greater)
+
+
+def _predict_folds(
+    examples: FeatureSet, candidates: Sequence[Logistic], folds: Sequence[int], uses: Callable
+) -> DataFrame:
+    keys = [(number, fold) for number in range(len(candidates)) for fold in folds]
+    fits = [_Fit(examples, candidates[number], partial(uses, fold)) for number, fold in keys]
     models = local_table(
         examples.rows.sparkSession,
         [(*key, weights) for key, weights in zip(keys, _minimise(examples, fits))],
@@ -112,10 +139,41 @@ def _probability(features: FeatureSet, weights: Column) -> Column:
     return 1 / (1 + F.exp(-F.aggregate(terms, drafted, lambda odds, term: odds + term)))
 
 
+class _Design:
+    """A batch's features. The intercept counts as a pick that every match has.
+
+    A match has few picks, so their block of the curvature is summed over its pairs of picks.
+    """
+
+    def __init__(self, batch: pa.RecordBatch, picks: int, measures: int):
+        self.batch, self.measures = batch, measure_matrix(batch, measures)
+        self.flags = np.zeros((batch.num_rows, 1 + picks))
+        rows, picked = pick_entries(batch)
+        self.flags[:, 0] = self.flags[rows, 1 + picked] = 1
+        self._rows, self._picked = np.nonzero(self.flags)
+        first = np.searchsorted(self._rows, self._rows)
+        partners = np.arange(len(first)) - first + 1
+        shift = (first + partners - partners.cumsum()).repeat(partners)
+        higher, lower = self._picked.repeat(partners), self._picked[np.arange(len(shift)) + shift]
+        self._pair_rows = self._rows.repeat(partners)
+        self._pairs = higher * (higher + 1) // 2 + lower
+
+    def pick_odds(self, weights: np.ndarray) -> np.ndarray:
+        """What the picks add to each match's log-odds."""
+        return np.bincount(self._rows, weights[self._picked])
+
+    def pair_sums(self, values: np.ndarray) -> np.ndarray:
+        """Per pair of picks, as a packed lower triangle, the values of the matches with both."""
+        width = self.flags.shape[1]
+        return np.bincount(self._pairs, values[self._pair_rows], width * (width + 1) // 2)
+
+
 class _Fit:
     """The search for one model's weights, over its columns among intercept, picks and measures."""
 
-    def __init__(self, examples: FeatureSet, candidate: Logistic, skipped_fold: int | None = None):
+    def __init__(
+        self, examples: FeatureSet, candidate: Logistic, uses_fold: Callable | None = None
+    ):
         first_measure = 1 + len(examples.pick_names)
         self.columns = np.arange(1 + len(examples.names))
         if candidate.measures is not None:
@@ -124,7 +182,7 @@ class _Fit:
         strength = (self.columns > 0) / candidate.c
         self.l1 = strength * (candidate.penalty == "l1")
         self.l2 = strength * (candidate.penalty == "l2")
-        self.skipped_fold = skipped_fold
+        self.uses_fold = uses_fold
         self.trial = self.best = np.zeros(len(self.columns))
         self.lowest, self.promised = np.inf, np.inf
 
@@ -132,16 +190,20 @@ class _Fit:
     def finished(self) -> bool:
         return self.promised < TOLERANCE * (1 + self.lowest)
 
-    def loss_sums(self, design: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-        """A batch's log loss, gradient and curvature at the trial weights."""
-        label, x = column(batch, "label"), design.take(self.columns, axis=1)
-        counted = self.skipped_fold is None or column(batch, "fold") != self.skipped_fold
-        odds = x @ self.trial
+    def loss_sums(self, design: _Design) -> np.ndarray:
+        """A batch's log loss, gradient and lower triangle of curvature at the trial weights."""
+        label, width = column(design.batch, "label"), design.flags.shape[1]
+        x = design.measures.take(self.columns[width:] - width, axis=1)
+        counted = self.uses_fold is None or self.uses_fold(column(design.batch, "fold"))
+        odds = design.pick_odds(self.trial) + x @ self.trial[width:]
         win_loss, defeat_loss = np.logaddexp(0, -odds), np.logaddexp(0, odds)
         loss = np.sum(counted * np.where(label, win_loss, defeat_loss))
-        gradient = counted * np.where(label, -np.exp(-defeat_loss), np.exp(-win_loss)) @ x
-        x *= (counted * np.exp(-(win_loss + defeat_loss) / 2))[:, None]
-        return np.concatenate([[loss], gradient, (x.T @ x)[np.tri(x.shape[1], dtype=bool)]])
+        pull = counted * np.where(label, -np.exp(-defeat_loss), np.exp(-win_loss))
+        bend = counted * np.exp(-(win_loss + defeat_loss))
+        weighted = np.vstack([pull, x.T * bend])
+        sums = np.hstack([weighted @ design.flags, weighted @ x])
+        measure_rows = sums[1:][np.tri(*sums[1:].shape, width, dtype=bool)]
+        return np.concatenate([[loss], sums[0], design.pair_sums(bend), measure_rows])
 
     def newton_step(self, sums: np.ndarray) -> np.ndarray:
         """From all batches' sums: the objective, a step's promised saving, the slope, its end."""
@@ -171,7 +233,15 @@ def _minimise(examples: FeatureSet, fits: Sequence[_Fit]) -> np.ndarray:
     """The best weights of each fit, as rows over the intercept and all features."""
     passes = Passes(examples.rows)
     widths = len(examples.pick_names), len(examples.measure_names)
-    running = fits
+    for start in range(0, len(fits), FITS_AT_ONCE):
+        _converge(passes, fits[start : start + FITS_AT_ONCE], widths)
+    solutions = np.zeros((len(fits), 1 + sum(widths)))
+    for solution, search in zip(solutions, fits):
+        solution[search.columns] = search.trial
+    return solutions
+
+
+def _converge(passes: Passes, running: Sequence[_Fit], widths: tuple[int, int]) -> None:
     for _ in range(MAX_PASSES):
         summarise, finish = partial(_loss_sums, running, *widths), partial(_newton_step, running)
         steps = passes.run(len(running), summarise, finish)
@@ -179,21 +249,13 @@ def _minimise(examples: FeatureSet, fits: Sequence[_Fit]) -> np.ndarray:
             running[key].advance(step)
         running = [running[key] for key in sorted(steps) if not running[key].finished]
         if not running:
-            break
-    else:
-        warnings.warn(f"logistic regression did not converge in {MAX_PASSES} passes", stacklevel=3)
-    solutions = np.zeros((len(fits), 1 + sum(widths)))
-    for solution, search in zip(solutions, fits):
-        solution[search.columns] = search.trial if search.finished else search.best
-    return solutions
+            return
+    raise ArithmeticError(f"logistic regression did not converge within {MAX_PASSES} passes")
 
 
 def _loss_sums(fits, picks: int, measures: int, batch: pa.RecordBatch, keys: range) -> Keyed:
-    design = np.zeros((batch.num_rows, 1 + picks + measures))
-    rows, picked = pick_entries(batch)
-    design[:, 0] = design[rows, 1 + picked] = 1
-    design[:, 1 + picks :] = measure_matrix(batch, measures)
-    return ((key, fits[key].loss_sums(design, batch)) for key in keys)
+    design = _Design(batch, picks, measures)
+    return ((key, fits[key].loss_sums(design)) for key in keys)
 
 
 def _newton_step(fits, key: int, sums: np.ndarray) -> np.ndarray:

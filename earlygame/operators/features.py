@@ -25,19 +25,28 @@ from earlygame.sources.storage import local_table
 class FeatureSet:
     """Ordered feature names and a row per match.
 
-    Each row has match_id, label, `picks` (the indexes of the draft features that are 1) and
-    `measures` (the values of all later features, which may be null).
+    Each row has match_id, label, `picks` (the rising indexes of the draft features that are 1) and
+    `measures` (the values of all later features, which may be null). They use the play up to
+    `cutoff` seconds.
     """
 
     pick_names: tuple[str, ...]
     measure_names: tuple[str, ...]
     rows: DataFrame
+    cutoff: int = CUTOFF
 
     @property
     def names(self) -> tuple[str, ...]:
         """All feature names in index order."""
         return self.pick_names + self.measure_names
 
+    def require(self, names: Sequence[str], cutoff: int) -> None:
+        """Refuse a model that was fitted to other features or at another cut-off."""
+        if tuple(names) != self.names:
+            raise ValueError("the model was fitted to other features")
+        if cutoff != self.cutoff:
+            raise ValueError(f"the model was fitted at a cut-off of {cutoff}, not {self.cutoff}")
+
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> "FeatureSet":
         """The same features over changed rows."""
         return replace(self, rows=change(self.rows))
@@ -57,6 +66,7 @@ class FeatureSet:
             self.pick_names,
             tuple(self.measure_names[position] for position in positions),
             self.rows.withColumn("measures", F.expr(f"CAST(array({kept}) AS ARRAY<DOUBLE>)")),
+            self.cutoff,
         )
 
     def name_table(self) -> DataFrame:
@@ -78,13 +88,18 @@ class FeatureSet:
             .select("match_id", "feature_index", "feature_name", "feature_value", "label")
         )
 
+    def with_dense_draft(self) -> "FeatureSet":
+        """Add `draft`, the 0 or 1 of every pick, built from the runs of zeros between picks."""
+        ends = f"array_append(picks, {len(self.pick_names)})"
+        zeros = "array_repeat(0D, pick - coalesce(get(picks, place - 1), -1) - 1)"
+        runs = F.expr(f"transform({ends}, (pick, place) -> array_append({zeros}, 1D))")
+        draft = F.slice(F.flatten(runs), 1, len(self.pick_names))
+        return self.transform(lambda rows: rows.withColumn("draft", draft))
+
     def arrays(self) -> DataFrame:
         """One row per match with its label and all features as one array, nulls kept."""
-        draft = F.transform(
-            F.array_repeat(F.lit(0), len(self.pick_names)),
-            lambda _, index: F.array_contains("picks", index).cast("double"),
-        )
-        return self.rows.select("match_id", "label", F.concat(draft, "measures").alias("features"))
+        rows = (self if "draft" in self.rows.columns else self.with_dense_draft()).rows
+        return rows.select("match_id", "label", F.concat("draft", "measures").alias("features"))
 
     def vectors(self, missing: float = 0.0) -> DataFrame:
         """The rows with one sparse MLlib vector, `features`, in which nulls are `missing`."""
@@ -206,7 +221,7 @@ def join_blocks(matches: DataFrame, blocks: Sequence[Block]) -> DataFrame:
     return matches
 
 
-def assemble(logs: MatchLogs, blocks: Sequence[Block]) -> FeatureSet:
+def assemble(logs: MatchLogs, blocks: Sequence[Block], cutoff: int = CUTOFF) -> FeatureSet:
     """The draft and the given blocks for every listed match."""
     chart = HeroChart.of(logs.heroes)
     drafts = labels(logs.match_results).join(chart.picks(logs.players), "match_id", "left")
@@ -217,12 +232,12 @@ def assemble(logs: MatchLogs, blocks: Sequence[Block]) -> FeatureSet:
         F.coalesce("picks", F.array().cast("array<int>")).alias("picks"),
         F.array(*(value for _, value in measures)).cast("array<double>").alias("measures"),
     )
-    return FeatureSet(chart.pick_names, tuple(name for name, _ in measures), rows)
+    return FeatureSet(chart.pick_names, tuple(name for name, _ in measures), rows, cutoff)
 
 
 def feature_set(logs: MatchLogs, name: str, cutoff: int = CUTOFF) -> FeatureSet:
     """One of the nine model inputs by its name."""
-    return assemble(logs, [make(logs, cutoff) for make in FEATURE_SETS[name]])
+    return assemble(logs, [make(logs, cutoff) for make in FEATURE_SETS[name]], cutoff)
 
 
 def combined_feature_sets(
@@ -239,7 +254,7 @@ def combined_feature_sets(
         name: tuple(position for make in recipe for position in spans[make])
         for name, recipe in recipes.items()
     }
-    return assemble(logs, blocks), positions
+    return assemble(logs, blocks, cutoff), positions
 
 
 def wealth_over_time(
@@ -259,7 +274,7 @@ def wealth_over_time(
     rows = draft.rows.join(by_mark, "match_id", "left").withColumn("measures", measures)
     names = tuple(f"{name}_at_{mark}" for mark in marks for name in WEALTH_COLUMNS)
     positions = {mark: tuple(range(i * width, (i + 1) * width)) for i, mark in enumerate(marks)}
-    return FeatureSet(draft.pick_names, names, rows.drop("by_mark")), positions
+    return FeatureSet(draft.pick_names, names, rows.drop("by_mark"), max(marks)), positions
 
 
 def profile(features: FeatureSet, matches: int, radiant_wins: int) -> DataFrame:

@@ -18,14 +18,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Live tables keep a state row per match for good, which has to live outside the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site per expression costs more than planning the wide tables does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+MAX_PARALLEL_ACTIONS = 16
 
 
 def build_session(
@@ -55,7 +51,7 @@ def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def in_parallel(spark: SparkSession, action: Callable, items: Sequence) -> list:
-    """Run an action for all items at once, so that small jobs do not leave the cluster idle."""
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+    """Run an action for many items at once, so that small jobs do not leave the cluster idle."""
+    with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in started]

@@ -1,14 +1,21 @@
 """The Spark session and the folders of logs that the tests share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from earlygame.session import build_session
+from earlygame.session import build_session, settings_applied
 from tests.made_up_logs import awkward_tables, write_logs
 
 
+def given_tables(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -26,13 +33,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_logs() -> str:
     """About five hundred matches with the usual amount of dirt."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_logs() -> str:
     """About fifty matches, far fewer than there are features."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -56,13 +63,5 @@ def logs_of(tmp_path_factory):
 @pytest.fixture
 def spark_settings(spark):
     """Change settings of the shared session until the test ends."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(settings_applied(spark, settings))

@@ -81,6 +81,12 @@ def test_a_saved_model_loads_unchanged_and_refuses_other_features(spark, example
         model.predict(examples[0].with_measures([0]))
 
 
+def test_a_fit_that_does_not_converge_is_an_error(examples, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_PASSES", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        logistic.fit(examples[0])
+
+
 def test_unknown_penalties_are_refused():
     with pytest.raises(ValueError, match="penalty"):
         Logistic("elastic")

@@ -1,5 +1,7 @@
 """The bucketed neighbour search against a comparison of all pairs."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -9,6 +11,7 @@ from earlygame.plans.heroes import DRAFT_SKIPS, approx_similar_drafts
 from earlygame.sources.logs import MatchLogs
 from tests.plain_models import draft_distances, made_up_examples
 from tests.second_opinion import feature_matrix
+from tests.test_scaling import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +43,15 @@ def test_votes_come_from_the_nearest_matches_of_other_folds(drafts, bucket_limit
     assert found.sort_values("match_id").radiant_votes.tolist() == expected.tolist()
 
 
+def test_matches_are_not_shuffled_by_their_fold_alone(drafts, spark_settings):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(neighbours.fold_votes(drafts[0]))
+    assert re.search(r"BroadcastHashJoin \[stall", plan)
+    # The only rows that meet by fold are the few leaders that each task picks from its own.
+    sources = re.findall(r"hashpartitioning\((?:fold|stall)#\d+, \d.*\n(.*)", plan)
+    assert all("WindowGroupLimit" in source for source in sources)
+
+
 def test_fewer_matches_than_neighbours(drafts):
     features, _, label, _ = drafts
     assert neighbours.similar_drafts(features.rows.where("match_id < 3")).count() == 6
