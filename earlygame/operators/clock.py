@@ -1,12 +1,11 @@
 """Looking along the clock of each match without putting a long match into one task.
 
 Merged samples have one row per second at most, so an era of 2 ** 16 seconds is a group of bounded
-size. Every real match lies within the era around second 0. Should a log have times beyond it, each
-era is scanned on its own and is handed a one-row summary of the eras before it.
+size. Each era is scanned on its own and is handed a one-row summary of the eras before it. Every
+real match lies within the era around second 0; only broken logs have more.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,45 +17,27 @@ _FORWARDS = F.asc, F.max, F.greatest
 _BACKWARDS = F.desc, F.min, F.least
 
 
-@dataclass(frozen=True)
-class MatchClock:
-    """Rows with match_id and times, a row or two per second, and whether they span several eras."""
-
-    rows: DataFrame
-    long_running: bool
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> "MatchClock":
-        """Check the range of the times, which Parquet answers from its statistics."""
-        beyond = rows.where((F.col("times") < -HALF_ERA) | (F.col("times") >= HALF_ERA))
-        return cls(rows, not beyond.isEmpty())
-
-    def with_maxima(
-        self, values: Mapping[str, Column], inclusive: bool = False, backwards: bool = False
-    ) -> DataFrame:
-        """The rows with each value's maximum over the earlier rows of their match.
-
-        The maximum of a struct that starts with the time is the latest such struct. `inclusive`
-        also counts rows of the same second. `backwards` mirrors all this: it takes the minimum over
-        the later rows.
-        """
-        direction, extreme, further = _BACKWARDS if backwards else _FORWARDS
-        keys = ["match_id", "era"] if self.long_running else ["match_id"]
-        frame = Window.partitionBy(*keys).orderBy(direction("times"))
-        if not inclusive:
-            frame = frame.rowsBetween(Window.unboundedPreceding, -1)
-        maxima = {name: extreme(value).over(frame) for name, value in values.items()}
-        if not self.long_running:
-            return self.rows.withColumns(maxima)
-
-        era = F.shiftright(F.col("times").cast("long") + HALF_ERA, ERA_BITS)
-        rows = self.rows.withColumn("era", era)
-        eras = Window.partitionBy("match_id").orderBy(direction("era"))
-        before = eras.rowsBetween(Window.unboundedPreceding, -1)
-        summary = (extreme(extreme(value)).over(before).alias(n) for n, value in values.items())
-        handed_on = rows.groupBy(*keys).agg(F.struct(*summary).alias("handed_on"))
-        return (
-            rows.join(handed_on, keys)
-            .withColumns({n: further(within, f"handed_on.{n}") for n, within in maxima.items()})
-            .drop("era", "handed_on")
-        )
+def with_maxima(
+    rows: DataFrame, values: Mapping[str, Column], inclusive: bool = False, backwards: bool = False
+) -> DataFrame:
+    """Rows with match_id and times, with each value's maximum over the match's earlier rows.
+
+    The maximum of a struct that starts with the time is the latest such struct. `inclusive` also
+    counts rows of the same second. `backwards` mirrors all this: it takes the minimum over the
+    later rows. If the values use every column that is read later on, the summaries reuse the
+    shuffle that merged the rows, and the log is scanned once.
+    """
+    direction, extreme, further = _BACKWARDS if backwards else _FORWARDS
+    keys = ["match_id", "era"]
+    # For a nullable era Spark would add a filter to one side's scan and so stop sharing it.
+    era = F.shiftright(F.coalesce("times", F.lit(0)).cast("long") + HALF_ERA, ERA_BITS)
+    rows = rows.withColumn("era", era)
+    frame = Window.partitionBy(*keys).orderBy(direction("times"))
+    if not inclusive:
+        frame = frame.rowsBetween(Window.unboundedPreceding, -1)
+    eras = Window.partitionBy("match_id").orderBy(direction("era"))
+    before = eras.rowsBetween(Window.unboundedPreceding, -1)
+    summary = (extreme(extreme(value)).over(before).alias(name) for name, value in values.items())
+    handed_on = rows.groupBy(*keys).agg(F.struct(*summary).alias("handed_on"))
+    maxima = {n: further(extreme(v).over(frame), f"handed_on.{n}") for n, v in values.items()}
+    return rows.join(handed_on, keys).withColumns(maxima).drop("era", "handed_on")

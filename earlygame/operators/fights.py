@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from earlygame.functions.columns import flag, record
 from earlygame.game import CUTOFF, EVENT_SIDE_BOUNDARY, FIRST_BLOOD_EVENT, SIDE_BOUNDARY, SLOTS
-from earlygame.operators.clock import MatchClock
+from earlygame.operators.clock import with_maxima
+from earlygame.operators.paging import with_running_totals
+from earlygame.sources.storage import scratch_table
 
 ROWS_PER_FIGHT = len(SLOTS)
 # A page of the fight log is 2 ** 18 consecutive lines, which bounds the rows ranked together.
@@ -72,6 +74,49 @@ def early_fight_deaths(
     return counts.join(deaths, "match_id", "left")
 
 
+def keyed_fight_rows(
+    teamfights: DataFrame, teamfight_players: DataFrame, page_bits: int = PAGE_BITS
+) -> DataFrame:
+    """Every player row with the number and times of its fight by position, and a status.
+
+    Position is no guide in a match whose rows are not ten per fight ('bad_count') or whose fights
+    overlap or lack a start ('bad_order'). Rows and fights are both numbered page by page, and the
+    status reaches the rows through their pages, so a hot match id stays spread out.
+    """
+    fights = scratch_table(_numbered_fights(teamfights))
+    page = F.shiftright("row_ord", page_bits)
+    pages = scratch_table(teamfight_players.groupBy("match_id", page.alias("page")).count())
+    statuses = pages.select("match_id", "page").join(_log_statuses(fights, pages), "match_id")
+    return (
+        with_running_totals(teamfight_players, "match_id", page, ["row_ord"], place=F.lit(1))
+        .join(statuses, ["match_id", "page"])
+        .withColumn("fight_no", F.expr(f"(place - 1) div {ROWS_PER_FIGHT} + 1"))
+        .join(fights, ["match_id", "fight_no"], "left")
+        .select(*teamfight_players.columns, "fight_no", "fight_start", "fight_end", "status")
+    )
+
+
+def _numbered_fights(teamfights: DataFrame) -> DataFrame:
+    order = [F.asc_nulls_last("fight_start"), F.asc_nulls_last("fight_end")]
+    minute = F.floor(F.coalesce("fight_start", F.lit(2**32)) / 60)
+    fights = teamfights.distinct()
+    return with_running_totals(fights, "match_id", minute, order, fight_no=F.lit(1)).drop("page")
+
+
+def _log_statuses(fights: DataFrame, pages: DataFrame) -> DataFrame:
+    previous = fights.selectExpr("match_id", "fight_no + 1 AS fight_no", "fight_end AS last_end")
+    misplaced = F.expr("fight_start IS NULL OR fight_start < last_end")
+    facts = (
+        fights.join(previous, ["match_id", "fight_no"], "left")
+        .groupBy("match_id")
+        .agg(F.count("*").alias("fights"), F.bool_or(misplaced).alias("misplaced"))
+    )
+    miscounted = F.col("lines") != F.zeroifnull("fights") * ROWS_PER_FIGHT
+    status = F.when(miscounted, "bad_count").when(F.col("misplaced"), "bad_order").otherwise("ok")
+    lines = pages.groupBy("match_id").agg(F.sum("count").alias("lines"))
+    return lines.join(facts, "match_id", "left").select("match_id", status.alias("status"))
+
+
 def gold_swings(teamfights: DataFrame, gold_leads: DataFrame) -> DataFrame:
     """How each fight moved the lead, from the last sample before it to the first one after it.
 
@@ -83,11 +128,11 @@ def gold_swings(teamfights: DataFrame, gold_leads: DataFrame) -> DataFrame:
     moments = fights.select(
         "match_id", F.explode(F.array("fight_start", "fight_end")).alias("times")
     ).distinct()
-    clock = MatchClock.of(gold_leads.unionByName(moments, allowMissingColumns=True))
+    clock = gold_leads.unionByName(moments, allowMissingColumns=True)
     sample = F.when(F.col("lead").isNotNull(), F.struct("times", "lead"))
 
     def nearest(name: str, moment: str, backwards: bool) -> DataFrame:
-        found = clock.with_maxima({name: sample}, inclusive=True, backwards=backwards)
+        found = with_maxima(clock, {name: sample}, inclusive=True, backwards=backwards)
         return found.where("lead IS NULL").select("match_id", F.col("times").alias(moment), name)
 
     return (

@@ -22,7 +22,7 @@ from earlygame.game import (
     WEALTH_COLUMNS,
     metric_columns,
 )
-from earlygame.operators.clock import MatchClock
+from earlygame.operators.clock import with_maxima
 
 
 def time_slice(player_time: DataFrame, cutoff: int = CUTOFF) -> DataFrame:
@@ -65,8 +65,8 @@ def gold_steps(player_time: DataFrame, cutoff: int = CUTOFF) -> DataFrame:
     """
     changes = (f"bigint({name}) - previous.{name} AS {name}" for name in GOLD_COLUMNS)
     return (
-        MatchClock.of(merge_samples(time_slice(player_time, cutoff), GOLD_COLUMNS))
-        .with_maxima({"previous": F.struct("times", *GOLD_COLUMNS)})
+        merge_samples(time_slice(player_time, cutoff), GOLD_COLUMNS)
+        .transform(with_maxima, {"previous": F.struct("times", *GOLD_COLUMNS)})
         .where(F.col("previous").isNotNull())
         .selectExpr("match_id", "times", *changes)
         .withColumn("kept", F.coalesce(F.col(GOLD_COLUMNS[0]) >= 0, F.lit(False)))
@@ -152,7 +152,7 @@ def comebacks(leads: DataFrame, decided_matches: DataFrame) -> DataFrame:
     leader = F.signum("lead").cast("int")
     standing = F.struct("times", leader.alias("leader"))
     earlier = {"previous": standing, "last_uneven": F.when(leader != 0, standing)}
-    moments = MatchClock.of(leads).with_maxima(earlier).join(decided_matches, "match_id")
+    moments = with_maxima(leads, earlier).join(decided_matches, "match_id")
     winner = F.when(F.col("radiant_win"), 1).otherwise(-1)
     took_over = (leader == winner) & ~F.col("previous.leader").eqNullSafe(winner)
     last_takeover = F.max(F.when(took_over, F.col("times")))

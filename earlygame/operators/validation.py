@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from earlygame.functions.sides import seat_bit
 from earlygame.game import WEALTH_COLUMNS, metric_columns
-from earlygame.operators.clock import MatchClock
+from earlygame.operators.clock import with_maxima
 from earlygame.operators.fights import ROWS_PER_FIGHT, first_blood_events
 from earlygame.sources.logs import MatchLogs
 
@@ -46,17 +46,17 @@ def sample_facts(player_time: DataFrame) -> DataFrame:
     """
     row_sum = F.expr(" + ".join(f"coalesce({name}, {BELOW_ANY_VALUE})" for name in WEALTH_COLUMNS))
     counters = metric_columns("lh") + metric_columns("xp")
-    falls = F.expr(" OR ".join(f"{name} < earlier_{name}" for name in counters))
+    falls = F.expr(" OR ".join(f"{name} < peak_{name}" for name in counters))
     merged = (
         player_time.groupBy("match_id", "times")
         .agg(F.min(row_sum).alias("lowest"), *(F.max(name).alias(name) for name in WEALTH_COLUMNS))
         .withColumn("conflict", F.col("lowest") < row_sum)
     )
+    peaks = {f"peak_{name}": F.col(name) for name in (*counters, "conflict")}
     return (
-        MatchClock.of(merged)
-        .with_maxima({f"earlier_{name}": F.col(name) for name in counters})
+        with_maxima(merged, peaks, inclusive=True)
         .groupBy("match_id")
-        .agg(F.bool_or("conflict").alias("conflict"), F.bool_or(falls).alias("falls"))
+        .agg(F.bool_or("peak_conflict").alias("conflict"), F.bool_or(falls).alias("falls"))
     )
 
 

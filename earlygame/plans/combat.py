@@ -6,6 +6,7 @@ from earlygame.game import CUTOFF
 from earlygame.operators import fights, samples
 from earlygame.operators.matches import for_every_match
 from earlygame.sources.logs import MatchLogs
+from earlygame.sources.storage import output_folder, scratch_table, store
 
 
 def early_fight_rows(spark: SparkSession, data_dir: str, cutoff: int = CUTOFF) -> DataFrame:
@@ -15,6 +16,18 @@ def early_fight_rows(spark: SparkSession, data_dir: str, cutoff: int = CUTOFF) -
     return fights.first_fight_rows(logs.teamfight_players, counts)
 
 
+def key_fight_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give every line of the fight log its fight, and return all lines with their match's status.
+
+    Matches whose lines can be trusted are stored as `keyed_fight_log`, the others as `quarantine`.
+    """
+    logs, folder = MatchLogs(spark, data_dir), output_folder(spark, output_dir, "fight-log")
+    keyed = scratch_table(fights.keyed_fight_rows(logs.teamfights, logs.teamfight_players))
+    store(keyed.where("status = 'ok'").drop("status"), f"{folder}/keyed_fight_log")
+    store(keyed.where("status != 'ok'"), f"{folder}/quarantine")
+    return keyed
+
+
 def teamfight_deaths(spark: SparkSession, data_dir: str, cutoff: int = CUTOFF) -> DataFrame:
     """Every match's number of fights that ended before the cut-off, and each side's deaths."""
     logs = MatchLogs(spark, data_dir)

@@ -15,6 +15,25 @@ FROM teamfight_players JOIN ({EARLY_FIGHT_COUNTS}) USING (match_id)
 QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY row_ord) <= 10 * fight_count
 """
 
+KEY_FIGHT_LOG = """
+WITH fights AS (
+    SELECT *, row_number() OVER in_order AS fight_no,
+           fight_start IS NULL OR fight_start < lag(fight_end) OVER in_order AS misplaced
+    FROM (SELECT DISTINCT * FROM teamfights)
+    WINDOW in_order AS (PARTITION BY match_id ORDER BY fight_start NULLS LAST, fight_end NULLS LAST)
+), lines AS (
+    SELECT *, (row_number() OVER (PARTITION BY match_id ORDER BY row_ord) + 9) // 10 AS fight_no,
+           count(*) OVER (PARTITION BY match_id) AS line_count
+    FROM teamfight_players
+), facts AS (
+    SELECT match_id, count(*) AS fight_count, bool_or(misplaced) AS muddled FROM fights GROUP BY 1
+)
+SELECT row_ord, match_id, player_slot, deaths, damage, fight_no, fight_start, fight_end,
+       CASE WHEN line_count != 10 * coalesce(fight_count, 0) THEN 'bad_count'
+            WHEN muddled THEN 'bad_order' ELSE 'ok' END AS status
+FROM lines LEFT JOIN fights USING (match_id, fight_no) LEFT JOIN facts USING (match_id)
+"""
+
 TEAMFIGHT_DEATHS = f"""
 SELECT match_id, coalesce(max(fight_count), 0) AS fight_count,
        coalesce(sum(deaths) FILTER (player_slot < 50), 0)::BIGINT AS radiant_net_death_count,

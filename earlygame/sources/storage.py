@@ -5,6 +5,7 @@ disk, so losing an executor costs only the tasks that it was running.
 """
 
 import json
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
@@ -37,6 +38,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/earlygame/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
+    """The folder that the caller chose for a job's tables, or else a new one, which is logged."""
+    folder = chosen or new_folder(spark, purpose)
+    if not chosen:
+        logging.getLogger(__name__).warning("no output_dir given, so tables go to %s", folder)
+    return folder
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, for results that are read several times."""
     shared_folder(rows.sparkSession)

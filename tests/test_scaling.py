@@ -45,7 +45,21 @@ def test_the_cutoff_and_the_column_choice_reach_the_scan(spark, sample_logs, spa
     spark_settings({"spark.sql.maxMetadataStringLength": "5000"})
     plan = plan_of(economy.gold_growth(spark, sample_logs))
     assert "LessThanOrEqual(times,600)" in plan and "xp_t_0" not in plan
-    assert plan.count("Exchange") == 2
+
+
+@pytest.mark.parametrize("logs", ["tiny_logs", "awkward_logs"])
+@pytest.mark.parametrize(
+    "name", ["gold_growth", "lead_changes", "teamfight_gold_swings", "validate_match_logs"]
+)
+def test_jobs_along_the_clock_are_lazy_and_scan_the_samples_once(spark, request, logs, name):
+    folder, tracker = request.getfixturevalue(logs), spark.sparkContext.statusTracker()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", name + logs)
+    result = jobs()[name](spark, folder)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    result.collect()
+    assert not tracker.getJobIdsForGroup(name + logs)
+    final_plan = plan_of(result).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[match_id#\w+,times", final_plan)) == 1
 
 
 def test_blocks_share_one_scan_of_the_largest_log(spark, sample_logs, spark_settings):
@@ -78,6 +92,13 @@ def test_early_fight_rows_do_not_depend_on_the_page_size(spark, awkward_logs, pa
     assert_matches_sql(rows, awkward_logs, combat_sql.EARLY_FIGHT_ROWS)
 
 
+@pytest.mark.parametrize("page_bits", [0, 12])
+def test_fight_keys_do_not_depend_on_the_page_size(spark, awkward_logs, page_bits):
+    logs = MatchLogs(spark, awkward_logs)
+    rows = fights.keyed_fight_rows(logs.teamfights, logs.teamfight_players, page_bits)
+    assert_matches_sql(rows, awkward_logs, combat_sql.KEY_FIGHT_LOG)
+
+
 def test_a_crowd_under_one_match_id_is_not_paired_up(spark, logs_of):
     # Listing the pairs of match 0 would make five billion rows.
     sides = {0: range(1, 100_001), 1: [7, 9, 200_000], 2: [*range(99_999, 100_030)], 3: [7, 9]}
