@@ -1,6 +1,8 @@
 """Late and corrected match results, delivered as CSV texts."""
 
-from pyspark.sql import DataFrame
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -66,27 +68,37 @@ def checked_lines(match_files: DataFrame) -> DataFrame:
     )
 
 
+def listed_results(match_results: DataFrame) -> DataFrame:
+    """What the list of results says about each match, as the struct `original`."""
+    return match_results.select("match_id", F.struct(*RESULT_VALUES).alias("original"))
+
+
 def latest_values(lines: DataFrame) -> DataFrame:
-    """Per match, the last delivered non-null value of each column among the accepted lines."""
-    arrival = F.struct("received_at", "file_id", "line_no")
-    latest = (
-        F.max_by(name, F.when(F.col(name).isNotNull(), arrival)).alias(name)
-        for name in RESULT_VALUES
-    )
-    return lines.where(F.col("status") == "ok").groupBy("match_id").agg(*latest)
+    """Per match, as `<column>_sent`, the last accepted non-null value and when it arrived."""
+
+    def sent(name: str) -> Column:
+        arrival = F.struct("received_at", "file_id", "line_no", F.col(name).alias("value"))
+        return F.max(F.when(F.col(name).isNotNull(), arrival)).alias(f"{name}_sent")
 
+    return lines.where(F.col("status") == "ok").groupBy("match_id").agg(*map(sent, RESULT_VALUES))
 
-def corrected_results(match_results: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The delivered matches with their corrections laid over the original row, and a status."""
-    originals = match_results.select("match_id", F.struct(*RESULT_VALUES).alias("original"))
-    merged = {name: F.coalesce(name, f"original.{name}") for name in RESULT_VALUES}
+
+def merged_results(*sources: DataFrame) -> DataFrame:
+    """One row per match from earlier merges, `listed_results` and `latest_values`.
+
+    A row has the resulting values and status, and keeps what they came from. So a later merge can
+    tell whether a line is newer than the stored value, even after the older files are gone. The
+    `original` of the last source that has one counts.
+    """
+    numbered = (source.withColumn("source", F.lit(place)) for place, source in enumerate(sources))
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
+    original = F.max_by("original", F.when(F.isnotnull("original"), F.col("source")))
+    latest = (F.max(f"{name}_sent").alias(f"{name}_sent") for name in RESULT_VALUES)
+    values = {name: F.coalesce(f"{name}_sent.value", f"original.{name}") for name in RESULT_VALUES}
     status = (
         F.when(F.isnull("original"), "inserted")
         .when(F.struct(*RESULT_VALUES).eqNullSafe(F.col("original")), "unchanged")
         .otherwise("updated")
     )
-    return (
-        corrections.join(originals, "match_id", "left")
-        .withColumns(merged)
-        .select(*RESULT_COLUMNS, status.alias("status"))
-    )
+    merged = stacked.groupBy("match_id").agg(original.alias("original"), *latest)
+    return merged.withColumns(values).withColumn("status", status)

@@ -13,8 +13,9 @@ from earlygame.game import CUTOFF
 from earlygame.operators.features import FEATURE_SETS, combined_feature_sets, feature_set, profile
 from earlygame.operators.matches import side_balance
 from earlygame.session import in_parallel
-from earlygame.sources.logs import MatchLogs
-from earlygame.sources.storage import checkpointed, finished_tables, new_folder, store
+from earlygame.sources.arrivals import fingerprint
+from earlygame.sources.logs import SCHEMAS, MatchLogs
+from earlygame.sources.storage import checkpointed, finished_tables, output_folder, store
 
 STORED_SET_SCHEMA = "match_id BIGINT, label INT, features ARRAY<DOUBLE>"
 
@@ -77,44 +78,58 @@ def build_feature_sets(
     """Store all nine sets, one row per match, and report the shape and fill of each.
 
     A set goes to `cutoff_<seconds>/<name>` and its ordered feature names to `<name>_names`. Sets
-    that an earlier run finished are kept; the missing ones share one build from the raw logs.
+    that an earlier run finished from the very same files are kept; all others share one build from
+    the raw logs.
     """
-    folder = f"{output_dir or new_folder(spark, 'feature-sets')}/cutoff_{cutoff}"
+    logs = MatchLogs(spark, data_dir)
+    folder = f"{output_folder(spark, output_dir, 'feature-sets')}/cutoff_{cutoff}"
+    origin = {"input_files": fingerprint(logs, set(SCHEMAS) - {"match_files"})}
     finished = finished_tables(spark, folder)
-    missing = [name for name in FEATURE_SETS if name not in finished]
+    missing = [n for n in FEATURE_SETS if n not in finished or _origin(spark, folder, n) != origin]
     if missing:
-        combined, positions = combined_feature_sets(MatchLogs(spark, data_dir), missing, cutoff)
-        combined = combined.transform(checkpointed)
+        combined, positions = combined_feature_sets(logs, missing, cutoff)
+        combined = combined.with_dense_draft().transform(checkpointed)
 
         def write(name: str) -> None:
             features = combined.with_measures(positions[name])
             store(features.name_table().coalesce(1), f"{folder}/{name}_names")
-            store(features.arrays(), f"{folder}/{name}")
+            store(features.arrays().withMetadata("features", origin), f"{folder}/{name}")
 
         in_parallel(spark, write, missing)
-    return reduce(DataFrame.unionByName, (_shape(spark, folder, name) for name in FEATURE_SETS))
-
-
-def _shape(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    names = spark.read.schema("feature_index INT").parquet(f"{folder}/{name}_names")
-    stored = spark.read.schema(STORED_SET_SCHEMA).parquet(f"{folder}/{name}")
-    first_cell, value = F.zeroifnull("pos") == 0, F.col("col")
-    shape = stored.select("label", F.posexplode_outer("features")).agg(
-        F.count_if(first_cell).alias("matches"),
-        F.count_if(first_cell & F.col("label").isNotNull()).alias("labelled"),
-        (F.count("pos") - F.count(value)).alias("null_cells"),
-        F.count_if(value != 0).alias("nonzero_cells"),
-        F.coalesce(F.sum(value), F.lit(0.0)).alias("total"),
-    )
-    width = names.agg(F.count("*").cast("int")).scalar().alias("width")
-    return shape.select(
-        F.lit(name).alias("feature_set"),
-        "matches",
-        "labelled",
-        width,
-        "null_cells",
-        "nonzero_cells",
-        "total",
+    return _shapes(spark, folder)
+
+
+def _origin(spark: SparkSession, folder: str, name: str) -> dict:
+    """What a set was built from. It is kept in the set's own files, so the two always agree."""
+    return spark.read.parquet(f"{folder}/{name}").schema["features"].metadata
+
+
+def _shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """One aggregate over the names and the matches of all sets. Cells are summed within a row."""
+
+    def stacked(suffix: str, schema: str) -> DataFrame:
+        reader = spark.read.schema(schema)
+        tables = (
+            reader.parquet(f"{folder}/{name}{suffix}").withColumn("feature_set", F.lit(name))
+            for name in FEATURE_SETS
+        )
+        return reduce(DataFrame.union, tables)
+
+    total = F.aggregate("known", F.lit(0.0), lambda so_far, value: so_far + value)
+    return (
+        stacked("", STORED_SET_SCHEMA)
+        .withColumn("filled", F.array_remove("features", 0.0))
+        .withColumn("known", F.array_compact("filled"))
+        .unionByName(stacked("_names", "feature_index INT"), allowMissingColumns=True)
+        .groupBy("feature_set")
+        .agg(
+            F.count("match_id").alias("matches"),
+            F.count("label").alias("labelled"),
+            F.count("feature_index").cast("int").alias("width"),
+            F.zeroifnull(F.sum(F.array_size("filled") - F.array_size("known"))).alias("null_cells"),
+            F.zeroifnull(F.sum(F.array_size("known"))).alias("nonzero_cells"),
+            F.zeroifnull(F.sum(total)).alias("total"),
+        )
     )
 
 

@@ -1,6 +1,7 @@
 """Getting logs in: typed loads of CSV deliveries, corrections, and cleaned copies."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from earlygame.session import in_parallel
 from earlygame.sources import csv_files
 from earlygame.sources.keyed_table import KeyedTable
 from earlygame.sources.logs import SCHEMAS, MatchLogs, table_path
-from earlygame.sources.storage import checkpointed, new_folder, store
+from earlygame.sources.storage import checkpointed, output_folder, store
 
 EXPORTED_TABLES = (
     "match_results",
@@ -35,8 +36,12 @@ EXPORT_SPELLINGS = {
     "value": "event_value",
     **{role: role.lower() for role in WEIGHTED_ROLES},
 }
-# Keys that a raw export may leave to the order of its lines.
-POSITIONAL_KEYS = {"teamfight_players": "row_ord", "role_weights": "hero_id", "heroes": "hero_id"}
+# Keys that a raw export may leave to the order of its lines, with their first values.
+POSITIONAL_KEYS = {
+    "teamfight_players": ("row_ord", 0),
+    "role_weights": ("hero_id", 1),
+    "heroes": ("hero_id", 1),
+}
 
 
 def ingest_match_logs(
@@ -47,7 +52,7 @@ def ingest_match_logs(
     This proves that a delivery format loses nothing. To load a delivery that already exists, use
     `load_csv_exports`.
     """
-    logs, folder = MatchLogs(spark, data_dir), output_dir or new_folder(spark, "ingest")
+    logs, folder = MatchLogs(spark, data_dir), output_folder(spark, output_dir, "ingest")
     in_parallel(
         spark,
         lambda name: csv_files.write_csv(logs.read(name), f"{folder}/csv/{name}.csv"),
@@ -57,25 +62,36 @@ def ingest_match_logs(
 
 
 def load_csv_exports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, keyless: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    keyless: Sequence[str] = (),
+    files: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Store each `<table>.csv` as a typed table; report rows, nulls and a total per column.
+    """Store CSV exports as typed tables; report rows, nulls and a total per column.
+
+    `files` maps any of the eight tables to its file or folder, absolute or under `data_dir`; other
+    stored tables stay as they are. By default all eight are expected as `<table>.csv`.
 
     All headers are checked before anything is written, and each table is replaced as a whole, so a
     rerun adds no row twice. The output folder is a valid input for the other jobs. Tables listed in
-    `keyless` get their row_ord or hero_id from the order of their lines.
+    `keyless` get their row_ord, from 0, or their hero_id, from 1, by the order of their lines.
     """
-    folder = output_dir or new_folder(spark, "tables")
+    folder = output_folder(spark, output_dir, "tables")
+    files = {name: f"{name}.csv" for name in EXPORTED_TABLES} if files is None else files
+    if not files or not set(files) <= set(EXPORTED_TABLES):
+        raise ValueError(f"name the files of one or more of {', '.join(EXPORTED_TABLES)}")
 
     def open_export(name: str) -> DataFrame:
-        path, key = f"{data_dir}/{name}.csv", POSITIONAL_KEYS[name] if name in keyless else None
-        return csv_files.read_csv(spark, path, SCHEMAS[name], EXPORT_SPELLINGS, key)
+        path = files[name] if re.match(r"/|\w+:/", files[name]) else f"{data_dir}/{files[name]}"
+        numbering = POSITIONAL_KEYS[name] if name in keyless else ()
+        return csv_files.read_csv(spark, path, SCHEMAS[name], EXPORT_SPELLINGS, *numbering)
 
     def load(name: str) -> DataFrame:
         return _column_report(name, store(exports[name], table_path(folder, name)))
 
-    exports = dict(zip(EXPORTED_TABLES, in_parallel(spark, open_export, EXPORTED_TABLES)))
-    return reduce(DataFrame.unionByName, in_parallel(spark, load, EXPORTED_TABLES))
+    exports = dict(zip(files, in_parallel(spark, open_export, list(files))))
+    return reduce(DataFrame.unionByName, in_parallel(spark, load, list(files)))
 
 
 def _column_total(field: StructField) -> Column:
@@ -108,7 +124,7 @@ def load_match_files(
     Accepted lines are stored as the typed table `accepted`. The others go to `quarantine` with
     their text, so that the sender can be shown what was wrong.
     """
-    folder = output_dir or new_folder(spark, "match-files")
+    folder = output_folder(spark, output_dir, "match-files")
     lines = deliveries.checked_lines(MatchLogs(spark, data_dir).match_files)
     accepted = F.col("status") == "ok"
     store(lines.where(accepted).drop("text", "status"), f"{folder}/accepted")
@@ -122,19 +138,22 @@ def upsert_match_results(
 ) -> DataFrame:
     """Merge the delivered corrections into a stored copy of the results and return that table.
 
-    Each value is the last one delivered for it, or else the original. The status tells whether a
-    match was 'inserted', 'updated' or is 'unchanged'. Only rows that differ from the stored ones
-    are written, and they become visible all at once.
+    Each value is the last one delivered for it in this or any earlier run, or else the original.
+    The status tells whether a match was 'inserted', 'updated' or is 'unchanged'. Newly listed
+    matches are added. Only rows that differ from the stored ones are written, all at once.
     """
-    logs, folder = MatchLogs(spark, data_dir), output_dir or new_folder(spark, "results")
-    schema = f"{SCHEMAS['match_results']}, status STRING"
-    table = KeyedTable(spark, f"{folder}/match_results", schema, ["match_id"])
+    logs, folder = MatchLogs(spark, data_dir), output_folder(spark, output_dir, "results")
+    listed = deliveries.listed_results(logs.match_results)
+    sent = deliveries.latest_values(deliveries.checked_lines(logs.match_files))
+    base = deliveries.merged_results(listed, sent.limit(0))
+    table = KeyedTable(spark, f"{folder}/match_results", base.schema, ["match_id"])
     if table.version() < 0:
-        table.upsert(logs.match_results.withColumn("status", F.lit("unchanged")))
-    corrections = deliveries.latest_values(deliveries.checked_lines(logs.match_files))
-    corrected = checkpointed(deliveries.corrected_results(logs.match_results, corrections))
-    table.upsert(corrected.subtract(table.read(corrected.select("match_id"))))
-    return table.read()
+        table.upsert(base)
+    newly_listed = listed.subtract(table.read().select(*listed.columns))
+    news = checkpointed(deliveries.merged_results(newly_listed, sent))
+    stored = table.read(news.select("match_id"))
+    table.upsert(deliveries.merged_results(stored, news).subtract(stored))
+    return table.read().select(*deliveries.RESULT_COLUMNS, "status")
 
 
 def prepare_players(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -142,7 +161,7 @@ def prepare_players(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     The cleaned tables have names of their own, so no rerun can read them and shift ids twice.
     """
-    logs, folder = MatchLogs(spark, data_dir), output_dir or new_folder(spark, "players")
+    logs, folder = MatchLogs(spark, data_dir), output_folder(spark, output_dir, "players")
     chart = store(players.corrected_heroes(logs.heroes), f"{folder}/corrected_heroes")
     return store(players.cleaned_players(logs.players, chart), f"{folder}/corrected_players")
 
@@ -154,7 +173,7 @@ def save_time_slice(
 
     A job that is given only this slice cannot let later play leak into a prediction.
     """
-    path = f"{output_dir or new_folder(spark, 'slice')}/time_slice"
+    path = f"{output_folder(spark, output_dir, 'slice')}/time_slice"
     early = samples.time_slice(MatchLogs(spark, data_dir).player_time, cutoff)
     csv_files.write_csv(early, path)
     return csv_files.read_own_csv(spark, path, early.schema)

@@ -1,8 +1,9 @@
 """Backfills of the live tables from stored logs.
 
 Each job feeds the logs through in several batches and returns the stored table. Run again with the
-same `output_dir`, it resumes where it stopped. To follow logs that are still arriving, pass
-`feeds.follow` to the same functions of `earlygame.streaming.live_tables`.
+same `output_dir`, it resumes where it stopped and takes in the files that the logs have gained; it
+refuses logs whose earlier files have changed. To follow logs as they arrive, pass `feeds.follow`
+to the same functions of `earlygame.streaming.live_tables`.
 """
 
 from collections.abc import Sequence
@@ -13,8 +14,9 @@ from earlygame.game import CUTOFF
 from earlygame.models.logistic import WinModel
 from earlygame.operators.features import feature_set
 from earlygame.plans.win_model import train_final_model
+from earlygame.sources.arrivals import arrivals
 from earlygame.sources.logs import MatchLogs
-from earlygame.sources.storage import finished_tables, new_folder, scratch_table
+from earlygame.sources.storage import finished_tables, output_folder, scratch_table
 from earlygame.streaming import live_tables
 from earlygame.streaming.feeds import replay
 from earlygame.streaming.growth_table import GrowthTable
@@ -27,7 +29,7 @@ def stream_max_wealth(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: int = CUTOFF
 ) -> DataFrame:
     """Keep every match's peak wealth up to the cut-off current as samples stream in."""
-    folder = output_dir or new_folder(spark, "live-wealth")
+    folder = output_folder(spark, output_dir, "live-wealth")
     player_time = replay(MatchLogs(spark, data_dir), "player_time", folder)
     return live_tables.peak_wealth(player_time, f"{folder}/max_wealth", cutoff).catch_up()
 
@@ -36,7 +38,7 @@ def stream_first_blood(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: int = CUTOFF
 ) -> DataFrame:
     """Keep every match's first blood current as events stream in, late or twice."""
-    folder = output_dir or new_folder(spark, "live-first-blood")
+    folder = output_folder(spark, output_dir, "live-first-blood")
     objectives = replay(MatchLogs(spark, data_dir), "objectives", folder)
     return live_tables.first_bloods(objectives, f"{folder}/first_blood", cutoff).catch_up()
 
@@ -45,7 +47,7 @@ def stream_daily_balance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each side's wins per UTC day current as results stream in."""
-    folder = output_dir or new_folder(spark, "live-balance")
+    folder = output_folder(spark, output_dir, "live-balance")
     results = replay(MatchLogs(spark, data_dir), "match_results", folder)
     return live_tables.daily_balance(results, f"{folder}/daily_balance").catch_up()
 
@@ -54,7 +56,7 @@ def stream_hero_win_rates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep every hero's win rate current from separate streams of picks and results."""
-    logs, folder = MatchLogs(spark, data_dir), output_dir or new_folder(spark, "live-heroes")
+    logs, folder = MatchLogs(spark, data_dir), output_folder(spark, output_dir, "live-heroes")
     players, results = (replay(logs, table, folder) for table in ("players", "match_results"))
     records = live_tables.hero_records(players, results, logs.heroes, f"{folder}/hero_win_rates")
     return records.catch_up()
@@ -67,7 +69,7 @@ def stream_win_probability(
 
     The final model is fitted and saved before the stream first starts; a restart keeps using it.
     """
-    logs, folder = MatchLogs(spark, data_dir), output_dir or new_folder(spark, "live-odds")
+    logs, folder = MatchLogs(spark, data_dir), output_folder(spark, output_dir, "live-odds")
     if "model" not in finished_tables(spark, folder):
         train_final_model(spark, data_dir, folder)
     return live_tables.win_probabilities(
@@ -85,8 +87,9 @@ def refresh_gold_growth(
     batches: Sequence[str] = SAMPLE_BATCHES,
 ) -> DataFrame:
     """Keep gold growth current over batches of samples, each given as a condition on the log."""
-    player_time = MatchLogs(spark, data_dir).player_time
-    growth = GrowthTable(spark, output_dir or new_folder(spark, "gold-growth"))
-    for condition in batches:
-        growth.deliver(player_time.where(condition))
+    folder = output_folder(spark, output_dir, "gold-growth")
+    growth = GrowthTable(spark, folder)
+    for arrival, rows in arrivals(MatchLogs(spark, data_dir), "player_time", folder).items():
+        for condition in batches:
+            growth.deliver(rows.where(condition), f"{arrival} {condition}")
     return growth.read()

@@ -7,7 +7,7 @@ from earlygame.functions.columns import one_row_each, record
 from earlygame.game import SIDES
 from earlygame.operators import pages, roles
 from earlygame.sources.logs import MatchLogs
-from earlygame.sources.storage import new_folder, store
+from earlygame.sources.storage import output_folder, store
 
 
 def extract_hero_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def collect_hero_roles(
 
     Links that still lack a usable page are also stored as `links_to_retry`, for the crawler.
     """
-    logs, folder = MatchLogs(spark, data_dir), output_dir or new_folder(spark, "hero-roles")
+    logs, folder = MatchLogs(spark, data_dir), output_folder(spark, output_dir, "hero-roles")
     links = pages.linked_roles(logs.index_pages, logs.hero_pages, logs.heroes)
     stored = store(links.withColumn("roles", F.array_join("roles", "|")), f"{folder}/hero_roles")
     store(stored.where("fetch_id IS NULL").select("link"), f"{folder}/links_to_retry")

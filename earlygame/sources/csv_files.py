@@ -43,13 +43,14 @@ def read_csv(
     ddl: str,
     aliases: Mapping[str, str] | None = None,
     numbered: str | None = None,
+    start: int = 1,
 ) -> DataFrame:
     """Read delivered files under a declared schema, matching columns by header name.
 
     Spark binds CSV columns by position, so files are grouped by their header and each group is
     read with its own layout. Undeclared columns are ignored, and a value that does not fit its type
     fails the read. `aliases` maps other spellings to declared names. The declared column `numbered`
-    is not read but counts the rows from 1, for files whose order is their only key.
+    is not read but counts the rows from `start`, for files whose order is their only key.
     """
     schema, aliases = StructType.fromDDL(ddl), aliases or {}
     declared = {f.name: f.dataType.simpleString() for f in schema if f.name != numbered}
@@ -68,17 +69,17 @@ def read_csv(
     if not parts:
         raise MissingColumnError(f"{path} holds no file with a header")
     rows = reduce(DataFrame.unionByName, parts)
-    return (_with_row_numbers(rows, numbered) if numbered else rows).select(*schema.names)
+    return (_with_row_numbers(rows, numbered, start) if numbered else rows).select(*schema.names)
 
 
-def _with_row_numbers(rows: DataFrame, name: str) -> DataFrame:
+def _with_row_numbers(rows: DataFrame, name: str, start: int) -> DataFrame:
     """Number rows in the order of file names and lines, without moving them.
 
     A task reads each block of a file in order, so only the blocks have to be lined up.
     """
     block = ["file_path", "file_block_start"]
     rows = checkpointed(rows.withColumn("serial", F.monotonically_increasing_id()))
-    last_number = F.sum("lines").over(Window.orderBy(*block))
+    last_number = F.sum("lines").over(Window.orderBy(*block)) + start - 1
     shifts = (
         rows.groupBy(*block)
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))

@@ -35,7 +35,7 @@ class KeyedTable:
         return max(map(_version_of, self._parts()), default=-1)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those of the given keys."""
+        """The current rows, or only those that agree with some row of `keys` in its key columns."""
         parts = [
             self.spark.read.schema(self.schema)
             .parquet(f"{self.folder}/{part}")
@@ -46,7 +46,7 @@ class KeyedTable:
             return self.spark.createDataFrame([], self.schema).limit(0)
         rows = reduce(DataFrame.unionByName, parts)
         if keys is not None:
-            rows = rows.join(keys, list(self.key), "left_semi")
+            rows = rows.join(keys, keys.columns, "left_semi")
         if len(parts) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")

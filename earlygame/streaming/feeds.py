@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earlygame.sources.arrivals import arrivals
 from earlygame.sources.logs import SCHEMAS, MatchLogs
 from earlygame.sources.storage import finished_tables, replacing
 
@@ -24,11 +25,14 @@ def follow(
 def replay(logs: MatchLogs, table: str, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Stream a stored table in about so many batches, to backfill a live table from history.
 
-    The table is cut into files under `folder` once and without a shuffle; a restart reuses them.
+    The table's files are cut up under `folder` once and without a shuffle. A later call adds the
+    files that the table has gained, and refuses a table whose earlier files have changed.
     """
-    inbox = f"{folder}/inbox/{table}"
-    if table not in finished_tables(logs.spark, f"{folder}/inbox"):
-        parts = logs.read(table).withColumn("part", F.monotonically_increasing_id() % batches)
-        replacing(parts, inbox).partitionBy("part").parquet(inbox)
-    files = len(logs.spark.read.schema(SCHEMAS[table]).parquet(inbox).inputFiles())
-    return follow(logs.spark, table, inbox, math.ceil(files / batches))
+    spark, inbox = logs.spark, f"{folder}/inbox/{table}"
+    copied = finished_tables(spark, inbox)
+    for arrival, rows in arrivals(logs, table, folder).items():
+        if arrival not in copied:
+            parts = rows.withColumn("part", F.monotonically_increasing_id() % batches)
+            replacing(parts, f"{inbox}/{arrival}").partitionBy("part").parquet(f"{inbox}/{arrival}")
+    files = spark.read.schema(SCHEMAS[table]).parquet(inbox, recursiveFileLookup=True).inputFiles()
+    return follow(spark, table, inbox, math.ceil(len(files) / batches))

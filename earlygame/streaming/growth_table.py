@@ -4,6 +4,8 @@ A late sample changes the steps on both sides of it, so growth cannot be updated
 totals. The samples are stored instead, and the matches that a batch touches are worked out anew.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +31,12 @@ class GrowthTable:
         self._touched = IterationStore(spark, "touched-matches")
         self._table = KeyedTable(spark, f"{folder}/growth", _STATISTICS, ["match_id"])
 
-    def deliver(self, batch: DataFrame) -> None:
-        """Store a batch of player_time rows and refresh its matches. Repeats do no harm."""
-        number = len(finished_tables(self._spark, self._samples))
-        store(batch, f"{self._samples}/{number:012d}")
+    def deliver(self, batch: DataFrame, batch_id: str) -> None:
+        """Store a batch of player_time rows, unless its id is stored, and refresh its matches."""
+        stored = finished_tables(self._spark, self._samples)
+        mark = hashlib.sha256(batch_id.encode()).hexdigest()[:32]
+        if not any(name.endswith(mark) for name in stored):
+            store(batch, f"{self._samples}/{len(stored):012d}-{mark}")
         self.refresh()
 
     def refresh(self) -> None:

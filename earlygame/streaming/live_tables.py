@@ -1,19 +1,21 @@
 """Streaming queries that upsert their changed rows into a stored table.
 
 None of them has a watermark, because a row may be arbitrarily late and still has to count. State is
-one short row per key, which `build_session` keeps in RocksDB. Spark replays an unfinished batch
-after a restart, and the table takes each batch id once, so no row is lost or counted twice.
+one short row per key, kept in RocksDB unless the session names another store. Spark replays an
+unfinished batch after a restart, and the table takes each batch id once, so no row is lost or
+counted twice.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from earlygame.functions.dates import is_plausible_time, utc_date
-from earlygame.functions.sides import side_won
 from earlygame.game import CUTOFF, WEALTH_COLUMNS
 from earlygame.models.evaluation import prediction
 from earlygame.models.logistic import WinModel
@@ -21,9 +23,20 @@ from earlygame.operators import fights, samples
 from earlygame.operators.features import FeatureSet
 from earlygame.operators.matches import decided, of_matches, side_balance
 from earlygame.operators.players import charted_picks
+from earlygame.session import settings_applied
 from earlygame.sources.keyed_table import KeyedTable
 from earlygame.sources.storage import IterationStore
 
+# State grows with the matches for good, so it has to live outside the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# A state row remembers the sampled seconds of a stretch of at most 2 ** 12 seconds.
+STRETCH_BITS = 12
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -41,7 +54,10 @@ class LiveTable:
             .option("checkpointLocation", f"{self.table.folder}/_progress")
             .foreachBatch(self._publish)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        spark = self.updates.sparkSession
+        chosen = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        with settings_applied(spark, chosen):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the stored table."""
@@ -81,15 +97,26 @@ def daily_balance(match_results: DataFrame, folder: str) -> LiveTable:
 def hero_records(
     players: DataFrame, match_results: DataFrame, heroes: DataFrame, folder: str
 ) -> LiveTable:
-    """Picks and wins per hero. A pick counts once, as soon as it and its result have both come."""
+    """Picks and wins per hero. A pick counts once, as soon as it and its result have both come.
+
+    The two streams are stacked, and a single state row per match holds its picks and its winner.
+    """
     schema = "hero_id BIGINT, picks BIGINT, wins BIGINT, win_rate DOUBLE"
     table = KeyedTable(players.sparkSession, folder, schema, ["hero_id"])
-    outcomes = decided(match_results).select("match_id", "radiant_win")
+    picks = charted_picks(players, heroes).selectExpr(
+        "match_id", "false AS is_result", "radiant_player AS radiant", "hero_id"
+    )
+    news = picks.union(decided(match_results).selectExpr("match_id", "true", "radiant_win", "0L"))
     counted = (
-        charted_picks(players, heroes)
-        .dropDuplicates()
-        .join(outcomes, "match_id")
-        .select("hero_id", F.lit(1).alias("picks"), side_won().cast("int").alias("wins"))
+        news.mapInPandas(lambda chunks: (chunk.drop_duplicates() for chunk in chunks), news.schema)
+        .groupBy("match_id")
+        .applyInPandasWithState(
+            _newly_counted,
+            "hero_id BIGINT, picks INT, wins INT",
+            "dire ARRAY<BIGINT>, radiant ARRAY<BIGINT>, radiant_win BOOLEAN",
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
     )
 
     def new_totals(batch: DataFrame) -> DataFrame:
@@ -103,25 +130,59 @@ def hero_records(
     return LiveTable(counted, table, "append", new_totals)
 
 
+def _newly_counted(
+    _match: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Take a match's new picks and result into its state, and emit the picks that now count."""
+    *known, winner = state.get if state.exists else ([], [], None)
+    counted = [set() if winner is None else set(heroes) for heroes in known]
+    picked = [set(heroes) for heroes in known]
+    for chunk in chunks:
+        for is_result, radiant, hero in zip(chunk.is_result, chunk.radiant, chunk.hero_id):
+            if not is_result:
+                picked[radiant].add(hero)
+            elif winner is None:
+                winner = radiant
+    state.update((*map(sorted, picked), winner))
+    added = (now - before for now, before in zip(picked, counted))
+    new = [(hero, 1, int(side == winner)) for side, heroes in enumerate(added) for hero in heroes]
+    if new and winner is not None:
+        yield pd.DataFrame(new, columns=["hero_id", "picks", "wins"])
+
+
 def win_probabilities(
-    player_time: DataFrame, drafts: FeatureSet, model: WinModel, folder: str, cutoff: int = CUTOFF
+    player_time: DataFrame, drafts: FeatureSet, model: WinModel, folder: str
 ) -> LiveTable:
-    """The model's verdict on each listed match that reached the cut-off; late samples revise it."""
+    """The model's verdict on each listed match that reached its cut-off; late samples revise it.
+
+    Counting distinct seconds means remembering them. State is therefore kept per stretch of the
+    clock, of which a real match has one, and a second table lets a verdict add the stretches up.
+    """
+    spark, cutoff = player_time.sparkSession, model.cutoff
     schema = "match_id BIGINT, samples BIGINT, probability DOUBLE, prediction INT"
-    table = KeyedTable(player_time.sparkSession, folder, schema, ["match_id"])
+    table = KeyedTable(spark, folder, schema, ["match_id"])
     early = F.col("times") <= cutoff
-    peaks = F.array(*(F.max(F.when(early, F.col(name))) for name in WEALTH_COLUMNS))
-    progress = player_time.groupBy("match_id").agg(
+    stretch = F.shiftright(F.greatest(cutoff - F.col("times").cast("long"), F.lit(0)), STRETCH_BITS)
+    progress = player_time.groupBy("match_id", stretch.alias("stretch")).agg(
         F.max("times").alias("latest"),
-        F.size(F.collect_set(F.when(early, F.col("times")))).cast("long").alias("samples"),
-        peaks.cast("array<double>").alias("measures"),
+        F.size(F.collect_set(F.when(early, F.col("times")))).alias("samples"),
+        *(F.max(F.when(early, F.col(name))).alias(name) for name in WEALTH_COLUMNS),
     )
-    batches = IterationStore(player_time.sparkSession, "ready-matches")
+    stretches = KeyedTable(spark, f"{folder}/stretches", progress.schema, ["match_id", "stretch"])
+    batches = IterationStore(spark, "changed-stretches")
+    peaks = F.array(*map(F.max, WEALTH_COLUMNS)).cast("array<double>").alias("measures")
 
     def verdicts(batch: DataFrame) -> DataFrame:
-        ready = batches.save(batch.where(F.col("latest") >= cutoff))
-        rows = of_matches(drafts.rows.select("match_id", "picks"), ready).join(ready, "match_id")
-        scored = model.predict(FeatureSet(drafts.pick_names, WEALTH_COLUMNS, rows))
+        changed = batches.save(batch)
+        stretches.upsert(changed, table.version() + 1)
+        ready = (
+            stretches.read(changed.select("match_id"))
+            .groupBy("match_id")
+            .agg(F.max("latest").alias("latest"), F.sum("samples").alias("samples"), peaks)
+            .where(F.col("latest") >= cutoff)
+        )
+        rows = of_matches(drafts.rows.select("match_id", "picks"), changed).join(ready, "match_id")
+        scored = model.predict(FeatureSet(drafts.pick_names, WEALTH_COLUMNS, rows, cutoff))
         return scored.select("match_id", "samples", "probability", prediction())
 
     return LiveTable(progress, table, changes=verdicts)

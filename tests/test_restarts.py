@@ -9,9 +9,13 @@ import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
+from earlygame.game import WEALTH_COLUMNS
+from earlygame.models.logistic import WinModel
+from earlygame.operators.features import feature_set
 from earlygame.plans import feature_sets, ingest, live, live_sql, win_model
 from earlygame.plans.economy_sql import GOLD_GROWTH
 from earlygame.sources import storage
+from earlygame.sources.arrivals import ChangedSourceError
 from earlygame.sources.keyed_table import KeyedTable
 from earlygame.sources.logs import MatchLogs
 from earlygame.streaming import feeds, live_tables
@@ -95,6 +99,31 @@ def test_a_stopped_merge_of_results_is_completed_by_a_rerun(spark, logs_of, tmp_
         )
 
 
+def test_a_second_delivery_builds_on_the_stored_results(spark, logs_of, tmp_path):
+    def merged(listed: list[int], *files: tuple[int, str]) -> list:
+        folder = logs_of(
+            match_results=[{"match_id": match, "duration": 10} for match in listed],
+            match_files=[
+                {"file_id": day, "received_at": datetime(2024, 1, day), "content": content}
+                for day, content in files
+            ],
+        )
+        table = ingest.upsert_match_results(spark, folder, str(tmp_path))
+        return table.select("match_id", "duration", "game_mode", "status").collect()
+
+    merged([1], (2, "match_id,duration\n1,20\n3,5\n4,10"))
+    found = merged([1, 2, 4], (3, "match_id,game_mode\n1,7\n3,7"), (1, "match_id,duration\n1,99"))
+    changed = [(1, 20, 7, "updated"), (3, 5, 7, "inserted")]
+    assert_same_rows(found, [*changed, (2, 10, None, "unchanged"), (4, 10, None, "unchanged")])
+
+
+def test_a_build_from_other_logs_replaces_the_stored_sets(spark, logs_of, tmp_path):
+    for count in (3, 1):
+        folder = logs_of(match_results=[{"match_id": match} for match in range(count)])
+        report = feature_sets.build_feature_sets(spark, folder, str(tmp_path))
+        assert [row.matches for row in report.collect()] == [count] * 9
+
+
 def test_a_restarted_build_writes_only_the_missing_sets(spark, tiny_logs, tmp_path):
     report = feature_sets.build_feature_sets(spark, tiny_logs, str(tmp_path)).collect()
     sets = tmp_path / "cutoff_600"
@@ -141,6 +170,50 @@ def test_streamed_probabilities_equal_batch_scores(spark, sample_logs, tmp_path,
     assert_same_rows(streamed.collect(), expected)
 
 
+def test_a_backfill_takes_in_new_files_and_refuses_changed_ones(spark, tmp_path):
+    source = tmp_path / "some logs" / "match_results.parquet"
+    source.mkdir(parents=True)
+
+    def matches_after(file: str, *ids: int) -> int:
+        rows = [{"match_id": match, "start_time": 0} for match in ids]
+        pq.write_table(arrow_table("match_results", rows), source / file)
+        balance = live.stream_daily_balance(spark, str(source.parent), f"{tmp_path}/out")
+        return balance.first().matches
+
+    assert [matches_after("first", 1), matches_after("second", 2, 3)] == [1, 3]
+    with pytest.raises(ChangedSourceError):
+        matches_after("first", 1, 4)
+
+
+def test_state_is_one_short_row_per_match_in_rocksdb(spark, logs_of, tmp_path):
+    def state_of(table: live_tables.LiveTable) -> int:
+        stream = table.start(availableNow=True)
+        stream.awaitTermination()
+        (state,) = stream.lastProgress["stateOperators"]
+        assert "rocksdbSstFileSize" in state["customMetrics"]
+        return state["numRowsTotal"]
+
+    # Match 0 has an endless clock, whose seconds are divided among three state rows.
+    seconds = [(0, second) for second in range(-9399, 601)] + [(1, 0), (1, 600), (1, 9000)]
+    folder = logs_of(
+        heroes=chart(10),
+        players=[seat for match in range(5) for seat in roster(match) * 2],
+        match_results=[{"match_id": match, "radiant_win": True} for match in range(5)],
+        player_time=[{"match_id": match, "times": second} for match, second in seconds],
+    )
+    logs, out = MatchLogs(spark, folder), str(tmp_path)
+    assert not any(spark.conf.get(name, None) for name in live_tables.STATE_SETTINGS)
+    players, results, samples = (
+        feeds.replay(logs, name, out, 1) for name in ("players", "match_results", "player_time")
+    )
+    assert state_of(live_tables.hero_records(players, results, logs.heroes, f"{out}/heroes")) == 5
+    drafts = feature_set(logs, "features_draft")
+    model = WinModel((*drafts.names, *WEALTH_COLUMNS), 0.0, (0.0,) * 50)
+    odds = live_tables.win_probabilities(samples, drafts, model, f"{out}/odds")
+    assert state_of(odds) == 4
+    assert_same_rows(odds.table.read().collect(), [(0, 10_000, 0.5, 0), (1, 2, 0.5, 0)])
+
+
 def test_picks_and_results_meet_whichever_comes_first(spark, logs_of, tmp_path):
     heroes = MatchLogs(spark, logs_of(heroes=chart(2))).heroes
     arrivals = [
@@ -161,22 +234,32 @@ def test_picks_and_results_meet_whichever_comes_first(spark, logs_of, tmp_path):
 def test_growth_is_current_after_every_batch_in_any_order(spark, awkward_logs, tmp_path):
     growth, delivered = GrowthTable(spark, str(tmp_path)), []
     for condition in [*reversed(live.SAMPLE_BATCHES), live.SAMPLE_BATCHES[1]]:
-        growth.deliver(MatchLogs(spark, awkward_logs).player_time.where(condition))
+        batch = MatchLogs(spark, awkward_logs).player_time.where(condition)
+        growth.deliver(batch, f"delivery {len(delivered)}")
         delivered.append(condition)
         so_far = f"WITH player_time AS (FROM main.player_time WHERE {' OR '.join(delivered)})"
         assert_matches_sql(growth.read(), awkward_logs, f"{so_far} {GOLD_GROWTH}")
 
 
+def test_a_restarted_refresh_stores_each_sample_once(spark, tiny_logs, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_at(patch, 2, after_writing=False)
+        live.refresh_gold_growth(spark, tiny_logs, str(tmp_path))
+    growth = live.refresh_gold_growth(spark, tiny_logs, str(tmp_path))
+    assert_matches_sql(growth, tiny_logs, GOLD_GROWTH)
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/samples/*"), tiny_logs, "FROM player_time")
+
+
 def test_a_late_sample_removes_rows_and_touches_no_other_match(spark, tmp_path, monkeypatch):
     def batch(*rows):
         named = [dict(zip(("match_id", "times", "gold_t_0"), row)) for row in rows]
         return spark.createDataFrame(arrow_table("player_time", named))
 
     growth = GrowthTable(spark, str(tmp_path))
-    growth.deliver(batch((1, 0, 0), (1, 60, 100), (2, 0, 0), (2, 60, 100)))
+    growth.deliver(batch((1, 0, 0), (1, 60, 100), (2, 0, 0), (2, 60, 100)), "first")
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_at(patch, 1, after_writing=False)
-        growth.deliver(batch((1, 0, 500)))
+        growth.deliver(batch((1, 0, 500)), "late")
     assert growth.read().count() == 20
     growth.refresh()
     assert {row.match_id for row in growth.read().collect()} == {2}
@@ -191,10 +274,13 @@ def test_only_a_table_is_ever_replaced(spark, tmp_path, target):
     assert (tmp_path / "players.parquet").read_text() == "someone's file"
 
 
-def test_scratch_goes_to_the_configured_folder(spark):
-    assert storage.new_folder(spark, "x").startswith(storage.shared_folder(spark))
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    assert configured in (None, storage.shared_folder(spark))
+def test_tables_without_a_chosen_folder_go_to_the_configured_one(caplog):
+    used = []
+    context = SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=used.append)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    folder = storage.output_folder(session, None, "model")
+    assert folder.startswith("hdfs:///shared/") and folder in caplog.text
+    assert used == ["hdfs:///shared"]
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
