@@ -2,6 +2,9 @@
 
 Unless a job says otherwise it holds out a fifth of the decided matches, which no fit ever sees, and
 cross-validates on the rest. With the same seed all jobs use the same split and the same folds.
+
+Trees cut each measure between `bins` quantile bins and learn from at most `max_matches` matches,
+chosen by hash. Every match is scored all the same.
 """
 
 from dataclasses import replace
@@ -10,14 +13,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from earlygame.functions.dates import is_plausible_time, utc_date, week_start
 from earlygame.game import CUTOFF, SAMPLE_INTERVAL
 from earlygame.models import boosting, evaluation, forest, logistic, neighbours
+from earlygame.models.binning import BINS
 from earlygame.models.evaluation import dealt_examples
+from earlygame.models.trees import MAX_MATCHES
 from earlygame.operators import features, samples
+from earlygame.operators.histories import HISTORY_COLUMNS, past_records
 from earlygame.operators.matches import decided, labels
 from earlygame.operators.splits import FOLDS, SEED, with_folds, with_split
 from earlygame.sources.logs import MatchLogs
-from earlygame.sources.storage import checkpointed
+from earlygame.sources.storage import checkpointed, collect_bounded, local_table
 
 LOGISTIC_MODELS = {"logistic_l2": logistic.RIDGE, "logistic_l1": logistic.LASSO}
 # The logistic model that each feature set is judged by, and the sets that the forest also tries.
@@ -33,6 +40,7 @@ LOGISTIC_PAIRS = (
     ("features_role_gold", "logistic_l1"),
 )
 FOREST_SETS = ("features_draft", "features_wealth")
+MAX_WEEKS = 10_000
 
 
 def split_matches(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -53,13 +61,15 @@ def win_prediction_study(
     name: str = "features_wealth",
     folds: int = FOLDS,
     seed: int = SEED,
+    cutoff: int = CUTOFF,
 ) -> DataFrame:
     """The headline study: logistic regression on picks and ten-minute wealth, cross-validated.
 
     Returns each decided match's out-of-fold prediction, null if held out, and the mean accuracy.
     `name` swaps in any other of the nine feature sets.
     """
-    examples, held_out = dealt_examples(MatchLogs(spark, data_dir), name, folds, seed)
+    logs = MatchLogs(spark, data_dir)
+    examples, held_out = dealt_examples(logs, name, folds, seed, cutoff)
     predictions = logistic.out_of_fold(examples, [logistic.RIDGE], folds)
     return evaluation.with_cv_accuracy(predictions, held_out, "probability")
 
@@ -70,10 +80,16 @@ def random_forest_cv(
     name: str = "features_wealth",
     folds: int = FOLDS,
     seed: int = SEED,
+    cutoff: int = CUTOFF,
+    bins: int = BINS,
+    max_matches: int = MAX_MATCHES,
 ) -> DataFrame:
     """The headline study with a forest of 150 unpruned trees in place of logistic regression."""
-    examples, held_out = dealt_examples(MatchLogs(spark, data_dir), name, folds, seed)
-    predictions = forest.out_of_fold(examples, [forest.Forest()], folds)
+    logs = MatchLogs(spark, data_dir)
+    examples, held_out = dealt_examples(logs, name, folds, seed, cutoff)
+    predictions = forest.out_of_fold(
+        examples, [forest.Forest()], folds, bins=bins, max_matches=max_matches
+    )
     return evaluation.with_cv_accuracy(predictions, held_out, "probability")
 
 
@@ -83,10 +99,16 @@ def gradient_boosting_cv(
     name: str = "features_wealth",
     folds: int = FOLDS,
     seed: int = SEED,
+    cutoff: int = CUTOFF,
+    bins: int = BINS,
+    max_matches: int = MAX_MATCHES,
 ) -> DataFrame:
     """The headline study with 100 boosted trees of depth three in place of logistic regression."""
-    examples, held_out = dealt_examples(MatchLogs(spark, data_dir), name, folds, seed)
-    predictions = boosting.out_of_fold(examples, [boosting.Boosting()], folds)
+    logs = MatchLogs(spark, data_dir)
+    examples, held_out = dealt_examples(logs, name, folds, seed, cutoff)
+    predictions = boosting.out_of_fold(
+        examples, [boosting.Boosting()], folds, bins=bins, max_matches=max_matches
+    )
     return evaluation.with_cv_accuracy(predictions, held_out, "probability")
 
 
@@ -99,10 +121,11 @@ def knn_draft_cv(
 
 
 def role_gold_study(
-    spark: SparkSession, data_dir: str, folds: int = FOLDS, seed: int = SEED
+    spark: SparkSession, data_dir: str, folds: int = FOLDS, seed: int = SEED, cutoff: int = CUTOFF
 ) -> DataFrame:
     """Accuracy per fold once the richest player and the richer carry are added to the features."""
-    examples, _ = dealt_examples(MatchLogs(spark, data_dir), "features_role_gold", folds, seed)
+    logs = MatchLogs(spark, data_dir)
+    examples, _ = dealt_examples(logs, "features_role_gold", folds, seed, cutoff)
     # This window sees one row per fold.
     all_folds = Window.partitionBy()
     return evaluation.fold_scores(logistic.out_of_fold(examples, [logistic.LASSO], folds)).select(
@@ -116,11 +139,11 @@ def role_gold_study(
 
 
 def compare_feature_sets(
-    spark: SparkSession, data_dir: str, folds: int = FOLDS, seed: int = SEED
+    spark: SparkSession, data_dir: str, folds: int = FOLDS, seed: int = SEED, cutoff: int = CUTOFF
 ) -> DataFrame:
     """Accuracy of twelve pairs of feature set and model on shared folds, to see what helps."""
     logs = MatchLogs(spark, data_dir)
-    combined, measures = features.combined_feature_sets(logs, features.FEATURE_SETS)
+    combined, measures = features.combined_feature_sets(logs, features.FEATURE_SETS, cutoff)
     examples, _ = evaluation.deal(combined, folds, seed)
     linear = [replace(LOGISTIC_MODELS[kind], measures=measures[of]) for of, kind in LOGISTIC_PAIRS]
     pairs, predictions = list(LOGISTIC_PAIRS), [logistic.out_of_fold(examples, linear, folds)]
@@ -161,9 +184,11 @@ def accuracy_vs_time(
     return evaluation.candidate_scores(predictions, zip(marks), "time_mark INT").drop("candidate")
 
 
-def holdout_evaluation(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def holdout_evaluation(
+    spark: SparkSession, data_dir: str, seed: int = SEED, cutoff: int = CUTOFF
+) -> DataFrame:
     """The win model's probabilities, accuracy, Brier score and AUC on matches it has not seen."""
-    wealth = features.feature_set(MatchLogs(spark, data_dir), "features_wealth").labelled()
+    wealth = features.feature_set(MatchLogs(spark, data_dir), "features_wealth", cutoff).labelled()
     examples = wealth.transform(lambda rows: checkpointed(with_split(rows, seed=seed)))
     held_out = F.col("split") == "test"
     scored = logistic.fit(examples.where(~held_out)).predict(examples)
@@ -175,3 +200,55 @@ def holdout_evaluation(spark: SparkSession, data_dir: str, seed: int = SEED) ->
         F.when(held_out, F.col("probability")).alias("probability"),
         *(F.lit(score).cast("double").alias(name) for name, score in scores.items()),
     )
+
+
+def player_history_study(
+    spark: SparkSession, data_dir: str, folds: int = FOLDS, seed: int = SEED
+) -> DataFrame:
+    """The headline study before the match starts, from its players' earlier wins and losses."""
+    logs = MatchLogs(spark, data_dir)
+    records = checkpointed(past_records(logs.match_results, logs.players))
+    rows = records.select(
+        "match_id",
+        "label",
+        F.array().cast("array<int>").alias("picks"),
+        F.array(*HISTORY_COLUMNS).cast("array<double>").alias("measures"),
+    )
+    histories = features.FeatureSet((), HISTORY_COLUMNS, rows)
+    examples, held_out = evaluation.deal(histories, folds, seed)
+    predictions = logistic.out_of_fold(examples, [logistic.RIDGE], folds)
+    scored = evaluation.with_cv_accuracy(predictions, held_out, "probability")
+    return records.join(scored, ["match_id", "label"])
+
+
+def backtest_win_model(spark: SparkSession, data_dir: str, cutoff: int = CUTOFF) -> DataFrame:
+    """Replay weekly retraining: each week is predicted by a model fitted to all weeks before it.
+
+    Probability and accuracy are null until the earlier weeks have seen both sides win.
+    """
+    logs, started = MatchLogs(spark, data_dir), F.col("start_time")
+    week = F.unix_date(week_start(utc_date(started))).alias("fold")
+    dated = logs.match_results.where(is_plausible_time(started)).select("match_id", week)
+    wealth = features.feature_set(logs, "features_wealth", cutoff).labelled()
+    examples = wealth.transform(lambda rows: checkpointed(rows.join(dated, "match_id")))
+
+    tallies = examples.rows.groupBy("fold").agg(F.count("*"), F.sum("label"))
+    trained_on, predictable, matches, wins = {}, [], 0, 0
+    for monday, more_matches, more_wins in sorted(collect_bounded(tallies, MAX_WEEKS, "weeks")):
+        trained_on[monday] = matches
+        if 0 < wins < matches:
+            predictable.append(monday)
+        matches, wins = matches + more_matches, wins + more_wins
+    predicted = checkpointed(logistic.from_earlier_folds(examples, logistic.RIDGE, predictable))
+    accuracy = dict(evaluation.fold_scores(predicted).select("fold", "accuracy").collect())
+    weeks = local_table(
+        spark,
+        [(monday, count, accuracy.get(monday)) for monday, count in trained_on.items()],
+        "fold INT, train_matches BIGINT, week_accuracy DOUBLE",
+    )
+    monday = F.date_from_unix_date("fold").alias("week_start")
+    return (
+        examples.rows.join(F.broadcast(weeks), "fold")
+        .join(predicted.select("match_id", "probability"), "match_id", "left")
+        .select("match_id", monday, "label", "train_matches", "probability", "week_accuracy")
+    )

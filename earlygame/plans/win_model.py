@@ -1,45 +1,59 @@
 """Models fitted to all decided matches, and what they say about matches, heroes and players."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from earlygame.game import CUTOFF, WEALTH_COLUMNS
 from earlygame.models import forest, logistic, ratings
 from earlygame.models.evaluation import prediction
 from earlygame.operators.drafts import HeroChart, best_free_heroes
-from earlygame.operators.features import FeatureSet, feature_set
+from earlygame.operators.features import FeatureSet, feature_set, wealth_over_time
+from earlygame.operators.samples import time_marks
+from earlygame.session import in_parallel
 from earlygame.sources.logs import MatchLogs
-from earlygame.sources.storage import checkpointed, new_folder, store
+from earlygame.sources.storage import checkpointed, new_folder, output_folder, store
 
 
-def _stored_features(spark: SparkSession, data_dir: str, name: str) -> FeatureSet:
-    return feature_set(MatchLogs(spark, data_dir), name).transform(checkpointed)
+def _stored_features(
+    spark: SparkSession, data_dir: str, name: str, cutoff: int = CUTOFF
+) -> FeatureSet:
+    return feature_set(MatchLogs(spark, data_dir), name, cutoff).transform(checkpointed)
 
 
 def train_final_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: int = CUTOFF
 ) -> DataFrame:
     """Fit logistic regression to picks and ten-minute wealth; save and return its named weights."""
-    folder = output_dir or new_folder(spark, "win-model")
-    wealth = _stored_features(spark, data_dir, "features_wealth")
+    folder = output_folder(spark, output_dir, "win-model")
+    wealth = _stored_features(spark, data_dir, "features_wealth", cutoff)
     return logistic.fit(wealth.labelled()).save(spark, f"{folder}/model")
 
 
-def sparse_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def sparse_logistic_model(spark: SparkSession, data_dir: str, cutoff: int = CUTOFF) -> DataFrame:
     """The weights under an L1 penalty, which sets those of features that do not help to 0."""
-    wealth = _stored_features(spark, data_dir, "features_wealth")
+    wealth = _stored_features(spark, data_dir, "features_wealth", cutoff)
     weights = logistic.fit(wealth.labelled(), logistic.LASSO).table(spark)
     return weights.withColumn("selected", F.col("weight") != 0)
 
 
 def score_matches(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    cutoff: int = CUTOFF,
 ) -> DataFrame:
     """Store a saved model's win probability for every match, decided or not.
 
-    Without `model_dir`, the final model is first fitted to these logs and saved.
+    Without `model_dir`, the final model is first fitted to these logs and saved. A model that was
+    saved for another cut-off is refused.
     """
-    folder = output_dir or new_folder(spark, "scores")
-    wealth = _stored_features(spark, data_dir, "features_wealth")
+    folder = output_folder(spark, output_dir, "scores")
+    wealth = _stored_features(spark, data_dir, "features_wealth", cutoff)
     if model_dir is None:
         model_dir = f"{folder}/model"
         logistic.fit(wealth.labelled()).save(spark, model_dir)
@@ -48,6 +62,33 @@ def score_matches(
     return store(predictions, f"{folder}/predictions")
 
 
+def win_probability_timeline(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoffs: int | Sequence[int] = tuple(time_marks()),
+) -> DataFrame:
+    """Every match's win probability at each cut-off, from what was known by then.
+
+    The models are fitted together and saved as `model_<seconds>`, which `score_matches` can use.
+    """
+    folder = output_folder(spark, output_dir, "timeline")
+    marks = [cutoffs] if isinstance(cutoffs, int) else sorted(set(cutoffs))
+    combined, positions = wealth_over_time(MatchLogs(spark, data_dir), marks)
+    combined = combined.transform(checkpointed)
+    candidates = [replace(logistic.RIDGE, measures=positions[mark]) for mark in marks]
+    fitted = dict(zip(marks, logistic.fit_each(combined.labelled(), candidates)))
+
+    def scored_at(mark: int) -> DataFrame:
+        known = combined.with_measures(positions[mark])
+        known, path = replace(known, measure_names=WEALTH_COLUMNS, cutoff=mark), f"model_{mark}"
+        replace(fitted[mark], names=known.names, cutoff=mark).save(spark, f"{folder}/{path}")
+        scored = logistic.WinModel.load(spark, f"{folder}/{path}").predict(known)
+        return scored.select("match_id", F.lit(mark).alias("time_mark"), "label", "probability")
+
+    return reduce(DataFrame.union, in_parallel(spark, scored_at, marks))
+
+
 def recommend_heroes(spark: SparkSession, data_dir: str, choices: int = 3) -> DataFrame:
     """For each side of each match, the free heroes that a model of picks alone values most."""
     draft = _stored_features(spark, data_dir, "features_draft")
@@ -55,13 +96,15 @@ def recommend_heroes(spark: SparkSession, data_dir: str, choices: int = 3) -> Da
     return best_free_heroes(draft.rows, chart, logistic.fit(draft.labelled()).weights, choices)
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_feature_importance(
+    spark: SparkSession, data_dir: str, cutoff: int = CUTOFF
+) -> DataFrame:
     """Picks and wealth features ranked by their share of the entropy that a forest removes.
 
     `times_even_share` is 1 for every feature if all of them contribute equally. Measures offer more
     places to split than picks do, which favours them in this kind of ranking.
     """
-    wealth = _stored_features(spark, data_dir, "features_wealth")
+    wealth = _stored_features(spark, data_dir, "features_wealth", cutoff)
     fitted = forest.fit(wealth.labelled(), [forest.Forest()], new_folder(spark, "forest"))
     is_pick = F.col("feature_index") < len(wealth.pick_names)
     # This window sees one row per feature.

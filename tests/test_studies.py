@@ -1,17 +1,20 @@
 """The model jobs, from raw logs to their scores."""
 
+from functools import partial
 from itertools import product
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from earlygame.models import boosting, forest
 from earlygame.models.boosting import Boosting, StoredBoosters
 from earlygame.models.forest import Forest, StoredForests
 from earlygame.models.logistic import WinModel
-from earlygame.plans import studies, tuning, win_model
+from earlygame.plans import studies, studies_sql, tuning, win_model
 from tests import plain_models as plain
-from tests.second_opinion import feature_matrix, query
+from tests.second_opinion import assert_matches_sql, feature_matrix, query
 
 
 def by_match(result) -> pd.DataFrame:
@@ -64,22 +67,29 @@ def test_headline_study_matches_exact_fits_on_its_folds(headline, wealth):
     assert headline.cv_accuracy[0] > 0.62
 
 
+def assert_as_accurate(study: pd.DataFrame, expected: np.ndarray) -> None:
+    """Cutting only between bins costs no more than one standard error of accuracy and a point."""
+    exact = accuracy(study.fold.to_numpy(), study.label.to_numpy(), expected)
+    assert study.cv_accuracy[0] == pytest.approx(exact, abs=0.01 + 0.5 / study.fold.count() ** 0.5)
+    assert study.cv_accuracy[0] > 0.6
+
+
 def test_forest_study_is_close_to_a_plain_forest(spark, sample_logs, headline, wealth):
     study = by_match(studies.random_forest_cv(spark, sample_logs))
     assert_consistent(study, headline)
-    (x, y), fold = wealth, study.fold.to_numpy()
-    expected = plain.forest_probabilities(x[fold > 0], y[fold > 0], x[fold == 0], 150, 15)
-    assert np.abs(study.probability[fold == 0] - expected).mean() < 0.06
-    assert study.cv_accuracy[0] > 0.6
+    plain_forest = partial(plain.forest_probabilities, trees=150, tried=15)
+    expected = plain_out_of_fold(*wealth, study.fold.to_numpy(), plain_forest)
+    assert np.abs(study.probability - expected).mean() < 0.06
+    assert_as_accurate(study, expected)
 
 
 def test_boosting_study_is_close_to_plain_boosting(spark, sample_logs, headline, wealth):
     study = by_match(studies.gradient_boosting_cv(spark, sample_logs))
     assert_consistent(study, headline)
-    (x, y), fold = wealth, study.fold.to_numpy()
-    expected = plain.boosted_probabilities(x[fold > 0], y[fold > 0], x[fold == 0], 100, 0.1, 3)
-    assert np.corrcoef(study.probability[fold == 0], expected)[0, 1] > 0.85
-    assert study.cv_accuracy[0] > 0.6
+    plain_boosting = partial(plain.boosted_probabilities, trees=100, rate=0.1, depth=3)
+    expected = plain_out_of_fold(*wealth, study.fold.to_numpy(), plain_boosting)
+    assert study.probability.corr(pd.Series(expected)) > 0.85
+    assert_as_accurate(study, expected)
 
 
 def test_neighbour_study_is_exact(spark, sample_logs, headline, wealth):
@@ -144,6 +154,50 @@ def test_final_model_is_saved_and_scores_every_match(spark, sample_logs, wealth,
         assert scores.probability.to_numpy() == pytest.approx(expected, abs=1e-6)
 
 
+def test_a_model_keeps_its_cutoff_and_the_timeline_uses_one_per_mark(spark, sample_logs, tmp_path):
+    win_model.train_final_model(spark, sample_logs, str(tmp_path), cutoff=300)
+    timeline = win_model.win_probability_timeline(spark, sample_logs, str(tmp_path), [300, 600])
+    early, late = (by_match(timeline.where(f"time_mark = {mark}")) for mark in (300, 600))
+    assert not early.probability.equals(late.probability)
+    for saved in (f"{tmp_path}/model", f"{tmp_path}/model_300"):
+        scores = by_match(win_model.score_matches(spark, sample_logs, model_dir=saved, cutoff=300))
+        assert np.abs(scores.probability - early.probability).max() < 1e-6
+        with pytest.raises(ValueError, match="cut-off of 300, not 600"):
+            win_model.score_matches(spark, sample_logs, model_dir=saved)
+
+
+def test_the_backtest_predicts_each_week_from_the_earlier_ones(spark, sample_logs):
+    found = by_match(studies.backtest_win_model(spark, sample_logs))
+    dated = """SELECT match_id, date_trunc('week', epoch_ms(1000 * start_time))::DATE
+               FROM match_results WHERE radiant_win IS NOT NULL AND start_time >= 0 ORDER BY 1"""
+    assert list(zip(found.match_id, found.week_start)) == query(sample_logs, dated)
+    ids, x, y = feature_matrix(sample_logs, "features_wealth")
+    x, y = x[np.isin(ids, found.match_id)], y[np.isin(ids, found.match_id)]
+    for monday, week in found.groupby("week_start"):
+        earlier = (found.week_start < monday).to_numpy()
+        assert set(week.train_matches) == {earlier.sum()}
+        if len(set(y[earlier])) < 2:
+            assert week.probability.isna().all() and week.week_accuracy.isna().all()
+            continue
+        expected = ridge(x[earlier], y[earlier], x[week.index])
+        assert week.probability.to_numpy() == pytest.approx(expected, abs=1e-3)
+        right = (expected > 0.5) == week.label
+        assert week.week_accuracy.to_numpy() == pytest.approx(right.mean())
+
+
+@pytest.mark.parametrize("logs", ["sample_logs", "awkward_logs"])
+def test_histories_equal_those_from_pairing_all_matches(spark, request, logs):
+    folder = request.getfixturevalue(logs)
+    result = studies.player_history_study(spark, folder)
+    assert_matches_sql(result.select(result.columns[:6]), folder, studies_sql.PAST_RECORDS)
+    if logs == "sample_logs":
+        study = by_match(result)
+        assert_consistent(study, request.getfixturevalue("headline"))
+        x, y = study.iloc[:, 2:6].to_numpy(), study.label.to_numpy()
+        expected = plain_out_of_fold(x, y, study.fold.to_numpy(), ridge)
+        assert study.probability.to_numpy() == pytest.approx(expected, abs=1e-4, nan_ok=True)
+
+
 @pytest.mark.parametrize("logs", ["sample_logs", "tiny_logs", "awkward_logs"])
 def test_sparse_model_is_optimal_and_ignores_unused_features(spark, request, logs):
     folder = request.getfixturevalue(logs)
@@ -213,6 +267,36 @@ def test_boosting_search(spark, sample_logs, tmp_path):
     assert StoredBoosters.load(spark, str(tmp_path / "model")).candidates == [expected]
 
 
+def test_the_default_grids_are_searched_whole_and_their_winners_compared(
+    spark, tiny_logs, tmp_path, monkeypatch
+):
+    def only_the_second_is_right(examples, candidates, *_, **__):
+        numbers = F.explode(F.lit(list(range(len(candidates))))).alias("candidate")
+        guess = F.expr("double(if(candidate = 1, label, 1 - label))")
+        return examples.rows.select("*", numbers).withColumn("probability", guess)
+
+    for family in (forest, boosting):
+        monkeypatch.setattr(family, "out_of_fold", only_the_second_is_right)
+    winners = sorted(tuning.compare_tuned_models(spark, tiny_logs, str(tmp_path)).collect())
+    assert [row[:6] + row[-1:] for row in winners] == [
+        ("boosting", 180, 50, 4, 90, 5, True),
+        ("forest", 33, 300, 40, 90, None, False),
+        ("logistic", 14, None, None, None, None, False),
+    ]
+    percents = [80, 90, 100]
+    grids = {
+        "logistic": [["l1", "l2"], [1, 2, 5, 10, 20, 50, 100]],
+        "forest": [[40, 60, 80, 100, 120, 150, 200, 300, 400, 500, 600], percents],
+        "boosting": [[50, 100, 150, 200, 300], [5, 10, 50, 100], [4, 6, 8], percents],
+    }
+    for name, axes in grids.items():
+        scores = spark.read.parquet(f"{tmp_path}/{name}/scores").collect()
+        assert sorted(row[: len(axes)] for row in scores) == list(product(*axes))
+        assert (tmp_path / name / "model").is_dir()
+    sweep = tuning.accuracy_vs_trees(spark, tiny_logs).collect()
+    assert sorted(row.num_trees for row in sweep) == [100, 150, 200, 250, 300, 350, 400, 450, 500]
+
+
 @pytest.mark.parametrize("logs", ["awkward_logs", "empty_logs"])
 @pytest.mark.parametrize(
     "job",
@@ -222,6 +306,7 @@ def test_boosting_search(spark, sample_logs, tmp_path):
         studies.gradient_boosting_cv,
         studies.knn_draft_cv,
         studies.holdout_evaluation,
+        studies.player_history_study,
     ],
 )
 def test_studies_keep_every_decided_match_of_odd_logs(spark, request, logs, job):
