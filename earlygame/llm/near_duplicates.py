@@ -40,8 +40,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     A class holds all documents that a chain of near copies connects. Its id is that of its
     representative, the member with the lowest id; null ids come last, and the digest breaks ties.
-    Repeated rows all count and get the same answer. Texts with fewer words than a shingle match only
-    if all words do, so those without any, null included, form one class. Other columns are ignored.
+    Repeated rows all count and get the same answer. Texts with fewer words than a shingle match
+    only if all words do, so those without any, null included, form one class. Other columns are
+    ignored.
 
     Equal texts are searched for once. Candidate pairs are never listed: a task receives a block or
     two of a bucket's texts and returns fewer links than texts.
@@ -58,8 +59,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     )
     own_blocks = seats.withColumns({"tile": _block("blocks"), "root": F.col("digest")})
     roots = lowest_reachable(_verified_links(own_blocks, texts, similarity))
-    open_tiles = staged(_tiles_across_blocks(seats.where("blocks > 1"), roots, similarity))
-    if not open_tiles.isEmpty():
+    crowds = staged(_with_roots(seats.where("blocks > 1"), roots))
+    if not crowds.isEmpty():
+        open_tiles = _tiles_across_blocks(_still_linkable(crowds, texts, similarity), similarity)
         roots = lowest_reachable(roots.union(_verified_links(open_tiles, texts, similarity)))
     return _membership(signed.select("doc_id", "digest"), roots)
 
@@ -118,13 +120,39 @@ def _with_roots(texts: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("root", F.coalesce("root", "digest"))
 
 
-def _tiles_across_blocks(seats: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
+def _still_linkable(crowds: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The seats of the texts that could have a near copy in another class of the large buckets.
+
+    No similarity exceeds the weight of the shared shingles. So one count per shingle rules out,
+    without a comparison, the many texts that a bucket holds only for a passage they have in common.
+    """
+
+    def listed(batch: list[str]) -> pa.Array:
+        shingles = probminhash.weighted_shingles(batch, similarity.width)
+        keys, weights = map(np.concatenate, zip(*shingles))
+        offsets = np.cumsum([0, *(len(own.keys) for own in shingles)], dtype=np.int32)
+        entries = pa.StructArray.from_arrays([keys.view(np.int64), weights], ["key", "weight"])
+        return pa.ListArray.from_arrays(offsets, entries)
+
+    members = crowds.select("digest", F.xxhash64("root").alias("class")).distinct()
+    each_shingle = F.inline_outer(on_texts(listed, "array<struct<key: long, weight: double>>"))
+    shingles = staged(members.join(texts, "digest").select("digest", "class", each_shingle))
+    classes = shingles.groupBy("key").agg((F.min("class") != F.max("class")).alias("several"))
+    linkable = (
+        salted_join(shingles, classes.where("several"), "key", by="digest")
+        .groupBy("digest")
+        .agg(F.sum("weight").alias("shared"))
+        .where(F.col("shared") >= similarity.threshold - 1e-6)
+    )
+    return staged(crowds.join(linkable, "digest", "left_semi"))
+
+
+def _tiles_across_blocks(seats: DataFrame, similarity: Similarity) -> DataFrame:
     """The comparisons still owed in buckets of several blocks, as tiles of two blocks each.
 
     The texts of a bucket's largest class need not meet again. Only the others, its strays, meet
     them and each other, so a huge family of near copies costs no more than its size.
     """
-    seats = staged(_with_roots(seats, roots))
     loads = seats.groupBy("bucket", "root").agg(F.sum("load").alias("load"))
     unsettled = (
         loads.groupBy("bucket")

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from earlygame.llm import probminhash
+from earlygame.llm import near_duplicates, probminhash
 from earlygame.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from tests.llm import made_up_corpus as corpus
 
@@ -82,6 +82,20 @@ def test_large_groups_of_exact_and_near_copies_leave_one_each(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [0, 1500]
 
 
+def test_texts_that_only_share_a_passage_are_not_compared_across_blocks(spark, monkeypatch):
+    seats_left, tiles = [], near_duplicates._tiles_across_blocks
+
+    def counting(seats, similarity):
+        seats_left.append(seats.count())
+        return tiles(seats, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_tiles_across_blocks", counting)
+    texts = [f"{corpus.prose(70, 'passage')} {corpus.prose(30, number)}" for number in range(300)]
+    docs = corpus.documents(spark, corpus.rows_of(texts))
+    assert drop_near_duplicates(docs, Similarity(block_texts=16)).count() == 300
+    assert seats_left == [0]
+
+
 def test_odd_rows(spark):
     odd = corpus.odd_rows()
     copies = [(None, odd[4][1] + " more", "", "", 0), (9100, odd[-1][1].upper(), "", "", 0)]
