@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -41,11 +42,11 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by its name: the public functions of the modules in `earlygame.plans`."""
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every job by its name: the public functions of the modules."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
@@ -60,15 +61,15 @@ def _setting(text: str) -> tuple[str, object]:
         return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
-    summaries = (f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in jobs().items())
+def _parser(named: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    summaries = (f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in named.items())
     parser = argparse.ArgumentParser(
         prog="earlygame",
-        description="Run one job on a folder of match logs.",
+        description="Run one job on a folder of tables.",
         epilog="\n".join(["jobs:", *summaries]),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=jobs(), metavar="JOB", help="one of the jobs below")
+    parser.add_argument("job", choices=named, metavar="JOB", help="one of the jobs below")
     parser.add_argument("data_dir", help="folder that holds <table>.parquet")
     parser.add_argument(
         "settings", nargs="*", type=_setting, metavar="NAME=VALUE", help="parameters of the job"
@@ -78,11 +79,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
     """Run the job that the arguments name, and print or store its result."""
-    parser = _parser()
+    parser = _parser(jobs(modules))
     options = parser.parse_args(arguments)
-    job, settings = jobs()[options.job], dict(options.settings)
+    job, settings = jobs(modules)[options.job], dict(options.settings)
     known = list(inspect.signature(job).parameters)[2:]
     if not set(settings) <= set(known):
         parser.error(f"{options.job} takes these parameters: {', '.join(known) or 'none'}")
