@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlygame.llm import quality, secret_scan, sharding, toxicity
-from earlygame.llm.byte_pairs import BytePairTokenizer
+from earlygame.llm.byte_pairs import BytePairTokenizer, token_report
 from earlygame.llm.corpus import is_held_out, read_documents, training_labels, whole_text
 from earlygame.llm.fingerprints import as_hex, fingerprint_texts
 from earlygame.llm.line_templates import drop_template_lines
@@ -89,7 +89,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data, with counts and a digest of the certain kinds."""
     certain = [recognizer.kind for recognizer in RECOGNIZERS if recognizer.certain]
     found = find_personal_data(read_documents(spark, data_dir))
-    return found.select("doc_id", *_span_report(F.col("personal_data"), certain))
+    top_score = F.array_max("personal_data.score").alias("top_score")
+    return found.select("doc_id", *_span_report(F.col("personal_data"), certain), top_score)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,16 +127,6 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> Dat
     )
 
 
-def token_report() -> list[Column]:
-    """The count and the digests that sum up a tokenizer's round trip."""
-    ids = F.concat_ws(",", F.col("token_ids").cast("array<string>"))
-    return [
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(ids, 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    ]
-
-
 def _span_report(spans: Column, base_kinds: Sequence[str]) -> list[Column]:
     def of_kinds(*kinds: str) -> Column:
         return F.filter(spans, lambda span: span["kind"].isin(*kinds))

@@ -1,9 +1,8 @@
 """Find credentials: fixed rules for well-known forms, and a conditional random field for others."""
 
 import re
-from bisect import bisect_right
-from collections.abc import Sequence
-from itertools import accumulate, batched
+from collections.abc import Iterable, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,7 @@ from earlygame.llm import chain_crf
 from earlygame.llm.chain_crf import Batch, ChainCrf
 from earlygame.llm.characters import on_texts
 from earlygame.llm.corpus import whole_text
-from earlygame.llm.secret_examples import ExampleWriter
+from earlygame.llm.secret_examples import ExampleWriter, Tagged
 from earlygame.llm.secret_tokens import FEATURE_BITS, INSIDE, OUTSIDE, SecretTokens
 
 # An assignment to a telling name, a cloud access key id, and a long hexadecimal number.
@@ -47,8 +46,13 @@ def fit_tagger(docs: DataFrame, excerpts: int = 2000, files: int = 3000, seed: i
     drawn = docs.select(F.xxhash64(draw, "doc_id").alias("draw"), excerpt.alias("excerpt"))
     sample = [row.excerpt for row in drawn.orderBy("draw").take(excerpts)]
     writer = ExampleWriter([text for text in sample if not rule_spans(text)], seed)
+    return train_tagger(writer.file() for _ in range(files))
+
+
+def train_tagger(examples: Iterable[Tagged]) -> ChainCrf:
+    """Train the tagger on texts, each given with the (start, end) of the secrets in it."""
     batches = []
-    for group in batched((writer.file() for _ in range(files)), _FILES_PER_BATCH):
+    for group in batched((one for one in examples if one[0].strip()), _FILES_PER_BATCH):
         texts, spans = zip(*group)
         tokens = SecretTokens(texts)
         batches.append(Batch(np.stack(list(tokens.features())), tokens.chains, tokens.tags(spans)))
@@ -61,7 +65,7 @@ def find_secrets(docs: DataFrame, tagger: ChainCrf) -> DataFrame:
     """Add `secrets`: an array of (kind, start, end) in code points, end exclusive, sorted by start.
 
     Every match of the `RULES` is reported whole, under the rule's name, and an earlier rule comes
-    first on a tie. The tagger adds spans of the kind "tagged" unless a rule's span contains them.
+    first on a tie. The tagger adds the bare values, as "tagged", unless a rule has the same span.
     A secret has at least eight characters, and a null or empty text has none. Each row is scanned
     by itself, without a shuffle, so repeated rows stay and nulls in other columns do not matter.
     """
@@ -92,11 +96,10 @@ def rule_spans(text: str) -> list[Span]:
 
 
 def _merged(ruled: list[Span], tagged: list[tuple[int, int]]) -> list[Span]:
-    starts = [start for _, start, _ in ruled]
-    reach = list(accumulate((end for _, _, end in ruled), max, initial=0))
+    known = {(start, end) for _, start, end in ruled}
     added = [
         (TAGGED, start, end)
         for start, end in tagged
-        if end - start >= MIN_SECRET_CHARS and reach[bisect_right(starts, start)] < end
+        if end - start >= MIN_SECRET_CHARS and (start, end) not in known
     ]
     return sorted(ruled + added, key=lambda span: span[1])
