@@ -32,14 +32,18 @@ def arrivals(logs: MatchLogs, table: str, folder: str) -> dict[str, DataFrame]:
 
     def rows_of(one: str) -> DataFrame:
         # One row per file, which is no more than the listing that Spark holds for any read.
-        paths = (file.path for file in listed(one).collect())
-        return spark.read.schema(SCHEMAS[table]).parquet(*paths)
+        paths = [file.path for file in listed(one).collect()]
+        reader = spark.read.schema(SCHEMAS[table])
+        if any(f"/{table}.parquet/" in path for path in paths):
+            # A partitioned table keeps some of its columns in the names of its folders.
+            reader = reader.option("basePath", table_path(logs.folder, table))
+        return reader.parquet(*paths)
 
     known = finished_tables(spark, lists)
     if known and not listed(*known).subtract(present).isEmpty():
         raise ChangedSourceError(f"files of {table} changed since {folder} took them in")
     new = present.subtract(listed(*known)) if known else present
-    if not new.isEmpty():
+    if not known or not new.isEmpty():
         store(new, f"{lists}/{len(known):06d}")
     return {one: rows_of(one) for one in finished_tables(spark, lists)}
 

@@ -185,6 +185,15 @@ def test_a_backfill_takes_in_new_files_and_refuses_changed_ones(spark, tmp_path)
         matches_after("first", 1, 4)
 
 
+def test_a_backfill_reads_partitioned_and_empty_folders(spark, tmp_path):
+    source = tmp_path / "match_results.parquet"
+    source.mkdir()
+    assert live.stream_daily_balance(spark, str(tmp_path), f"{tmp_path}/out").isEmpty()
+    results = spark.range(2).selectExpr("id AS match_id", "0L AS start_time")
+    results.write.mode("append").partitionBy("start_time").parquet(str(source))
+    assert live.stream_daily_balance(spark, str(tmp_path), f"{tmp_path}/out").first().matches == 2
+
+
 def test_state_is_one_short_row_per_match_in_rocksdb(spark, logs_of, tmp_path):
     def state_of(table: live_tables.LiveTable) -> int:
         stream = table.start(availableNow=True)
