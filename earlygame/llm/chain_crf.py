@@ -49,16 +49,19 @@ class ChainCrf:
     def decode(self, features: Sequence[np.ndarray], chains: Chains) -> np.ndarray:
         """The tags of the most probable path through each chain.
 
-        A chain needs no search if none of its tokens could gain by leaving tag 0, even with the
-        best transitions into and out of the other tag.
+        Most tokens favour tag 0 by more than any neighbours could outweigh, so the best path has to
+        pass through it there. Viterbi's algorithm runs on the short stretches between such tokens.
         """
-        scores, stay = self.emissions(features), self.transitions[0, 0]
-        bonus = self.transitions.max(axis=0) - stay + np.maximum(self.transitions[:, 0] - stay, 0)
-        tempted = np.nonzero(scores[:, 1:] + bonus[1:] > scores[:, :1])[0]
-        searched = np.zeros(len(chains.lengths), bool)
-        searched[np.searchsorted(np.cumsum(chains.lengths), tempted, "right")] = True
-        tags, tokens = np.zeros(len(scores), int), searched.repeat(chains.lengths)
-        tags[tokens] = self._viterbi(scores[tokens].astype(float), Chains(chains.lengths[searched]))
+        scores, moves = self.emissions(features), self.transitions
+        through = moves[:, :, None] + moves[None]
+        most_gained = (through - through[:, :1]).max(axis=(0, 2))
+        unsure = np.unique(np.nonzero(scores[:, 1:] + most_gained[1:] >= scores[:, :1])[0])
+        ends_chain = np.isin(unsure + 1, np.cumsum(chains.lengths))
+        ends_stretch = ends_chain | (np.diff(unsure, append=-1) != 1)
+        back_to_zero = np.outer(ends_stretch & ~ends_chain, moves[:, 0])
+        stretches = Chains(np.diff(np.flatnonzero(ends_stretch), prepend=-1))
+        tags = np.zeros(len(scores), int)
+        tags[unsure] = self._viterbi(scores[unsure] + back_to_zero, stretches)
         return tags
 
     def _viterbi(self, best: np.ndarray, chains: Chains) -> np.ndarray:
@@ -78,7 +81,7 @@ class ChainCrf:
         local, moves = np.exp(scores - scores.max(axis=1, keepdims=True)), np.exp(self.transitions)
         observed = np.eye(len(moves))[batch.tags]
         forward, backward = np.zeros_like(local), np.ones_like(local)
-        before, observed_before = np.roll(forward, 1, axis=0), np.roll(observed, 1, axis=0)
+        before, observed_before = np.zeros_like(local), np.roll(observed, 1, axis=0)
         firsts = batch.chains.steps[0]
         before[firsts] = observed_before[firsts] = np.eye(len(moves))[0]
         for step, tokens in enumerate(batch.chains.steps):
@@ -98,10 +101,10 @@ class ChainCrf:
 
 
 def fit(
-    batches: Sequence[Batch], buckets: int, allowed: np.ndarray, epochs: int = 4, rate: float = 0.5
+    batches: Sequence[Batch], buckets: int, tags: int, epochs: int = 5, rate: float = 0.5
 ) -> ChainCrf:
-    """Maximise the likelihood by AdaGrad. `allowed` says which tag may follow which."""
-    model = ChainCrf(np.zeros((buckets, len(allowed)), np.float32), np.where(allowed, 0.0, -np.inf))
+    """Maximise the likelihood by AdaGrad."""
+    model = ChainCrf(np.zeros((buckets, tags), np.float32), np.zeros((tags, tags)))
     parameters = (model.weights, model.transitions)
     squares = [np.ones(values.shape) for values in parameters]
     for batch in list(batches) * epochs:

@@ -14,7 +14,7 @@ from earlygame.llm.chain_crf import Batch, ChainCrf
 from earlygame.llm.characters import on_texts
 from earlygame.llm.corpus import whole_text
 from earlygame.llm.secret_examples import ExampleWriter, Tagged
-from earlygame.llm.secret_tokens import FEATURE_BITS, INSIDE, OUTSIDE, SecretTokens
+from earlygame.llm.secret_tokens import FEATURE_BITS, TAGS, SecretTokens
 
 # An assignment to a telling name, a cloud access key id, and a long hexadecimal number.
 RULES = {
@@ -56,9 +56,7 @@ def train_tagger(examples: Iterable[Tagged]) -> ChainCrf:
         texts, spans = zip(*group)
         tokens = SecretTokens(texts)
         batches.append(Batch(np.stack(list(tokens.features())), tokens.chains, tokens.tags(spans)))
-    allowed = np.ones((3, 3), bool)
-    allowed[OUTSIDE, INSIDE] = False
-    return chain_crf.fit(batches, 1 << FEATURE_BITS, allowed)
+    return chain_crf.fit(batches, 1 << FEATURE_BITS, len(TAGS))
 
 
 def find_secrets(docs: DataFrame, tagger: ChainCrf) -> DataFrame:

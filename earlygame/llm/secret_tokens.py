@@ -7,7 +7,7 @@ import numpy as np
 from earlygame.llm.chain_crf import Chains
 from earlygame.llm.characters import DIGIT, LOWER, MARK, UPPER, Characters
 
-OUTSIDE, BEGIN, INSIDE = range(3)
+TAGS = OUTSIDE, BEGIN, INSIDE = range(3)
 FEATURE_BITS = 18
 _NEIGHBOUR_WORDS = (-4, -3, -2, -1, 0, 1)
 _NEIGHBOUR_SHAPES = (-2, -1, 0, 1, 2)
@@ -45,9 +45,10 @@ class SecretTokens:
         return tags
 
     def spans(self, tags: np.ndarray) -> list[list[tuple[int, int]]]:
-        """The spans of each text that the given tags mark."""
-        firsts = np.flatnonzero(tags == BEGIN)
-        lasts = np.flatnonzero((tags != OUTSIDE) & (np.roll(tags, -1) != INSIDE))
+        """The spans of each text that the given tags mark. None runs across a line break."""
+        continues = (tags == INSIDE) & (next(self._neighbours(tags, [-1])) != OUTSIDE)
+        firsts = np.flatnonzero((tags != OUTSIDE) & ~continues)
+        lasts = np.flatnonzero((tags != OUTSIDE) & ~np.roll(continues, -1))
         spans = [[] for _ in self._texts]
         for owner, start, end in zip(self._owners[firsts], self._starts[firsts], self._ends[lasts]):
             origin = self._characters.text_starts[owner]
