@@ -48,9 +48,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     two of a bucket's texts and returns fewer links than texts.
     """
     rows = CarriedColumns(docs, "doc_id", "text").rows.withColumn("digest", text_digest())
-    least_load = F.lit(similarity.block_chars // similarity.block_texts)
-    load = F.greatest(F.length(whole_text()), least_load).alias("load")
-    signed = staged(rows.select("doc_id", "digest", load, _buckets(similarity).alias("buckets")))
+    signed = staged(rows.select("doc_id", "digest", _load(similarity), _buckets(similarity)))
     seats = staged(_shared_buckets(signed, similarity))
     texts = staged(
         rows.select("digest", F.make_valid_utf8(whole_text()).alias("text"))
@@ -75,6 +73,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return carried.restore(keyed.dropDuplicates(["key"]).join(chosen, "key", "left_semi"))
 
 
+def _load(similarity: Similarity) -> Column:
+    """The room that a text takes in a block. Even the longest must fit beside one other."""
+    least, most = (F.lit(similarity.block_chars // texts) for texts in (similarity.block_texts, 2))
+    return F.least(F.greatest(F.length(whole_text()), least), most).alias("load")
+
+
 def _buckets(similarity: Similarity) -> Column:
     """One key per band of a text's signature."""
     bands, size = similarity.bands, similarity.band_size
@@ -86,7 +90,7 @@ def _buckets(similarity: Similarity) -> Column:
         offsets = np.arange(0, hashes.size + 1, bands, dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, hashes.ravel().view(np.int64))
 
-    return on_texts(keys, "array<long>")
+    return on_texts(keys, "array<long>").alias("buckets")
 
 
 def _shared_buckets(signed: DataFrame, similarity: Similarity) -> DataFrame:

@@ -97,14 +97,15 @@ def spanning_links(
 def _may_reach(texts: Sequence[Shingles], threshold: float) -> np.ndarray:
     """If the shared shingles weigh a in one text and b in the other, J ≤ ab / (a + b - ab)."""
     keys, weights, owners = _flattened(texts)
-    _, distinct, holders = np.unique(keys, return_inverse=True, return_counts=True)
-    shared = holders > 1
-    batches, columns = np.divmod(np.where(shared, np.cumsum(shared), 0) - 1, _COLUMNS_AT_ONCE)
+    order = np.argsort(keys)
+    repeated = np.diff(keys[order]) == 0
+    shared = order[np.append(repeated, False) | np.append(False, repeated)]
+    columns = np.cumsum(keys[shared] != np.roll(keys[shared], 1))
+    cuts = np.flatnonzero(np.diff(columns // _COLUMNS_AT_ONCE)) + 1
     mass = np.zeros((len(texts), len(texts)))
-    for batch in range(batches.max() + 1):
-        inside = batches[distinct] == batch
-        block = np.zeros((len(texts), _COLUMNS_AT_ONCE), np.float32)
-        block[owners[inside], columns[distinct[inside]]] = weights[inside]
+    for entries, places in zip(np.split(shared, cuts), np.split(columns % _COLUMNS_AT_ONCE, cuts)):
+        block = np.zeros((len(texts), places.max(initial=0) + 1), np.float32)
+        block[owners[entries], places] = weights[entries]
         mass += block @ np.sign(block).T
     both = mass * mass.T
     return both > (threshold - 1e-3) * (mass + mass.T - both)
