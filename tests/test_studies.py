@@ -1,7 +1,9 @@
 """The model jobs, from raw logs to their scores."""
 
+from concurrent.futures import ProcessPoolExecutor
 from functools import partial
 from itertools import product
+from multiprocessing import get_context
 
 import numpy as np
 import pandas as pd
@@ -33,12 +35,20 @@ def headline(spark, sample_logs):
     return by_match(studies.win_prediction_study(spark, sample_logs))
 
 
-def plain_out_of_fold(x, y, fold, predict) -> np.ndarray:
+@pytest.fixture(scope="module")
+def pooled():
+    """A `map` for the plain tree models, which would take minutes one fold after another."""
+    with ProcessPoolExecutor(mp_context=get_context("spawn")) as pool:
+        yield pool.map
+
+
+def plain_out_of_fold(x, y, fold, predict, each=map) -> np.ndarray:
     """Probabilities from `predict(train x, train y, test x)`; NaN for held-out matches."""
+    tests = [fold == number for number in np.unique(fold[fold >= 0])]
+    splits = [(x[(fold >= 0) & ~test], y[(fold >= 0) & ~test], x[test]) for test in tests]
     probability = np.full(len(y), np.nan)
-    for number in np.unique(fold[fold >= 0]):
-        train = (fold >= 0) & (fold != number)
-        probability[fold == number] = predict(x[train], y[train], x[fold == number])
+    for test, predicted in zip(tests, each(predict, *zip(*splits))):
+        probability[test] = predicted
     return probability
 
 
@@ -74,20 +84,20 @@ def assert_as_accurate(study: pd.DataFrame, expected: np.ndarray) -> None:
     assert study.cv_accuracy[0] > 0.6
 
 
-def test_forest_study_is_close_to_a_plain_forest(spark, sample_logs, headline, wealth):
+def test_forest_study_is_close_to_a_plain_forest(spark, sample_logs, headline, wealth, pooled):
     study = by_match(studies.random_forest_cv(spark, sample_logs))
     assert_consistent(study, headline)
     plain_forest = partial(plain.forest_probabilities, trees=150, tried=15)
-    expected = plain_out_of_fold(*wealth, study.fold.to_numpy(), plain_forest)
+    expected = plain_out_of_fold(*wealth, study.fold.to_numpy(), plain_forest, pooled)
     assert np.abs(study.probability - expected).mean() < 0.06
     assert_as_accurate(study, expected)
 
 
-def test_boosting_study_is_close_to_plain_boosting(spark, sample_logs, headline, wealth):
+def test_boosting_study_is_close_to_plain_boosting(spark, sample_logs, headline, wealth, pooled):
     study = by_match(studies.gradient_boosting_cv(spark, sample_logs))
     assert_consistent(study, headline)
     plain_boosting = partial(plain.boosted_probabilities, trees=100, rate=0.1, depth=3)
-    expected = plain_out_of_fold(*wealth, study.fold.to_numpy(), plain_boosting)
+    expected = plain_out_of_fold(*wealth, study.fold.to_numpy(), plain_boosting, pooled)
     assert study.probability.corr(pd.Series(expected)) > 0.85
     assert_as_accurate(study, expected)
 
