@@ -59,8 +59,9 @@ def fit_screen(
     """Train on the documents that `labels` marks as `toxic` 0 or 1, and calibrate by language.
 
     The network learns from a sample, chosen by hash, of at most `max_texts` distinct whole texts
-    and `max_chars` characters of each label. The thresholds come from all labelled documents; a
-    language needs `min_per_label` of each label to get its own.
+    and `max_chars` characters of each label, of which no one text may take over a twentieth. The
+    thresholds come from all labelled documents; a language needs `min_per_label` of each label to
+    get its own.
 
     Null labels and null ids teach nothing, and an id that is labelled both ways counts as toxic.
     Without examples of both labels all texts get one score: 0.5 if there are no labels at all.
@@ -115,7 +116,7 @@ def _training_sample(labelled: DataFrame, max_texts: int, max_chars: int) -> pa.
     """Texts are chosen by their lengths alone, so that only the chosen ones are fetched."""
     examples = labelled.select(F.xxhash64("text", "toxic").alias("draw"), "toxic", "text")
     lengths = examples.select("draw", "toxic", F.length("text").alias("chars"))
-    lengths = staged(lengths.where(F.col("chars") <= max_chars).distinct())
+    lengths = staged(lengths.where(F.col("chars") <= max_chars // 20).distinct())
     chosen = []
     for label in (0, 1):
         first = lengths.where(F.col("toxic") == label).orderBy("draw").take(max_texts)
