@@ -13,7 +13,7 @@ from earlygame.llm.characters import combined, on_texts
 from earlygame.llm.corpus import text_digest, whole_text
 from earlygame.llm.shuffles import CarriedColumns, staged
 from earlygame.operators.graphs import lowest_reachable
-from earlygame.operators.joins import salted_join
+from earlygame.operators.joins import lookup, salted_join
 
 
 @dataclass(frozen=True)
@@ -50,11 +50,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     rows = CarriedColumns(docs, "doc_id", "text").rows.withColumn("digest", text_digest())
     signed = staged(rows.select("doc_id", "digest", _load(similarity), _buckets(similarity)))
     seats = staged(_shared_buckets(signed, similarity))
-    texts = staged(
-        rows.select("digest", F.make_valid_utf8(whole_text()).alias("text"))
-        .dropDuplicates(["digest"])
-        .join(seats, "digest", "left_semi")
-    )
+    texts = staged(_candidate_texts(rows, seats))
     own_blocks = seats.withColumns({"tile": _block("blocks"), "root": F.col("digest")})
     roots = lowest_reachable(_verified_links(own_blocks, texts, similarity))
     crowds = staged(_with_roots(seats.where("blocks > 1"), roots))
@@ -114,6 +110,13 @@ def _shared_buckets(signed: DataFrame, similarity: Similarity) -> DataFrame:
     return salted_join(seats, buckets, "bucket", by="digest")
 
 
+def _candidate_texts(rows: DataFrame, seats: DataFrame) -> DataFrame:
+    """Each text that shares a bucket, once."""
+    texts = rows.select("doc_id", "digest", F.make_valid_utf8(whole_text()).alias("text"))
+    wanted = lookup(texts, staged(seats.select("digest").distinct()), "digest", by="doc_id")
+    return wanted.drop("doc_id").dropDuplicates(["digest"])
+
+
 def _block(blocks: Column | str) -> Column:
     """Each bucket deals its texts anew, so a large family is knit together across its buckets."""
     return F.pmod(F.xxhash64("bucket", "digest"), blocks)
