@@ -18,7 +18,7 @@ def lowest_reachable(pairs: DataFrame) -> DataFrame:
     """
     states = IterationStore(pairs.sparkSession, "components")
     ordered = pairs.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    links = states.save(ordered.where("high != low").distinct())
+    links = states.save(ordered.where("high != low"))
     while not _only_stars(links):
         links = states.save(_small_star(_large_star(links)))
     return links
