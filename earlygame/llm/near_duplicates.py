@@ -185,7 +185,7 @@ def _verified_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity)
     """Links between the roots of similar texts that share a tile."""
 
     def verify(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("digest")
+        tile = tile.sort_by([("root", "ascending"), ("digest", "ascending")])
         roots = tile["root"].combine_chunks()
         shingles = probminhash.weighted_shingles(tile["text"].to_pylist(), similarity.width)
         classes = roots.dictionary_encode().indices.to_numpy()
@@ -198,6 +198,7 @@ def _verified_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity)
         .join(texts, "digest")
         .groupBy("bucket", "tile")
         .applyInArrow(verify, "one BINARY, other BINARY")
+        .distinct()
     )
 
 
