@@ -18,6 +18,7 @@ from earlygame.llm.shuffles import CarriedColumns
 # The least draw of a text, times its total weight, is a standard exponential variable. It exceeds
 # this value once in ten million samples, so draws known to lie beyond it are not worked out.
 DRAW_HORIZON = 16
+_QUARTERS = (0, 16, 32, 48)
 
 
 def fingerprint_texts(
@@ -78,17 +79,21 @@ def _draw(sample: int) -> str:
     With r and c from Gamma(2, 1) and a uniform b, the weight falls on step
     t = floor(ln(weight) / r + b), and the draw is c * exp(-r * (t - b + 1)). It depends only on the
     term and the step, so it also identifies the sample. From four hashed uniforms, r = -ln(u1 u2),
-    c = -ln(u3 u4) and b = -ln(u1) / r, which is uniform and independent of r. In these terms step 0
-    and a lower bound of the draw need no logarithm, and most terms go no further.
+    c = -ln(u3 u4) and b = -ln(u1) / r, which is uniform and independent of r.
+
+    Step 0 then needs one logarithm, and a lower bound of the draw none. The bound reads only the
+    upper 16 bits of the uniforms, which all come from one hash, and most terms go no further.
     """
-    hashes = [f"xxhash64(term, {2 * sample + half})" for half in (0, 1)]
+    upper, lower = (
+        [f"(shiftright(xxhash64(term ^ {2 * sample + half}L), {at}) & 65535L)" for at in _QUARTERS]
+        for half in (0, 1)
+    )
     u1, u2, u3, u4 = (
-        f"((double({bits}) + 0.5D) * {2.0**-32}D)"
-        for value in hashes
-        for bits in (f"shiftrightunsigned({value}, 32)", f"{value} & 4294967295L")
+        f"((double(shiftleft({high}, 16) | {low}) + 0.5D) * {2.0**-32}D)"
+        for high, low in zip(upper, lower)
     )
-    on_step_zero = f"weight * {u2} < 1"
     step = f"double(floor(log({u1} * {u2}, {u1} / weight)))"
-    draw = f"-ln({u3} * {u4}) * {u2} * if({on_step_zero}, 1D, pow({u1} * {u2}, {step}))"
-    lower_bound = f"(1 - {u3} * {u4}) * {u2} * if({on_step_zero}, 1D, {u1} / weight)"
-    return f"if({lower_bound} * total < {DRAW_HORIZON}, {draw}, NULL)"
+    draw = f"-ln({u3} * {u4}) * {u2} * if(weight * {u2} < 1, 1D, pow({u1} * {u2}, {step}))"
+    h1, h2, h3, h4 = (f"double({high})" for high in upper)
+    bound = f"({2.0**32}D - ({h3} + 1) * ({h4} + 1)) * {h2} * if(weight = 1, {2.0**16}D, {h1})"
+    return f"if({bound} < weight / total * {DRAW_HORIZON * 2.0**64}D, {draw}, NULL)"

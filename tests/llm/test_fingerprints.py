@@ -18,9 +18,10 @@ SPARK_SEED = 42
 def textbook_least_draw(text: str, sample: int) -> float:
     def draw(word: str, weight: int) -> float:
         term = xxhash.xxh64_intdigest(word.encode(), SPARK_SEED)
-        seed = xxhash.xxh64_intdigest(struct.pack("<Q", term), SPARK_SEED)
-        hashes = [xxhash.xxh64_intdigest(struct.pack("<i", 2 * sample + h), seed) for h in (0, 1)]
-        u1, u2, u3, u4 = ((bits + 0.5) / 2**32 for value in hashes for bits in divmod(value, 2**32))
+        keys = (struct.pack("<Q", term ^ (2 * sample + half)) for half in (0, 1))
+        hashes = np.array([xxhash.xxh64_intdigest(key, SPARK_SEED) for key in keys], "<u8")
+        upper, lower = hashes.view("<u2").reshape(2, 4).astype(float)
+        u1, u2, u3, u4 = (upper * 2**16 + lower + 0.5) / 2**32
         r, c = -math.log(u1 * u2), -math.log(u3 * u4)
         beta = -math.log(u1) / r
         y = math.exp(r * (math.floor(math.log(weight) / r + beta) - beta))
