@@ -31,8 +31,9 @@ _COORDINATES = {
     "asin(sqrt(n_capitals / word_chars))": 0.04,
     "asin(sqrt(n_letters / word_chars))": 0.05,
 }
-# Whom a text is compared with, from the closest peers to the whole corpus.
-_SCOPES = (("lang", "source"), ("lang",), ())
+# A text's peers share its language and source, its language, or neither: so many of these columns.
+_PEER_COLUMNS = ("lang", "source")
+_SCOPES = (2, 1, 0)
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -121,8 +122,8 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > 3, let(windows, covered)).otherwise(0)
 
 
-def _scope_name(columns: tuple[str, ...]) -> Column:
-    return F.to_json(F.array(*columns).cast("array<string>"))
+def _scope_name(shared: int) -> Column:
+    return F.to_json(F.slice(F.array(*_PEER_COLUMNS), 1, shared))
 
 
 def _peers(rows: DataFrame, axes: list[str]) -> DataFrame:
