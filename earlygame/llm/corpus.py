@@ -41,5 +41,7 @@ def text_digest() -> Column:
 
 
 def words_of(text: Column) -> Column:
-    """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The runs of characters between ASCII white space. Plain splitting beats matching `WORD`."""
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
