@@ -40,11 +40,13 @@ def fit_tagger(docs: DataFrame, excerpts: int = 2000, files: int = 3000, seed: i
     At most `excerpts` stretches of 600 characters, chosen by hash, show it what ordinary text looks
     like here. Those in which a rule fires are not used. An empty corpus gives a working tagger too.
     """
-    draw = F.xxhash64(F.lit(seed), whole_text())
-    start = F.pmod(draw, F.greatest(F.length(whole_text()) - _EXCERPT_CHARS, F.lit(1))) + 1
-    excerpt = F.make_valid_utf8(F.substr(whole_text(), start, F.lit(_EXCERPT_CHARS)))
-    drawn = docs.select(F.xxhash64(draw, "doc_id").alias("draw"), excerpt.alias("excerpt"))
-    sample = [row.excerpt for row in drawn.orderBy("draw").take(excerpts)]
+    text, draw = whole_text(), F.col("draw")
+    start = F.pmod(draw, F.greatest(F.length(text) - _EXCERPT_CHARS, F.lit(1))) + 1
+    excerpt = F.make_valid_utf8(F.substr(text, start, F.lit(_EXCERPT_CHARS))).alias("excerpt")
+    drawn = docs.select("text", F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
+    # Without this filter every task would hand in a full set of excerpts.
+    likely = drawn.where(draw / 2.0**64 + 0.5 < 1.2 * excerpts / max(docs.count(), 1))
+    sample = [row.excerpt for row in likely.select(draw, excerpt).orderBy(draw).take(excerpts)]
     writer = ExampleWriter([text for text in sample if not rule_spans(text)], seed)
     return train_tagger(writer.file() for _ in range(files))
 
