@@ -52,6 +52,33 @@ def test_matches_are_not_shuffled_by_their_fold_alone(drafts, spark_settings):
     assert all("WindowGroupLimit" in source for source in sources)
 
 
+def test_near_neighbours_spare_most_buckets_and_change_no_result(spark, monkeypatch):
+    # Made-up families of six drafts, which differ in one pick of ten.
+    random = np.random.default_rng(0)
+    families = [random.choice(200, 15, replace=False).tolist() for _ in range(60)]
+    rows = [sorted([*family[:9], last]) for family in families for last in family[9:]]
+    picked = spark.createDataFrame(enumerate(rows), "match_id BIGINT, picks ARRAY<INT>")
+    compared, searched_rows = neighbours._compared, []
+
+    def counted(members, *settings):
+        searched_rows.append(members.count())
+        return compared(members, *settings)
+
+    monkeypatch.setattr(neighbours, "_compared", counted)
+    in_every_bucket = neighbours.similar_drafts(picked, max_skips=10, bucket_limit=16).collect()
+    pruned = neighbours.similar_drafts(picked, bucket_limit=16).collect()
+    assert sorted(pruned) == sorted(in_every_bucket)
+    assert sum(searched_rows[1:]) < searched_rows[0] / 2
+
+
+def test_crowded_picks_with_fewer_matches_than_neighbours(spark):
+    rows = [(1, [0, 1]), (2, [0, 2]), (3, [0, 1, 2]), (4, [5])]
+    few = spark.createDataFrame(rows, "match_id BIGINT, picks ARRAY<INT>")
+    found = neighbours.similar_drafts(few, bucket_limit=2).collect()
+    assert len(found) == 12
+    assert sorted(row[1:] for row in found if row[0] == 4) == [(1, 1, 3), (2, 2, 3), (3, 3, 4)]
+
+
 def test_fewer_matches_than_neighbours(drafts):
     features, _, label, _ = drafts
     assert neighbours.similar_drafts(features.rows.where("match_id < 3")).count() == 6
