@@ -6,6 +6,7 @@ A streaming parser does that in order of arrival. Here each line keeps the field
 lines of its leaf agree with, which takes only counts and gives the same templates in any order.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,26 +19,22 @@ from earlygame.operators.joins import HotKeys, salted_join
 
 WILDCARD = "<*>"
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
-_ALL_CONSTANT = -1
 
 
 @dataclass(frozen=True)
 class TemplateTree:
     """How lines are parsed.
 
-    depth: leading tokens that choose the leaf, after the token count.
-    fields: the other tokens make at most this many fields. They are single tokens in a short line
-        and equal runs of tokens in a longer one, so a line of any length has a bounded summary.
-    similarity: the least share of leading tokens and fields that a template keeps constant.
+    depth: leading tokens that choose the leaf, after the token count. Each other token is a field.
+    similarity: the least share of a line's tokens that its template keeps constant.
     """
 
     depth: int = 2
-    fields: int = 16
     similarity: float = 0.7
 
     def __post_init__(self):
-        if self.depth < 0 or not 0 < self.fields < 64 or not 0 < self.similarity <= 1:
-            raise ValueError("need depth >= 0, 1 to 63 fields and a similarity in (0, 1]")
+        if self.depth < 0 or not 0 < self.similarity <= 1:
+            raise ValueError("need depth >= 0 and a similarity in (0, 1]")
 
     def tokens(self, line: Column) -> Column:
         """A line's tokens. Those with a digit become wildcards, unless no letter would be left."""
@@ -48,34 +45,30 @@ class TemplateTree:
         """The end of the path through the tree."""
         return F.xxhash64(F.size(tokens), F.slice(tokens, 1, self.depth))
 
-    def field_width(self, tokens: Column) -> Column:
-        """Tokens per field, which is the same for all lines of a leaf."""
-        return F.greatest(F.ceil((F.size(tokens) - self.depth) / self.fields), F.lit(1)).cast("int")
-
-    def field_hashes(self, tokens: Column, width: Column) -> Column:
-        """One hash per field."""
-        starts = (self.depth + 1 + place * width for place in range(self.fields))
-        hashes = F.array(*(F.hash(F.slice(tokens, start, width)) for start in starts))
-        count = F.greatest(F.ceil((F.size(tokens) - self.depth) / width), F.lit(0))
-        return F.slice(hashes, 1, count.cast("int"))
+    def fields(self, tokens: Column) -> Column:
+        """The tokens that may vary within a leaf."""
+        return F.slice(tokens, self.depth + 1, F.size(tokens))
 
     def constants_needed(self, n_fields: Column) -> Column:
         """How many of a line's fields have to stay constant."""
         needed = F.ceil((n_fields + self.depth) * self.similarity - 1e-9) - self.depth
         return F.greatest(needed, F.lit(1)).cast("int")
 
-    def render(self, line: Column, constants: Column) -> Column:
-        """A line's template as text, given one bit for each constant field."""
+    def render(self, line: Column, variables: Column) -> Column:
+        """A line's template as text, given the places of its variable fields or null for none."""
 
-        def shown(tokens: Column) -> Column:
-            def token_or_wildcard(token: Column, at: Column) -> Column:
-                field = ((at - self.depth) / self.field_width(tokens)).cast("int")
-                constant = (at < self.depth) | (F.getbit(constants, field) == 1)
-                return F.when(constant, token).otherwise(WILDCARD)
+        def placed(places: Column, word: Callable[[Column], Column]) -> Column:
+            return F.transform(places, lambda at: F.struct(at.alias("at"), word(at).alias("word")))
 
-            return F.array_join(F.transform(tokens, token_or_wildcard), " ")
+        def with_wildcards(tokens: Column) -> Column:
+            hidden = F.transform(variables, lambda place: place + self.depth)
+            kept = F.array_except(F.sequence(F.lit(0), F.size(tokens) - 1), hidden)
+            wildcards = placed(hidden, lambda _: F.lit(WILDCARD))
+            return F.sort_array(F.concat(placed(kept, lambda at: tokens[at]), wildcards))["word"]
 
-        return let(self.tokens(line), shown)
+        tokens = self.tokens(line)
+        shown = F.when(F.isnull(variables), tokens).otherwise(let(tokens, with_wildcards))
+        return F.array_join(shown, " ")
 
 
 def drop_template_lines(
@@ -89,55 +82,80 @@ def drop_template_lines(
 
     Every row stays, even if all its lines go. Copies of a text and repeated rows count once and are
     treated alike; repeats within one text do not make a template recur. Blank lines stay, a null
-    text stays null, and ids, which may be null, only spread the work. Texts are shuffled once.
+    text stays null, and ids, which may be null, only spread the work. Texts are shuffled at most
+    twice: to fetch the lines that have to be compared, and to be rewritten.
     """
     carried = CarriedColumns(docs, "doc_id", "text")
     rows = carried.rows.withColumn("digest", text_digest())
     lines = staged(_parsed_lines(rows, tree))
-    uses = staged(_template_uses(lines.where("form IS NOT NULL"), tree, min_texts))
-    doomed = staged(_doomed_lines(uses, min_texts, keep_one))
     hot_texts = HotKeys.find(lines.where("number = 0"), "digest")
+    worded = lines.where("form IS NOT NULL")
+    holders = hot_texts.join(rows, staged(_lines_to_compare(worded, min_texts)), by="doc_id")
+    templates = staged(_generalised(staged(_form_fields(holders, tree)), tree))
+    doomed = staged(_doomed_lines(staged(_template_uses(worded, templates)), min_texts, keep_one))
     marked = hot_texts.join(rows, doomed, by="doc_id", how="left")
     return carried.restore(_rewritten(marked, tree), "n_lines", "dropped_templates")
 
 
 def _parsed_lines(rows: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line's leaf and fields. Lines with equal tokens share a `form`; blank ones have none."""
+    """Each line's leaf. Lines with equal tokens share a `form`; blank ones have none."""
     tokens = F.col("tokens")
     lines = F.posexplode(F.split(whole_text(), "\n")).alias("number", "line")
     return (
         rows.select("doc_id", "digest", lines)
         .withColumn("tokens", tree.tokens(F.col("line")))
-        .withColumn("width", tree.field_width(tokens))
         .select(
             "doc_id",
             "digest",
             "number",
             F.when(F.size(tokens) > 0, F.xxhash64(tokens)).alias("form"),
             tree.leaf(tokens).alias("leaf"),
-            tree.field_hashes(tokens, F.col("width")).alias("fields"),
         )
     )
 
 
-def _template_uses(lines: DataFrame, tree: TemplateTree, min_texts: int) -> DataFrame:
-    """The template of each line of each distinct text. A line like no other is its own template."""
+def _lines_to_compare(lines: DataFrame, min_texts: int) -> DataFrame:
+    """One line for each form in a leaf where different forms could recur, listed per text."""
     varied_leaves = (
         lines.groupBy("leaf")
         .agg(((F.count("*") >= min_texts) & (F.min("form") != F.max("form"))).alias("varied"))
         .where("varied")
         .select("leaf")
     )
-    in_varied = salted_join(lines, varied_leaves, "leaf", by="doc_id")
-    forms = staged(in_varied.select("leaf", "form", "fields").distinct())
     return (
-        salted_join(lines, staged(_generalised(forms, tree)), "form", by="doc_id", how="left")
+        salted_join(lines, varied_leaves, "leaf", by="doc_id")
+        .groupBy("form")
+        .agg(F.min(F.struct("digest", "number")).alias("first"))
+        .select("first.*")
+        .groupBy("digest")
+        .agg(F.collect_list("number").alias("numbers"))
+    )
+
+
+def _form_fields(holders: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The leaf, form and fields of the lines that each text lists in `numbers`."""
+
+    def listed(lines: Column) -> Column:
+        return F.transform("numbers", lambda number: lines[number])
+
+    tokens = F.col("tokens")
+    return (
+        holders.select(F.explode(let(F.split(whole_text(), "\n"), listed)).alias("line"))
+        .distinct()
+        .select(tree.tokens(F.col("line")).alias("tokens"))
         .select(
-            "digest",
-            "number",
-            F.coalesce("template", "form").alias("template"),
-            F.coalesce("constants", F.lit(_ALL_CONSTANT)).alias("constants"),
+            tree.leaf(tokens).alias("leaf"),
+            F.xxhash64(tokens).alias("form"),
+            tree.fields(tokens).alias("fields"),
         )
+    )
+
+
+def _template_uses(lines: DataFrame, templates: DataFrame) -> DataFrame:
+    """The template of each line of each distinct text. A line like no other is its own template."""
+    return (
+        salted_join(lines, templates, "form", by="doc_id", how="left")
+        .select("digest", "number", F.coalesce("template", "form").alias("template"), "variables")
         .distinct()
     )
 
@@ -148,24 +166,24 @@ def _generalised(forms: DataFrame, tree: TemplateTree) -> DataFrame:
     The support of a field is the number of forms in the leaf that have its value at its place.
     The best supported fields stay constant, as many as the similarity asks for and all that tie.
     """
-    cells = forms.select(
-        "leaf",
-        "form",
-        tree.constants_needed(F.size("fields")).alias("needed"),
-        F.posexplode("fields").alias("place", "value"),
-    ).select("form", "needed", "place", F.xxhash64("leaf", "place", "value").alias("cell"))
+    cells = (
+        forms.withColumn("n_fields", F.size("fields"))
+        .select("leaf", "form", "n_fields", F.posexplode("fields").alias("place", "value"))
+        .select("form", "n_fields", "place", F.xxhash64("leaf", "place", "value").alias("cell"))
+    )
     support = cells.groupBy("cell").agg(F.count("*").alias("support")).where("support > 1")
     ranked = F.sort_array(F.collect_list(F.struct("support", "place", "cell")), asc=False)
     return (
         salted_join(cells, support, "cell", by="form")
-        .groupBy("form", "needed")
+        .groupBy("form", "n_fields")
         .agg(ranked.alias("shared"))
+        .withColumn("needed", tree.constants_needed(F.col("n_fields")))
         .where("size(shared) >= needed")
-        .selectExpr("form", "filter(shared, f -> f.support >= shared[needed - 1].support) AS kept")
+        .withColumn("kept", F.expr("filter(shared, f -> f.support >= shared[needed - 1].support)"))
         .selectExpr(
             "form",
             "xxhash64(kept.cell) AS template",
-            "aggregate(kept.place, 0L, (bits, place) -> bits | shiftleft(1L, place)) AS constants",
+            "array_except(sequence(0, n_fields - 1), kept.place) AS variables",
         )
     )
 
@@ -180,7 +198,7 @@ def _doomed_lines(uses: DataFrame, min_texts: int, keep_one: bool) -> DataFrame:
     doomed = salted_join(uses, recurring, "template", by="digest")
     if keep_one:
         doomed = doomed.where(F.xxhash64("digest") != F.col("owner"))
-    listed = F.sort_array(F.collect_list(F.struct("number", "constants")))
+    listed = F.sort_array(F.collect_list(F.struct("number", "variables")))
     return doomed.groupBy("digest").agg(listed.alias("doomed"))
 
 
@@ -192,7 +210,7 @@ def _rewritten(marked: DataFrame, tree: TemplateTree) -> DataFrame:
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
     def templates(lines: Column) -> Column:
-        return F.transform(doomed, lambda one: tree.render(lines[one["number"]], one["constants"]))
+        return F.transform(doomed, lambda one: tree.render(lines[one["number"]], one["variables"]))
 
     return marked.withColumns(
         {

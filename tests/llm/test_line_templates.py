@@ -1,6 +1,5 @@
 """Template lines against a plain parser that holds everything in dictionaries."""
 
-import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -18,9 +17,8 @@ def plain_cleaned(texts: set[str]) -> dict[str, str]:
         return tuple(masked if any(map(str.isalpha, "".join(masked))) else words)
 
     def cells(form):
-        width = max(math.ceil((len(form) - 2) / 16), 1)
         leaf = len(form), form[:2]
-        return [(leaf, at, form[at : at + width]) for at in range(2, len(form), width)]
+        return [(leaf, at, form[at]) for at in range(2, len(form))]
 
     def template(form):
         own = cells(form)
@@ -75,6 +73,26 @@ def test_names_and_numbers_are_generalised_but_copies_do_not_recur(spark):
     assert [row.n_lines for row in found] == [4] * 3 + [3] * 5
 
 
+def varied(length: int, places, word: str) -> str:
+    stock = corpus.prose(length, "stock").split()
+    return " ".join(word if at in places else own for at, own in enumerate(stock))
+
+
+def test_long_lines_are_compared_token_by_token(spark):
+    alike = {40: range(3, 40, 6), 200: range(5, 200, 33), 5000: range(4, 5000, 4)}
+    # Exactly 70% of the first of these lines is constant, and just under 70% of the second.
+    shapes = alike | {100: range(10, 100, 3), 101: range(10, 101, 3)}
+    texts = [
+        "\n".join(varied(length, places, name) for length, places in shapes.items())
+        for name in ("Ann", "Bo", "Cy", "Cy")
+    ]
+    found, expected = cleaned(spark, texts), plain_cleaned(set(texts))
+    assert [row.text for row in found] == [expected[text] for text in texts]
+    assert [row.text for row in found] == [text.split("\n")[-1] for text in texts]
+    templates = [varied(length, places, "<*>") for length, places in shapes.items()]
+    assert all(row.dropped_templates == templates[:-1] for row in found)
+
+
 @pytest.mark.parametrize("keep_one", [False, True])
 def test_a_line_in_every_document(spark, keep_one):
     texts = [f"All rights reserved.\n{corpus.prose(9, number)}" for number in range(600)]
