@@ -18,6 +18,8 @@ from earlygame.llm.shuffles import CarriedColumns, staged
 from earlygame.operators.joins import HotKeys, salted_join
 
 WILDCARD = "<*>"
+# Two texts do not share a line of more tokens than this by chance.
+LONG_LINE = 50
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
 
@@ -76,6 +78,8 @@ def drop_template_lines(
 ) -> DataFrame:
     """Remove from `text` each line whose template occurs in at least `min_texts` different texts.
 
+    For a line of over `LONG_LINE` tokens, two different texts are always enough.
+
     Adds `n_lines`, counted before the removal, and `dropped_templates`, one per removed line.
     With `keep_one`, the text with the lowest hash keeps a template, so that its wording stays in
     the corpus and a family of near copies retains one whole member.
@@ -87,19 +91,23 @@ def drop_template_lines(
     """
     carried = CarriedColumns(docs, "doc_id", "text")
     rows = carried.rows.withColumn("digest", text_digest())
-    lines = staged(_parsed_lines(rows, tree))
+    lines = staged(_parsed_lines(rows, tree, min_texts))
     hot_texts = HotKeys.find(lines.where("number = 0"), "digest")
     worded = lines.where("form IS NOT NULL")
-    holders = hot_texts.join(rows, staged(_lines_to_compare(worded, min_texts)), by="doc_id")
+    holders = hot_texts.join(rows, staged(_lines_to_compare(worded)), by="doc_id")
     templates = staged(_generalised(staged(_form_fields(holders, tree)), tree))
-    doomed = staged(_doomed_lines(staged(_template_uses(worded, templates)), min_texts, keep_one))
+    doomed = staged(_doomed_lines(staged(_template_uses(worded, templates)), keep_one))
     marked = hot_texts.join(rows, doomed, by="doc_id", how="left")
     return carried.restore(_rewritten(marked, tree), "n_lines", "dropped_templates")
 
 
-def _parsed_lines(rows: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line's leaf. Lines with equal tokens share a `form`; blank ones have none."""
+def _parsed_lines(rows: DataFrame, tree: TemplateTree, min_texts: int) -> DataFrame:
+    """Each line's leaf, and the `quorum` of different texts from which its template recurs.
+
+    Lines with equal tokens share a `form`; blank ones have none.
+    """
     tokens = F.col("tokens")
+    quorum = F.when(F.size(tokens) > LONG_LINE, min(min_texts, 2)).otherwise(min_texts)
     lines = F.posexplode(F.split(whole_text(), "\n")).alias("number", "line")
     return (
         rows.select("doc_id", "digest", lines)
@@ -110,15 +118,16 @@ def _parsed_lines(rows: DataFrame, tree: TemplateTree) -> DataFrame:
             "number",
             F.when(F.size(tokens) > 0, F.xxhash64(tokens)).alias("form"),
             tree.leaf(tokens).alias("leaf"),
+            quorum.alias("quorum"),
         )
     )
 
 
-def _lines_to_compare(lines: DataFrame, min_texts: int) -> DataFrame:
+def _lines_to_compare(lines: DataFrame) -> DataFrame:
     """One line for each form in a leaf where different forms could recur, listed per text."""
     varied_leaves = (
         lines.groupBy("leaf")
-        .agg(((F.count("*") >= min_texts) & (F.min("form") != F.max("form"))).alias("varied"))
+        .agg(((F.count("*") >= F.min("quorum")) & (F.min("form") != F.max("form"))).alias("varied"))
         .where("varied")
         .select("leaf")
     )
@@ -155,7 +164,8 @@ def _template_uses(lines: DataFrame, templates: DataFrame) -> DataFrame:
     """The template of each line of each distinct text. A line like no other is its own template."""
     return (
         salted_join(lines, templates, "form", by="doc_id", how="left")
-        .select("digest", "number", F.coalesce("template", "form").alias("template"), "variables")
+        .withColumn("template", F.coalesce("template", "form"))
+        .select("digest", "number", "quorum", "template", "variables")
         .distinct()
     )
 
@@ -188,12 +198,13 @@ def _generalised(forms: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
-def _doomed_lines(uses: DataFrame, min_texts: int, keep_one: bool) -> DataFrame:
+def _doomed_lines(uses: DataFrame, keep_one: bool) -> DataFrame:
     """Per text, its lines that use a recurring template."""
     recurring = (
-        uses.groupBy("template")
+        uses.groupBy("template", "quorum")
         .agg(F.count_distinct("digest").alias("texts"), F.min(F.xxhash64("digest")).alias("owner"))
-        .where(F.col("texts") >= min_texts)
+        .where("texts >= quorum")
+        .select("template", "owner")
     )
     doomed = salted_join(uses, recurring, "template", by="digest")
     if keep_one:

@@ -31,10 +31,11 @@ def plain_cleaned(texts: set[str]) -> dict[str, str]:
     for text in texts:
         for form in filter(None, map(tokens, text.split("\n"))):
             users[template(form)].add(text)
-    return {
-        text: "\n".join(line for line in text.split("\n") if len(users[template(tokens(line))]) < 3)
-        for text in texts
-    }
+
+    def stays(line):
+        return len(users[template(tokens(line))]) < (2 if len(tokens(line)) > 50 else 3)
+
+    return {text: "\n".join(filter(stays, text.split("\n"))) for text in texts}
 
 
 def cleaned(spark, texts, **options) -> list:
@@ -93,6 +94,18 @@ def test_long_lines_are_compared_token_by_token(spark):
     assert all(row.dropped_templates == templates[:-1] for row in found)
 
 
+@pytest.mark.parametrize("keep_one", [False, True])
+def test_a_long_line_recurs_from_two_different_texts(spark, keep_one):
+    passage, shorter = corpus.prose(51, "passage"), corpus.prose(50, "shorter")
+    own = {name: f"{corpus.prose(300, name)}\n{shorter}" for name in ("Ann", "Bo")}
+    pair = [f"{passage}\n{text}\n{varied(86, [9, 40], name)}" for name, text in own.items()]
+    copies = [corpus.prose(80, "copied")] * 2
+    found = [row.text for row in cleaned(spark, pair + copies, keep_one=keep_one)]
+    one_whole = [[pair[0], own["Bo"]], [own["Ann"], pair[1]]]
+    assert found[:2] in (one_whole if keep_one else [list(own.values())])
+    assert found[2:] == copies
+
+
 @pytest.mark.parametrize("keep_one", [False, True])
 def test_a_line_in_every_document(spark, keep_one):
     texts = [f"All rights reserved.\n{corpus.prose(9, number)}" for number in range(600)]
