@@ -3,8 +3,8 @@
 Unless a job says otherwise it holds out a fifth of the decided matches, which no fit ever sees, and
 cross-validates on the rest. With the same seed all jobs use the same split and the same folds.
 
-Trees cut each measure between `bins` quantile bins and learn from at most `max_matches` matches,
-chosen by hash. Every match is scored all the same.
+Trees cut each measure between `bins` quantile bins. Forests learn from at most `max_matches`
+matches, chosen by hash; boosting learns from all unless it is given a bound. Every match is scored.
 """
 
 from dataclasses import replace
@@ -101,7 +101,7 @@ def gradient_boosting_cv(
     seed: int = SEED,
     cutoff: int = CUTOFF,
     bins: int = BINS,
-    max_matches: int = MAX_MATCHES,
+    max_matches: int | None = None,
 ) -> DataFrame:
     """The headline study with 100 boosted trees of depth three in place of logistic regression."""
     logs = MatchLogs(spark, data_dir)
