@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -20,9 +21,15 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site per expression costs more than planning the wide tables does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Over TCP every Python task waits for a delayed acknowledgement, which adds up in long fits.
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 MAX_PARALLEL_ACTIONS = 16
 
+_settings_lock = Lock()
+# Per session and changed setting: its original value, then the value of each open block.
+_open_blocks: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+
 
 def build_session(
     name: str = "earlygame", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -36,18 +43,35 @@ def build_session(
 
 @contextmanager
 def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of a session for the length of a `with` block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Change settings of a session for the length of a `with` block.
+
+    Blocks may overlap, also across threads. A setting has the value of the latest block that is
+    still open, and gets its original value back when the last one ends.
+    """
+    block = object()
+    with _settings_lock:
+        for name, value in settings.items():
+            original = spark.conf.get(name, None)
+            spark.conf.set(name, value)
+            _open_blocks.setdefault((spark, name), {None: original})[block] = value
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _settings_lock:
+            for name in settings:
+                _leave_block(spark, name, block)
+
+
+def _leave_block(spark: SparkSession, name: str, block: object) -> None:
+    values = _open_blocks[spark, name]
+    del values[block]
+    *earlier, latest = values.values()
+    if not earlier:
+        del _open_blocks[spark, name]
+    if latest is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, latest)
 
 
 def in_parallel(spark: SparkSession, action: Callable, items: Sequence) -> list:
