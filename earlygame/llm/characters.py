@@ -30,14 +30,16 @@ def _kind_of(character: str) -> int:
 _KINDS = np.array([_kind_of(chr(code)) for code in range(1 << 16)], np.uint8)
 
 
-def on_texts(function: Callable[[list[str]], pa.Array], result_type: str) -> Column:
+def on_texts(
+    function: Callable[[list[str]], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
+) -> Column:
     """Apply a function to the whole texts, in slices small enough to bound its working memory."""
 
     @F.arrow_udf(result_type)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            loads = np.maximum(pc.binary_length(batch).to_numpy(), SLICE_BYTES // SLICE_TEXTS)
-            cuts = np.flatnonzero(np.diff(np.cumsum(loads) // SLICE_BYTES, prepend=-1))
+            loads = np.maximum(pc.binary_length(batch).to_numpy(), slice_bytes // SLICE_TEXTS)
+            cuts = np.flatnonzero(np.diff(np.cumsum(loads) // slice_bytes, prepend=-1))
             for start, end in zip(cuts, [*cuts[1:], len(batch)]):
                 yield function(batch[start:end].to_pylist())
 

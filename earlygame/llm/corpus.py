@@ -7,6 +7,7 @@ from earlygame.sources.logs import table_path
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 LABELS = "doc_id BIGINT, quality INT, toxic INT"
+EMBEDDINGS = "vec_id BIGINT, embedding ARRAY<FLOAT>"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -20,6 +21,11 @@ def read_labels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(LABELS).parquet(table_path(folder, "labels"))
 
 
+def read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per vector."""
+    return spark.read.schema(EMBEDDINGS).parquet(table_path(folder, "embeddings"))
+
+
 def is_held_out() -> Column:
     """True for the third of the documents whose labels are saved for evaluation."""
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)

@@ -8,14 +8,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earlygame.llm import quality, secret_scan, sharding, toxicity
+from earlygame.llm import centroids, quality, secret_scan, sharding, toxicity
 from earlygame.llm.byte_pairs import BytePairTokenizer, token_report
-from earlygame.llm.corpus import is_held_out, read_documents, training_labels, whole_text
+from earlygame.llm.corpus import (
+    is_held_out,
+    read_documents,
+    read_embeddings,
+    training_labels,
+    whole_text,
+)
 from earlygame.llm.fingerprints import as_hex, fingerprint_texts
+from earlygame.llm.license_scan import scan_licenses
 from earlygame.llm.line_templates import drop_template_lines
 from earlygame.llm.mixing import MixTarget, mix_sources
 from earlygame.llm.near_duplicates import Similarity, near_duplicate_classes
 from earlygame.llm.personal_data import RECOGNIZERS, find_personal_data
+from earlygame.llm.token_alignment import align_tokens
+from earlygame.llm.token_links import count_links
+from earlygame.llm.tokenizer_pair import TokenizerPair
 
 
 def template_line_dedup(spark: SparkSession, data_dir: str, min_texts: int = 3) -> DataFrame:
@@ -127,6 +137,67 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> Dat
     )
 
 
+def centroid_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    clusters: int = 8,
+    iterations: int = 10,
+    dimensions: int = 64,
+    seed: int = 3,
+) -> DataFrame:
+    """Each sound embedding's cluster and squared distance, with its cluster's and all inertia."""
+    points = centroids.integer_points(read_embeddings(spark, data_dir), dimensions)
+    fitted = centroids.cluster_points(points, clusters, iterations, seed)
+    components = F.concat_ws(",", F.col("centroid").cast("array<string>"))
+    summaries = fitted.clusters.select(
+        "cluster", "cluster_inertia", "inertia", F.sha2(components, 256).alias("centroid_sha256")
+    )
+    described = fitted.members.join(F.broadcast(summaries), "cluster")
+    return described.select("vec_id", "cluster", "distance", *summaries.columns[1:])
+
+
+def license_labels(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """The licenses that each document names, by fixed phrases and by resemblance to notices.
+
+    `score` is 1 with a fixed phrase, else the greatest containment of a notice found, else 0.
+    """
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    phrases, notices = F.col("phrases"), F.col("notices")
+    resemblance = F.coalesce(F.array_max(notices["containment"]), F.lit(0.0))
+    return scan_licenses(read_documents(spark, data_dir), threshold).select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(phrases["word"]).cast("long").alias("first_word"),
+        F.array_max(phrases["word"]).cast("long").alias("last_word"),
+        listed(phrases["label"]).alias("base_labels"),
+        listed(F.concat(phrases["label"], notices["label"])).alias("labels"),
+        F.when(F.size(phrases) > 0, 1.0).otherwise(resemblance).alias("score"),
+    )
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, a_file: str | None = None, b_file: str | None = None
+) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how usual its links are."""
+    pair = TokenizerPair.load(spark, a_file, b_file)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    summaries = align_tokens(read_documents(spark, data_dir), pair).select(
+        "doc_id",
+        F.size("a_ids").cast("long").alias("n_a"),
+        F.size("b_ids").cast("long").alias("n_b"),
+        "n_groups",
+        digest.alias("groups_sha256"),
+        "links",
+    )
+    return count_links(summaries).documents.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
 def _span_report(spans: Column, base_kinds: Sequence[str]) -> list[Column]:
     def of_kinds(*kinds: str) -> Column:
         return F.filter(spans, lambda span: span["kind"].isin(*kinds))
