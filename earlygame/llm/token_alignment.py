@@ -51,18 +51,19 @@ def align_tokens(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     """
     carried = CarriedColumns(docs, "text")
     schema = ", ".join(f"{name} {kind}" for name, kind in _FIELDS.items())
-    aligned = on_texts(lambda texts: _aligned(*tokenizers.encode(texts)), schema, _SLICE_BYTES)
+    encoder = tokenizers.encoder()
+    aligned = on_texts(lambda texts: _aligned(*encoder.encode(texts)), schema, _SLICE_BYTES)
     rows = carried.rows.withColumn("aligned", aligned).select("*", "aligned.*")
     return carried.restore(rows, *_FIELDS)
 
 
 def _aligned(a: Tokens, b: Tokens) -> pa.StructArray:
-    a_spans, b_spans = _spans(a), _spans(b)
-    a_at, b_at = _overlaps(a_spans, b_spans)
-    closes = a_spans["end"].to_numpy()[a_at] == b_spans["end"].to_numpy()[b_at]
+    a_starts = _starts(a)
+    a_at, b_at = _overlaps(a_starts, _starts(b))
+    closes = a.ends[a_at] == b.ends[b_at]
     a_side, b_side = _grouped(a.ids, a_at[closes]), _grouped(b.ids, b_at[closes])
     first_groups = np.searchsorted(a_side.group_starts, a.offsets)
-    document = a_spans["document"].to_numpy()[a_at]
+    document = a_starts["document"].to_numpy()[a_at]
     fields = (
         _lists(a.offsets, a.ids),
         _lists(b.offsets, b.ids),
@@ -78,24 +79,23 @@ def _aligned(a: Tokens, b: Tokens) -> pa.StructArray:
     return pa.StructArray.from_arrays(fields, list(_FIELDS))
 
 
-def _spans(tokens: Tokens) -> pd.DataFrame:
-    """Each token's document and byte range; offsets run on through the batch and so rise."""
-    counts, ends = np.diff(tokens.offsets), tokens.byte_lengths.cumsum()
-    document = np.arange(len(counts)).repeat(counts)
-    columns = {"document": document, "start": ends - tokens.byte_lengths, "end": ends}
-    return pd.DataFrame(columns | {"token": np.arange(len(ends))}, copy=False)
+def _starts(tokens: Tokens) -> pd.DataFrame:
+    """Each token's document and first byte; offsets run on through the batch and so rise."""
+    counts = np.diff(tokens.offsets)
+    document, start = np.arange(len(counts)).repeat(counts), np.append(0, tokens.ends)[:-1]
+    return pd.DataFrame({"document": document, "start": start}, copy=False)
 
 
 def _overlaps(a: pd.DataFrame, b: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of tokens that share a byte. Of two such tokens, one starts within the other."""
 
     def covering(own: pd.DataFrame, other: pd.DataFrame) -> np.ndarray:
-        starts, covers = own[["document", "start"]], other[["document", "start", "token"]]
-        return pd.merge_asof(starts, covers, on="start", by="document")["token"].to_numpy(int)
+        covers = pd.DataFrame({**other, "token": other.index}, copy=False)
+        return pd.merge_asof(own, covers, on="start", by="document")["token"].to_numpy(int)
 
     # From one overlap to the next, one position or both rise. So their sum identifies and sorts it.
     a_by_sum = np.full(len(a) + len(b), -1)
-    for a_at, b_at in ((a.index, covering(a, b)), (covering(b, a), b.index)):
+    for a_at, b_at in ((a.index.to_numpy(), covering(a, b)), (covering(b, a), b.index.to_numpy())):
         a_by_sum[a_at + b_at] = a_at
     sums = np.flatnonzero(a_by_sum >= 0)
     return a_by_sum[sums], sums - a_by_sum[sums]

@@ -1,7 +1,7 @@
 """A byte-level BPE tokenizer (A) and a SentencePiece model (B), applied to the same texts.
 
-Neither merges across the space before a word. So a batch is cut into words, and each distinct word
-is encoded once, which gives the same ids as encoding the whole texts at a fraction of the cost.
+Neither merges across the space before a word. So texts are cut into words, and a task encodes each
+word only once, which gives the same ids as encoding the whole texts at a fraction of the cost.
 """
 
 import os
@@ -26,6 +26,8 @@ DEFAULT_B_FILE = "piece_bpe_32k.model"
 MAX_FILE_BYTES = 64 << 20
 ID_BITS = 20
 _WORDS_PER_CALL = 256
+# A task remembers words until they take so many bytes; the frequent ones are soon among them.
+REMEMBERED_BYTES = 4 << 20
 # SentencePiece writes a space as this character.
 _SPACE_MARK = "▁"
 # Byte-level vocabularies write these bytes as themselves, and the others from U+0100 on.
@@ -36,10 +38,10 @@ _MAY_END_BLANK = np.isin(
 
 
 class Tokens(NamedTuple):
-    """The tokens of a batch of texts, end to end; text i has those from `offsets[i]` on."""
+    """A batch's tokens and the bytes at which they end; text i has those from `offsets[i]` on."""
 
     ids: np.ndarray
-    byte_lengths: np.ndarray
+    ends: np.ndarray
     offsets: np.ndarray
 
 
@@ -68,27 +70,53 @@ class TokenizerPair:
         tables = (pa.array(one, pa.binary()) for one in spellings)
         return cls(spark.sparkContext.broadcast((a, b, *tables)))
 
+    def encoder(self) -> "Encoder":
+        """An encoder that has seen no word yet."""
+        no_ids = pa.array([], pa.list_(pa.int32()))
+        return Encoder(self.parts, pa.array([], pa.binary()), [no_ids, no_ids])
+
+
+@dataclass
+class Encoder:
+    """Encodes batch after batch, and remembers `words` with their `ids` on both sides."""
+
+    parts: Broadcast
+    words: pa.BinaryArray
+    ids: list[pa.ListArray]
+
     def encode(self, texts: list[str]) -> tuple[Tokens, Tokens]:
         """Both sides' tokens of a space and each text. Special tokens' spellings are plain text.
 
         A text has no tokens on either side if it is empty or if one side's do not spell it.
         """
+        spellings = self.parts.value[2:]
+        spaced = pa.array([f" {text}" if text else "" for text in texts], pa.binary())
+        words = _words(spaced)
+        distinct = words.values.dictionary_encode()
+        entries, tables = self._looked_up(distinct.dictionary)
+        entries, first_words = entries[distinct.indices.to_numpy()], words.offsets.to_numpy()
+        sides = [_strung_together(table, entries, first_words) for table in tables]
+        faithful = pc.and_(*(pc.equal(_spelled(*side), spaced) for side in zip(sides, spellings)))
+        return tuple(_tokens(ids, faithful, spelling) for ids, spelling in zip(sides, spellings))
+
+    def _looked_up(self, words: pa.BinaryArray) -> tuple[np.ndarray, list[pa.ListArray]]:
+        """Each distinct word's entry in a table of ids per side, to which new words are added."""
         a, b, *spellings = self.parts.value
         a.encode_special_tokens = True
         encoders = (
             lambda text: a.encode_batch_fast([text], add_special_tokens=False)[0].ids,
             lambda text: b.encode(text[1:], num_threads=1),
         )
-        spaced = pa.array([f" {text}" if text else "" for text in texts], pa.binary())
-        words = _words(spaced)
-        distinct = words.values.dictionary_encode()
-        sides = []
-        for encode, spelling in zip(encoders, spellings):
-            per_word = _encoded(distinct.dictionary, encode, spelling).take(distinct.indices)
-            offsets = per_word.offsets.take(words.offsets)
-            sides.append(pa.ListArray.from_arrays(offsets, per_word.values))
-        faithful = pc.and_(*(pc.equal(_spelled(*side), spaced) for side in zip(sides, spellings)))
-        return tuple(_tokens(ids, faithful, spelling) for ids, spelling in zip(sides, spellings))
+        entries = pc.index_in(words, self.words).fill_null(-1).to_numpy().copy()
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(self.words) + np.arange(len(new))
+        tables = [
+            pa.concat_arrays([known, _encoded(new, encode, spelling)])
+            for known, encode, spelling in zip(self.ids, encoders, spellings)
+        ]
+        if self.words.nbytes < REMEMBERED_BYTES:
+            self.words, self.ids = pa.concat_arrays([self.words, new]), tables
+        return entries, tables
 
 
 def _file_content(given: str | None, default_name: str) -> bytes:
@@ -158,6 +186,14 @@ def _encoded(
     return pa.ListArray.from_arrays(offsets, np.concatenate(ids))
 
 
+def _strung_together(table: pa.ListArray, entries: np.ndarray, firsts: np.ndarray) -> pa.ListArray:
+    """The table's lists at the given entries, joined from each of `firsts` to the next."""
+    starts, counts = table.offsets.to_numpy()[entries], table.value_lengths().to_numpy()[entries]
+    offsets = np.append(0, counts.cumsum())
+    places = np.arange(offsets[-1]) + (starts - offsets[:-1]).repeat(counts)
+    return pa.ListArray.from_arrays(offsets[firsts].astype(np.int32), table.values.take(places))
+
+
 def _spelled(ids: pa.ListArray, spelling: pa.BinaryArray) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, spelling.take(ids.values)), b"")
 
@@ -165,4 +201,5 @@ def _spelled(ids: pa.ListArray, spelling: pa.BinaryArray) -> pa.Array:
 def _tokens(ids: pa.ListArray, kept: pa.Array, spelling: pa.BinaryArray) -> Tokens:
     flat = ids.filter(kept).flatten().to_numpy()
     counts = ids.value_lengths().to_numpy() * kept.to_numpy(zero_copy_only=False)
-    return Tokens(flat, pc.binary_length(spelling).to_numpy()[flat], np.append(0, counts.cumsum()))
+    ends = pc.binary_length(spelling).to_numpy()[flat].cumsum()
+    return Tokens(flat, ends, np.append(0, counts.cumsum()))

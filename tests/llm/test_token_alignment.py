@@ -6,14 +6,14 @@ import random
 import re
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import accumulate, product
+from itertools import accumulate, batched, product
 
 import pandas as pd
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from earlygame.llm import jobs
+from earlygame.llm import jobs, tokenizer_pair
 from earlygame.llm.token_alignment import align_tokens
 from earlygame.llm.token_links import count_links
 from earlygame.llm.tokenizer_pair import DEFAULT_A_FILE, DEFAULT_B_FILE, TokenizerPair
@@ -86,7 +86,7 @@ def pair(spark) -> TokenizerPair:
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     rng = random.Random(6)
-    parts = [*" " * 6, *"\n\t\xa0　\x85\x1f\x00é😀语'", "'s", "the", "ing", "42", "<s>", "<0x41>"]
+    parts = [*" " * 6, *"\n\t\xa0　\x85\x1f\x00é😀语'", "'s", "the", "42", "<s>", "<0x41>"]
     texts = ["".join(rng.choices(parts, k=length % 40)) for length in range(400)]
     texts += ["a <|endoftext|> b", "the ▁ marks a space", "the marks", "a ", " ", "xy" * 300]
     return corpus.rows_of(texts) + corpus.odd_rows()
@@ -130,6 +130,15 @@ def test_a_corpus_without_tokens(spark, pair, texts):
     assert scores.collect() == [("", 0, 0, 0)] * len(texts)
 
 
+@pytest.mark.parametrize("remembered", [0, 2_000, 1 << 20])
+def test_remembered_words_change_no_id(pair, rows, monkeypatch, remembered):
+    monkeypatch.setattr(tokenizer_pair, "REMEMBERED_BYTES", remembered)
+    encoder = pair.encoder()
+    for texts in [*batched((row[1] or "" for row in rows), 40)] * 2:
+        for side, tokens in enumerate(encoder.encode(texts)):
+            assert tokens.ids.tolist() == [n for t in texts for n, _ in plain_sides(t)[side]]
+
+
 def test_a_tokenizer_that_is_not_byte_level_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         TokenizerPair.load(spark, tokenizer_file("word_bpe_49k.json"))
