@@ -5,6 +5,7 @@ fan-in, and each total is reduced to a short result where it ends up. Only those
 model's next weights, are fetched.
 """
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 
@@ -23,6 +24,15 @@ FAN_IN = 64
 _SUMS = "key INT, sums BINARY"
 
 
+def settle_worker() -> None:
+    """Spare this Python worker's libraries the garbage collection that follows every task.
+
+    Walking their objects takes longer than a short pass does.
+    """
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def column(batch: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
     """A column of plain values as an array."""
     return batch.column(name).to_numpy(zero_copy_only=False)
@@ -107,6 +117,7 @@ def _merge(batches: Batches, finish: Finish | None = None) -> Batches:
 
 def _totals(parts: Keyed, finish: Finish | None) -> Batches:
     """Add up the arrays of each key and emit one row per key."""
+    settle_worker()
     totals: dict[int, np.ndarray] = {}
     for key, part in parts:
         totals[key] = totals.get(key, 0.0) + part.ravel()

@@ -3,12 +3,12 @@
 Unless a job says otherwise it holds out a fifth of the decided matches, which no fit ever sees, and
 cross-validates on the rest. With the same seed all jobs use the same split and the same folds.
 
-Trees cut each measure between `bins` quantile bins. Forests learn from at most `max_matches`
-matches, chosen by hash; boosting learns from all unless it is given a bound. Every match is scored.
+Trees cut each measure between `bins` quantile bins. They learn from all training matches, unless
+`max_matches` asks for a sample of at most so many, chosen by hash. Every match is scored.
 """
 
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,11 +18,11 @@ from earlygame.game import CUTOFF, SAMPLE_INTERVAL
 from earlygame.models import boosting, evaluation, forest, logistic, neighbours
 from earlygame.models.binning import BINS
 from earlygame.models.evaluation import dealt_examples
-from earlygame.models.trees import MAX_MATCHES
 from earlygame.operators import features, samples
 from earlygame.operators.histories import HISTORY_COLUMNS, past_records
 from earlygame.operators.matches import decided, labels
 from earlygame.operators.splits import FOLDS, SEED, with_folds, with_split
+from earlygame.session import in_parallel
 from earlygame.sources.logs import MatchLogs
 from earlygame.sources.storage import checkpointed, collect_bounded, local_table
 
@@ -82,7 +82,7 @@ def random_forest_cv(
     seed: int = SEED,
     cutoff: int = CUTOFF,
     bins: int = BINS,
-    max_matches: int = MAX_MATCHES,
+    max_matches: int | None = None,
 ) -> DataFrame:
     """The headline study with a forest of 150 unpruned trees in place of logistic regression."""
     logs = MatchLogs(spark, data_dir)
@@ -139,27 +139,38 @@ def role_gold_study(
 
 
 def compare_feature_sets(
-    spark: SparkSession, data_dir: str, folds: int = FOLDS, seed: int = SEED, cutoff: int = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    folds: int = FOLDS,
+    seed: int = SEED,
+    cutoff: int = CUTOFF,
+    bins: int = BINS,
+    max_matches: int | None = None,
 ) -> DataFrame:
-    """Accuracy of twelve pairs of feature set and model on shared folds, to see what helps."""
+    """Accuracy of twelve pairs of feature set and model on shared folds, to see what helps.
+
+    `bins` and `max_matches` apply to the two forests.
+    """
     logs = MatchLogs(spark, data_dir)
     combined, measures = features.combined_feature_sets(logs, features.FEATURE_SETS, cutoff)
     examples, _ = evaluation.deal(combined, folds, seed)
     linear = [replace(LOGISTIC_MODELS[kind], measures=measures[of]) for of, kind in LOGISTIC_PAIRS]
-    pairs, predictions = list(LOGISTIC_PAIRS), [logistic.out_of_fold(examples, linear, folds)]
-
-    def add(pair: tuple[str, str], predicted: DataFrame) -> None:
-        numbered = predicted.withColumn("candidate", F.lit(len(pairs)))
-        predictions.append(numbered.select(predictions[0].columns))
-        pairs.append(pair)
 
-    for name in FOREST_SETS:
+    def by_forest(name: str) -> DataFrame:
         own = examples.with_measures(measures[name])
-        add((name, "random_forest"), forest.out_of_fold(own, [forest.Forest()], folds))
-    add(("features_draft", "knn"), neighbours.fold_votes(examples))
-    everything = reduce(DataFrame.unionByName, predictions)
-    scores = evaluation.candidate_scores(everything, pairs, "feature_set STRING, model STRING")
-    return scores.drop("candidate")
+        return forest.out_of_fold(own, [forest.Forest()], folds, bins=bins, max_matches=max_matches)
+
+    trials = {
+        LOGISTIC_PAIRS: partial(logistic.out_of_fold, examples, linear, folds),
+        **{((name, "random_forest"),): partial(by_forest, name) for name in FOREST_SETS},
+        (("features_draft", "knn"),): partial(neighbours.fold_votes, examples),
+    }
+
+    def scored(pairs: tuple) -> DataFrame:
+        columns = "feature_set STRING, model STRING"
+        return evaluation.candidate_scores(trials[pairs](), pairs, columns).drop("candidate")
+
+    return reduce(DataFrame.union, in_parallel(spark, scored, list(trials)))
 
 
 def accuracy_vs_time(

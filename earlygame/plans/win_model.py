@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from earlygame.game import CUTOFF, WEALTH_COLUMNS
 from earlygame.models import forest, logistic, ratings
+from earlygame.models.binning import BINS
 from earlygame.models.evaluation import prediction
 from earlygame.operators.drafts import HeroChart, best_free_heroes
 from earlygame.operators.features import FeatureSet, feature_set, wealth_over_time
@@ -97,15 +98,21 @@ def recommend_heroes(spark: SparkSession, data_dir: str, choices: int = 3) -> Da
 
 
 def forest_feature_importance(
-    spark: SparkSession, data_dir: str, cutoff: int = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: int = CUTOFF,
+    bins: int = BINS,
+    max_matches: int | None = None,
 ) -> DataFrame:
     """Picks and wealth features ranked by their share of the entropy that a forest removes.
 
     `times_even_share` is 1 for every feature if all of them contribute equally. Measures offer more
-    places to split than picks do, which favours them in this kind of ranking.
+    places to split than picks do, which favours them in this kind of ranking; `bins` sets how many.
+    The forest learns from all decided matches, or from a sample of at most `max_matches`.
     """
     wealth = _stored_features(spark, data_dir, "features_wealth", cutoff)
-    fitted = forest.fit(wealth.labelled(), [forest.Forest()], new_folder(spark, "forest"))
+    folder, options = new_folder(spark, "forest"), {"bins": bins, "max_matches": max_matches}
+    fitted = forest.fit(wealth.labelled(), [forest.Forest()], folder, **options)
     is_pick = F.col("feature_index") < len(wealth.pick_names)
     # This window sees one row per feature.
     ranking = Window.orderBy(F.desc("importance"), "feature_index")

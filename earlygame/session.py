@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from threading import Lock
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # The jobs run best with these settings, but give the same results in any session.
@@ -74,6 +74,16 @@ def _leave_block(spark: SparkSession, name: str, block: object) -> None:
         spark.conf.set(name, latest)
 
 
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object together with its classes, which each worker then loads only once."""
+
+    class WithCode:
+        def __reduce__(self):
+            return cloudpickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def in_parallel(spark: SparkSession, action: Callable, items: Sequence) -> list:
     """Run an action for many items at once, so that small jobs do not leave the cluster idle."""
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
