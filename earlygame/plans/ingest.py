@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from earlygame.functions.columns import one_row_each, record
 from earlygame.game import CUTOFF, WEIGHTED_ROLES
@@ -94,6 +94,27 @@ def load_csv_exports(
     return reduce(DataFrame.unionByName, in_parallel(spark, load, list(files)))
 
 
+def load_export_columns(
+    spark: SparkSession,
+    export: str,
+    output_dir: str | None = None,
+    table: str = "objectives",
+    columns: Sequence[str] = (),
+) -> DataFrame:
+    """Store some columns of one table's CSV export, by default all, with each record's position.
+
+    `export` is a file or a folder of files. However large a file is, and whatever its other columns
+    hold, many tasks read it together. `row_ord` counts the records from 0, without gaps.
+    """
+    known = {field.name: field for field in StructType.fromDDL(SCHEMAS[table])}
+    if unknown := [name for name in columns if name not in known]:
+        raise ValueError(f"{table} has no column {', '.join(unknown)}")
+    chosen = StructType([known[name] for name in columns or known if name != "row_ord"])
+    ddl = f"row_ord BIGINT, {chosen.toDDL()}"
+    rows = csv_files.read_csv(spark, export, ddl, EXPORT_SPELLINGS, "row_ord", start=0)
+    return store(rows, table_path(output_folder(spark, output_dir, "tables"), table))
+
+
 def _column_total(field: StructField) -> Column:
     """A checksum of a column. Integers are added as decimals, which cannot overflow."""
     if isinstance(field.dataType, DoubleType):

@@ -6,12 +6,13 @@ from collections.abc import Collection, Mapping
 from functools import reduce
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from earlygame.functions.columns import any_of
-from earlygame.sources.storage import checkpointed, replacing
+from earlygame.functions.columns import any_of, record
+from earlygame.sources.csv_records import CsvFile, field_text, file_key, read_records
+from earlygame.sources.storage import replacing
 
 _ORIGIN = ("_metadata.file_path", "_metadata.file_block_start")
 _DIALECT = {
@@ -47,69 +48,77 @@ def read_csv(
 ) -> DataFrame:
     """Read delivered files under a declared schema, matching columns by header name.
 
-    Spark binds CSV columns by position, so files are grouped by their header and each group is
-    read with its own layout. Undeclared columns are ignored, and a value that does not fit its type
-    fails the read. `aliases` maps other spellings to declared names. The declared column `numbered`
-    is not read but counts the rows from `start`, for files whose order is their only key.
+    Each file is read by its own header. Undeclared columns are ignored, and a value that does not
+    fit its type fails the read. `aliases` maps other spellings to declared names. The declared
+    column `numbered` is not read but counts the rows from `start`, in the order of the files' names
+    and lines, for files whose order is their only key.
+
+    Every file is divided among tasks. Spark's own reader can do that only if no field spans lines,
+    so it takes the files that hold nothing but declared numbers and `read_records` all others.
     """
     schema, aliases = StructType.fromDDL(ddl), aliases or {}
     declared = {f.name: f.dataType.simpleString() for f in schema if f.name != numbered}
-    first = next(iter(declared))
-    spellings = [first, *(alias for alias, name in aliases.items() if name == first)]
-    parts = []
-    for header, files in _files_by_header(spark, path, spellings).items():
-        names = [aliases.get(name, name) for name in header]
-        missing = [name for name in declared if name not in names]
-        if missing:
-            raise MissingColumnError(f"{files[0]} lacks the columns {', '.join(missing)}")
-        layout = ", ".join(f"_c{position} STRING" for position in range(len(names)))
-        has_text = "string" in declared.values() or len(names) > len(declared)
-        typed = (f"{_typed(f'_c{names.index(n)}', kind)} AS `{n}`" for n, kind in declared.items())
-        parts.append(_reader(spark, layout, has_text).csv(files).selectExpr(*typed, *_ORIGIN))
-    if not parts:
-        raise MissingColumnError(f"{path} holds no file with a header")
-    rows = reduce(DataFrame.unionByName, parts)
-    return (_with_row_numbers(rows, numbered, start) if numbered else rows).select(*schema.names)
+    files, layouts = _headed_files(spark, path, declared, aliases)
+    widths = [len(layout) for layout in layouts]
+    if not numbered and "string" not in declared.values() and max(widths) == len(declared):
+        return _read_numbers(spark, files, layouts, declared)
 
+    def parse(layout: Column, fields: Column) -> Column:
+        def text(name: str) -> Column:
+            return field_text(fields[F.lit([names.index(name) for names in layouts])[layout]])
 
-def _with_row_numbers(rows: DataFrame, name: str, start: int) -> DataFrame:
-    """Number rows in the order of file names and lines, without moving them.
+        return record(**{name: _typed(text(name), kind) for name, kind in declared.items()})
 
-    A task reads each block of a file in order, so only the blocks have to be lined up.
-    """
-    block = ["file_path", "file_block_start"]
-    rows = checkpointed(rows.withColumn("serial", F.monotonically_increasing_id()))
-    last_number = F.sum("lines").over(Window.orderBy(*block)) + start - 1
-    shifts = (
-        rows.groupBy(*block)
-        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .select(*block, (last_number - F.col("last_serial")).alias("shift"))
-    )
-    return rows.join(shifts, block).withColumn(name, F.col("serial") + F.col("shift"))
+    columns = {name: F.col("values")[name] for name in declared}
+    if numbered:
+        columns[numbered] = (F.col("number") + start).cast(schema[numbered].dataType)
+    records = read_records(spark, files, widths, parse)
+    return records.select(*(columns[name].alias(name) for name in schema.names))
 
 
-def _files_by_header(
-    spark: SparkSession, path: str, names: Collection[str]
-) -> dict[tuple[str, ...], list[str]]:
-    """The files under a path, grouped by their header: the first line with one of the names."""
+def _read_numbers(
+    spark: SparkSession, files: list[CsvFile], layouts: list[tuple], declared: Mapping[str, str]
+) -> DataFrame:
+    """Spark binds columns by position, so each layout's files are read on their own."""
+    parts = []
+    for number, names in enumerate(layouts):
+        texts = StructType([StructField(name, StringType()) for name in names])
+        paths = [file.path for file in files if file.layout == number]
+        typed = (_typed(F.col(f"`{name}`"), kind).alias(name) for name, kind in declared.items())
+        parts.append(_reader(spark, texts, has_text=False).csv(paths).select(*typed))
+    return reduce(DataFrame.union, parts)
+
+
+def _headed_files(
+    spark: SparkSession, path: str, declared: Collection[str], aliases: Mapping[str, str]
+) -> tuple[list[CsvFile], list[tuple[str, ...]]]:
+    """The files under a path in the order of their names, and the distinct headers among them."""
+    first = next(iter(declared))
+    spellings = [first, *(alias for alias, name in aliases.items() if name == first)]
     lines = spark.read.text(path)
+    serial = F.monotonically_increasing_id().alias("serial")
     headers = (
         lines.where(F.col("_metadata.file_block_start") == 0)
-        .where(any_of(F.col("value").contains(name) for name in names))
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("serial"))
-        .groupBy("file_path")
+        .where(any_of(F.col("value").contains(name) for name in spellings))
+        .select("_metadata.file_path", file_key().alias("key"), "value", serial)
+        .groupBy("file_path", "key")
         .agg(F.min_by("value", "serial"))
     )
     # One row per file, which is no more than the listing that Spark holds for any read.
-    header_of = {urlsplit(file).path: line for file, line in headers.collect()}
-    groups: dict[tuple[str, ...], list[str]] = {}
+    found = {urlsplit(file).path: (key, line) for file, key, line in headers.collect()}
+    files, layouts = [], {}
     for file in sorted(lines.inputFiles()):
-        (header,) = csv.reader([header_of.get(urlsplit(file).path, "")])
-        groups.setdefault(tuple(header), []).append(unquote(file))
-    return groups
+        key, line = found.get(urlsplit(file).path, (None, ""))
+        names = tuple(aliases.get(name, name) for name in next(csv.reader([line])))
+        if missing := [name for name in declared if name not in names]:
+            raise MissingColumnError(f"{unquote(file)} lacks the columns {', '.join(missing)}")
+        files.append(CsvFile(unquote(file), key, layouts.setdefault(names, len(layouts))))
+    if not files:
+        raise MissingColumnError(f"{path} holds no file with a header")
+    return files, list(layouts)
 
 
-def _reader(spark: SparkSession, schema: StructType | str, has_text: bool) -> DataFrameReader:
+def _reader(spark: SparkSession, schema: StructType, has_text: bool) -> DataFrameReader:
     """Text may hold line breaks, so only files without any stay splittable."""
     # Spark reads quoted empty text as null unless the null marker is a text that never occurs.
     return spark.read.schema(schema).options(
@@ -117,12 +126,11 @@ def _reader(spark: SparkSession, schema: StructType | str, has_text: bool) -> Da
     )
 
 
-def _typed(text: str, kind: str) -> str:
-    """SQL that converts a text column to a type, and fails on a value that does not fit."""
+def _typed(text: Column, kind: str) -> Column:
+    """Text converted to a type; a value that does not fit fails the read."""
     if kind == "string":
         return text
     # Data frame tools write an integer column that has gaps as 3.0, 4.0 and so on.
-    whole = f"try_cast(regexp_replace({text}, '[.]0$', '') AS {kind})"
-    misfit = f"raise_error('not of type {kind}: ' || {text})"
-    second_try = f"if({text} != '', coalesce({whole}, {misfit}), NULL)"
-    return f"coalesce(try_cast({text} AS {kind}), {second_try})"
+    whole = F.regexp_replace(text, "[.]0$", "").try_cast(kind)
+    misfit = F.raise_error(F.concat(F.lit(f"not of type {kind}: "), text))
+    return F.coalesce(text.try_cast(kind), F.when(text != "", F.coalesce(whole, misfit)))
