@@ -51,6 +51,40 @@ def long_role_weights(role_weights: DataFrame) -> DataFrame:
     )
 
 
+def farm_order_weights(players: DataFrame, heroes: DataFrame, peaks: DataFrame) -> DataFrame:
+    """Per charted hero, its `seats` and its mean share of each role by its rank in last hits.
+
+    A side gives its farm to the carry first and to the hard support last, so its seats take the
+    roles in the order of their peak last hits. Tied seats share the roles that they span. A side
+    counts only if all five peaks are known. A hero without a seat has null weights.
+    """
+
+    def peaks_of(slots: tuple[int, ...]) -> Column:
+        return F.array(*(sample_column("lh", slot) for slot in slots))
+
+    side = F.when(F.col("radiant_player"), peaks_of(RADIANT_SLOTS)).otherwise(peaks_of(DIRE_SLOTS))
+    teammates = [F.col("side")[place] for place in range(len(RADIANT_SLOTS))]
+    own = F.col("side")[F.col("player_slot") % DIRE_SLOTS[0]]
+    places = (
+        seats(players.where(F.col("player_slot").isin(*SLOTS)))
+        .join(peaks, "match_id")
+        .withColumn("side", side)
+        .select(
+            "hero_id",
+            total((other > own).cast("int") for other in teammates).alias("ahead"),
+            total((other == own).cast("int") for other in teammates).alias("tied"),
+        )
+    )
+    ahead, tied = F.col("ahead"), F.col("tied")
+    # Counted in sixtieths, a share among up to five seats is whole, and so sums are exact.
+    weights = (
+        (F.avg(flag((ahead <= rank) & (rank < ahead + tied)) * 60 / tied) / 60).alias(role.lower())
+        for rank, role in enumerate(WEIGHTED_ROLES)
+    )
+    found = places.groupBy("hero_id").agg(F.count(tied).alias("seats"), *weights)
+    return heroes.select("hero_id").join(found, "hero_id", "left").fillna(0, "seats")
+
+
 def main_roles(role_weights: DataFrame) -> DataFrame:
     """Each hero with the role of its greatest weight."""
     return role_weights.select("hero_id", _main_role().alias("role"))

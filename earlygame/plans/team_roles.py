@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlygame.functions.columns import one_row_each, pairwise_products, record
-from earlygame.game import CUTOFF, GOLD_COLUMNS
+from earlygame.game import CUTOFF, GOLD_COLUMNS, WEIGHTED_ROLES, metric_columns
 from earlygame.operators import roles, samples
 from earlygame.sources.logs import MatchLogs
+from earlygame.sources.storage import checkpointed, output_folder, store
 
 
 def load_role_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +15,26 @@ def load_role_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return roles.long_role_weights(MatchLogs(spark, data_dir).role_weights)
 
 
+def derive_role_weights(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: int = CUTOFF
+) -> DataFrame:
+    """Each hero's role weights by its place in its side's early farm, beside the hand-made ones.
+
+    They are stored as `derived_role_weights`, a table that can take the hand-made one's place.
+    """
+    logs, folder = MatchLogs(spark, data_dir), output_folder(spark, output_dir, "role-weights")
+    peaks = samples.peak_wealth(logs.player_time, cutoff, metric_columns("lh"))
+    derived = checkpointed(roles.farm_order_weights(logs.players, logs.heroes, peaks))
+    store(derived.drop("seats"), f"{folder}/derived_role_weights")
+    per_role = (record(role=F.lit(role), weight=F.col(role.lower())) for role in WEIGHTED_ROLES)
+    by_hand = roles.long_role_weights(logs.role_weights).withColumnRenamed("weight", "hand_weight")
+    return (
+        derived.select("hero_id", "seats", one_row_each(per_role))
+        .join(by_hand, ["hero_id", "role"], "left")
+        .select("hero_id", "role", "seats", "weight", "hand_weight")
+    )
+
+
 def player_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every seat with the main role of the hero in it."""
     logs = MatchLogs(spark, data_dir)

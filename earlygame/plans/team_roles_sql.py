@@ -1,7 +1,7 @@
 """The jobs on hand-weighted roles in plain DuckDB SQL."""
 
 from earlygame.game import SIDES, WEIGHTED_ROLES
-from earlygame.plans.economy_sql import LONG_PLAYER_GOLD
+from earlygame.plans.economy_sql import LONG_PLAYER_GOLD, SEAT_ROWS
 
 WEIGHT_CELLS = "\nUNION ALL\n".join(
     f"SELECT hero_id, '{role}' AS role, {position} AS role_ord,"
@@ -23,6 +23,26 @@ SELECT DISTINCT match_id, player_slot, hero_id,
 FROM players
 """
 
+DERIVE_ROLE_WEIGHTS = f"""
+WITH ranked AS (
+    SELECT match_id, player_slot, rank() OVER falling - 1 AS first, count(*) OVER falling AS beyond
+    FROM (SELECT match_id, player_slot, max(lh) AS lh FROM ({SEAT_ROWS})
+          WHERE times <= 600 GROUP BY ALL)
+    WINDOW falling AS (PARTITION BY match_id, player_slot < 50 ORDER BY lh DESC)
+    QUALIFY count(lh) OVER (PARTITION BY match_id, player_slot < 50) = 5
+),
+hero_roles AS (
+    SELECT hero_id, unnest({list(WEIGHTED_ROLES)}) AS role, unnest(range(5)) AS place FROM heroes
+)
+SELECT hero_id, role, count(first) AS seats,
+       avg((place >= first AND place < beyond)::INT / (beyond - first)) AS weight,
+       any_value(by_hand.weight) AS hand_weight
+FROM hero_roles
+LEFT JOIN (FROM ({SEATS}) JOIN ranked USING (match_id, player_slot)) USING (hero_id)
+LEFT JOIN ({LOAD_ROLE_WEIGHTS}) AS by_hand USING (hero_id, role)
+GROUP BY hero_id, role
+"""
+
 PLAYER_ROLES = f"""
 SELECT match_id, player_slot, hero_id, side = 'radiant' AS radiant_player, role
 FROM ({SEATS}) LEFT JOIN (FROM ({LOAD_ROLE_WEIGHTS}) WHERE is_major) USING (hero_id)
