@@ -20,6 +20,7 @@ from earlygame.plans import (
     studies,
     team_roles,
     tuning,
+    wagers,
     web_roles,
     win_model,
 )
@@ -38,6 +39,7 @@ JOB_MODULES = (
     studies,
     tuning,
     win_model,
+    wagers,
     live,
 )
 
