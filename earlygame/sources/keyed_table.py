@@ -3,9 +3,10 @@
 Each upsert writes only the changed rows, as a numbered folder. A folder counts once Spark has
 marked it complete, so a stop leaves either the old or the new table. Readers take each key's row
 from the highest number. Now and then a full snapshot is written to keep reads short; folders older
-than the newest snapshot are no longer read and can be left to the storage's retention rules.
+than the last two snapshots are no longer read and can be left to the storage's retention rules.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -34,13 +35,16 @@ class KeyedTable:
         """Number of the last completed upsert; -1 before the first."""
         return max(map(_version_of, self._parts()), default=-1)
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with some row of `keys` in its key columns."""
+    def read(self, keys: DataFrame | None = None, as_of: float = math.inf) -> DataFrame:
+        """The current rows, or only those that agree with some row of `keys` in its key columns.
+
+        `as_of` leaves out the upserts after that version.
+        """
         parts = [
             self.spark.read.schema(self.schema)
             .parquet(f"{self.folder}/{part}")
             .withColumn("_version", F.lit(_version_of(part)))
-            for part in self._parts()
+            for part in self._parts(as_of)
         ]
         if not parts:
             return self.spark.createDataFrame([], self.schema).limit(0)
@@ -70,9 +74,10 @@ class KeyedTable:
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         store(rows, f"{self.folder}/{version:012d}-{kind}")
 
-    def _parts(self) -> list[str]:
+    def _parts(self, as_of: float = math.inf) -> list[str]:
         """The newest snapshot and the changes after it, oldest first."""
-        parts = finished_tables(self.spark, self.folder)
+        finished = finished_tables(self.spark, self.folder)
+        parts = [part for part in finished if _version_of(part) <= as_of]
         snapshots = [position for position, part in enumerate(parts) if part.endswith(_SNAPSHOT)]
         return parts[max(snapshots, default=0) :]
 

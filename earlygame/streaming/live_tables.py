@@ -6,15 +6,14 @@ unfinished batch after a restart, and the table takes each batch id once, so no
 counted twice.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from earlygame.functions.columns import flag
 from earlygame.functions.dates import is_plausible_time, utc_date
 from earlygame.game import CUTOFF, WEALTH_COLUMNS
 from earlygame.models.evaluation import prediction
@@ -44,13 +43,12 @@ class LiveTable:
 
     updates: DataFrame
     table: KeyedTable
-    output_mode: str = "update"
     changes: Callable[[DataFrame], DataFrame] | None = None
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the query, with any trigger that `DataStreamWriter.trigger` takes."""
         writer = (
-            self.updates.writeStream.outputMode(self.output_mode)
+            self.updates.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.table.folder}/_progress")
             .foreachBatch(self._publish)
         )
@@ -100,54 +98,41 @@ def hero_records(
     """Picks and wins per hero. A pick counts once, as soon as it and its result have both come.
 
     The two streams are stacked, and a single state row per match holds its picks and its winner.
+    A second table remembers how each match was last counted, so a change adds only the difference.
     """
+    spark = players.sparkSession
     schema = "hero_id BIGINT, picks BIGINT, wins BIGINT, win_rate DOUBLE"
-    table = KeyedTable(players.sparkSession, folder, schema, ["hero_id"])
-    picks = charted_picks(players, heroes).selectExpr(
-        "match_id", "false AS is_result", "radiant_player AS radiant", "hero_id"
-    )
-    news = picks.union(decided(match_results).selectExpr("match_id", "true", "radiant_win", "0L"))
-    counted = (
-        news.mapInPandas(lambda chunks: (chunk.drop_duplicates() for chunk in chunks), news.schema)
+    table = KeyedTable(spark, folder, schema, ["hero_id"])
+    pick = F.struct("radiant_player", "hero_id").alias("pick")
+    progress = (
+        charted_picks(players, heroes)
+        .select("match_id", pick)
+        .unionByName(decided(match_results).select("match_id", "radiant_win"), True)
         .groupBy("match_id")
-        .applyInPandasWithState(
-            _newly_counted,
-            "hero_id BIGINT, picks INT, wins INT",
-            "dire ARRAY<BIGINT>, radiant ARRAY<BIGINT>, radiant_win BOOLEAN",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
+        .agg(F.collect_set("pick").alias("draft"), F.max("radiant_win").alias("radiant_win"))
     )
+    counted = KeyedTable(spark, f"{folder}/counted", progress.schema, ["match_id"])
+    batches = IterationStore(spark, "changed-matches")
+
+    def tallies(matches: DataFrame, sign: int) -> DataFrame:
+        wins = sign * flag(F.col("radiant_player") == F.col("radiant_win"))
+        return matches.select("radiant_win", F.inline("draft")).select("hero_id", F.lit(sign), wins)
 
     def new_totals(batch: DataFrame) -> DataFrame:
+        changed, version = batches.save(decided(batch)), table.version()
+        before = counted.read(changed.select("match_id"), as_of=version)
+        counted.upsert(changed, version + 1)
         return (
-            batch.unionByName(table.read().drop("win_rate"))
+            table.read()
+            .drop("win_rate")
+            .union(tallies(changed, 1))
+            .union(tallies(before, -1))
             .groupBy("hero_id")
             .agg(F.sum("picks").alias("picks"), F.sum("wins").alias("wins"))
             .withColumn("win_rate", F.col("wins") / F.col("picks"))
         )
 
-    return LiveTable(counted, table, "append", new_totals)
-
-
-def _newly_counted(
-    _match: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Take a match's new picks and result into its state, and emit the picks that now count."""
-    *known, winner = state.get if state.exists else ([], [], None)
-    counted = [set() if winner is None else set(heroes) for heroes in known]
-    picked = [set(heroes) for heroes in known]
-    for chunk in chunks:
-        for is_result, radiant, hero in zip(chunk.is_result, chunk.radiant, chunk.hero_id):
-            if not is_result:
-                picked[radiant].add(hero)
-            elif winner is None:
-                winner = radiant
-    state.update((*map(sorted, picked), winner))
-    added = (now - before for now, before in zip(picked, counted))
-    new = [(hero, 1, int(side == winner)) for side, heroes in enumerate(added) for hero in heroes]
-    if new and winner is not None:
-        yield pd.DataFrame(new, columns=["hero_id", "picks", "wins"])
+    return LiveTable(progress, table, changes=new_totals)
 
 
 def win_probabilities(
