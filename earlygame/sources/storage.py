@@ -8,7 +8,8 @@ import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
@@ -38,6 +39,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/earlygame/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A `new_folder` for the length of a `with` block, removed with its tables at the end."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        files, location = _locate(spark, folder)
+        files.delete(location, True)
+
+
 def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
     """The folder that the caller chose for a job's tables, or else a new one, which is logged."""
     folder = chosen or new_folder(spark, purpose)
