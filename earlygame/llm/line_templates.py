@@ -2,8 +2,8 @@
 
 Lines are parsed like log messages, by a tree of fixed depth (He et al., "Drain", 2017): the token
 count and the leading tokens lead to a leaf, and the lines of a leaf are generalised to templates.
-A streaming parser does that in order of arrival. Here each line keeps the fields that most other
-lines of its leaf agree with, which takes only counts and gives the same templates in any order.
+A streaming parser does that in order of arrival. Here a line shares its template with every line of
+its leaf that agrees with it in enough places, which gives the same result in any order.
 """
 
 from collections.abc import Callable
@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 
 from earlygame.llm.arrays import let
 from earlygame.llm.corpus import text_digest, whole_text, words_of
-from earlygame.llm.shuffles import CarriedColumns, staged
+from earlygame.llm.line_forms import Stage, recurring_forms
+from earlygame.llm.shuffles import CarriedColumns, staged, workspace
 from earlygame.operators.joins import HotKeys, salted_join
 
 WILDCARD = "<*>"
 # Two texts do not share a line of more tokens than this by chance.
 LONG_LINE = 50
+# Two texts that are each 0.8 like one original share at least this much of their shingles.
+KINSHIP = 0.6
+SHINGLE_WORDS = 5
+SKETCH_SIZE = 128
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
 
@@ -48,16 +53,16 @@ class TemplateTree:
         return F.xxhash64(F.size(tokens), F.slice(tokens, 1, self.depth))
 
     def fields(self, tokens: Column) -> Column:
-        """The tokens that may vary within a leaf."""
-        return F.slice(tokens, self.depth + 1, F.size(tokens))
+        """A hash of each token that may vary within a leaf."""
+        return F.transform(F.slice(tokens, self.depth + 1, F.size(tokens)), lambda t: F.hash(t))
 
-    def constants_needed(self, n_fields: Column) -> Column:
-        """How many of a line's fields have to stay constant."""
-        needed = F.ceil((n_fields + self.depth) * self.similarity - 1e-9) - self.depth
-        return F.greatest(needed, F.lit(1)).cast("int")
+    def slack(self, tokens: Column) -> Column:
+        """How many of a line's fields may be variable; never all of them."""
+        constant = F.ceil(F.size(tokens) * self.similarity - 1e-9).cast("int")
+        return F.size(tokens) - F.greatest(constant, F.lit(self.depth + 1))
 
     def render(self, line: Column, variables: Column) -> Column:
-        """A line's template as text, given the places of its variable fields or null for none."""
+        """A line's template as text, given the places of its variable fields."""
 
         def placed(places: Column, word: Callable[[Column], Column]) -> Column:
             return F.transform(places, lambda at: F.struct(at.alias("at"), word(at).alias("word")))
@@ -69,7 +74,7 @@ class TemplateTree:
             return F.sort_array(F.concat(placed(kept, lambda at: tokens[at]), wildcards))["word"]
 
         tokens = self.tokens(line)
-        shown = F.when(F.isnull(variables), tokens).otherwise(let(tokens, with_wildcards))
+        shown = F.when(F.size(variables) == 0, tokens).otherwise(let(tokens, with_wildcards))
         return F.array_join(shown, " ")
 
 
@@ -82,135 +87,85 @@ def drop_template_lines(
 
     Adds `n_lines`, counted before the removal, and `dropped_templates`, one per removed line.
     With `keep_one`, the text with the lowest hash keeps a template, so that its wording stays in
-    the corpus and a family of near copies retains one whole member.
+    the corpus. Its near copies keep it too, so that they stay near copies for a later step to find.
 
     Every row stays, even if all its lines go. Copies of a text and repeated rows count once and are
     treated alike; repeats within one text do not make a template recur. Blank lines stay, a null
-    text stays null, and ids, which may be null, only spread the work. Texts are shuffled at most
-    twice: to fetch the lines that have to be compared, and to be rewritten.
+    text stays null, and ids, which may be null, only spread the work. Every token of a line is
+    compared, however long the line or its text is, in time near linear in that length. Lines travel
+    as hashes; the texts are shuffled once, to be rewritten.
     """
     carried = CarriedColumns(docs, "doc_id", "text")
     rows = carried.rows.withColumn("digest", text_digest())
-    lines = staged(_parsed_lines(rows, tree, min_texts))
-    hot_texts = HotKeys.find(lines.where("number = 0"), "digest")
-    worded = lines.where("form IS NOT NULL")
-    holders = hot_texts.join(rows, staged(_lines_to_compare(worded)), by="doc_id")
-    templates = staged(_generalised(staged(_form_fields(holders, tree)), tree))
-    doomed = staged(_doomed_lines(staged(_template_uses(worded, templates)), keep_one))
-    marked = hot_texts.join(rows, doomed, by="doc_id", how="left")
+    with workspace(docs.sparkSession, "line-templates") as stage:
+        lines = stage(_parsed_lines(rows, tree, min_texts))
+        hot_texts = HotKeys.find(lines.where("number = 0"), "digest")
+        worded = lines.where("form IS NOT NULL")
+        doomed = (
+            salted_join(worded, recurring_forms(worded, min_texts, stage), "form", by="line")
+            .select("digest", "number", "owner", "variables")
+            .distinct()
+        )
+        if keep_one:
+            doomed = _unrelated_to_owner(stage(doomed), rows, stage)
+        listed = F.sort_array(F.collect_list(F.struct("number", "variables")))
+        per_text = staged(doomed.groupBy("digest").agg(listed.alias("doomed")))
+    marked = hot_texts.join(rows, per_text, by="doc_id", how="left")
     return carried.restore(_rewritten(marked, tree), "n_lines", "dropped_templates")
 
 
 def _parsed_lines(rows: DataFrame, tree: TemplateTree, min_texts: int) -> DataFrame:
-    """Each line's leaf, and the `quorum` of different texts from which its template recurs.
-
-    Lines with equal tokens share a `form`; blank ones have none.
-    """
+    """Each line as `recurring_forms` takes it; a blank one has no form."""
     tokens = F.col("tokens")
     quorum = F.when(F.size(tokens) > LONG_LINE, min(min_texts, 2)).otherwise(min_texts)
     lines = F.posexplode(F.split(whole_text(), "\n")).alias("number", "line")
     return (
-        rows.select("doc_id", "digest", lines)
+        rows.select("digest", lines)
         .withColumn("tokens", tree.tokens(F.col("line")))
         .select(
-            "doc_id",
+            F.monotonically_increasing_id().alias("line"),
             "digest",
+            F.xxhash64("digest").alias("holder"),
             "number",
             F.when(F.size(tokens) > 0, F.xxhash64(tokens)).alias("form"),
             tree.leaf(tokens).alias("leaf"),
+            tree.fields(tokens).alias("fields"),
+            tree.slack(tokens).alias("slack"),
             quorum.alias("quorum"),
         )
     )
 
 
-def _lines_to_compare(lines: DataFrame) -> DataFrame:
-    """One line for each form in a leaf where different forms could recur, listed per text."""
-    varied_leaves = (
-        lines.groupBy("leaf")
-        .agg(((F.count("*") >= F.min("quorum")) & (F.min("form") != F.max("form"))).alias("varied"))
-        .where("varied")
-        .select("leaf")
-    )
-    return (
-        salted_join(lines, varied_leaves, "leaf", by="doc_id")
-        .groupBy("form")
-        .agg(F.min(F.struct("digest", "number")).alias("first"))
-        .select("first.*")
-        .groupBy("digest")
-        .agg(F.collect_list("number").alias("numbers"))
-    )
+def _unrelated_to_owner(doomed: DataFrame, rows: DataFrame, stage: Stage) -> DataFrame:
+    """The doomed lines of the texts that are neither their template's owner nor a near copy of it.
 
+    A text's sketch is its lowest shingle hashes. Of the lowest in two sketches together, the share
+    that both have estimates the texts' Jaccard similarity (Broder, 1997).
+    """
+    words = F.col("words")
 
-def _form_fields(holders: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The leaf, form and fields of the lines that each text lists in `numbers`."""
+    def shingle(start: Column) -> Column:
+        return F.hash(F.slice(words, start, SHINGLE_WORDS))
 
-    def listed(lines: Column) -> Column:
-        return F.transform("numbers", lambda number: lines[number])
+    def lowest(hashes: Column) -> Column:
+        return F.slice(F.sort_array(hashes), 1, SKETCH_SIZE)
 
-    tokens = F.col("tokens")
-    return (
-        holders.select(F.explode(let(F.split(whole_text(), "\n"), listed)).alias("line"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1)))
+    sketches = stage(
+        rows.withColumn("words", F.transform(words_of(F.lower(whole_text())), lambda w: F.hash(w)))
+        .select(F.xxhash64("digest"), lowest(F.array_distinct(F.transform(starts, shingle))))
+        .toDF("holder", "sketch")
         .distinct()
-        .select(tree.tokens(F.col("line")).alias("tokens"))
-        .select(
-            tree.leaf(tokens).alias("leaf"),
-            F.xxhash64(tokens).alias("form"),
-            tree.fields(tokens).alias("fields"),
-        )
     )
-
-
-def _template_uses(lines: DataFrame, templates: DataFrame) -> DataFrame:
-    """The template of each line of each distinct text. A line like no other is its own template."""
-    return (
-        salted_join(lines, templates, "form", by="doc_id", how="left")
-        .withColumn("template", F.coalesce("template", "form"))
-        .select("digest", "number", "quorum", "template", "variables")
-        .distinct()
-    )
-
-
-def _generalised(forms: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Templates for the forms that share enough fields with other forms of their leaf.
-
-    The support of a field is the number of forms in the leaf that have its value at its place.
-    The best supported fields stay constant, as many as the similarity asks for and all that tie.
-    """
-    cells = (
-        forms.withColumn("n_fields", F.size("fields"))
-        .select("leaf", "form", "n_fields", F.posexplode("fields").alias("place", "value"))
-        .select("form", "n_fields", "place", F.xxhash64("leaf", "place", "value").alias("cell"))
-    )
-    support = cells.groupBy("cell").agg(F.count("*").alias("support")).where("support > 1")
-    ranked = F.sort_array(F.collect_list(F.struct("support", "place", "cell")), asc=False)
-    return (
-        salted_join(cells, support, "cell", by="form")
-        .groupBy("form", "n_fields")
-        .agg(ranked.alias("shared"))
-        .withColumn("needed", tree.constants_needed(F.col("n_fields")))
-        .where("size(shared) >= needed")
-        .withColumn("kept", F.expr("filter(shared, f -> f.support >= shared[needed - 1].support)"))
-        .selectExpr(
-            "form",
-            "xxhash64(kept.cell) AS template",
-            "array_except(sequence(0, n_fields - 1), kept.place) AS variables",
-        )
-    )
-
-
-def _doomed_lines(uses: DataFrame, keep_one: bool) -> DataFrame:
-    """Per text, its lines that use a recurring template."""
-    recurring = (
-        uses.groupBy("template", "quorum")
-        .agg(F.count_distinct("digest").alias("texts"), F.min(F.xxhash64("digest")).alias("owner"))
-        .where("texts >= quorum")
-        .select("template", "owner")
+    claims = doomed.withColumn("holder", F.xxhash64("digest")).where("holder != owner")
+    pairs = stage(claims.select("holder", "owner").distinct())
+    sample, shared = lowest(F.array_union("sketch", "its")), F.array_intersect("sketch", "its")
+    unrelated = (
+        salted_join(pairs, sketches.toDF("owner", "its"), "owner", by="holder")
+        .join(sketches, "holder")
+        .where(F.size(F.array_intersect(sample, shared)) < KINSHIP * F.size(sample))
     )
-    doomed = salted_join(uses, recurring, "template", by="digest")
-    if keep_one:
-        doomed = doomed.where(F.xxhash64("digest") != F.col("owner"))
-    listed = F.sort_array(F.collect_list(F.struct("number", "variables")))
-    return doomed.groupBy("digest").agg(listed.alias("doomed"))
+    return claims.join(unrelated, ["holder", "owner"], "left_semi")
 
 
 def _rewritten(marked: DataFrame, tree: TemplateTree) -> DataFrame:

@@ -1,19 +1,32 @@
 """Helpers for operators that work in several steps."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlygame.session import settings_applied
-from earlygame.sources.storage import scratch_table
+from earlygame.sources.storage import scratch_table, store, working_folder
+
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def staged(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder, and free the shuffle files that were needed to make them."""
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with settings_applied(rows.sparkSession, cleanup):
+    with settings_applied(rows.sparkSession, _FREE_SHUFFLES):
         return scratch_table(rows)
 
 
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `staged`, whose tables are removed when the `with` block ends."""
+    numbers = count()
+    with working_folder(spark, purpose) as folder, settings_applied(spark, _FREE_SHUFFLES):
+        yield lambda rows: store(rows, f"{folder}/{next(numbers)}")
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """Among how many tasks the session divides a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,4 +1,4 @@
-"""Template lines against a plain parser that holds everything in dictionaries."""
+"""Template lines against a plain parser that compares every two lines of a leaf."""
 
 import random
 import re
@@ -16,24 +16,17 @@ def plain_cleaned(texts: set[str]) -> dict[str, str]:
         masked = ["<*>" if re.search("[0-9]", word) else word for word in words]
         return tuple(masked if any(map(str.isalpha, "".join(masked))) else words)
 
-    def cells(form):
-        leaf = len(form), form[:2]
-        return [(leaf, at, form[at]) for at in range(2, len(form))]
-
-    def template(form):
-        own = cells(form)
-        needed = max(-(-7 * (len(own) + 2) // 10) - 2, 1)
-        level = sorted((support[cell] for cell in own), reverse=True)[needed - 1] if own else 0
-        return tuple(cell for cell in own if support[cell] >= level) or form
-
-    forms = {tokens(line) for text in texts for line in text.split("\n")}
-    support, users = Counter(cell for form in forms for cell in cells(form)), defaultdict(set)
+    leaves = defaultdict(lambda: defaultdict(set))
     for text in texts:
         for form in filter(None, map(tokens, text.split("\n"))):
-            users[template(form)].add(text)
+            leaves[len(form), form[:2]][form].add(text)
 
     def stays(line):
-        return len(users[template(tokens(line))]) < (2 if len(tokens(line)) > 50 else 3)
+        form, users = tokens(line), set()
+        for other, holders in leaves[len(form), form[:2]].items():
+            if 10 * sum(own == its for own, its in zip(form, other)) >= 7 * len(form):
+                users |= holders
+        return len(users) < (2 if len(form) > 50 else 3)
 
     return {text: "\n".join(filter(stays, text.split("\n"))) for text in texts}
 
@@ -74,6 +67,23 @@ def test_names_and_numbers_are_generalised_but_copies_do_not_recur(spark):
     assert [row.n_lines for row in found] == [4] * 3 + [3] * 5
 
 
+def test_unrelated_lines_in_a_leaf_do_not_hide_its_template(spark):
+    signed = [f"Written by {name} on the forum about cats and dogs" for name in ("Ann", "Bo", "Cy")]
+    others = [f"Written by Ann {corpus.prose(7, number)}" for number in range(5)]
+    found = cleaned(spark, signed + others)
+    assert [row.text for row in found] == [""] * 3 + others
+    assert found[0].dropped_templates == ["Written by <*> on the forum about cats and dogs"]
+
+
+@pytest.mark.parametrize(("fields", "words"), [(8, "abcdef"), (14, "abc")])
+def test_a_crowded_leaf_of_lines_that_are_barely_alike(spark, fields, words):
+    rng = random.Random(fields)
+    texts = ["same start " + " ".join(rng.choices(words, k=fields)) for _ in range(400)]
+    expected = plain_cleaned(set(texts))
+    assert [row.text for row in cleaned(spark, texts)] == [expected[text] for text in texts]
+    assert 80 < sum(map(bool, expected.values())) < 320
+
+
 def varied(length: int, places, word: str) -> str:
     stock = corpus.prose(length, "stock").split()
     return " ".join(word if at in places else own for at, own in enumerate(stock))

@@ -14,7 +14,15 @@ from tests.llm.test_toxicity import text_with
 
 TOXIC = set(range(0, 300, 5))
 FAMILY = range(1000, 1006)
-STORY = [corpus.prose(80, f"chapter {number}") for number in range(3)]
+PAIR = range(2000, 2002)
+
+
+def near_copy(story: str, number: int) -> str:
+    """Six lines, of which two have a word replaced and one has a word added."""
+    lines = [corpus.prose(40 + 10 * line, f"{story} {line}").split() for line in range(6)]
+    lines[number % 6][9] = lines[(number + 2) % 6][20] = corpus.prose(1, number)
+    lines[(number + 3) % 6].insert(30, "ok")
+    return "\n".join(map(" ".join, lines))
 
 
 def write_corpus(spark, folder, rows, marks) -> str:
@@ -27,7 +35,8 @@ def write_corpus(spark, folder, rows, marks) -> str:
 def results(spark, tmp_path_factory) -> dict[str, list]:
     texts = [f"{text_with(4 * (n in TOXIC), n)}\nPage {n} of our site" for n in range(300)]
     rows = corpus.rows_of(texts[:270]) + corpus.rows_of(texts[270:], source="rare", first_id=270)
-    rows += [(number, " ".join(STORY) + " ok" * (number % 3), "en", "web", 0) for number in FAMILY]
+    for story, numbers in (("family", FAMILY), ("pair", PAIR)):
+        rows += corpus.rows_of([near_copy(story, n) for n in numbers], first_id=numbers[0])
     marks = [(number, 1, int(number in TOXIC)) for number in range(250)]
     folder = write_corpus(spark, tmp_path_factory.mktemp("corpus"), [], marks)
     docs = corpus.documents(spark, rows + corpus.odd_rows())
@@ -50,8 +59,8 @@ def test_boilerplate_goes_from_all_documents_but_one(results):
 
 
 def test_one_whole_member_of_a_family_stays(results):
-    family = [(row.doc_id, row.text) for row in results["near_dedup"] if row.doc_id in FAMILY]
-    assert family == [(1000, " ".join(STORY) + " ok")]
+    kept = sorted(row[:2] for row in results["near_dedup"] if row.doc_id in (*FAMILY, *PAIR))
+    assert kept == [(1000, near_copy("family", 1000)), (2000, near_copy("pair", 2000))]
     assert {row.doc_id for row in results["near_dedup"]} >= set(range(300)) - TOXIC
 
 
