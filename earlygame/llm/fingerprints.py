@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from earlygame.functions.columns import record
 from earlygame.llm.arrays import let
 from earlygame.llm.corpus import whole_text, words_of
-from earlygame.llm.shuffles import CarriedColumns
+from earlygame.llm.shuffles import CarriedColumns, staged
+from earlygame.operators.joins import lookup
 
-# The least draw of a text, times its total weight, is a standard exponential variable. It exceeds
-# this value once in ten million samples, so draws known to lie beyond it are not worked out.
-DRAW_HORIZON = 16
+# The least draw of a text, times its total weight, is a standard exponential variable. Draws known
+# to lie beyond this value are at first not worked out. A text whose least draw may lie there, one
+# in 400 million, is sampled again without that shortcut.
+DRAW_HORIZON = 24
 _QUARTERS = (0, 16, 32, 48)
 
 
@@ -33,12 +35,14 @@ def fingerprint_texts(
     """
     carried = CarriedColumns(docs.select(*keys, "text"), "text")
     inner_keys = carried.rows.columns[:-1]
-    terms = carried.rows.withColumn("version", F.xxhash64(whole_text())).select(
-        *inner_keys, "version", F.inline_outer(_weighted_terms(whole_text()))
-    )
-    least = F.expr(f"array({', '.join(f'hash(min({_draw(k)}))' for k in range(samples))})")
-    signed = terms.groupBy(*inner_keys, "version").agg(least.alias("signature"))
-    return carried.restore(signed.withColumnRenamed("version", "text"), "signature").drop("text")
+    rows = carried.rows.withColumn("key", F.struct(*inner_keys, F.xxhash64(whole_text())))
+    quick = staged(_signatures(rows, samples, DRAW_HORIZON))
+    signed, doubtful = quick.where("certain"), quick.where("NOT certain").select("key")
+    if not doubtful.isEmpty():
+        again = lookup(rows, doubtful, "key", by=inner_keys[0], how="left_semi")
+        signed = signed.union(staged(_signatures(again, samples, horizon=None)))
+    keyed = signed.select(*(f"key.{name}" for name in inner_keys), "signature")
+    return carried.restore(keyed.withColumn("text", F.lit(None)), "signature").drop("text")
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -53,6 +57,23 @@ def as_hex(signature: Column) -> Column:
     return F.array_join(digits, "")
 
 
+def _signatures(rows: DataFrame, samples: int, horizon: float | None) -> DataFrame:
+    """Per key, its signature, which is `certain` if every least draw lies within the horizon."""
+    draws = F.expr(f"array({', '.join(f'min({_draw(k, horizon)})' for k in range(samples))})")
+    within = F.forall("draws", lambda draw: draw * F.col("total") < (horizon or float("inf")))
+    keys = rows.select("key.*").columns
+    return (
+        rows.select("key.*", F.inline_outer(_weighted_terms(whole_text())))
+        .groupBy(*keys)
+        .agg(draws.alias("draws"), F.max("total").alias("total"))
+        .select(
+            F.struct(*keys).alias("key"),
+            F.transform("draws", lambda draw: F.hash(draw)).alias("signature"),
+            (F.isnull("total") | within.eqNullSafe(True)).alias("certain"),
+        )
+    )
+
+
 def _weighted_terms(text: Column) -> Column:
     """Each distinct term's hash and count, with the count of all, from runs of sorted hashes."""
 
@@ -73,7 +94,7 @@ def _weighted_terms(text: Column) -> Column:
     return let(F.sort_array(hashes), runs)
 
 
-def _draw(sample: int) -> str:
+def _draw(sample: int, horizon: float | None) -> str:
     """SQL for a term's draw in one sample; the term with the least draw is the one sampled.
 
     With r and c from Gamma(2, 1) and a uniform b, the weight falls on step
@@ -94,6 +115,8 @@ def _draw(sample: int) -> str:
     )
     step = f"double(floor(log({u1} * {u2}, {u1} / weight)))"
     draw = f"-ln({u3} * {u4}) * {u2} * if(weight * {u2} < 1, 1D, pow({u1} * {u2}, {step}))"
+    if horizon is None:
+        return draw
     h1, h2, h3, h4 = (f"double({high})" for high in upper)
     bound = f"({2.0**32}D - ({h3} + 1) * ({h4} + 1)) * {h2} * if(weight = 1, {2.0**16}D, {h1})"
-    return f"if({bound} < weight / total * {DRAW_HORIZON * 2.0**64}D, {draw}, NULL)"
+    return f"if({bound} < weight / total * {horizon * 2.0**64}D, {draw}, NULL)"

@@ -9,6 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from earlygame.llm import fingerprints
 from earlygame.llm.fingerprints import as_hex, fingerprint_texts, likeness
 from tests.llm import made_up_corpus as corpus
 
@@ -39,7 +40,9 @@ def with_counts(stem: str, counts) -> str:
     return " ".join(f"{stem}_{term}" for term, count in enumerate(counts) for _ in range(count))
 
 
-def test_texts_collide_exactly_where_the_textbook_samples_do(spark):
+@pytest.mark.parametrize("horizon", [fingerprints.DRAW_HORIZON, 3, 0.01])
+def test_texts_collide_exactly_where_the_textbook_samples_do(spark, monkeypatch, horizon):
+    monkeypatch.setattr(fingerprints, "DRAW_HORIZON", horizon)
     rng = np.random.default_rng(0)
     texts = [with_counts("w", rng.integers(0, 30, 25)) for _ in range(12)]
     found = signatures(spark, texts, 16)
