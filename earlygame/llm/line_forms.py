@@ -32,14 +32,20 @@ def recurring_forms(lines: DataFrame, most_texts: int, stage: Stage) -> DataFram
     forms = stage(_forms(lines, most_texts))
     by_themselves = forms.where("size(holders) >= quorum")
     evidence = by_themselves.select("form", "quorum", "holders", F.array().alias("variables"))
-    shapes = stage(_comparable(lines, forms))
+    shapes, verdicts = stage(_comparable(lines, forms)), None
+
+    def settled(evidence: DataFrame) -> DataFrame:
+        if verdicts is None:
+            return stage(_verdicts(evidence))
+        return verdicts.union(stage(_verdicts(evidence.join(verdicts, "form", "left_anti"))))
+
     for deal in (_by_strands, lambda few: stage(_by_rarest_fields(few))):
         dealt = deal(shapes)
         hot = HotKeys.find(dealt, "bucket")
         seats = stage(hot.join(dealt, _shared_buckets(dealt), by="form").drop("rank"))
         ends = seats.select("form", F.explode(F.array("first", "last")).alias("other"))
         evidence = evidence.union(stage(_alike(stage(_distinct(ends)), shapes)))
-        verdicts = stage(_verdicts(evidence))
+        verdicts = settled(evidence)
         # The first and the last form of a bucket have met all the others.
         inner = seats.where("members > 3 AND form NOT IN (first, last)").select("bucket", "form")
         strays = stage(inner.join(verdicts, "form", "left_anti"))
@@ -48,7 +54,7 @@ def recurring_forms(lines: DataFrame, most_texts: int, stage: Stage) -> DataFram
         beside_strays = hot.join(seats, strays.select("bucket").distinct(), by="form")
         shapes = stage(shapes.join(beside_strays.select("form"), "form", "left_semi"))
     rest = hot.join(seats, strays.withColumnRenamed("form", "other"), by="form")
-    return stage(_verdicts(evidence.union(_alike(stage(_distinct(rest)), shapes))))
+    return settled(evidence.union(_alike(stage(_distinct(rest)), shapes)))
 
 
 def _forms(lines: DataFrame, most_texts: int) -> DataFrame:
@@ -59,7 +65,7 @@ def _forms(lines: DataFrame, most_texts: int) -> DataFrame:
         lines.groupBy(*facts, "holder")
         .agg(F.min("line").alias("line"))
         .withColumn("turn", lowest_first)
-        .where(F.col("turn") <= most_texts)
+        .where(F.col("turn") <= max(most_texts, 1))
         .groupBy(*facts)
         .agg(F.min("line").alias("line"), F.collect_list("holder").alias("holders"))
     )

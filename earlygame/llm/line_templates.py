@@ -48,18 +48,25 @@ class TemplateTree:
         masked = F.regexp_replace(line, _TOKEN_WITH_DIGIT, WILDCARD)
         return words_of(F.when(line.rlike("[0-9]") & masked.rlike(r"\pL"), masked).otherwise(line))
 
-    def leaf(self, tokens: Column) -> Column:
+    def spelling(self, line: Column) -> Column:
+        """A line's tokens with single spaces between them. Most lines already are just that."""
+        padded = line.contains("  ") | line.startswith(" ") | line.endswith(" ")
+        tidied = F.array_join(self.tokens(line), " ")
+        return F.when(padded | line.rlike(r"[0-9\t-\r]"), tidied).otherwise(line)
+
+    def leaf(self, spelling: Column) -> Column:
         """The end of the path through the tree."""
-        return F.xxhash64(F.size(tokens), F.slice(tokens, 1, self.depth))
+        return F.xxhash64(_token_count(spelling), F.substring_index(spelling, " ", self.depth))
 
-    def fields(self, tokens: Column) -> Column:
+    def fields(self, spelling: Column) -> Column:
         """A hash of each token that may vary within a leaf."""
-        return F.transform(F.slice(tokens, self.depth + 1, F.size(tokens)), lambda t: F.hash(t))
+        hashes = F.transform(F.split(spelling, " "), lambda token: F.hash(token))
+        return F.slice(hashes, self.depth + 1, F.octet_length(spelling))
 
-    def slack(self, tokens: Column) -> Column:
+    def slack(self, n_tokens: Column) -> Column:
         """How many of a line's fields may be variable; never all of them."""
-        constant = F.ceil(F.size(tokens) * self.similarity - 1e-9).cast("int")
-        return F.size(tokens) - F.greatest(constant, F.lit(self.depth + 1))
+        constant = F.ceil(n_tokens * self.similarity - 1e-9).cast("int")
+        return n_tokens - F.greatest(constant, F.lit(self.depth + 1))
 
     def render(self, line: Column, variables: Column) -> Column:
         """A line's template as text, given the places of its variable fields."""
@@ -92,17 +99,18 @@ def drop_template_lines(
     Every row stays, even if all its lines go. Copies of a text and repeated rows count once and are
     treated alike; repeats within one text do not make a template recur. Blank lines stay, a null
     text stays null, and ids, which may be null, only spread the work. Every token of a line is
-    compared, however long the line or its text is, in time near linear in that length. Lines travel
-    as hashes; the texts are shuffled once, to be rewritten.
+    compared, however long the line or its text is, in time near linear in that length. The lines are
+    shuffled to their leaves and then travel as hashes; the texts are shuffled to be rewritten.
     """
     carried = CarriedColumns(docs, "doc_id", "text")
     rows = carried.rows.withColumn("digest", text_digest())
     with workspace(docs.sparkSession, "line-templates") as stage:
-        lines = stage(_parsed_lines(rows, tree, min_texts))
+        lines = stage(_parsed_lines(rows, tree))
         hot_texts = HotKeys.find(lines.where("number = 0"), "digest")
-        worded = lines.where("form IS NOT NULL")
+        shared = stage(_in_shared_leaves(lines.where("leaf IS NOT NULL"), tree, min_texts))
+        shared = shared.withColumn("fields", tree.fields(F.col("spelling")))
         doomed = (
-            salted_join(worded, recurring_forms(worded, min_texts, stage), "form", by="line")
+            salted_join(shared, recurring_forms(shared, min_texts, stage), "form", by="line")
             .select("digest", "number", "owner", "variables")
             .distinct()
         )
@@ -114,25 +122,31 @@ def drop_template_lines(
     return carried.restore(_rewritten(marked, tree), "n_lines", "dropped_templates")
 
 
-def _parsed_lines(rows: DataFrame, tree: TemplateTree, min_texts: int) -> DataFrame:
-    """Each line as `recurring_forms` takes it; a blank one has no form."""
-    tokens = F.col("tokens")
-    quorum = F.when(F.size(tokens) > LONG_LINE, min(min_texts, 2)).otherwise(min_texts)
+def _token_count(spelling: Column) -> Column:
+    return F.octet_length(spelling) - F.octet_length(F.replace(spelling, F.lit(" "))) + 1
+
+
+def _parsed_lines(rows: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each line's spelling and leaf; a blank one has no leaf."""
     lines = F.posexplode(F.split(whole_text(), "\n")).alias("number", "line")
     return (
         rows.select("digest", lines)
-        .withColumn("tokens", tree.tokens(F.col("line")))
-        .select(
-            F.monotonically_increasing_id().alias("line"),
-            "digest",
-            F.xxhash64("digest").alias("holder"),
-            "number",
-            F.when(F.size(tokens) > 0, F.xxhash64(tokens)).alias("form"),
-            tree.leaf(tokens).alias("leaf"),
-            tree.fields(tokens).alias("fields"),
-            tree.slack(tokens).alias("slack"),
-            quorum.alias("quorum"),
-        )
+        .select("digest", "number", tree.spelling(F.col("line")).alias("spelling"))
+        .withColumn("leaf", F.when(F.col("spelling") != "", tree.leaf(F.col("spelling"))))
+        .withColumn("line", F.monotonically_increasing_id())
+    )
+
+
+def _in_shared_leaves(lines: DataFrame, tree: TemplateTree, min_texts: int) -> DataFrame:
+    """The lines whose leaf has texts enough for any to recur, as `recurring_forms` takes them."""
+    lines, n_tokens = lines.withColumn("holder", F.xxhash64("digest")), F.col("n_tokens")
+    enough = (F.min("holder") != F.max("holder")) | F.lit(min_texts < 2)
+    leaves = lines.groupBy("leaf").agg(enough.alias("enough")).where("enough").select("leaf")
+    quorum = F.when(n_tokens > LONG_LINE, min(min_texts, 2)).otherwise(min_texts)
+    return (
+        salted_join(lines, leaves, "leaf", by="line")
+        .withColumns({"form": F.xxhash64("spelling"), "n_tokens": _token_count(F.col("spelling"))})
+        .withColumns({"slack": tree.slack(n_tokens), "quorum": quorum})
     )
 
 
