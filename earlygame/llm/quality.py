@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from earlygame.functions.columns import record
 from earlygame.llm.arrays import let
 from earlygame.llm.corpus import WORD, whole_text, words_of
-from earlygame.llm.robust_covariance import RobustCovariance, chi_square_quantile
+from earlygame.llm.robust_covariance import RobustCovariance
 from earlygame.llm.shuffles import CarriedColumns, staged
 
 MIN_WORDS = 50
@@ -17,20 +17,22 @@ STATISTICS = (
     "n_symbols",
     "n_dup_lines",
     "n_repeat_words",
-    "n_worded_lines",
+    "n_distinct_words",
     "n_capitals",
     "n_letters",
 )
-# The coordinates of a text, each with the spread that is too small to matter. Logarithms and the
-# arcsine of the root bring lengths and shares close to normal distributions.
-_COORDINATES = {
-    "ln(word_chars / n_words)": 0.06,
-    "asin(sqrt(n_symbols / word_chars))": 0.03,
-    "asin(sqrt(n_dup_lines / n_worded_lines))": 0.2,
-    "asin(sqrt(n_repeat_words / n_words))": 0.15,
-    "asin(sqrt(n_capitals / word_chars))": 0.04,
-    "asin(sqrt(n_letters / word_chars))": 0.05,
-}
+# The coordinates of a text: statistics that vary among ordinary texts, so that their spread can be
+# estimated. Symbols show in the share of letters, and repeats in the distinct words for the length.
+# Logarithms and the arcsine of the root bring counts and shares close to normal distributions.
+COORDINATES = (
+    "ln(n_words)",
+    "ln(n_distinct_words)",
+    "ln(word_chars / n_words)",
+    "asin(sqrt(n_capitals / word_chars))",
+    "asin(sqrt(n_letters / word_chars))",
+)
+# How much chance alone moves the coordinate of a share among 10,000 characters.
+_LEAST_SPREAD = 0.005
 # A text's peers share its language and source, its language, or neither: so many of these columns.
 _PEER_COLUMNS = ("lang", "source")
 _SCOPES = (2, 1, 0)
@@ -42,6 +44,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     `n_dup_lines` counts the lines with a word that equal an earlier line. `n_repeat_words` counts
     the words inside any three-word window that occurs twice or more. A text fails the basic rules
     if it has under 50 words or over half of them repeat, so a null or empty text, all zeros, fails.
+    A very long text is measured whole, in time near linear in its length.
     """
     carried = CarriedColumns(docs, "text")
     text, words, lines = whole_text(), F.col("words"), F.col("lines")
@@ -56,7 +59,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         characters("[#*$%&|<>]"),
         F.size(lines) - F.size(F.array_distinct(lines)),
         let(words, _repeated_words),
-        F.size(lines),
+        F.size(F.array_distinct(words)),
         characters(r"\p{Lu}"),
         word_chars - characters(r"[^\pL\pM\s]"),
     )
@@ -71,13 +74,14 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def judge_quality(
-    measured: DataFrame, level: float = 0.999, min_peers: int = 50, support: float = 0.6
+    measured: DataFrame, level: float = 0.985, min_peers: int = 50, support: float = 0.6
 ) -> DataFrame:
     """Add the robust Mahalanobis `distance` and the verdict `kept` to `text_statistics`.
 
     A text is compared with all texts of its language and source that pass the basic rules. If those
     are fewer than `min_peers`, its language takes their place, and then the corpus. It is kept if
-    it lies within the ellipsoid that would hold the share `level` of normally distributed peers.
+    it lies within the ellipsoid that would hold the share `level` of peers however they are
+    distributed, by Chebyshev's inequality; sound texts stray much further than normal data would.
     A text that failed the basic rules has no distance and goes; one without enough peers has none
     and stays.
 
@@ -87,9 +91,9 @@ def judge_quality(
     """
     carried = CarriedColumns(measured, "doc_id", "lang", "source", *STATISTICS, "base_failed")
     sound = ~F.col("base_failed")
-    axes = {f"x{i}": F.when(sound, F.expr(formula)) for i, formula in enumerate(_COORDINATES)}
+    axes = {f"x{i}": F.when(sound, F.expr(formula)) for i, formula in enumerate(COORDINATES)}
     rows = staged(carried.rows.withColumns(axes))
-    estimator = RobustCovariance(tuple(_COORDINATES.values()), support)
+    estimator = RobustCovariance(len(axes), _LEAST_SPREAD, support)
     estimates = estimator.fit(staged(_peers(rows.where(sound), list(axes))))
     estimates = staged(estimates.where(F.col("points") >= min_peers))
 
@@ -99,7 +103,7 @@ def judge_quality(
         judged = estimator.with_distance(scoped, estimates, by="doc_id").select(
             *rows.columns, F.coalesce("nearest", "distance").alias("nearest")
         )
-    outlier = F.col("nearest") > chi_square_quantile(level, len(axes))
+    outlier = F.col("nearest") > len(axes) / (1 - level)
     verdict = {"distance": F.sqrt("nearest"), "kept": sound & ~outlier.eqNullSafe(True)}
     return carried.restore(judged.withColumns(verdict), *verdict)
 

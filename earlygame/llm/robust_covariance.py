@@ -7,7 +7,6 @@ Minimum Covariance Determinant Estimator" (1999).
 """
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +18,9 @@ from earlygame.operators.joins import lookup
 
 REWEIGHT_LEVEL = 0.975
 _RINGS_PER_LOG_UNIT = 64
-_PER_SCOPE = ("scope", "points", "log_det")
+# The interquartile range of a standard normal variable.
+_NORMAL_QUARTILE_RANGE = 1.349
+_PER_ESTIMATE = ("scope", "start", "points", "log_det")
 
 
 def chi_square_cdf(value: float, freedom: int) -> float:
@@ -38,28 +39,42 @@ def chi_square_quantile(level: float, freedom: int) -> float:
 class RobustCovariance:
     """The estimator.
 
-    floors: per coordinate, a spread too small to matter. Its square is added to the variance, which
-        keeps the scatter invertible when most points of a scope agree in a coordinate.
+    dimensions: the number of coordinates.
+    least_spread: stands in for a coordinate's spread, given the earlier coordinates, where that is
+        smaller. It keeps the scatter invertible when most points of a scope agree in a coordinate.
     support: the share of a scope's points that the estimate rests on; the others may be anything.
+    random_starts: the searches that start from a few random points, beside three fixed starts.
     tolerance: the search ends once no scope's log determinant falls by more than this.
     """
 
-    floors: Sequence[float]
+    dimensions: int
+    least_spread: float
     support: float = 0.6
+    random_starts: int = 3
     tolerance: float = 0.01
 
     def fit(self, points: DataFrame) -> DataFrame:
         """One estimate per scope, with its number of `points`, from all rows of a stored table.
 
-        Starting at the medians, each concentration step takes the mean and covariance of the points
-        nearest to the last estimate. A last step takes back all points that then look regular.
+        It rests on all points that look regular by the `tightest` estimate.
         """
-        estimates = staged(self._concentrated(points, staged(self._around_medians(points))))
+        return staged(self._reweighted(points, self.tightest(points)))
+
+    def tightest(self, points: DataFrame) -> DataFrame:
+        """Per scope, the estimate from the support with the smallest determinant that is found.
+
+        A concentration step takes the mean and covariance of the points nearest to the last
+        estimate. Every start gets two such steps, and the best then goes on until it settles.
+        """
+        estimates = staged(self._concentrated(points, staged(self._starts(points))))
+        best_first = F.row_number().over(Window.partitionBy("scope").orderBy("log_det", "start"))
+        ranked = self._concentrated(points, estimates).withColumn("rank", best_first)
+        estimates = staged(ranked.where("rank = 1").drop("rank"))
         while True:
-            estimates = staged(self._concentrated(points, estimates))
             best, overall = estimates.agg(F.max("gain"), F.sum("gain")).first()
             if best is None or best <= self.tolerance or overall <= 0:
-                return staged(self._reweighted(points, estimates))
+                return estimates
+            estimates = staged(self._concentrated(points, estimates))
 
     def with_distance(self, points: DataFrame, estimates: DataFrame, by: str = "x0") -> DataFrame:
         """Add the squared Mahalanobis `distance`, null where the scope has no estimate."""
@@ -70,13 +85,13 @@ class RobustCovariance:
         distance = " + ".join(f"z{i} * z{i}" for i in self._axes)
         return (
             lookup(points, estimates, "scope", by, "left")
-            .selectExpr(*points.columns, "points", "log_det", *whitened)
-            .selectExpr(*points.columns, "points", "log_det", f"{distance} AS distance")
+            .selectExpr(*points.columns, *_PER_ESTIMATE[1:], *whitened)
+            .selectExpr(*points.columns, *_PER_ESTIMATE[1:], f"{distance} AS distance")
         )
 
     @property
     def _axes(self) -> range:
-        return range(len(self.floors))
+        return range(self.dimensions)
 
     @property
     def _lower_triangle(self) -> list[tuple[int, int]]:
@@ -87,12 +102,42 @@ class RobustCovariance:
         firsts = {f"m{i}": f"x{i}" for i in self._axes}
         return firsts | {f"p{i}_{j}": f"x{i} * x{j}" for i, j in self._lower_triangle}
 
-    def _around_medians(self, points: DataFrame) -> DataFrame:
-        """Rounding bounds the number of distinct values that an exact median has to count."""
-        medians = (F.expr(f"median(rint(x{i} * 100)) / 100 AS m{i}") for i in self._axes)
-        factor = (f"{self.floors[i] * (i == j)}D AS l{i}_{j}" for i, j in self._lower_triangle)
-        centres = points.groupBy("scope").agg(F.count("*").alias("points"), *medians)
-        return centres.selectExpr("*", "0D AS log_det", *factor)
+    def _starts(self, points: DataFrame) -> DataFrame:
+        """First estimates: from the quartiles, with far points damped, from all, and from a few."""
+        by_quartiles = staged(self._from_quartiles(points))
+        point, few = ", ".join(f"x{i}" for i in self._axes), 2 * (self.dimensions + 1)
+        draws = (f"pmod(xxhash64({seed}, {point}), points)" for seed in range(self.random_starts))
+        drawn = (f"double({draw} < {few})" for draw in draws)
+        weights = F.expr(f"array({', '.join(['1 / (1 + distance)', '1D', *drawn])})")
+        means = (f"sum(w * {term}) / sum(w) AS {name}" for name, term in self._moments.items())
+        moments = (
+            self.with_distance(points, by_quartiles)
+            .drop("start")
+            .select("*", F.posexplode(weights).alias("start", "w"))
+            .where("w > 0")
+            .groupBy(*_PER_ESTIMATE)
+            .agg(*map(F.expr, means))
+        )
+        weighted = self._estimates(moments, self.support)
+        return by_quartiles.union(weighted.select(by_quartiles.columns))
+
+    def _from_quartiles(self, points: DataFrame) -> DataFrame:
+        """Rounding bounds the number of distinct values that exact quartiles have to count."""
+
+        def entry(i: int, j: int) -> str:
+            spread = f"(q{i}[2] - q{i}[0]) / {1000 * _NORMAL_QUARTILE_RANGE}D"
+            return f"greatest({spread}, {self.least_spread}D)" if i == j else "0D"
+
+        quartiles = (f"percentile(rint(x{i} * 1000), array(.25, .5, .75)) q{i}" for i in self._axes)
+        found = points.groupBy("scope").agg(F.count("*").alias("points"), *map(F.expr, quartiles))
+        return found.selectExpr(
+            "scope",
+            "-1 AS start",
+            "points",
+            "0D AS log_det",
+            *(f"q{i}[1] / 1000 AS m{i}" for i in self._axes),
+            *(f"{entry(i, j)} AS l{i}_{j}" for i, j in self._lower_triangle),
+        )
 
     def _concentrated(self, points: DataFrame, estimates: DataFrame) -> DataFrame:
         """Points are summed in thin rings of distance, so only rings have to be ranked.
@@ -104,40 +149,40 @@ class RobustCovariance:
         means = (F.expr(f"sum(part * {name}) / sum(part * n) AS {name}") for name in self._moments)
         moments = (
             self.with_distance(points, estimates)
-            .groupBy(*_PER_SCOPE, ring)
+            .groupBy(*_PER_ESTIMATE, ring)
             .agg(F.count("*").alias("n"), *sums)
             .withColumn("part", self._part_of_ring())
-            .groupBy(*_PER_SCOPE)
+            .groupBy(*_PER_ESTIMATE)
             .agg(*means)
         )
         return self._estimates(moments, self.support)
 
     def _part_of_ring(self) -> Column:
-        scope = Window.partitionBy("scope")
+        scope = Window.partitionBy("scope", "start")
         nearer = F.sum("n").over(scope.orderBy("ring")) - F.col("n")
         wanted = (self.support * F.sum("n").over(scope) - nearer) / F.col("n")
         return F.greatest(F.least(wanted, F.lit(1.0)), F.lit(0.0))
 
     def _reweighted(self, points: DataFrame, estimates: DataFrame) -> DataFrame:
-        regular = F.col("distance") <= chi_square_quantile(REWEIGHT_LEVEL, len(self.floors))
+        regular = F.col("distance") <= chi_square_quantile(REWEIGHT_LEVEL, self.dimensions)
         means = (F.expr(f"avg({term}) AS {name}") for name, term in self._moments.items())
         inliers = self.with_distance(points, estimates).where(regular)
-        return self._estimates(inliers.groupBy(*_PER_SCOPE).agg(*means), REWEIGHT_LEVEL)
+        return self._estimates(inliers.groupBy(*_PER_ESTIMATE).agg(*means), REWEIGHT_LEVEL)
 
     def _estimates(self, moments: DataFrame, share: float) -> DataFrame:
         """Factor the covariances, widened to make up for having seen only the innermost share."""
-        freedom = len(self.floors)
+        freedom = self.dimensions
         widening = share / chi_square_cdf(chi_square_quantile(share, freedom), freedom + 2)
 
         def entry(i: int, j: int) -> str:
             known = "".join(f" - l{i}_{k} * l{j}_{k}" for k in range(j))
             rest = f"{widening}D * (p{i}_{j} - m{i} * m{j}){known}"
-            return f"sqrt({rest} + {self.floors[i] ** 2}D)" if i == j else f"({rest}) / l{j}_{j}"
+            spread = f"sqrt(greatest({rest}, {self.least_spread**2}D))"
+            return spread if i == j else f"({rest}) / l{j}_{j}"
 
         log_det = " + ".join(f"2 * ln(l{i}_{i})" for i in self._axes)
         return moments.selectExpr(
-            "scope",
-            "points",
+            *_PER_ESTIMATE[:-1],
             "log_det AS before",
             *(f"m{i}" for i in self._axes),
             *(f"{entry(i, j)} AS l{i}_{j}" for i, j in self._lower_triangle),

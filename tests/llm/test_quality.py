@@ -3,12 +3,13 @@
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from earlygame.llm.quality import STATISTICS, judge_quality, text_statistics
+from earlygame.llm.quality import COORDINATES, STATISTICS, judge_quality, text_statistics
 from earlygame.llm.robust_covariance import RobustCovariance, chi_square_quantile
 from earlygame.llm.shuffles import staged
 from tests.llm import made_up_corpus as corpus
@@ -50,7 +51,7 @@ def test_estimates_ignore_a_third_of_outliers_in_each_scope(spark):
         planted = rng.normal(np.add(centre, [-9, 9]), 0.3, (2000, 2))
         tables.append(pd.DataFrame([*regular, *planted], columns=["x0", "x1"]).assign(scope=scope))
     points = staged(spark.createDataFrame(pd.concat(tables)))
-    estimator = RobustCovariance((0.01, 0.01))
+    estimator = RobustCovariance(2, 0.01)
     estimates = estimator.fit(points)
     distances = estimator.with_distance(points, estimates).toPandas()
     for fitted in estimates.collect():
@@ -63,6 +64,33 @@ def test_estimates_ignore_a_third_of_outliers_in_each_scope(spark):
         assert own.distance.to_numpy() == pytest.approx((whitened**2).sum(axis=0))
 
 
+def test_the_tightest_support_is_the_one_that_an_exhaustive_search_finds(spark):
+    rng = np.random.default_rng(1)
+    scopes = {name: rng.standard_t(3, (15, 2)) @ rng.normal(size=(2, 2)) for name in "abcdef"}
+    rows = [(name, *point) for name, own in scopes.items() for point in own.tolist()]
+    points = staged(spark.createDataFrame(rows, "scope STRING, x0 DOUBLE, x1 DOUBLE"))
+    found = RobustCovariance(2, 1e-6, random_starts=200).tightest(points).collect()
+    assert len(found) == len(scopes)
+    for fitted in found:
+        supports = map(np.array, combinations(scopes[fitted.scope], 9))
+        best = min(supports, key=lambda support: np.linalg.det(np.cov(support.T)))
+        factor = np.array([[fitted.l0_0, 0], [fitted.l1_0, fitted.l1_1]])
+        widening = factor @ factor.T / np.cov(best.T)
+        assert [fitted.m0, fitted.m1] == pytest.approx(best.mean(axis=0))
+        assert widening == pytest.approx(widening[0, 0])
+
+
+def test_a_text_that_is_unusual_only_in_its_combination_of_statistics_goes(spark):
+    sound = [corpus.prose(int(60 * 1.04**number), number) for number in range(80)]
+    # It has the length of a long text and the vocabulary of a short one.
+    stuffed = " ".join(random.Random(0).choices(corpus.prose(110, 6).split(), k=700))
+    measured = text_statistics(corpus.documents(spark, corpus.rows_of([*sound, stuffed])))
+    found = judge_quality(measured).orderBy("doc_id").selectExpr("kept", *COORDINATES).collect()
+    kept, *coordinates = np.array(found).T
+    assert all(values[:-1].min() < values[-1] < values[:-1].max() for values in coordinates[:3])
+    assert kept.tolist() == [1] * 80 + [0] and not np.ptp(coordinates[3:], axis=1).any()
+
+
 def test_texts_are_judged_by_their_own_language_and_source(spark):
     def marked(text: str) -> str:
         return text.replace(" ", "| ")
