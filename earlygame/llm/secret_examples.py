@@ -25,7 +25,30 @@ _PLAIN_NAMES = (
     "region mode LOG_LEVEL className build card"
 ).split()
 _PLACEHOLDERS = "null None true <hidden> ${VALUE} ******** os.environ required".split()
-_IDENTIFIERS = "utf8 sha256 x86_64 base64Encode getElementById HTTPServer2 int32 COVID19".split()
+# The stuff that names in programs are made of.
+_NAME_WORDS = (
+    "get set read write parse build load make to from is has user file data item list map node "
+    "value index count size type buffer stream config client server handler factory error result "
+    "model table query event time format check encoded default max min int float byte text row"
+).split()
+_ACRONYMS = "HTTP JSON XML URL SQL ID IO UTF SHA API CSV UI DB".split()
+_NAME_NUMBERS = "1 2 3 4 8 16 32 64 128 256 2020".split()
+# Harmless lines of programs and their comments; each pair of braces takes a name.
+_STATEMENTS = (
+    "class {}({}):",
+    "def {}(self, {}: {}) -> {}:",
+    "from {}.{} import {}, {}",
+    "{} = {}.{}({}, {}={})",
+    "return {}({})",
+    "if {} is not None and {} == {}.{}:",
+    "public static {} {}({} {}) throws {}",
+    "const {} = new {}();",
+    '"{}",',
+    '{}["{}"] = "{}"',
+    ">>> {}.{}({})",
+    "# Use the {} of this {} with `{}`, see {}.",
+    "{} : {}, optional",
+)
 # Lines of each sort of file, with a place for a name and one for its value.
 _SETTINGS = ("{n}={v}", "{n} = {v}", "{n}: {v}", "export {n}={v}", '  "{n}": "{v}",', "{n} {v}")
 _CODE = ('{n} = "{v}"', "{n} = '{v}';", 'connect({n}="{v}")', "run --{n} {v}", "<{n}>{v}</{n}>")
@@ -44,6 +67,9 @@ class ExampleWriter:
         """A few lines of one sort of file, and the spans of the secrets in them."""
         layouts = self._random.choice((_SETTINGS, _CODE, _PROSE, _PROSE))
         lines = [self._line(layouts) for _ in range(self._random.randint(1, 6))]
+        if layouts is _CODE or self._random.random() < 0.2:
+            lines += [(self._statement(), []) for _ in range(self._random.randint(2, 12))]
+            self._random.shuffle(lines)
         if self._random.random() < 0.03:
             lines += self._key_block()
         text, spans = "", []
@@ -71,6 +97,21 @@ class ExampleWriter:
             before, after = f"{self._words()} {before}".lstrip(), f"{after} {self._words()}"
         return before + value + after, [(len(before), len(before + value))] if secret else []
 
+    def _statement(self) -> str:
+        layout = self._random.choice(_STATEMENTS)
+        return layout.format(*(self._identifier() for _ in range(layout.count("{}"))))
+
+    def _identifier(self) -> str:
+        """A name in one of the usual styles, now and then with an acronym or a number in it."""
+        words = self._random.choices(_NAME_WORDS, k=self._random.randint(1, 4))
+        parts = [word.title() for word in words]
+        for extras in (_ACRONYMS, _NAME_NUMBERS):
+            if self._random.random() < 0.25:
+                parts.insert(self._random.randint(1, len(parts)), self._random.choice(extras))
+        joined, spaced = "".join(parts), "_".join(parts)
+        camel = parts[0].lower() + "".join(parts[1:])
+        return self._one_of(joined, joined, camel, joined.upper(), spaced.lower(), spaced.upper())
+
     def _key_block(self) -> list[Tagged]:
         body = [(self._draw(_BASE64, 64), [(0, 64)]) for _ in range(4)]
         return [("-----BEGIN PRIVATE KEY-----", []), *body, ("-----END PRIVATE KEY-----", [])]
@@ -105,7 +146,7 @@ class ExampleWriter:
             f"https://www.example.com/{word}/page{digits(1, 3)}.html",
             str(uuid.UUID(int=self._random.getrandbits(128))),
             self._draw(_HEX, 7),
-            self._random.choice(_IDENTIFIERS),
+            self._identifier(),
         )
 
     def _words(self) -> str:

@@ -34,7 +34,7 @@ _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end
 Span = tuple[str, int, int]
 
 
-def fit_tagger(docs: DataFrame, excerpts: int = 2000, files: int = 3000, seed: int = 0) -> ChainCrf:
+def fit_tagger(docs: DataFrame, excerpts: int = 2000, files: int = 5000, seed: int = 0) -> ChainCrf:
     """Train the tagger on generated `files` whose prose comes from the corpus.
 
     At most `excerpts` stretches of 600 characters, chosen by hash, show it what ordinary text looks
@@ -68,6 +68,7 @@ def find_secrets(docs: DataFrame, tagger: ChainCrf) -> DataFrame:
     first on a tie. The tagger adds the bare values, as "tagged", unless a rule has the same span.
     A secret has at least eight characters, and a null or empty text has none. Each row is scanned
     by itself, without a shuffle, so repeated rows stay and nulls in other columns do not matter.
+    A very long text is scanned whole, in time and memory linear in its length.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
     secrets = on_texts(

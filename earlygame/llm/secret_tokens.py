@@ -45,8 +45,9 @@ class SecretTokens:
         return tags
 
     def spans(self, tags: np.ndarray) -> list[list[tuple[int, int]]]:
-        """The spans of each text that the given tags mark. None runs across a line break."""
+        """The spans of each text that the given tags mark. None runs across white space."""
         continues = (tags == INSIDE) & (next(self._neighbours(tags, [-1])) != OUTSIDE)
+        continues &= self._starts == np.roll(self._ends, 1)
         firsts = np.flatnonzero((tags != OUTSIDE) & ~continues)
         lasts = np.flatnonzero((tags != OUTSIDE) & ~np.roll(continues, -1))
         spans = [[] for _ in self._texts]
