@@ -14,22 +14,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earlygame.functions.columns import one_row_each, record
 from earlygame.sources.storage import IterationStore, local_table
 
 # The centroids travel to every task, so all of them together may have only so many components.
 MAX_COMPONENTS = 4_000_000
 # Two vectors within this squared length have a squared distance that fits 63 bits.
 MAX_SQUARED_LENGTH = 2.0**61 * 0.999
-_NO_CLUSTER = -1
+# `point` and `dots` are packed numbers, which Spark stores many times faster than arrays. The first
+# row of each batch has `arrivals`: per cluster, the count and sums that the batch's moves add.
 _STATE = (
-    "vec_id BIGINT, point ARRAY<BIGINT>, dots ARRAY<BIGINT>, "
-    "previous INT, cluster INT, distance BIGINT"
+    "vec_id BIGINT, point BINARY, dots BINARY, cluster INT, distance BIGINT, arrivals ARRAY<BIGINT>"
 )
 _CLUSTERS = (
     "cluster INT, centroid ARRAY<BIGINT>, members BIGINT, cluster_inertia BIGINT, inertia BIGINT"
 )
 
+Batches = Iterator[pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -71,25 +72,19 @@ def cluster_points(points: DataFrame, clusters: int, iterations: int, seed: int
     spark = points.sparkSession
     points = points.select(F.col("vec_id").cast("long"), F.col("point").cast("array<long>"))
     centroids = _first_centroids(points, clusters, seed)
-    state = points.withColumns(
-        {
-            "dots": F.array_repeat(F.lit(0).cast("long"), len(centroids)),
-            "cluster": F.lit(_NO_CLUSTER),
-            "distance": F.lit(0).cast("long"),
-        }
-    )
-    states, known = IterationStore(spark, "centroids"), np.zeros_like(centroids)
+    if not len(centroids):
+        return _clustering(local_table(spark, [], _STATE), centroids)
+    states = IterationStore(spark, "centroids")
+    state = states.save(points.mapInArrow(partial(_first_assigned, centroids), _STATE))
     totals = np.zeros((len(centroids), 1 + centroids.shape[1]), np.int64)
-    for iteration in range(iterations + 1):
-        if iteration:
-            totals += _net_arrivals(state, totals.shape)
-            counts, sums = np.hsplit(totals, [1])
-            centroids = np.where(counts > 0, sums // np.maximum(counts, 1), known)
-        if np.array_equal(centroids, known) and (iteration or not len(centroids)):
+    for _ in range(iterations):
+        totals += _net_arrivals(state).reshape(totals.shape)
+        before, (counts, sums) = centroids, np.hsplit(totals, [1])
+        centroids = np.where(counts > 0, sums // np.maximum(counts, 1), before)
+        if np.array_equal(centroids, before):
             break
-        state = states.save(state.mapInArrow(partial(_reassigned, known, centroids), _STATE))
-        known = centroids
-    return Clustering(state.select("vec_id", "cluster", "distance"), _summaries(state, centroids))
+        state = states.save(state.mapInArrow(partial(_reassigned, before, centroids), _STATE))
+    return _clustering(state, centroids)
 
 
 def _first_centroids(points: DataFrame, clusters: int, seed: int) -> np.ndarray:
@@ -102,59 +97,64 @@ def _first_centroids(points: DataFrame, clusters: int, seed: int) -> np.ndarray:
     return np.array([row.point for row in chosen], np.int64).reshape(len(chosen), dimensions)
 
 
-def _reassigned(
-    before: np.ndarray, centroids: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _first_assigned(centroids: np.ndarray, batches: Batches) -> Batches:
+    for batch in batches:
+        points = batch["point"].flatten().to_numpy().reshape(len(batch), -1)
+        if np.square(points, dtype=float).sum(axis=1).max() > MAX_SQUARED_LENGTH:
+            raise OverflowError("a vector is too long for exact distances; use a smaller scale")
+        yield _assigned(batch["vec_id"], points, points @ centroids.T, centroids)
+
+
+def _reassigned(before: np.ndarray, centroids: np.ndarray, batches: Batches) -> Batches:
     """Bring the dot products from the earlier centroids to the new ones, and choose again."""
     changes = centroids - before
     moved = {number: np.flatnonzero(step) for number, step in enumerate(changes) if step.any()}
-    squared_lengths = (centroids * centroids).sum(axis=1)
     for batch in batches:
-        points, dots = _matrix(batch["point"]), _matrix(batch["dots"]).copy()
-        if np.square(points, dtype=float).sum(axis=1).max() > MAX_SQUARED_LENGTH:
-            raise OverflowError("a vector is too long for exact distances; use a smaller scale")
+        points, dots = _unpacked(batch["point"], "<i4"), _unpacked(batch["dots"], "<i8")
         for number, components in moved.items():
-            dots[:, number] += points[:, components] @ changes[number, components]
-        beyond_own_length = squared_lengths - 2 * dots
-        yield pa.record_batch(
-            {
-                "vec_id": batch["vec_id"],
-                "point": batch["point"],
-                "dots": pa.ListArray.from_arrays(
-                    np.arange(0, dots.size + 1, len(centroids), dtype=np.int32), dots.ravel()
-                ),
-                "previous": batch["cluster"],
-                "cluster": beyond_own_length.argmin(axis=1).astype(np.int32),
-                "distance": (points * points).sum(axis=1) + beyond_own_length.min(axis=1),
-            }
-        )
-
-
-def _matrix(lists: pa.ListArray) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-
-def _net_arrivals(state: DataFrame, shape: tuple[int, int]) -> np.ndarray:
-    """Per cluster, the count and the sums of the points that came, less those that left."""
-    sides = (
-        record(cluster=F.col("cluster"), sign=F.lit(1)),
-        record(cluster=F.col("previous"), sign=F.lit(-1)),
-    )
-    cells = (
-        state.where(F.col("cluster") != F.col("previous"))
-        .select(F.array_prepend("point", 1).alias("terms"), one_row_each(sides))
-        .where(F.col("cluster") != _NO_CLUSTER)
-        .select("cluster", "sign", F.posexplode("terms").alias("place", "term"))
-        .groupBy("cluster", "place")
-        .agg(F.sum(F.col("sign") * F.col("term")).alias("net"))
-        .toArrow()
+            dots[:, number] += points.take(components, axis=1) @ changes[number, components]
+        yield _assigned(batch["vec_id"], points, dots, centroids, batch["cluster"].to_numpy())
+
+
+def _assigned(ids: pa.Array, points, dots, centroids, previous=None) -> pa.RecordBatch:
+    """Rows of the state, with each point in its nearest cluster."""
+    beyond_own_length = (centroids * centroids).sum(axis=1) - 2 * dots
+    cluster = beyond_own_length.argmin(axis=1)
+    movers = np.flatnonzero(cluster != previous)
+    terms = np.insert(points[movers], 0, 1, axis=1)
+    arrivals = np.zeros((len(centroids), terms.shape[1]), np.int64)
+    np.add.at(arrivals, cluster[movers], terms)
+    if previous is not None:
+        np.subtract.at(arrivals, previous[movers], terms)
+    all_in_first_row = np.append(0, np.full(len(points), arrivals.size)).astype(np.int32)
+    return pa.record_batch(
+        {
+            "vec_id": ids,
+            "point": _packed(points.astype("<i4")),
+            "dots": _packed(dots.astype("<i8")),
+            "cluster": cluster.astype(np.int32),
+            "distance": (points * points).sum(axis=1) + beyond_own_length.min(axis=1),
+            "arrivals": pa.ListArray.from_arrays(all_in_first_row, arrivals.ravel()),
+        }
     )
-    net = np.zeros(shape, np.int64)
-    net[cells["cluster"].to_numpy(), cells["place"].to_numpy()] = cells["net"].to_numpy()
-    return net
 
 
-def _summaries(state: DataFrame, centroids: np.ndarray) -> DataFrame:
+def _packed(matrix: np.ndarray) -> pa.Array:
+    row_type, buffers = pa.binary(matrix[0].nbytes), [None, pa.py_buffer(matrix.tobytes())]
+    return pa.Array.from_buffers(row_type, len(matrix), buffers).cast(pa.binary())
+
+
+def _unpacked(rows: pa.Array, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(rows.to_pylist()), kind).reshape(len(rows), -1).astype(np.int64)
+
+
+def _net_arrivals(state: DataFrame) -> np.ndarray:
+    cells = state.select(F.posexplode("arrivals").alias("place", "net"))
+    totals = cells.groupBy("place").agg(F.sum("net").alias("net")).toArrow()
+    return totals.sort_by("place")["net"].to_numpy()
+
+
+def _clustering(state: DataFrame, centroids: np.ndarray) -> Clustering:
     tallies = state.groupBy("cluster").agg(F.struct(F.count("*"), F.sum("distance")))
     found = dict(tallies.collect())
     inertia = sum(own for _, own in found.values())
@@ -162,4 +162,5 @@ def _summaries(state: DataFrame, centroids: np.ndarray) -> DataFrame:
         (number, centroid, *found.get(number, (0, 0)), inertia)
         for number, centroid in enumerate(centroids.tolist())
     )
-    return local_table(state.sparkSession, rows, _CLUSTERS)
+    members = state.select("vec_id", "cluster", "distance")
+    return Clustering(members, local_table(state.sparkSession, rows, _CLUSTERS))
