@@ -1,10 +1,18 @@
 """The exponent against a scan of all exponents, and the drawn mixture against its weights."""
 
-from collections import Counter
+import math
+import struct
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from functools import reduce
+from itertools import count
 
 import numpy as np
+import pandas as pd
 import pytest
+import xxhash
 
+from earlygame.llm import jobs
 from earlygame.llm.mixing import MixTarget, mix_sources
 from tests.llm import made_up_corpus as corpus
 
@@ -46,6 +54,39 @@ def test_the_mixture_meets_its_budgets_throughout_and_in_any_partitioning(spark)
     assert set(zip(mixed.doc_id, mixed.position)) == set(zip(again.doc_id, again.position))
 
 
+def spark_hash(*values: bytes) -> int:
+    """Spark's xxhash64, which seeds each value's hash with that of the values before it."""
+    unsigned = reduce(lambda seed, value: xxhash.xxh64_intdigest(value, seed), values, 42)
+    return unsigned - (unsigned >> 63 << 64)
+
+
+def plain_reading(source: str, docs: pd.DataFrame, budget: int) -> Iterator[tuple]:
+    """A source's documents and epochs, block after block, until its budget is spent."""
+    seed, blocks, spent = struct.pack("<i", 0), defaultdict(list), 0
+    for doc_id, text in zip(docs.doc_id, docs.text):
+        draw = spark_hash(seed, struct.pack("<q", doc_id), text.encode())
+        blocks[draw % math.ceil(math.sqrt(len(docs)))].append((draw, doc_id, len(text.split())))
+    for epoch in count():
+        keys = ((source.encode(), struct.pack("<i", epoch), struct.pack("<q", n)) for n in blocks)
+        for _, block in sorted(zip((spark_hash(seed, *key) for key in keys), blocks)):
+            for _, doc_id, tokens in sorted(blocks[block]):
+                if spent + tokens / 2 > budget:
+                    return
+                spent += tokens
+                yield doc_id, epoch
+
+
+def test_the_job_reads_each_source_like_a_plain_walk_through_its_blocks(spark, sample_logs):
+    docs = pd.read_parquet(f"{sample_logs}/documents.parquet")
+    mixed = jobs.temperature_mixture(spark, sample_logs, entropy=0.999).toPandas()
+    tokens = sum(len(text.split()) for text in docs.text)
+    assert mixed.epoch.max() > 0 and set(mixed.source) == set(docs.source)
+    for source, own in mixed.sort_values("position").groupby("source"):
+        budget = round(own.weight.iloc[0] * tokens)
+        expected = plain_reading(source, docs[docs.source == source], budget)
+        assert list(zip(own.doc_id, own.epoch)) == list(expected)
+
+
 def test_whole_epochs_draw_every_odd_row_of_a_source_with_tokens(spark):
     rows = corpus.odd_rows() + corpus.rows_of([None, ""], source="silent")
     docs = corpus.with_clashes(corpus.documents(spark, rows), "weight", "epoch", "block")

@@ -2,13 +2,14 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from earlygame.llm import near_duplicates, probminhash
+from earlygame.llm import jobs, near_duplicates, probminhash
 from earlygame.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from tests.llm import made_up_corpus as corpus
 
@@ -75,6 +76,19 @@ def test_classes_equal_those_from_all_pairs(spark, families, similarity):
     assert 10 < len(set(classes)) < 60
 
 
+def test_every_similar_pair_of_the_sample_corpus_shares_a_class(spark, sample_logs):
+    docs = pd.read_parquet(f"{sample_logs}/documents.parquet")
+    weights, holders = dict(zip(docs.doc_id, map(plain_weights, docs.text))), defaultdict(list)
+    for doc_id, own in weights.items():
+        for shingle in own:
+            holders[shingle].append(doc_id)
+    sharing = {pair for own in set(map(tuple, holders.values())) for pair in combinations(own, 2)}
+    similar = [pair for pair in sharing if plain_similarity(*map(weights.get, pair)) >= 0.8]
+    classes = dict(jobs.near_duplicates(spark, sample_logs)["doc_id", "class_id"].collect())
+    assert similar and all(classes[one] == classes[other] for one, other in similar)
+    assert {n for n, own in classes.items() if own != n} <= {n for pair in similar for n in pair}
+
+
 def test_large_groups_of_exact_and_near_copies_leave_one_each(spark):
     base = corpus.prose(100, "near")
     texts = [corpus.prose(30, "exact")] * 1500 + [f"{base} {number}" for number in range(1500)]

@@ -49,6 +49,22 @@ def test_the_score_depends_on_the_whole_text_and_nothing_else(spark, screen):
     corpus.assert_clashes_untouched(found)
 
 
+def test_scores_equal_a_forward_pass_window_by_window(screen):
+    model = screen.model.value
+    for text in [*TEXTS[:6], "", "one"]:
+        words = Words.of([text])
+        parts = (model.embeddings[model.rows[words.buckets[word]]] for word in words.texts[0])
+        vectors, odds = [own.sum(axis=0) for own in parts], model.output_bias.item()
+        for number, width in enumerate(np.repeat(text_cnn.WIDTHS, text_cnn.FILTERS_PER_WIDTH)):
+            responses = [
+                sum(vectors[start + at] @ model.filters[at, :, number] for at in range(width))
+                for start in range(len(vectors) - max(text_cnn.WIDTHS) + 1)
+            ]
+            active = sorted(max(one + model.filter_bias[number], 0) for one in responses)[::-1]
+            odds += np.dot(active[: text_cnn.MAXIMA], model.output[:, number])
+        assert model.scores([text])[0] == pytest.approx(1 / (1 + np.exp(-odds)), abs=1e-5)
+
+
 def test_long_texts_pool_alike_in_pieces(screen, monkeypatch):
     whole = screen.model.value.scores(TEXTS[:20])
     monkeypatch.setattr(text_cnn, "_WINDOWS_AT_ONCE", 7)
