@@ -58,6 +58,7 @@ def test_upserts_replace_by_key_and_skip_a_repeated_version(spark, counters):
     counters.upsert(with_value(spark, 9, 0, 9), version=1)
     assert_same_rows(counters.read().collect(), [(0, 1), (1, 1), (2, None), (3, None)])
     assert_same_rows(counters.read(spark.range(1, 3)).collect(), [(1, 1), (2, None)])
+    assert_same_rows(counters.read(as_of=0).collect(), [(0, 1), (1, 1), (2, 1)])
 
 
 def test_a_failed_upsert_leaves_the_old_table(spark, counters, tmp_path):
@@ -223,6 +224,14 @@ def test_state_is_one_short_row_per_match_in_rocksdb(spark, logs_of, tmp_path):
     assert_same_rows(odds.table.read().collect(), [(0, 10_000, 0.5, 0), (1, 2, 0.5, 0)])
 
 
+def test_hero_records_are_kept_without_python(spark, tiny_logs, tmp_path):
+    logs = MatchLogs(spark, tiny_logs)
+    streams = (feeds.follow(spark, name, str(tmp_path)) for name in ("players", "match_results"))
+    updates = live_tables.hero_records(*streams, logs.heroes, str(tmp_path)).updates
+    plan = updates._jdf.queryExecution().analyzed().toString()
+    assert not any(word in plan for word in ("Pandas", "Python", "Arrow"))
+
+
 def test_picks_and_results_meet_whichever_comes_first(spark, logs_of, tmp_path):
     heroes = MatchLogs(spark, logs_of(heroes=chart(2))).heroes
     arrivals = [

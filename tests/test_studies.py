@@ -277,6 +277,45 @@ def test_boosting_search(spark, sample_logs, tmp_path):
     assert StoredBoosters.load(spark, str(tmp_path / "model")).candidates == [expected]
 
 
+def test_the_comparison_repeats_the_searches_of_the_callers_grids(spark, sample_logs, tmp_path):
+    grids = {
+        "logistic": {"c": [1]},
+        "forest": {"max_depth": [2, 40], "feature_percent": [90]},
+        "boosting": {"num_trees": [2, 8], "learning_percent": [50], "max_depth": [2, 4]},
+    }
+    options = {"folds": 3, "bins": 8, "max_matches": 300}
+    compared = tuning.compare_tuned_models(spark, sample_logs, str(tmp_path), grids, 20, **options)
+    winners = {row.family: row for row in compared.collect()}
+    assert [winners[family].candidates for family in grids] == [2, 2, 12]
+    (best,) = (row for row in winners.values() if row.is_best)
+    assert best.accuracy == max(row.accuracy for row in winners.values()) > 0.6
+    alone = tuning.grid_search_boosting(spark, sample_logs, None, [2, 8], [50], [2, 4], **options)
+    its_best = alone.where("is_best").drop("is_best").first()
+    assert its_best.asDict().items() <= winners["boosting"].asDict().items()
+    forests = StoredForests.load(spark, f"{tmp_path}/forest/model")
+    assert forests.candidates == [Forest(20, 0.9, winners["forest"].max_depth)]
+    assert forests.binning.bins == 8 and 250 < forests.matches <= 300 < best.matches
+
+
+@pytest.mark.parametrize("grids", [{"tree": {"c": [1]}}, {"forest": {"max_depth": []}}])
+def test_a_grid_that_cannot_be_searched_is_refused(spark, tiny_logs, grids):
+    with pytest.raises(ValueError, match="cannot search"):
+        tuning.compare_tuned_models(spark, tiny_logs, grids=grids)
+
+
+@pytest.mark.parametrize("job", [studies.compare_feature_sets, win_model.forest_feature_importance])
+def test_forest_jobs_take_their_bins_and_their_bound(spark, tiny_logs, monkeypatch, job):
+    fit, fitted = forest.fit, []
+
+    def watched(*arguments, **options):
+        fitted.append(forests := fit(*arguments, **options))
+        return forests
+
+    monkeypatch.setattr(forest, "fit", watched)
+    job(spark, tiny_logs, bins=4, max_matches=20).collect()
+    assert fitted and all(one.binning.bins == 4 and 0 < one.matches <= 20 for one in fitted)
+
+
 def test_the_default_grids_are_searched_whole_and_their_winners_compared(
     spark, tiny_logs, tmp_path, monkeypatch
 ):

@@ -212,3 +212,19 @@ def test_the_corrected_chart_and_the_links_to_retry_are_stored(spark, logs_of, t
     corrected = spark.read.parquet(f"{tmp_path}/corrected_heroes")
     assert sorted(corrected.collect()) == [(23, "A"), (24, "B")]
     assert spark.read.parquet(f"{tmp_path}/links_to_retry").collect() == [("/B/",)]
+
+
+def test_derived_role_weights_can_take_the_place_of_the_hand_made_ones(spark, logs_of, tmp_path):
+    # Radiant's seats 1 and 2 tie for second place, and one of Dire's peaks is unknown.
+    last_hits = dict(lh_t_0=50, lh_t_1=20, lh_t_2=20, lh_t_3=9, lh_t_4=1, lh_t_130=None)
+    folder = logs_of(
+        heroes=chart(3),
+        players=roster(1, [1, 2, 99, 1, None, 3]) * 2,
+        player_time=[sample(1, 600, **last_hits), sample(1, 660, lh_t_3=99)],
+    )
+    derived = jobs()["derive_role_weights"](spark, folder, str(tmp_path))
+    assert dict(derived["hero_id", "seats"].collect()) == {1: 2, 2: 1, 3: 0}
+    stored = spark.read.parquet(f"{tmp_path}/derived_role_weights")
+    assert stored.schema == spark.read.parquet(f"{folder}/role_weights.parquet").schema
+    expected = [(1, 0.5, 0, 0, 0.5, 0), (2, 0, 0.5, 0.5, 0, 0), (3, *[None] * 5)]
+    assert sorted(stored.collect()) == expected
