@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from earlygame.llm.characters import on_texts
 from earlygame.llm.shuffles import CarriedColumns
+from earlygame.session import broadcast_with_code
 
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 MAX_RANK_FILE_BYTES = 64 << 20
@@ -90,7 +91,7 @@ class BytePairTokenizer:
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         if not all(bytes([value]) in ranks for value in range(256)):
             raise ValueError(f"{path} lacks a rank for some single bytes")
-        return cls(spark.sparkContext.broadcast(_Codec(ranks, chunk_chars)))
+        return cls(broadcast_with_code(spark, _Codec(ranks, chunk_chars)))
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add `token_ids` for the whole text; a null or empty text has none."""

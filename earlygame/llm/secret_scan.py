@@ -15,6 +15,7 @@ from earlygame.llm.characters import on_texts
 from earlygame.llm.corpus import whole_text
 from earlygame.llm.secret_examples import ExampleWriter, Tagged
 from earlygame.llm.secret_tokens import FEATURE_BITS, TAGS, SecretTokens
+from earlygame.session import broadcast_with_code
 
 # An assignment to a telling name, a cloud access key id, and a long hexadecimal number.
 RULES = {
@@ -70,7 +71,7 @@ def find_secrets(docs: DataFrame, tagger: ChainCrf) -> DataFrame:
     by itself, without a shuffle, so repeated rows stay and nulls in other columns do not matter.
     A very long text is scanned whole, in time and memory linear in its length.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tagger)
+    shared = broadcast_with_code(docs.sparkSession, tagger)
     secrets = on_texts(
         lambda texts: pa.array(scan(texts, shared.value), _SPANS),
         "array<struct<kind: string, start: int, end: int>>",

@@ -13,6 +13,7 @@ from earlygame.llm.corpus import whole_text
 from earlygame.llm.shuffles import CarriedColumns, staged
 from earlygame.llm.text_cnn import Training
 from earlygame.operators.joins import lookup
+from earlygame.session import broadcast_with_code
 from earlygame.sources.storage import local_table
 
 DEFAULT_THRESHOLD = 0.7
@@ -73,7 +74,7 @@ def fit_screen(
     labelled = staged(lookup(texts, marks, "doc_id", by="text"))
     sample = _training_sample(labelled, max_texts, max_chars)
     network = training.fit(sample["text"].to_pylist(), sample["toxic"].to_pylist())
-    model = docs.sparkSession.sparkContext.broadcast(network)
+    model = broadcast_with_code(docs.sparkSession, network)
     scored = labelled.select("lang", "toxic", _score(model).alias("score"))
     return ToxicityScreen(model, staged(calibrate_thresholds(scored, min_per_label)))
 
