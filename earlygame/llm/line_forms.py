@@ -21,6 +21,8 @@ from earlygame.operators.joins import HotKeys, salted_join
 Stage = Callable[[DataFrame], DataFrame]
 # So many fields of a strand name its bucket.
 _STRAND_FIELDS = 4
+# Up to so many forms of a bucket have all met once they have met its first and its last.
+_FEW = 3
 
 
 def recurring_forms(lines: DataFrame, most_texts: int, stage: Stage) -> DataFrame:
@@ -37,18 +39,18 @@ def recurring_forms(lines: DataFrame, most_texts: int, stage: Stage) -> DataFram
     def settled(evidence: DataFrame) -> DataFrame:
         if verdicts is None:
             return stage(_verdicts(evidence))
-        return verdicts.union(stage(_verdicts(evidence.join(verdicts, "form", "left_anti"))))
+        marked = salted_join(evidence, verdicts.select("form", "owner"), "form", "holders", "left")
+        return verdicts.union(stage(_verdicts(marked.where("owner IS NULL"))))
 
     for deal in (_by_strands, lambda few: stage(_by_rarest_fields(few))):
         dealt = deal(shapes)
         hot = HotKeys.find(dealt, "bucket")
         seats = stage(hot.join(dealt, _shared_buckets(dealt), by="form").drop("rank"))
-        ends = seats.select("form", F.explode(F.array("first", "last")).alias("other"))
+        ends = seats.where("form != first").withColumn("other", F.explode(F.array("first", "last")))
         evidence = evidence.union(stage(_alike(stage(_distinct(ends)), shapes)))
         verdicts = settled(evidence)
-        # The first and the last form of a bucket have met all the others.
-        inner = seats.where("members > 3 AND form NOT IN (first, last)").select("bucket", "form")
-        strays = stage(inner.join(verdicts, "form", "left_anti"))
+        inner = seats.where(f"members > {_FEW} AND form NOT IN (first, last)")
+        strays = stage(inner.select("form", "bucket").join(verdicts, "form", "left_anti"))
         if strays.isEmpty():
             return verdicts
         beside_strays = hot.join(seats, strays.select("bucket").distinct(), by="form")
@@ -77,21 +79,25 @@ def _comparable(lines: DataFrame, forms: DataFrame) -> DataFrame:
     A form's `rank` follows its lowest holder, so a bucket's first form has its lowest one.
     """
     varying = forms.where("slack > 0")
-    shared_leaves = varying.groupBy("leaf").count().where("count > 1").select("leaf")
+    shared_leaves = varying.groupBy("leaf").agg(F.count("*").alias("in_leaf")).where("in_leaf > 1")
     rank = F.array_min("holders").bitwiseXOR(F.shiftrightunsigned("form", 40)).alias("rank")
     return (
         salted_join(varying, shared_leaves, "leaf", by="form")
         .join(lines.where("slack > 0").select("line", "fields"), "line")
-        .select("form", "leaf", "slack", "quorum", "holders", rank, "fields")
+        .select("form", "leaf", "in_leaf", "slack", "quorum", "holders", rank, "fields")
     )
 
 
 def _by_strands(shapes: DataFrame) -> DataFrame:
-    """Fields are dealt in turn to slack + 1 strands, so that no shared phrase fills a strand."""
-    strand, strands = F.col("strand"), F.col("slack") + 1
+    """Fields are dealt in turn to slack + 1 strands, so that no shared phrase fills a strand.
+
+    A leaf with few forms is a single bucket.
+    """
+    strand, strands, crowded = F.col("strand"), F.col("slack") + 1, F.col("in_leaf") > _FEW
     own = (F.get("fields", strand + turn * strands) for turn in range(_STRAND_FIELDS))
-    each = shapes.withColumn("strand", F.explode(F.sequence(F.lit(0), "slack")))
-    return each.select("form", "rank", F.xxhash64("leaf", strand, *own).alias("bucket"))
+    each = F.explode_outer(F.when(crowded, F.sequence(F.lit(0), "slack")))
+    bucket = F.xxhash64("leaf", strand, *own).alias("bucket")
+    return shapes.withColumn("strand", each).select("form", "rank", bucket)
 
 
 def _by_rarest_fields(shapes: DataFrame) -> DataFrame:

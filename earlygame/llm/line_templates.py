@@ -56,7 +56,7 @@ class TemplateTree:
 
     def leaf(self, spelling: Column) -> Column:
         """The end of the path through the tree."""
-        return F.xxhash64(_token_count(spelling), F.substring_index(spelling, " ", self.depth))
+        return F.xxhash64(_parts(spelling, " "), F.substring_index(spelling, " ", self.depth))
 
     def fields(self, spelling: Column) -> Column:
         """A hash of each token that may vary within a leaf."""
@@ -99,7 +99,7 @@ def drop_template_lines(
     Every row stays, even if all its lines go. Copies of a text and repeated rows count once and are
     treated alike; repeats within one text do not make a template recur. Blank lines stay, a null
     text stays null, and ids, which may be null, only spread the work. Every token of a line is
-    compared, however long the line or its text is, in time near linear in that length. The lines are
+    compared, however long the line or its text is, in time near linear in that length. Lines are
     shuffled to their leaves and then travel as hashes; the texts are shuffled to be rewritten.
     """
     carried = CarriedColumns(docs, "doc_id", "text")
@@ -122,8 +122,9 @@ def drop_template_lines(
     return carried.restore(_rewritten(marked, tree), "n_lines", "dropped_templates")
 
 
-def _token_count(spelling: Column) -> Column:
-    return F.octet_length(spelling) - F.octet_length(F.replace(spelling, F.lit(" "))) + 1
+def _parts(text: Column, separator: str) -> Column:
+    """Into how many parts an ASCII character would split a text, without splitting it."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(separator))) + 1
 
 
 def _parsed_lines(rows: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -145,7 +146,7 @@ def _in_shared_leaves(lines: DataFrame, tree: TemplateTree, min_texts: int) -> D
     quorum = F.when(n_tokens > LONG_LINE, min(min_texts, 2)).otherwise(min_texts)
     return (
         salted_join(lines, leaves, "leaf", by="line")
-        .withColumns({"form": F.xxhash64("spelling"), "n_tokens": _token_count(F.col("spelling"))})
+        .withColumns({"form": F.xxhash64("spelling"), "n_tokens": _parts(F.col("spelling"), " ")})
         .withColumns({"slack": tree.slack(n_tokens), "quorum": quorum})
     )
 
@@ -183,19 +184,14 @@ def _unrelated_to_owner(doomed: DataFrame, rows: DataFrame, stage: Stage) -> Dat
 
 
 def _rewritten(marked: DataFrame, tree: TemplateTree) -> DataFrame:
-    doomed, untouched, split = F.col("doomed"), F.isnull("doomed"), F.split(whole_text(), "\n")
-
-    def remaining(lines: Column) -> Column:
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), doomed["number"])
-        return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
-
-    def templates(lines: Column) -> Column:
-        return F.transform(doomed, lambda one: tree.render(lines[one["number"]], one["variables"]))
-
-    return marked.withColumns(
+    doomed, untouched, lines = F.col("doomed"), F.isnull("doomed"), F.col("lines")
+    numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), doomed["number"])
+    remaining = F.concat_ws("\n", F.transform(numbers, lambda number: lines[number]))
+    templates = F.transform(doomed, lambda one: tree.render(lines[one["number"]], one["variables"]))
+    return marked.withColumn("lines", F.when(~untouched, F.split("text", "\n"))).withColumns(
         {
-            "text": F.when(untouched, F.col("text")).otherwise(let(split, remaining)),
-            "n_lines": F.size(split),
-            "dropped_templates": F.when(untouched, F.array()).otherwise(let(split, templates)),
+            "text": F.when(untouched, F.col("text")).otherwise(remaining),
+            "n_lines": _parts(whole_text(), "\n"),
+            "dropped_templates": F.when(untouched, F.array()).otherwise(templates),
         }
     )
