@@ -20,8 +20,6 @@ _FIELDS = {
     "groups": "string",
     "links": "struct<pairs: array<long>, times: array<long>>",
 }
-# Larger slices share more words, and so have fewer to encode.
-_SLICE_BYTES = 1 << 20
 _ID_MASK = (1 << ID_BITS) - 1
 # What follows an id: within a side, after A's side, after a group, after a text.
 _SEPARATORS = (",", "|", ";", "")
@@ -51,8 +49,7 @@ def align_tokens(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     """
     carried = CarriedColumns(docs, "text")
     schema = ", ".join(f"{name} {kind}" for name, kind in _FIELDS.items())
-    encoder = tokenizers.encoder()
-    aligned = on_texts(lambda texts: _aligned(*encoder.encode(texts)), schema, _SLICE_BYTES)
+    aligned = on_texts(lambda texts: _aligned(*tokenizers.encode(texts)), schema)
     rows = carried.rows.withColumn("aligned", aligned).select("*", "aligned.*")
     return carried.restore(rows, *_FIELDS)
 

@@ -1,6 +1,6 @@
 """A byte-level BPE tokenizer (A) and a SentencePiece model (B), applied to the same texts.
 
-Neither merges across the space before a word. So texts are cut into words, and a task encodes each
+Neither merges across the space before a word. So texts are cut into words, and a worker encodes each
 word only once, which gives the same ids as encoding the whole texts at a fraction of the cost.
 """
 
@@ -21,13 +21,15 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from earlygame.session import broadcast_with_code
+
 DEFAULT_A_FILE = "byte_bpe_50k.json"
 DEFAULT_B_FILE = "piece_bpe_32k.model"
 MAX_FILE_BYTES = 64 << 20
 ID_BITS = 20
 _WORDS_PER_CALL = 256
-# A task remembers words until they take so many bytes; the frequent ones are soon among them.
-REMEMBERED_BYTES = 4 << 20
+# A worker remembers words until they take so many bytes; the frequent ones are soon among them.
+REMEMBERED_BYTES = 6 << 20
 # SentencePiece writes a space as this character.
 _SPACE_MARK = "▁"
 # Byte-level vocabularies write these bytes as themselves, and the others from U+0100 on.
@@ -49,7 +51,7 @@ class Tokens(NamedTuple):
 class TokenizerPair:
     """Both tokenizers and the bytes of their tokens, as a broadcast."""
 
-    parts: Broadcast
+    lexicon: Broadcast
 
     @classmethod
     def load(
@@ -67,57 +69,55 @@ class TokenizerPair:
             raise ValueError("tokenizer B must have no piece that runs into a second word")
         if max(map(len, spellings)) > 1 << ID_BITS:
             raise ValueError(f"a vocabulary may have at most {1 << ID_BITS} entries")
-        tables = (pa.array(one, pa.binary()) for one in spellings)
-        return cls(spark.sparkContext.broadcast((a, b, *tables)))
-
-    def encoder(self) -> "Encoder":
-        """An encoder that has seen no word yet."""
-        no_ids = pa.array([], pa.list_(pa.int32()))
-        return Encoder(self.parts, pa.array([], pa.binary()), [no_ids, no_ids])
-
-
-@dataclass
-class Encoder:
-    """Encodes batch after batch, and remembers `words` with their `ids` on both sides."""
-
-    parts: Broadcast
-    words: pa.BinaryArray
-    ids: list[pa.ListArray]
+        return cls(broadcast_with_code(spark, _Lexicon(a, b, spellings)))
 
     def encode(self, texts: list[str]) -> tuple[Tokens, Tokens]:
         """Both sides' tokens of a space and each text. Special tokens' spellings are plain text.
 
         A text has no tokens on either side if it is empty or if one side's do not spell it.
         """
-        spellings = self.parts.value[2:]
+        lexicon = self.lexicon.value
+        spellings = lexicon.spellings
         spaced = pa.array([f" {text}" if text else "" for text in texts], pa.binary())
         words = _words(spaced)
         distinct = words.values.dictionary_encode()
-        entries, tables = self._looked_up(distinct.dictionary)
+        entries, tables = lexicon.look_up(distinct.dictionary)
         entries, first_words = entries[distinct.indices.to_numpy()], words.offsets.to_numpy()
         sides = [_strung_together(table, entries, first_words) for table in tables]
         faithful = pc.and_(*(pc.equal(_spelled(*side), spaced) for side in zip(sides, spellings)))
         return tuple(_tokens(ids, faithful, spelling) for ids, spelling in zip(sides, spellings))
 
-    def _looked_up(self, words: pa.BinaryArray) -> tuple[np.ndarray, list[pa.ListArray]]:
+
+class _Lexicon:
+    """The tokenizers of one Python worker, and the words that it has seen with their ids."""
+
+    def __init__(self, a: Tokenizer, b: SentencePieceProcessor, spellings: tuple[list, list]):
+        self._a, self._b = a, b
+        self.spellings = [pa.array(side, pa.binary()) for side in spellings]
+        self._words = pa.array([], pa.binary())
+        self._ids = [pa.array([], pa.list_(pa.int32()))] * 2
+
+    def look_up(self, words: pa.BinaryArray) -> tuple[np.ndarray, list[pa.ListArray]]:
         """Each distinct word's entry in a table of ids per side, to which new words are added."""
-        a, b, *spellings = self.parts.value
-        a.encode_special_tokens = True
-        encoders = (
-            lambda text: a.encode_batch_fast([text], add_special_tokens=False)[0].ids,
-            lambda text: b.encode(text[1:], num_threads=1),
-        )
-        entries = pc.index_in(words, self.words).fill_null(-1).to_numpy().copy()
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
         new = words.filter(entries < 0)
-        entries[entries < 0] = len(self.words) + np.arange(len(new))
-        tables = [
-            pa.concat_arrays([known, _encoded(new, encode, spelling)])
-            for known, encode, spelling in zip(self.ids, encoders, spellings)
-        ]
-        if self.words.nbytes < REMEMBERED_BYTES:
-            self.words, self.ids = pa.concat_arrays([self.words, new]), tables
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        sides = zip(self._ids, (self._encode_a, self._encode_b), self.spellings)
+        tables = [pa.concat_arrays([known, _encoded(new, *side)]) for known, *side in sides]
+        if self._words.nbytes < REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), tables
         return entries, tables
 
+    def _encode_a(self, spaced: str) -> list[int]:
+        # This setting does not survive being broadcast.
+        self._a.encode_special_tokens = True
+        return self._a.encode_batch_fast([spaced], add_special_tokens=False)[0].ids
+
+    def _encode_b(self, spaced: str) -> list[int]:
+        return self._b.encode(spaced[1:], num_threads=1)
+
 
 def _file_content(given: str | None, default_name: str) -> bytes:
     path = Path(given or Path(os.environ["TOKENIZER_DIR"], default_name))

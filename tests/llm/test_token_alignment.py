@@ -131,11 +131,11 @@ def test_a_corpus_without_tokens(spark, pair, texts):
 
 
 @pytest.mark.parametrize("remembered", [0, 2_000, 1 << 20])
-def test_remembered_words_change_no_id(pair, rows, monkeypatch, remembered):
+def test_remembered_words_change_no_id(spark, rows, monkeypatch, remembered):
     monkeypatch.setattr(tokenizer_pair, "REMEMBERED_BYTES", remembered)
-    encoder = pair.encoder()
+    fresh = TokenizerPair.load(spark)
     for texts in [*batched((row[1] or "" for row in rows), 40)] * 2:
-        for side, tokens in enumerate(encoder.encode(texts)):
+        for side, tokens in enumerate(fresh.encode(texts)):
             assert tokens.ids.tolist() == [n for t in texts for n, _ in plain_sides(t)[side]]
 
 
