@@ -25,8 +25,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines and update `n_chars`. Every row stays, and a null text stays null.
 
-    One text keeps each template. Otherwise a family of near copies would lose its shared content
-    here, before the next stage could choose a member to keep.
+    One text and its near copies keep each template. Otherwise a family of near copies would lose
+    its shared content here, before the next stage could find it and choose a member to keep.
     """
     carried = CarriedColumns(docs, "doc_id", "text", "n_chars")
     cleaned = drop_template_lines(carried.rows, keep_one=True)
