@@ -1,6 +1,7 @@
 """Operators that prepare a text corpus for training a language model.
 
-They take a DataFrame of documents (`doc_id`, `text`, and where needed `lang` and `source`). Unless
-a docstring says otherwise, a null text counts as empty, an empty table gives an empty result, other
-columns pass through untouched, and a column that is named like one of the results is replaced.
+They take a DataFrame of documents (`doc_id`, `text`, and where needed `lang` and `source`) or of
+embeddings. Unless a docstring says otherwise, a null text counts as empty, an empty table gives an
+empty result, other columns pass through untouched, and a column that is named like one of the
+results is replaced.
 """

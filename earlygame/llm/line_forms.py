@@ -35,20 +35,13 @@ def recurring_forms(lines: DataFrame, most_texts: int, stage: Stage) -> DataFram
     by_themselves = forms.where("size(holders) >= quorum")
     evidence = by_themselves.select("form", "quorum", "holders", F.array().alias("variables"))
     shapes, verdicts = stage(_comparable(lines, forms)), None
-
-    def settled(evidence: DataFrame) -> DataFrame:
-        if verdicts is None:
-            return stage(_verdicts(evidence))
-        marked = salted_join(evidence, verdicts.select("form", "owner"), "form", "holders", "left")
-        return verdicts.union(stage(_verdicts(marked.where("owner IS NULL"))))
-
     for deal in (_by_strands, lambda few: stage(_by_rarest_fields(few))):
         dealt = deal(shapes)
         hot = HotKeys.find(dealt, "bucket")
         seats = stage(hot.join(dealt, _shared_buckets(dealt), by="form").drop("rank"))
         ends = seats.where("form != first").withColumn("other", F.explode(F.array("first", "last")))
-        evidence = evidence.union(stage(_alike(stage(_distinct(ends)), shapes)))
-        verdicts = settled(evidence)
+        evidence = evidence.union(_alike(ends, shapes, stage))
+        verdicts = _settled(verdicts, evidence, stage)
         inner = seats.where(f"members > {_FEW} AND form NOT IN (first, last)")
         strays = stage(inner.select("form", "bucket").join(verdicts, "form", "left_anti"))
         if strays.isEmpty():
@@ -56,7 +49,7 @@ def recurring_forms(lines: DataFrame, most_texts: int, stage: Stage) -> DataFram
         beside_strays = hot.join(seats, strays.select("bucket").distinct(), by="form")
         shapes = stage(shapes.join(beside_strays.select("form"), "form", "left_semi"))
     rest = hot.join(seats, strays.withColumnRenamed("form", "other"), by="form")
-    return settled(evidence.union(_alike(stage(_distinct(rest)), shapes)))
+    return _settled(verdicts, evidence.union(_alike(rest, shapes, stage)), stage)
 
 
 def _forms(lines: DataFrame, most_texts: int) -> DataFrame:
@@ -119,16 +112,13 @@ def _shared_buckets(dealt: DataFrame) -> DataFrame:
     return dealt.groupBy("bucket").agg(F.count("*").alias("members"), *ends).where("members > 1")
 
 
-def _distinct(pairs: DataFrame) -> DataFrame:
-    return pairs.select("form", "other").where("form != other").distinct()
-
-
-def _alike(pairs: DataFrame, shapes: DataFrame) -> DataFrame:
+def _alike(meetings: DataFrame, shapes: DataFrame, stage: Stage) -> DataFrame:
     """For both forms of each alike pair: the holders of both, and the places where they differ."""
+    pairs = stage(meetings.select("form", "other").where("form != other").distinct())
     others = shapes.selectExpr("form AS other", "holders AS its_holders", "fields AS its_fields")
     variables = F.expr("filter(sequence(0, size(fields) - 1), at -> fields[at] != its_fields[at])")
     both = one_row_each(record(form=F.col(name)) for name in ("form", "other"))
-    return (
+    return stage(
         salted_join(pairs, others, "other", by="form")
         .join(shapes, "form")
         .withColumn("variables", variables)
@@ -137,6 +127,14 @@ def _alike(pairs: DataFrame, shapes: DataFrame) -> DataFrame:
     )
 
 
+def _settled(earlier: DataFrame | None, evidence: DataFrame, stage: Stage) -> DataFrame:
+    """The earlier verdicts, and those that the evidence now allows on the other forms."""
+    if earlier is None:
+        return stage(_verdicts(evidence))
+    marked = salted_join(evidence, earlier.select("form", "owner"), "form", "holders", how="left")
+    return earlier.union(stage(_verdicts(marked.where("owner IS NULL"))))
+
+
 def _verdicts(evidence: DataFrame) -> DataFrame:
     """A recurring form's variables are those in which it differs from the nearest form it met."""
     nearest = F.min(F.struct(F.size("variables"), "variables"))["variables"].alias("variables")

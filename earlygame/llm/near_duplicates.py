@@ -42,7 +42,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     representative, the member with the lowest id; null ids come last, and the digest breaks ties.
     Repeated rows all count and get the same answer. Texts with fewer words than a shingle match
     only if all words do, so those without any, null included, form one class. Other columns are
-    ignored.
+    ignored. A very long text is compared whole, in memory linear in its length.
 
     Equal texts are searched for once. Candidate pairs are never listed: a task receives a block or
     two of a bucket's texts and returns fewer links than texts.

@@ -1,7 +1,7 @@
 """A byte-level BPE tokenizer (A) and a SentencePiece model (B), applied to the same texts.
 
-Neither merges across the space before a word. So texts are cut into words, and a worker encodes each
-word only once, which gives the same ids as encoding the whole texts at a fraction of the cost.
+Neither merges across the space before a word. So texts are cut into words, and a worker encodes
+each word only once, which gives the same ids as encoding whole texts at a fraction of the cost.
 """
 
 import os

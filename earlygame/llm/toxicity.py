@@ -32,6 +32,7 @@ class ToxicityScreen:
 
         A null text is scored as an empty one. A null language is one more language, and one without
         a threshold of its own gets the default. Each row is judged by itself, repeated or not.
+        A very long text is scored whole, in time and memory linear in its length.
         """
         carried = CarriedColumns(docs, "doc_id", "text", "lang")
         rows = carried.rows.withColumn("language", F.struct("lang"))
