@@ -21,9 +21,10 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site per expression costs more than planning the wide tables does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Over TCP every Python task waits for a delayed acknowledgement, which adds up in long fits.
-    "spark.python.unix.domain.socket.enabled": "true",
 }
+# Over TCP every Python task waits for a delayed acknowledgement, which adds up in long fits. This
+# is no default for clusters, whose containers may have paths too long for such sockets.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
 MAX_PARALLEL_ACTIONS = 16
 
 _settings_lock = Lock()
@@ -38,6 +39,8 @@ def build_session(
     builder = SparkSession.builder.appName(name)
     if master:
         builder = builder.master(master)
+    if master and master.partition("[")[0] == "local":
+        builder = builder.config(map=LOCAL_SETTINGS)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
