@@ -160,10 +160,13 @@ def compare_feature_sets(
         own = examples.with_measures(measures[name])
         return forest.out_of_fold(own, [forest.Forest()], folds, bins=bins, max_matches=max_matches)
 
+    def by_neighbours() -> DataFrame:
+        return neighbours.fold_votes(examples).withColumn("candidate", F.lit(0))
+
     trials = {
         LOGISTIC_PAIRS: partial(logistic.out_of_fold, examples, linear, folds),
         **{((name, "random_forest"),): partial(by_forest, name) for name in FOREST_SETS},
-        (("features_draft", "knn"),): partial(neighbours.fold_votes, examples),
+        (("features_draft", "knn"),): by_neighbours,
     }
 
     def scored(pairs: tuple) -> DataFrame:
