@@ -1,5 +1,6 @@
 """Batches of texts as NumPy arrays of code points, for the operators that run Python in tasks."""
 
+import re
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 
@@ -13,8 +14,10 @@ from earlygame.llm.corpus import whole_text
 
 SLICE_BYTES = 1 << 19
 SLICE_TEXTS = 1024
+PIECE_CHARS = 1 << 19
 SPACE, MARK, DIGIT, LOWER, UPPER = range(5)
 _BASE = 0x9E3779B97F4A7C15
+_WHITE_SPACE = re.compile(r"\s")
 
 
 def _kind_of(character: str) -> int:
@@ -44,6 +47,21 @@ def on_texts(function: Callable[[list[str]], pa.Array], result_type: str) -> Col
     return apply(F.make_valid_utf8(whole_text()))
 
 
+def pieces(text: str) -> Iterator[str]:
+    """A text cut before the first white space after every `PIECE_CHARS`, so no word is divided."""
+    start = 0
+    while space := _WHITE_SPACE.search(text, start + PIECE_CHARS):
+        yield text[start : space.start()]
+        start = space.start()
+    yield text[start:]
+
+
+def set_long_aside(texts: Sequence[str]) -> tuple[list[str], list[int]]:
+    """The texts, with an empty one for each that is better read in `pieces`, and those places."""
+    short = [text if len(text) <= PIECE_CHARS else "" for text in texts]
+    return short, [at for at, text in enumerate(texts) if len(text) > PIECE_CHARS]
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit numbers with their bits well mixed, by the SplitMix64 finaliser."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9

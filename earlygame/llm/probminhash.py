@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from earlygame.llm.characters import Characters, combined
+from earlygame.llm.characters import Characters, combined, pieces, set_long_aside
 
 _COLUMNS_AT_ONCE = 4096
 
@@ -25,12 +25,26 @@ class Shingles(NamedTuple):
 def weighted_shingles(texts: Sequence[str], width: int) -> list[Shingles]:
     """Runs of `width` words, regardless of case. A shingle found n times weighs 1 + ln n.
 
-    A shorter text, even one without a word, is a single shingle.
+    A shorter text, even one without a word, is a single shingle. A very long one is hashed in
+    pieces, so it takes memory by its words and not by its characters.
     """
+    short, long = set_long_aside(texts)
+    result = _shingles(*_word_hashes(short), width)
+    for at in long:
+        hashes = np.concatenate([_word_hashes([piece])[0] for piece in pieces(texts[at])])
+        (result[at],) = _shingles(hashes, np.array([len(hashes)]), width)
+    return result
+
+
+def _word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all texts in a row, and how many each text has."""
     characters = Characters(texts)
     starts, ends = characters.words()
-    counts = characters.per_text(starts)
-    words = np.insert(characters.hashes(starts, ends), np.repeat(np.cumsum(counts), width), 0)
+    return characters.hashes(starts, ends), characters.per_text(starts)
+
+
+def _shingles(hashes: np.ndarray, counts: np.ndarray, width: int) -> list[Shingles]:
+    words = np.insert(hashes, np.repeat(np.cumsum(counts), width), 0)
     windows = combined([words[at : len(words) - width + 1 + at] for at in range(width)])
     result = []
     for first, count in zip(np.cumsum(counts + width) - counts - width, counts):

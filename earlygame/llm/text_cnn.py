@@ -5,12 +5,12 @@ inflections of a known word are recognised. Max pooling keeps each filter's few
 (Kalchbrenner et al., 2014), which tells a text full of abuse from one stray mention.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from earlygame.llm.characters import Characters, scrambled
+from earlygame.llm.characters import Characters, pieces, scrambled, set_long_aside
 
 BUCKETS = 1 << 22
 PREFIXES = (3, 4, 5, 6, 7)
@@ -66,9 +66,10 @@ class TextCnn:
 
     def scores(self, texts: Sequence[str]) -> np.ndarray:
         """The probability of label 1 for each whole text."""
-        words = Words.of(texts)
-        vectors = self.embed(self.rows[words.buckets])
-        peaks = np.array([self.strongest(vectors.take(text, axis=0))[0] for text in words.texts])
+        short, long = set_long_aside(texts)
+        peaks = np.array([self.strongest(vectors)[0] for vectors in self._word_vectors(short)])
+        for at in long:
+            peaks[at] = self._strongest_in_pieces(texts[at])
         return self.probabilities(self.activate(peaks))
 
     def embed(self, rows: np.ndarray) -> np.ndarray:
@@ -101,6 +102,22 @@ class TextCnn:
         odds = (pooled * self.output).sum(axis=(1, 2)) + self.output_bias
         return (1 + np.tanh(odds / 2)) / 2
 
+    def _word_vectors(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
+        words = Words.of(texts)
+        vectors = self.embed(self.rows[words.buckets])
+        return (vectors.take(text, axis=0) for text in words.texts)
+
+    def _strongest_in_pieces(self, text: str) -> np.ndarray:
+        """The same peaks as of the whole text: a piece hands on the words of its open windows."""
+        peaks, waiting = [], self.embeddings[:0]
+        for piece in pieces(text):
+            waiting = np.vstack([waiting, next(self._word_vectors([piece]))[:-_PADDING]])
+            if len(waiting) >= _PADDING:
+                peaks.append(self.strongest(waiting)[0])
+                waiting = waiting[1 - _REACH :]
+        peaks.append(self.strongest(np.pad(waiting, ((0, _PADDING), (0, 0))))[0])
+        return np.sort(np.vstack(peaks), axis=0)[::-1][:MAXIMA]
+
 
 @dataclass(frozen=True)
 class Training:
