@@ -2,10 +2,10 @@
 
 Merged samples have one row per second at most, so an era of 2 ** 16 seconds is a group of bounded
 size. Each era is scanned on its own and is handed a one-row summary of the eras before it. Every
-real match lies within the era around second 0; only broken logs have more.
+real match lies within one era; only broken logs have more.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,3 +41,32 @@ def with_maxima(
     handed_on = rows.groupBy(*keys).agg(F.struct(*summary).alias("handed_on"))
     maxima = {n: further(extreme(v).over(frame), f"handed_on.{n}") for n, v in values.items()}
     return rows.join(handed_on, keys).withColumns(maxima).drop("era", "handed_on")
+
+
+def with_previous(samples: DataFrame, columns: Sequence[str], cutoff: int) -> DataFrame:
+    """Every sample but a match's first, with the `previous` one's columns as a struct.
+
+    `samples` has one row per match_id and times, none after the cut-off. Eras are counted back from
+    the cut-off, and each earlier one lends its last sample to the next. Real matches have nothing
+    to lend, so they pass through one window and no join.
+    """
+    era, sample = F.col("era"), F.col("sample")
+    rows = samples.select(
+        "match_id",
+        F.shiftright(cutoff - F.col("times").cast("long"), ERA_BITS).alias("era"),
+        F.struct("times", *columns).alias("sample"),
+    )
+    next_era = F.lag(era, 1, 0).over(Window.partitionBy("match_id").orderBy(era))
+    # A filter on the era would reach the scan, and the log would be read a second time.
+    lent = (
+        rows.withColumn("sample", F.explode(F.when(era > 0, F.array(sample))))
+        .groupBy("match_id", era)
+        .agg(F.max(sample).alias("sample"))
+        .withColumn("era", next_era)
+    )
+    in_order = Window.partitionBy("match_id", era).orderBy("sample.times")
+    return (
+        rows.union(lent)
+        .select("match_id", "sample.*", F.lag(sample).over(in_order).alias("previous"))
+        .where(F.col("previous").isNotNull())
+    )

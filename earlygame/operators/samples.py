@@ -22,7 +22,7 @@ from earlygame.game import (
     WEALTH_COLUMNS,
     metric_columns,
 )
-from earlygame.operators.clock import with_maxima
+from earlygame.operators.clock import with_maxima, with_previous
 
 
 def time_slice(player_time: DataFrame, cutoff: int = CUTOFF) -> DataFrame:
@@ -66,8 +66,7 @@ def gold_steps(player_time: DataFrame, cutoff: int = CUTOFF) -> DataFrame:
     changes = (f"bigint({name}) - previous.{name} AS {name}" for name in GOLD_COLUMNS)
     return (
         merge_samples(time_slice(player_time, cutoff), GOLD_COLUMNS)
-        .transform(with_maxima, {"previous": F.struct("times", *GOLD_COLUMNS)})
-        .where(F.col("previous").isNotNull())
+        .transform(with_previous, GOLD_COLUMNS, cutoff)
         .selectExpr("match_id", "times", *changes)
         .withColumn("kept", F.coalesce(F.col(GOLD_COLUMNS[0]) >= 0, F.lit(False)))
     )
