@@ -139,9 +139,28 @@ class Training:
 
     def fit(self, texts: Sequence[str], labels: Sequence[int]) -> TextCnn:
         """Train a model. Without examples of both labels it gives every text the same score."""
+        return self._fitted([Words.of([text]) for text in texts], np.asarray(labels, int))
+
+    def cross_fit(
+        self, texts: Sequence[str], labels: Sequence[int], folds: int
+    ) -> tuple[TextCnn, np.ndarray]:
+        """The model of `fit`, and each text's score by one that was trained without its fold.
+
+        The texts of each label are dealt to the folds in turn.
+        """
+        if folds < 2:
+            raise ValueError("need at least two folds")
+        examples, labels = [Words.of([text]) for text in texts], np.asarray(labels, int)
+        by_label, unseen = np.argsort(labels, kind="stable"), np.zeros(len(texts))
+        for fold in range(min(folds, len(texts))):
+            left_out = by_label[fold::folds]
+            others = np.setdiff1d(by_label, left_out)
+            model = self._fitted([examples[at] for at in others], labels[others])
+            unseen[left_out] = [model.scores([texts[at]])[0] for at in left_out]
+        return self._fitted(examples, labels), unseen
+
+    def _fitted(self, examples: list[Words], labels: np.ndarray) -> TextCnn:
         random = np.random.default_rng(self.seed)
-        examples = [Words.of([text]) for text in texts]
-        labels = np.asarray(labels, int)
         model = self._initial(examples, labels, random)
         by_label = [np.flatnonzero(labels == label) for label in (0, 1)]
         if not all(map(len, by_label)):
@@ -168,7 +187,9 @@ class Training:
         by_filter = np.einsum("tkf,tkfwd->wdf", by_peak, model.embeddings[winners].sum(axis=-2))
         by_vector = np.einsum("tkf,wdf->tkfwd", by_peak, model.filters)
 
-        np.subtract.at(model.embeddings, winners, rate * by_vector[..., None, :].astype("f4"))
+        cells = winners[..., None] * DIMENSIONS + np.arange(DIMENSIONS)
+        moves = np.broadcast_to(rate * by_vector[..., None, :].astype("f4"), cells.shape)
+        np.subtract.at(model.embeddings.reshape(-1), cells.ravel(), moves.ravel())
         model.embeddings[0] = 0
         model.filters -= rate * (by_filter * _FILTER_MASK + self.decay * model.filters)
         model.filter_bias -= rate * by_peak.sum(axis=(0, 1))

@@ -57,13 +57,15 @@ def fit_screen(
     max_chars: int = 8_000_000,
     min_per_label: int = 10,
     training: Training = Training(),
+    folds: int = 3,
 ) -> ToxicityScreen:
     """Train on the documents that `labels` marks as `toxic` 0 or 1, and calibrate by language.
 
     The network learns from a sample, chosen by hash, of at most `max_texts` distinct whole texts
     and `max_chars` characters of each label, of which no one text may take over a twentieth. The
     thresholds come from all labelled documents; a language needs `min_per_label` of each label to
-    get its own.
+    get its own. A network is too sure of the texts that it learnt from, so for the thresholds each
+    of those is scored by one of `folds` further networks, which did not see it.
 
     Null labels and null ids teach nothing, and an id that is labelled both ways counts as toxic.
     Without examples of both labels all texts get one score: 0.5 if there are no labels at all.
@@ -73,10 +75,17 @@ def fit_screen(
     rows = CarriedColumns(docs, "doc_id", "text", "lang").rows
     texts = rows.select("doc_id", "lang", F.make_valid_utf8(whole_text()).alias("text"))
     labelled = staged(lookup(texts, marks, "doc_id", by="text"))
-    sample = _training_sample(labelled, max_texts, max_chars)
-    network = training.fit(sample["text"].to_pylist(), sample["toxic"].to_pylist())
+    sample = _training_sample(labelled, max_texts, max_chars).to_pydict()
+    network, unseen = training.cross_fit(sample["text"], sample["toxic"], folds)
     model = broadcast_with_code(docs.sparkSession, network)
-    scored = labelled.select("lang", "toxic", _score(model).alias("score"))
+    cross_fitted = local_table(
+        docs.sparkSession, zip(sample["draw"], unseen.tolist()), "draw BIGINT, unseen DOUBLE"
+    )
+    scored = (
+        labelled.withColumn("draw", _draw())
+        .join(F.broadcast(cross_fitted), "draw", "left")
+        .select("lang", "toxic", F.coalesce("unseen", _score(model)).alias("score"))
+    )
     return ToxicityScreen(model, staged(calibrate_thresholds(scored, min_per_label)))
 
 
@@ -114,9 +123,13 @@ def _score(model: Broadcast) -> Column:
     return on_texts(lambda texts: pa.array(model.value.scores(texts)), "double")
 
 
+def _draw() -> Column:
+    return F.xxhash64("text", "toxic")
+
+
 def _training_sample(labelled: DataFrame, max_texts: int, max_chars: int) -> pa.Table:
     """Texts are chosen by their lengths alone, so that only the chosen ones are fetched."""
-    examples = labelled.select(F.xxhash64("text", "toxic").alias("draw"), "toxic", "text")
+    examples = labelled.select(_draw().alias("draw"), "toxic", "text")
     lengths = examples.select("draw", "toxic", F.length("text").alias("chars"))
     lengths = staged(lengths.where(F.col("chars") <= max_chars // 20).distinct())
     chosen = []

@@ -88,6 +88,15 @@ def test_a_step_lowers_the_loss_as_much_as_its_gradient_promises(name):
     assert loss(model) - loss(trial) == pytest.approx(promised, rel=0.1)
 
 
+def test_a_cross_fitted_score_comes_from_a_network_that_never_saw_the_text():
+    training, texts, labels = Training(steps=10), TEXTS[:40], [0] * 20 + [1] * 20
+    network, unseen = training.cross_fit(texts, labels, 2)
+    assert network.scores(texts) == pytest.approx(training.fit(texts, labels).scores(texts))
+    for fold in (0, 1):
+        without = training.fit(texts[1 - fold :: 2], labels[1 - fold :: 2])
+        assert unseen[fold::2] == pytest.approx(without.scores(texts[fold::2]))
+
+
 def test_each_language_with_enough_labels_gets_its_own_threshold(spark):
     scores = {"en": (0.1, 1.0), "de": (0.105, 0.405), None: (0.855, 0.955)}
     rows = [(lang, label, pair[label]) for lang, pair in scores.items() for label in (0, 1)] * 3
