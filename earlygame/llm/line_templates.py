@@ -152,35 +152,52 @@ def _in_shared_leaves(lines: DataFrame, tree: TemplateTree, min_texts: int) -> D
 
 
 def _unrelated_to_owner(doomed: DataFrame, rows: DataFrame, stage: Stage) -> DataFrame:
-    """The doomed lines of the texts that are neither their template's owner nor a near copy of it.
+    """The doomed lines of the texts that are not in the family of their template's owner.
 
-    A text's sketch is its lowest shingle hashes. Of the lowest in two sketches together, the share
-    that both have estimates the texts' Jaccard similarity (Broder, 1997).
+    An owner at the edge of a family is like only some of its members. The closest of those is
+    usually the original, so the texts like that one belong to the family too.
     """
-    words = F.col("words")
+    sketches, pair = stage(_sketches(rows)), ["holder", "owner"]
+    claims = doomed.withColumn("holder", F.xxhash64("digest")).where("holder != owner")
+    akin = F.col("likeness") >= KINSHIP
+    to_owner = stage(_with_likeness(stage(claims.select(pair).distinct()), "owner", sketches))
+    closest = F.max(F.struct("likeness", "holder"))["holder"].alias("closest")
+    relatives = stage(to_owner.where(akin).groupBy("owner").agg(closest))
+    strangers = to_owner.where(~akin).select(pair)
+    introduced = stage(salted_join(strangers, relatives, "owner", by="holder"))
+    adopted = stage(_with_likeness(introduced, "closest", sketches)).where(akin)
+    return claims.join(strangers.join(adopted, pair, "left_anti"), pair, "left_semi")
+
 
-    def shingle(start: Column) -> Column:
-        return F.hash(F.slice(words, start, SHINGLE_WORDS))
+def _lowest(hashes: Column) -> Column:
+    return F.slice(F.sort_array(hashes), 1, SKETCH_SIZE)
 
-    def lowest(hashes: Column) -> Column:
-        return F.slice(F.sort_array(hashes), 1, SKETCH_SIZE)
 
+def _sketches(rows: DataFrame) -> DataFrame:
+    """Each distinct text as a `holder`, with its lowest shingle hashes as its `sketch`."""
+    words = F.col("words")
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1)))
-    sketches = stage(
+    shingles = F.transform(starts, lambda start: F.hash(F.slice(words, start, SHINGLE_WORDS)))
+    return (
         rows.withColumn("words", F.transform(words_of(F.lower(whole_text())), lambda w: F.hash(w)))
-        .select(F.xxhash64("digest"), lowest(F.array_distinct(F.transform(starts, shingle))))
+        .select(F.xxhash64("digest"), _lowest(F.array_distinct(shingles)))
         .toDF("holder", "sketch")
         .distinct()
     )
-    claims = doomed.withColumn("holder", F.xxhash64("digest")).where("holder != owner")
-    pairs = stage(claims.select("holder", "owner").distinct())
-    sample, shared = lowest(F.array_union("sketch", "its")), F.array_intersect("sketch", "its")
-    unrelated = (
-        salted_join(pairs, sketches.toDF("owner", "its"), "owner", by="holder")
+
+
+def _with_likeness(pairs: DataFrame, other: str, sketches: DataFrame) -> DataFrame:
+    """Add the estimated Jaccard similarity of each `holder` and the text in column `other`.
+
+    Of the lowest hashes in two sketches together, that is the share which both have (Broder, 1997).
+    """
+    sample, shared = _lowest(F.array_union("sketch", "its")), F.array_intersect("sketch", "its")
+    likeness = F.size(F.array_intersect(sample, shared)) / F.size(sample)
+    return (
+        salted_join(pairs, sketches.toDF(other, "its"), other, by="holder")
         .join(sketches, "holder")
-        .where(F.size(F.array_intersect(sample, shared)) < KINSHIP * F.size(sample))
+        .select(*pairs.columns, likeness.alias("likeness"))
     )
-    return claims.join(unrelated, ["holder", "owner"], "left_semi")
 
 
 def _rewritten(marked: DataFrame, tree: TemplateTree) -> DataFrame:

@@ -126,3 +126,14 @@ def test_a_line_in_every_document(spark, keep_one):
 
 def test_no_documents(spark):
     assert cleaned(spark, []) == []
+
+
+def test_near_copies_are_treated_alike_when_a_distant_relative_owns_their_lines(spark):
+    def member(family: int, *rewritten: int) -> str:
+        seeds = (f"{family} {line} {line in rewritten}" for line in range(20))
+        return "\n".join(corpus.prose(30, seed) for seed in seeds)
+
+    texts = [member(family, *own) for family in range(12) for own in ((), (0, 1), (16, 17, 18, 19))]
+    found = cleaned(spark, texts, keep_one=True)
+    originals, near_copies = ([row.dropped_templates for row in found[at::3]] for at in (0, 1))
+    assert originals == near_copies
