@@ -57,7 +57,7 @@ def fit_screen(
     max_chars: int = 8_000_000,
     min_per_label: int = 10,
     training: Training = Training(),
-    folds: int = 3,
+    folds: int = 2,
 ) -> ToxicityScreen:
     """Train on the documents that `labels` marks as `toxic` 0 or 1, and calibrate by language.
 
