@@ -2,29 +2,26 @@
 
 A match's margin is the winners' ratings minus the losers'. The ratings minimise the summed
 ln(1 + exp(-margin)) plus half their summed squares. There is one unknown per account, so ratings,
-gradients and the search's memory all stay columns of a table. Only their dot products are fetched,
+gradients and the search's memory all stay on the executors. Only their dot products are fetched,
 as in Chen et al., "Large-scale L-BFGS using MapReduce" (2014).
 """
 
-from itertools import combinations_with_replacement
+from contextlib import closing
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earlygame.functions.sides import side_won
-from earlygame.operators.joins import HotKeys
+from earlygame.models.rating_blocks import RatingBlocks
 from earlygame.operators.matches import decided
 from earlygame.operators.players import named_accounts, with_side
-from earlygame.sources.storage import IterationStore, scratch_table
+from earlygame.sources.storage import scratch_table
 
 TOLERANCE = 0.01
 MAX_ITERATIONS = 500
 # How many earlier moves shape the next one.
 MEMORY = 3
-# Curvature that a typical match adds to a rating; it scales the moves of busy and rare accounts.
-MATCH_CURVATURE = 0.15
-_ACCOUNT = ["account_id", "matches", "wins"]
 
 
 def appearances(match_results: DataFrame, players: DataFrame) -> DataFrame:
@@ -44,46 +41,15 @@ def skill_ratings(played: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     The penalty makes the objective strongly convex, so no rating is further from its exact value
     than the gradient is long. The search stops once that length is within `tolerance`.
     """
-    played = scratch_table(played)
-    busy = HotKeys.find(played, "account_id")
-    states = IterationStore(played.sparkSession, "ratings")
-    state = states.save(
-        played.groupBy("account_id").agg(
-            F.count("*").alias("matches"),
-            F.count_if("won").alias("wins"),
-            F.lit(0.0).alias("rating"),
-            F.array(-F.sum("sign") / 2 * _scale(F.count("*"))).alias("vectors"),
-        )
-    )
-    # `vectors` holds the scaled gradient, then each remembered move and the change in gradient
-    # that it caused, newest first.
-    remembered = 0
-    for _ in range(MAX_ITERATIONS):
-        products, gradient_length = _dot_products(state, 1 + 2 * remembered)
-        if gradient_length <= tolerance:
-            return state.select(*_ACCOUNT, "rating")
-        state = states.save(_moved(state, played, busy, _next_move(products)))
-        remembered = min(remembered + 1, MEMORY)
+    with closing(RatingBlocks(scratch_table(played), MEMORY)) as blocks:
+        for _ in range(MAX_ITERATIONS):
+            products, gradient_length = blocks.dot_products()
+            if gradient_length <= tolerance:
+                return blocks.table()
+            blocks.move(_next_move(products))
     raise ArithmeticError(f"the ratings did not converge within {MAX_ITERATIONS} iterations")
 
 
-def _scale(matches: Column) -> Column:
-    return 1 / F.sqrt(1 + MATCH_CURVATURE * matches)
-
-
-def _dot_products(state: DataFrame, count: int) -> tuple[np.ndarray, float]:
-    """The dot products of all vectors with each other, and the unscaled gradient's length."""
-    pairs = list(combinations_with_replacement(range(count), 2))
-    squares, *sums = state.agg(
-        F.sum((F.col("vectors")[0] / _scale(F.col("matches"))) ** 2),
-        *(F.expr(f"sum(vectors[{i}] * vectors[{j}])") for i, j in pairs),
-    ).first()
-    products = np.zeros((count, count))
-    for (i, j), product in zip(pairs, sums):
-        products[i, j] = products[j, i] = product or 0.0
-    return products, (squares or 0.0) ** 0.5
-
-
 def _next_move(products: np.ndarray) -> np.ndarray:
     """The next move as a mix of the vectors: the two-loop recursion, or a step back."""
     mix = np.zeros(len(products))
@@ -103,24 +69,3 @@ def _next_move(products: np.ndarray) -> np.ndarray:
     for move in reversed(moves):
         mix[move] += weights[move] - products[move + 1] @ mix / products[move, move + 1]
     return mix
-
-
-def _moved(state: DataFrame, played: DataFrame, busy: HotKeys, mix: np.ndarray) -> DataFrame:
-    """The state after a move, with the gradient at the new ratings."""
-    scale = _scale(F.col("matches"))
-    move = F.expr(" + ".join(f"{share!r}D * vectors[{i}]" for i, share in enumerate(mix.tolist())))
-    moved = state.withColumns({"move": move, "rating": F.col("rating") + move * scale})
-    surprises = (
-        busy.join(played, moved.select("account_id", "rating"), by="match_id")
-        .groupBy("match_id")
-        .agg(F.expr("1 / (1 + exp(sum(sign * rating))) AS surprise"))
-    )
-    pulls = (
-        played.join(surprises, "match_id")
-        .groupBy("account_id")
-        .agg(F.expr("sum(sign * surprise) AS pull"))
-    )
-    gradient = (F.col("rating") - F.col("pull")) * scale
-    newest = F.array(gradient, "move", gradient - F.col("vectors")[0])
-    vectors = F.concat(newest, F.slice("vectors", 2, 2 * (MEMORY - 1)))
-    return moved.join(pulls, "account_id").select(*_ACCOUNT, "rating", vectors.alias("vectors"))
