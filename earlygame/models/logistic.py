@@ -24,6 +24,8 @@ MAX_PASSES = 200
 MAX_WEIGHTS = 10_000
 # Bounds the sums that a task holds.
 FITS_AT_ONCE = 256
+# Bounds its working arrays, which take over 10 KB per match.
+ROWS_AT_ONCE = 1_024
 # A fit is finished once a step promises less than this share of its objective.
 TOLERANCE = 1e-7
 # Keeps the curvature invertible although features overlap: a side's picks always add up to five.
@@ -231,7 +233,7 @@ class _Fit:
 
 def _minimise(examples: FeatureSet, fits: Sequence[_Fit]) -> np.ndarray:
     """The best weights of each fit, as rows over the intercept and all features."""
-    passes = Passes(examples.rows)
+    passes = Passes(examples.rows, batch_rows=ROWS_AT_ONCE)
     widths = len(examples.pick_names), len(examples.measure_names)
     for start in range(0, len(fits), FITS_AT_ONCE):
         _converge(passes, fits[start : start + FITS_AT_ONCE], widths)

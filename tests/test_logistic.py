@@ -102,3 +102,16 @@ def test_passes_add_up_the_same_totals_however_they_merge(spark, partitions, fan
     assert {key: total.tolist() for key, total in totals.items()} == {
         key: [len(range(key, 103, 5)) + key, key] for key in range(5)
     }
+
+
+def test_a_task_works_on_a_bounded_number_of_matches(spark, monkeypatch):
+    features, x, y, _ = made_up_examples(spark, matches=5000, partitions=1)
+    loss_sums = logistic._loss_sums
+
+    def bounded(fits, picks, measures, batch, keys):
+        if len(batch) > 1_024:
+            raise MemoryError(f"{len(batch)} matches at once")
+        return loss_sums(fits, picks, measures, batch, keys)
+
+    monkeypatch.setattr(logistic, "_loss_sums", bounded)
+    assert all_weights(logistic.fit(features)) == pytest.approx(ridge_weights(x, y), abs=1e-5)
