@@ -31,7 +31,9 @@ def with_maxima(
     keys = ["match_id", "era"]
     # For a nullable era Spark would add a filter to one side's scan and so stop sharing it.
     era = F.shiftright(F.coalesce("times", F.lit(0)).cast("long") + HALF_ERA, ERA_BITS)
-    rows = rows.withColumn("era", era)
+    # Samples take many times their shuffled size in a sort, so tasks are not merged by that size.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.withColumn("era", era).repartition(tasks, *keys)
     frame = Window.partitionBy(*keys).orderBy(direction("times"))
     if not inclusive:
         frame = frame.rowsBetween(Window.unboundedPreceding, -1)

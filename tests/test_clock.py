@@ -4,8 +4,9 @@ import random
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
-from earlygame.operators.clock import ERA_BITS, with_previous
+from earlygame.operators.clock import ERA_BITS, with_maxima, with_previous
 
 SAMPLES = "match_id BIGINT, times INT, gold INT"
 
@@ -29,3 +30,12 @@ def test_samples_meet_without_a_join(spark):
     steps = with_previous(spark.createDataFrame([], SAMPLES), ["gold"], 600)
     assert "Join" not in steps._jdf.queryExecution().executedPlan().toString()
     assert steps.isEmpty()
+
+
+def test_samples_are_sorted_in_all_shuffle_partitions(spark, spark_settings):
+    spark_settings({"spark.sql.shuffle.partitions": "24"})
+    samples = spark.range(5000).selectExpr("id div 10 AS match_id", "int(id % 10 * 30000) AS times")
+    found = with_maxima(samples, {"previous": F.col("times")})
+    rows = found.withColumn("task", F.spark_partition_id()).collect()
+    assert all(row.previous == (row.times - 30000 if row.times else None) for row in rows)
+    assert len(rows) == 5000 and len({row.task for row in rows}) == 24
