@@ -66,9 +66,10 @@ def with_previous(samples: DataFrame, columns: Sequence[str], cutoff: int) -> Da
         .agg(F.max(sample).alias("sample"))
         .withColumn("era", next_era)
     )
-    in_order = Window.partitionBy("match_id", era).orderBy("sample.times")
+    in_order = Window.partitionBy("match_id", era).orderBy("times")
     return (
         rows.union(lent)
-        .select("match_id", "sample.*", F.lag(sample).over(in_order).alias("previous"))
+        .select("*", "sample.*")
+        .select("match_id", "times", *columns, F.lag(sample).over(in_order).alias("previous"))
         .where(F.col("previous").isNotNull())
     )
